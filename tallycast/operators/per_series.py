@@ -1,0 +1,28 @@
+"""Running a solver on every packed series."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallycast.runtime import task_count
+
+
+def solver_udf(solve_batch: Callable, returns: str, **settings: object) -> Callable[..., Column]:
+    """A column function that hands Arrow batches of series to one of `tallycast.solvers`."""
+
+    def solve(*columns):
+        return solve_batch(*columns, **settings)
+
+    solve.__name__ = solve_batch.__module__.rpartition(".")[2]
+    # The solvers are deterministic. The flag only stops Catalyst from copying a fit into filters.
+    return F.pandas_udf(solve, returns).asNondeterministic()
+
+
+def spread_out(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal the series out over the cluster.
+
+    They are tiny but costly to fit, and Spark sizes tasks by bytes, so it would merge them into
+    a few. Each series is one row, whatever its sales volume, so the tasks come out even.
+    """
+    return packed.repartition(task_count(packed.sparkSession), *keys) if keys else packed
