@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 DAY_FIRST_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
+MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+).split()
+DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+
 # Labels for December-February, March-May, June-August and September-November.
 SEASON_NAMES = ("Winter", "Spring", "Summer", "Autumn")
 SEASON_CODES = (0, 1, 2, 3)
@@ -30,9 +35,13 @@ def parse_date(text: Column, strict: bool = False) -> Column:
     return F.coalesce(date, F.when(text != "", complaint))
 
 
+def _label_at(index: Column, labels: Sequence[str | int]) -> Column:
+    return F.get(F.lit(list(labels)), index)
+
+
 def season(month: Column, labels: Sequence[str | int] = SEASON_NAMES) -> Column:
     """The label of a month's season. `labels` holds four names or codes, winter first."""
-    return F.array(*map(F.lit, labels))[(month % 12 / 3).cast("int")]
+    return _label_at((month % 12 / 3).cast("int"), labels)
 
 
 def calendar_fields(date: Column) -> dict[str, Column]:
@@ -41,9 +50,9 @@ def calendar_fields(date: Column) -> dict[str, Column]:
         "year": F.year(date),
         "quarter": F.quarter(date),
         "month": F.month(date),
-        "month_name": F.date_format(date, "MMMM"),
+        "month_name": _label_at(F.month(date) - 1, MONTH_NAMES),
         "iso_week": F.weekofyear(date),
-        "day_name": F.date_format(date, "EEEE"),
+        "day_name": _label_at(F.weekday(date), DAY_NAMES),
         "season": season(F.month(date)),
     }
 

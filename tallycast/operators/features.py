@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
@@ -125,18 +126,21 @@ class Scaling:
             for name, feature in features.items()
         }
 
-    def varying(self, features: Features) -> Features:
-        return {name: feature for name, feature in features.items() if self.deviations[name]}
 
-
-def correlation_matrix(df: DataFrame, features: Features) -> DataFrame:
-    """Pearson's r for every ordered pair of complete features; null if either does not vary."""
+def correlations(df: DataFrame, features: Features) -> tuple[Scaling, pd.DataFrame]:
+    """The features' scaling, and the small square matrix of Pearson's r among those that vary."""
     scaling = Scaling.fit(df, features)
-    varying, found = scaling.apply(scaling.varying(features)), {}
+    varying = scaling.apply({name: f for name, f in features.items() if scaling.deviations[name]})
+    matrix = np.empty((0, 0))
     if varying:
         vectors = df.select(as_vector(varying).alias("features"))
-        matrix = np.clip(Correlation.corr(vectors, "features").first()[0].toArray(), -1, 1)
-        found = {(a, b): float(r) for a, row in zip(varying, matrix) for b, r in zip(varying, row)}
-    pairs = [(a, b, found.get((a, b))) for a in features for b in features]
+        matrix = Correlation.corr(vectors, "features").first()[0].toArray().clip(-1, 1)
+    return scaling, pd.DataFrame(matrix, index=list(varying), columns=list(varying))
+
+
+def correlation_matrix(df: DataFrame, features: Features) -> DataFrame:
+    """Pearson's r for every ordered pair of complete features; null if either does not vary."""
+    found = correlations(df, features)[1].to_dict()
+    pairs = [(a, b, found.get(a, {}).get(b)) for a in features for b in features]
     schema = "feature_a string, feature_b string, correlation double"
     return small_table(df.sparkSession, pairs, schema)

@@ -94,9 +94,4 @@ def house_train_test_split(spark: SparkSession, data_dir: str, seed: int = 42) -
     """Which fifth of the listings the price models hold out."""
     ids = read_listings(spark, data_dir, ID)
     split = train_test_split(ids, ID, seed=seed)
-    sizes = {"n_train": split.n_train, "n_test": split.n_test}
-    return ids.select(
-        ID,
-        split.is_test.alias("is_test"),
-        *(F.lit(size).cast("bigint").alias(name) for name, size in sizes.items()),
-    )
+    return ids.select(ID, split.is_test.alias("is_test"), *split.size_columns())

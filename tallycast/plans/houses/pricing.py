@@ -1,6 +1,5 @@
 """Predicting house prices, and judging people's estimates of them."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +15,6 @@ from tallycast.operators.splits import Split, train_test_split
 from tallycast.plans.houses.listings import ID, PRICE, EncodedListings, read_listings
 from tallycast.sources.tables import read_table
 
-REGRESSORS: dict[str, Callable[[TrainingSet], FittedModel]] = {
-    "linear": models.fit_linear,
-    "forest": models.fit_forest_regressor,
-}
-
-
-def price_training_set(priced: DataFrame, features: Features) -> TrainingSet:
-    return TrainingSet.build(with_keys(priced, [PRICE]), ID, features, F.col(PRICE))
-
 
 @dataclass(frozen=True)
 class PriceExperiment:
@@ -33,13 +23,22 @@ class PriceExperiment:
     rows: DataFrame
     features: Features
     split: Split
-    train: TrainingSet
 
     @classmethod
     def prepare(cls, listings: EncodedListings) -> "PriceExperiment":
-        split, features = train_test_split(listings.rows, ID), listings.features()
+        split = train_test_split(listings.rows, ID)
         rows = listings.with_filled_price().withColumn("is_test", split.is_test)
-        return cls(rows, features, split, price_training_set(rows.where(~F.col("is_test")), features))
+        return cls(rows, listings.features(), split)
+
+    def training_rows(self) -> DataFrame:
+        return self.rows.where(~F.col("is_test") & F.col(PRICE).isNotNull())
+
+    def fit_linear(self) -> FittedModel:
+        return models.fit_linear(self.training_rows(), self.features, PRICE)
+
+    def fit_forest(self) -> FittedModel:
+        train = TrainingSet.build(self.training_rows(), ID, self.features, F.col(PRICE))
+        return models.fit_forest_regressor(train)
 
     def predictions(self, model: FittedModel) -> DataFrame:
         scored = model.score(self.rows, self.features, "predicted_price")
@@ -58,18 +57,18 @@ def _experiment(spark: SparkSession, data_dir: str) -> PriceExperiment:
 def house_linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's price as predicted by least squares on the training listings."""
     experiment = _experiment(spark, data_dir)
-    return experiment.predictions(models.fit_linear(experiment.train))
+    return experiment.predictions(experiment.fit_linear())
 
 
 def house_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's price as predicted by a 100-tree forest on the training listings."""
     experiment = _experiment(spark, data_dir)
-    return experiment.predictions(models.fit_forest_regressor(experiment.train))
+    return experiment.predictions(experiment.fit_forest())
 
 
 def house_price_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features whose splits remove the most squared error in the price forest."""
-    return top_features(spark, models.fit_forest_regressor(_experiment(spark, data_dir).train))
+    return top_features(spark, _experiment(spark, data_dir).fit_forest())
 
 
 def appraisal_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

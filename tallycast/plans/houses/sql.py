@@ -1,0 +1,86 @@
+"""The exact house jobs in DuckDB's SQL, written the plain way for tests to compare with."""
+
+from tallycast.plans.quality.sql import for_each
+
+NUMBERS = ("price", "area", "bedrooms", "bathrooms", "stories", "parking")
+TEXTS = (
+    "mainroad",
+    "guestroom",
+    "basement",
+    "hotwaterheating",
+    "airconditioning",
+    "prefarea",
+    "furnishingstatus",
+)
+
+
+def indicators(table: str, row_id: str, columns: tuple[str, ...]) -> str:
+    """SQL for a 0/1 `indicator` per row and `feature`, without each column's smallest value."""
+    values = f"SELECT {row_id}, '$name' AS source, $name AS text FROM {table}"
+    return f"""
+    WITH texts AS ({for_each(columns, values)}),
+    levels AS (
+        SELECT DISTINCT source, text AS level FROM texts
+        QUALIFY text > min(text) OVER (PARTITION BY source)
+    )
+    SELECT {row_id}, source || '_' || level AS feature,
+        (text IS NOT DISTINCT FROM level)::INT AS indicator
+    FROM texts JOIN levels USING (source)"""
+
+
+_FILLS = [f"coalesce({name}, (SELECT avg({name}) FROM listings)) AS {name}" for name in NUMBERS] + [
+    f"""coalesce({name}, (
+        SELECT {name} FROM listings GROUP BY ALL ORDER BY count({name}) DESC, {name} LIMIT 1
+    )) AS {name}"""
+    for name in TEXTS
+]
+
+_LISTINGS = f"""
+listings AS (SELECT DISTINCT * FROM house_listings),
+filled AS (SELECT * REPLACE ({", ".join(_FILLS)}) FROM listings)"""
+
+HOUSE_CLEANING = f"WITH {_LISTINGS} SELECT * FROM filled"
+
+HOUSE_ONE_HOT = f"WITH {_LISTINGS} SELECT * FROM ({indicators('listings', 'listing_id', TEXTS)})"
+
+HOUSE_CORRELATIONS = f"""
+WITH {_LISTINGS},
+variables AS (
+    {for_each(NUMBERS, "SELECT listing_id, '$name' AS feature, $name AS x FROM filled")}
+    UNION ALL ({indicators("filled", "listing_id", TEXTS)})
+    UNION ALL SELECT NULL, unnest({list(NUMBERS)}), NULL
+)
+SELECT a.feature AS feature_a, b.feature AS feature_b,
+    CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS correlation
+FROM variables AS a JOIN variables AS b ON a.listing_id IS NOT DISTINCT FROM b.listing_id
+GROUP BY ALL
+"""
+
+PRICE_HISTOGRAM = f"""
+WITH {_LISTINGS},
+extent AS (
+    SELECT if(min(price) = max(price), 0.5, 0) AS margin, min(price) - margin AS low,
+        max(price) + margin - low AS width
+    FROM filled HAVING count(price) > 0
+),
+bins AS (SELECT unnest(range(1, 31))::INT AS bin, low, width FROM extent)
+SELECT bin, low + (bin - 1) * width / 30 AS lower_edge, low + bin * width / 30 AS upper_edge,
+    count(price) AS n_listings
+FROM bins LEFT JOIN filled
+    ON 30 * (price - low) >= (bin - 1) * width AND (30 * (price - low) < bin * width OR bin = 30)
+GROUP BY ALL
+"""
+
+APPRAISAL_ACCURACY = f"""
+WITH {_LISTINGS},
+pairs AS (
+    SELECT appraiser, price, (price - appraised_price)::DOUBLE AS error,
+        price - avg(price) OVER (PARTITION BY appraiser) AS deviation
+    FROM price_appraisals JOIN listings USING (listing_id)
+    WHERE appraiser IS NOT NULL AND error IS NOT NULL
+)
+SELECT appraiser, count(*) AS n_pairs, avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse,
+    CASE WHEN min(price) < max(price) THEN 1 - sum(error * error) / sum(deviation * deviation) END
+        AS r2
+FROM pairs GROUP BY ALL
+"""

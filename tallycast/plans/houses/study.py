@@ -1,14 +1,12 @@
 """The whole house-price study: profile, clean and encode listings, then compare two models."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.columns import named
 from tallycast.operators import profiling
 from tallycast.operators.metrics import regression_metrics
-from tallycast.operators.reshaping import stack_tagged
+from tallycast.operators.models import FittedModel
 from tallycast.plans.houses.listings import (
     ID,
     PRICE,
@@ -16,7 +14,7 @@ from tallycast.plans.houses.listings import (
     distinct_listings,
     price_bins,
 )
-from tallycast.plans.houses.pricing import REGRESSORS, PriceExperiment, top_features
+from tallycast.plans.houses.pricing import PriceExperiment, top_features
 from tallycast.runtime import run_together
 from tallycast.sources.csv import read_csv_as_table
 from tallycast.sources.store import TableStore, Update, open_store
@@ -38,27 +36,28 @@ def _publish_exploration(update: Update, raw: DataFrame, listings: EncodedListin
         raise ValueError(f"{unfilled.column_name} ({unfilled.column_type}) could not be filled")
 
 
-def _evaluate(update: Update, experiment: PriceExperiment, name: str) -> DataFrame:
-    model = REGRESSORS[name](experiment.train)
-    held_out = experiment.predictions(model).where("is_test").drop("is_test")
-    held_out = update.replace(f"{name}_predictions", held_out)
-    if name == "forest":
-        update.replace("forest_top_features", top_features(update.spark, model))
-    return regression_metrics(held_out, PRICE, "predicted_price").select(
-        F.lit(experiment.split.n_train).cast("bigint").alias("n_train"),
-        F.lit(experiment.split.n_test).cast("bigint").alias("n_test"),
-        F.lit(len(experiment.features)).alias("n_features"),
-        "mae",
-        "rmse",
-        "r2",
-    )
-
-
 def _publish_models(update: Update, listings: EncodedListings) -> None:
     experiment = PriceExperiment.prepare(listings)
-    runs = (partial(_evaluate, update, experiment, name) for name in REGRESSORS)
-    scores = dict(zip(REGRESSORS, run_together(update.spark, *runs)))
-    update.replace("model_comparison", stack_tagged("model", scores))
+
+    def evaluate(name: str, model: FittedModel) -> DataFrame:
+        held_out = experiment.predictions(model).where("is_test").drop("is_test")
+        held_out = update.replace(f"{name}_predictions", held_out)
+        return regression_metrics(held_out, PRICE, "predicted_price").select(
+            F.lit(name).alias("model"),
+            *experiment.split.size_columns(),
+            F.lit(len(experiment.features)).alias("n_features"),
+            "mae",
+            "rmse",
+            "r2",
+        )
+
+    linear_scores, forest = run_together(
+        update.spark, lambda: evaluate("linear", experiment.fit_linear()), experiment.fit_forest
+    )
+    update.replace_all(
+        model_comparison=linear_scores.union(evaluate("forest", forest)),
+        forest_top_features=top_features(update.spark, forest),
+    )
 
 
 def run_study(raw: DataFrame, store: TableStore) -> DataFrame:

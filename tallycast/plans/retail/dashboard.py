@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.columns import map_values
 from tallycast.functions.dates import MONTH, WEEK
-from tallycast.functions.numbers import currency_text, percent_text
+from tallycast.functions.numbers import currency_text, percent_text, total
 from tallycast.operators import aggregates, anomalies, forecasting, segmentation
 from tallycast.operators.reshaping import stack_tagged
 from tallycast.operators.series import SEGMENT_KEYS, fill_gaps, pack
@@ -124,8 +124,10 @@ def refresh(raw: DataFrame, store: TableStore, identity: str | None = None) -> D
 
     def publish_overview() -> None:
         overview, grain = materialize(overview_page(lines)), F.col("grain")
+        # Aggregated, so that the cards show zeros when there are no lines.
+        cards = (total(name).alias(name) for name in ("total_sales", "n_orders", "avg_order_value"))
         update.replace_all(
-            kpis=overview.where(grain == "all").drop("grain", "period_start"),
+            kpis=overview.where(grain == "all").agg(*cards),
             yearly=overview.where(grain == "year").drop("grain"),
             monthly=overview.where(grain == "month").drop("grain"),
         )

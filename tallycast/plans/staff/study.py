@@ -44,9 +44,8 @@ def _publish_models(update: Update, staff: DataFrame) -> None:
 
     def publish_comparison() -> None:
         summary = metrics.binary_metrics(held_out, "label", "probability", MODEL)
-        sizes = {"n_train": experiment.split.n_train, "n_test": experiment.split.n_test}
-        counts = (F.lit(size).cast("bigint").alias(name) for name, size in sizes.items())
-        update.replace("model_comparison", summary.select(*MODEL, *counts, *summary.columns[1:]))
+        sizes = experiment.split.size_columns()
+        update.replace("model_comparison", summary.select(*MODEL, *sizes, *summary.columns[1:]))
 
     cells = metrics.confusion_counts(held_out, "label", "probability", MODEL)
     run_together(

@@ -13,6 +13,9 @@ COEFFICIENTS = ("ar", "ma", "seasonal_ar", "seasonal_ma")
 BOUND = 0.99
 MAX_ITERATIONS = 100
 
+# The likelihood often has one peak for persistent and one for alternating errors; both are climbed.
+STARTS = ((0.9, -0.7, 0.0, -0.5), (-0.8, 0.7, 0.0, -0.5))
+
 
 def autocovariances(coefficients: np.ndarray, cycle: int, count: int) -> np.ndarray:
     """The process's autocovariances at lags 0 to count - 1, for errors of variance 1."""
@@ -69,9 +72,11 @@ def fit(changes: np.ndarray, free: np.ndarray, cycle: int) -> np.ndarray:
         errors *= factor[..., None]
         return errors[:, 0], (errors[:, 1:] - errors[:, :1]) / 1e-6
 
+    count, changes = len(changes), changes.repeat(len(STARTS), axis=0)
     size = np.sqrt(np.nansum(changes**2, axis=1, keepdims=True))
     changes = changes / np.where(size > 0, size, 1)
-    best, damping = np.zeros((len(changes), 4)), np.full(len(changes), 0.1)
+    best = np.where(free & (size > 0), np.tile(STARTS, (count, 1)), 0.0)
+    damping = np.full(len(changes), 0.1)
     errors, slopes = linearize(best, changes)
     live = np.flatnonzero(size > 0)
     for _ in range(MAX_ITERATIONS):
@@ -90,7 +95,8 @@ def fit(changes: np.ndarray, free: np.ndarray, cycle: int) -> np.ndarray:
         errors[moved], slopes[moved] = trial_errors[better], trial_slopes[better]
         damping[live] = np.maximum(damping[live] * np.where(better, 0.4, 5), 1e-6)
         live = live[np.abs(gain) > 1e-7]
-    return best
+    highest = (errors**2).sum(axis=1).reshape(count, -1).argmin(axis=1)
+    return best.reshape(count, -1, 4)[np.arange(count), highest]
 
 
 def _spread_factors(coefficients, differencing, cycle, horizon):
@@ -121,7 +127,7 @@ def forecast_batch(
     `differencing` lists the distance of every difference to take, such as (12,) or (1, 12).
     """
     results = []
-    for positions, lengths, matrix in stacked(histories.to_numpy(), cells=24_576):
+    for positions, lengths, matrix in stacked(histories.to_numpy(), cells=12_288):
         levels = [np.pad(matrix, ((0, 0), (0, horizon)), constant_values=np.nan)]
         for distance in differencing:
             levels.append(levels[-1] - np.roll(levels[-1], distance, axis=1))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators.models import Scorer, fit_linear
 from tallycast.plans.houses.listings import ID, PRICE, EncodedListings, read_listings
-from tallycast.plans.houses.pricing import price_training_set
 from tallycast.sources.store import Update, open_store
 from tallycast.sources.tables import stream_table
 from tallycast.streaming.batches import maintain
@@ -12,8 +11,8 @@ from tallycast.streaming.batches import maintain
 
 def fit_price_model(listings: EncodedListings) -> Scorer:
     """Least squares on all listings, with the fill values and levels needed to apply it."""
-    train = price_training_set(listings.with_filled_price(), listings.features())
-    return Scorer(listings.encoding, None, fit_linear(train))
+    model = fit_linear(listings.with_filled_price(), listings.features(), PRICE)
+    return Scorer(listings.encoding, scaling=None, model=model)
 
 
 def _price(update: Update, listings: DataFrame) -> None:

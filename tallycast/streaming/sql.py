@@ -1,0 +1,40 @@
+"""What the incremental jobs must end up with, as batch queries in DuckDB's SQL."""
+
+from tallycast.plans.retail.sql import (
+    CURRENT_PLANS,
+    FIGURES,
+    LINES,
+    MONTH_OF_ORDER,
+    WEEK_OF_ORDER,
+    unusual_weeks,
+)
+
+STREAM_WEEKLY_SALES = f"""
+WITH {LINES}
+SELECT product_id, {WEEK_OF_ORDER} AS week_end, count(*) AS n_lines,
+    sum(amount)::DOUBLE AS total_sales
+FROM lines WHERE product_id IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_WEEKLY_ALERTS = f"""
+WITH {LINES}, {unusual_weeks("sales_region")}
+SELECT sales_region, period AS week_end, total::DOUBLE AS total_sales, z_score FROM unusual
+"""
+
+STREAM_REGION_KPIS = f"""
+WITH {LINES}
+SELECT * EXCLUDE (first_date)
+FROM (SELECT sales_region, {FIGURES} FROM lines WHERE sales_region IS NOT NULL GROUP BY ALL)
+"""
+
+MONTHLY_SALES_INCREMENTAL_MERGE = f"""
+WITH {LINES}
+SELECT store_id, {MONTH_OF_ORDER} AS month_start, count(*) AS n_lines,
+    sum(amount)::DOUBLE AS total_sales, max(recorded_at) AS last_recorded_at
+FROM lines WHERE store_id IS NOT NULL GROUP BY ALL
+"""
+
+PLAN_REVISIONS_UPSERT = f"""
+WITH {CURRENT_PLANS}
+SELECT store_id, category, plan_month, plan_id, planned_amount, issued_at FROM current_plans
+"""
