@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycast.functions.columns import known, named
+from tallycast.functions.columns import known, named, record
 from tallycast.functions.numbers import percent, ratio, total
 from tallycast.operators.ordering import ranked
 from tallycast.operators.reshaping import column_headings, complete_grid, melt
@@ -69,9 +69,10 @@ def value_counts(df: DataFrame, columns: Sequence[str], digits: int | None = 2)
         F.sum(F.when(F.col("value").isNotNull(), F.col("count"))).alias("n_known"),
         F.sum("count").alias("n_all"),
     )
+    # One row per listed column, however large the table.
     return (
         with_keys(counts, ["value"])
-        .join(totals, "column_name")
+        .join(F.broadcast(totals), "column_name")
         .select(
             "column_name",
             "value",
@@ -106,25 +107,6 @@ def rates_by(df: DataFrame, columns: Sequence[str], outcome: Column) -> DataFram
     return ranked(rates, [F.desc("rate_pct"), F.col("value")], ["column_name"], "rate_rank")
 
 
-def headline_figures(
-    date: str, amount: str, order_id: str | None = None, profit: str | None = None
-) -> list[Column]:
-    """Aggregates for a sales summary: lines, exact totals, orders, order value and date range.
-
-    Without `order_id` every line is an order, and without `profit` the total profit is null.
-    """
-    orders = F.count_distinct(order_id) if order_id else F.count("*")
-    return [
-        F.count("*").alias("n_lines"),
-        total(amount).alias("total_sales"),
-        (total(profit) if profit else F.lit(None).cast("double")).alias("total_profit"),
-        orders.alias("n_orders"),
-        ratio(total(amount), orders, otherwise=0).alias("avg_order_value"),
-        F.min(date).alias("first_date"),
-        F.max(date).alias("last_date"),
-    ]
-
-
 def growth_consistency(df: DataFrame, keys: Sequence[str], date: str, value: str) -> DataFrame:
     """Each group's yearly totals, their sample deviation, and the group's rank, steadiest first."""
     yearly = total_by(df.withColumn("year", F.year(date)), [*keys, "year"], value)
@@ -147,12 +129,34 @@ def seasonality(df: DataFrame, date: str, value: str) -> tuple[DataFrame, list[i
     return complete_grid(cells, "month", "year", "total", years), years
 
 
+def enclosing_periods(month: Column) -> Column:
+    """The three (`grain`, `period`) that a month counts towards: itself, its year and all time."""
+    return F.array(
+        record(grain="month", period=F.date_format(month, "yyyy-MM")),
+        record(grain="year", period=F.date_format(month, "yyyy")),
+        record(grain="all", period="all"),
+    )
+
+
+def distinct_by_period(df: DataFrame, date: str, item: str) -> DataFrame:
+    """The exact number of distinct items, `n_distinct`, per month, per year and over all time.
+
+    Items are shuffled once, each with its set of months, rather than once per grain. Few different
+    sets occur, so expanding them into periods is cheap.
+    """
+    months = F.sort_array(F.collect_set(F.trunc(date, "month"))).alias("months")
+    patterns = with_keys(df, [item]).groupBy(item).agg(months).groupBy("months").count()
+    periods = F.array_distinct(F.flatten(F.transform("months", enclosing_periods)))
+    counts = patterns.select("count", F.inline(periods)).groupBy("grain", "period")
+    return counts.agg(F.sum("count").alias("n_distinct"))
+
+
 def approximate_distinct_by_period(
-    df: DataFrame, keys: Sequence[str], date: str, item: str
+    df: DataFrame, date: str, item: str, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Estimated distinct items, typically within 1%, per month, per year and over 'all' time.
+    """Estimated distinct items, typically within 1%, and the exact date range of the same periods.
 
-    Rows feed one sketch per month; longer periods merge those, so nothing is counted twice.
+    Rows feed one sketch per month; longer periods merge those, so no item is ever shuffled.
     """
     months = (
         with_keys(df, [*keys, item])
@@ -164,9 +168,8 @@ def approximate_distinct_by_period(
         )
         .where(F.col("first_date").isNotNull())
     )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
     return (
-        months.withColumn("period", F.explode(periods))
+        months.select("*", F.inline(enclosing_periods(F.col("month"))))
         .groupBy(*keys, "period")
         .agg(
             F.min("first_date").alias("first_date"),

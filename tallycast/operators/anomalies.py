@@ -6,17 +6,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.functions.dates import WEEK, Grain
 from tallycast.functions.numbers import ratio
-from tallycast.operators.per_series import solver_udf, spread_out
-from tallycast.operators.series import (
-    as_double,
-    length,
-    pack,
-    rolling_mean,
-    rolling_std,
-    whole_series,
-)
+from tallycast.operators.series import as_double, length, rolling_mean, rolling_std, whole_series
+from tallycast.operators.solving import solver_udf, spread_out
 from tallycast.solvers import isolation
 
 _ROUNDING_ERROR = 1e-11
@@ -46,41 +38,41 @@ def zscore_anomalies(
 def isolation_anomalies(
     series: DataFrame,
     keys: Sequence[str] = (),
-    grain: Grain = WEEK,
     contamination: float = 0.05,
     trees: int = 100,
     sample_size: int = 256,
     seed: int = 42,
 ) -> DataFrame:
-    """Each period's `isolation_score` among its series' values, and an `isolation_flag`.
+    """Add each period's `isolation_score` among its series' values, and an `isolation_flag`.
 
     Time order plays no part. The flag marks scores strictly above the series' interpolated
     1 - `contamination` quantile, so a constant series has none.
     """
     settings = {"trees": trees, "sample_size": sample_size, "seed": seed}
     score = solver_udf(isolation.scores_batch, "array<double>", **settings)
+    fields = [name for name in series.columns if name not in keys]
+    packed = as_double(series).groupBy(*keys).agg(F.collect_list(F.struct(fields)).alias("rows"))
     # No score lies between two neighbours, so beating the lower one is beating the quantile.
-    position = F.floor((F.col("n_periods") - 1) * (1 - Decimal(str(contamination))))
+    position = F.floor((F.size("scores") - 1) * (1 - Decimal(str(contamination))))
     return (
-        spread_out(pack(series, keys), keys)
-        .withColumn("scores", score("history"))
-        .withColumn("cut", F.sort_array("scores")[position.cast("int")])
-        .select(*keys, "start", "cut", F.posexplode(F.arrays_zip("history", "scores")))
+        spread_out(packed.where(F.size("rows") > 0), keys)
+        .withColumn("scores", score("rows.value"))
+        .withColumn("cut", F.get(F.sort_array("scores"), position.cast("int")))
+        .select(*keys, "cut", F.inline(F.arrays_zip("rows", "scores")).alias("row", "score"))
         .select(
             *keys,
-            grain.shift(F.col("start"), F.col("pos")).alias("period"),
-            F.col("col.history").alias("value"),
-            F.col("col.scores").alias("isolation_score"),
-            (F.col("col.scores") > F.col("cut")).alias("isolation_flag"),
+            "row.*",
+            F.col("score").alias("isolation_score"),
+            (F.col("score") > F.col("cut")).alias("isolation_flag"),
         )
     )
 
 
-def both_detectors(series: DataFrame, keys: Sequence[str] = (), grain: Grain = WEEK) -> DataFrame:
+def both_detectors(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Both detectors' scores and flags side by side, and `flagged_by`, which sums them up."""
     isolated, deviant = F.col("isolation_flag"), F.col("z_flag")
     verdict = F.when(isolated & deviant, "both").when(isolated, "isolation").when(deviant, "zscore")
-    flags = zscore_anomalies(isolation_anomalies(series, keys, grain), keys)
+    flags = isolation_anomalies(zscore_anomalies(series, keys), keys)
     return flags.withColumn("flagged_by", verdict.otherwise("neither"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallycast.functions.columns import known
 from tallycast.operators.ordering import running_totals
 from tallycast.operators.reshaping import melt
-from tallycast.runtime import small_table
+from tallycast.runtime import small_table, task_count
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -79,7 +79,9 @@ def approximate_quartiles(
     """Exact count and extremes, and quartiles within n / `accuracy` ranks, from one pass."""
     value = known(df, column).cast("double")
     sketch = F.percentile_approx(value, list(QUARTILES.values()), accuracy)
-    return df.groupBy(*keys).agg(
+    # A group's sketches all meet in one task, so there is one per core rather than one per file.
+    scans = df.coalesce(task_count(df.sparkSession))
+    return scans.groupBy(*keys).agg(
         F.count(value).alias("n_values"),
         F.min(value).alias("min_value"),
         *(sketch[index].alias(name) for index, name in enumerate(QUARTILES)),

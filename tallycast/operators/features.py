@@ -12,14 +12,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.columns import columns_of_kind, named
 from tallycast.operators.cleaning import column_means, commonest_values, filled_number, filled_text
 from tallycast.operators.reshaping import column_headings, melt
+from tallycast.operators.solving import sum_over_rows
 from tallycast.runtime import run_together, small_table
+from tallycast.solvers.sums import products
 
 Features = Mapping[str, Column]
 
@@ -133,8 +134,7 @@ def correlations(df: DataFrame, features: Features) -> tuple[Scaling, pd.DataFra
     varying = scaling.apply({name: f for name, f in features.items() if scaling.deviations[name]})
     matrix = np.empty((0, 0))
     if varying:
-        vectors = df.select(as_vector(varying).alias("features"))
-        matrix = Correlation.corr(vectors, "features").first()[0].toArray().clip(-1, 1)
+        matrix = (sum_over_rows(df, varying.values(), products) / scaling.n_rows).clip(-1, 1)
     return scaling, pd.DataFrame(matrix, index=list(varying), columns=list(varying))
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tallycast.functions.columns import record, rows_of
 from tallycast.operators.metrics import error_measures, with_series_errors
 from tallycast.operators.ordering import is_first
-from tallycast.operators.per_series import solver_udf, spread_out
 from tallycast.operators.reshaping import stack_tagged
+from tallycast.operators.solving import solver_udf, spread_out
 from tallycast.solvers import arima, boosting, trend
 
 

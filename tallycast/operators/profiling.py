@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.functions.columns import columns_of_kind, kind_of, known, named, record, rows_of
+from tallycast.functions.columns import columns_of_kind, kind_of, known, named, record
 from tallycast.functions.dates import parse_date
 from tallycast.functions.numbers import percent, total
 from tallycast.operators.distributions import describe_columns, placeholder_rows
@@ -76,16 +76,29 @@ def approximate_text_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame
     Distinct counts are typically within 1%. The top value's count is within 0.05% of the column's
     values; if no value stands out by that much, any value is as good as the commonest.
     """
-    values = melt(df, columns, "string").where(F.col("value").isNotNull())
-    values = values.unionByName(placeholder_rows(df, columns, "string"))
-    # Hashed first, because the distinct-count sketch would skip empty text.
-    fingerprint = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
-    sketches = values.groupBy("column_name").agg(
-        F.count("value").alias("n_values"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, 14)).alias("approx_distinct"),
-        F.expr("approx_top_k(value, 2, 10000)").alias("frequent"),
-        F.min("value").alias("smallest"),
+
+    def sketch(name: str) -> Column:
+        value = named(name)
+        return record(
+            column_name=name,
+            n_values=F.count(value),
+            # Hashed first, because this sketch would skip empty text.
+            distinct=F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14),
+            frequent=F.call_function("approx_top_k_accumulate", value, F.lit(10_000)),
+            smallest=F.min(value),
+        )
+
+    # Tasks' sketches are merged in groups first, so that no single task has to merge them all.
+    groups = df.groupBy(F.spark_partition_id() % 256).agg(F.array(*map(sketch, columns)).alias("all"))
+    sketches = groups.select(F.inline("all")).groupBy("column_name")
+    sketches = sketches.agg(
+        F.sum("n_values").alias("n_values"),
+        F.hll_sketch_estimate(F.hll_union_agg("distinct")).alias("approx_distinct"),
+        F.expr("approx_top_k_estimate(approx_top_k_combine(frequent, 10000), 2)").alias("frequent"),
+        F.min("smallest").alias("smallest"),
     )
+    names = placeholder_rows(df, columns, "string").select("column_name")
+    sketches = names.join(sketches, "column_name", "left").fillna(0)
     top = F.get(F.filter("frequent", lambda entry: entry["item"].isNotNull()), 0)
     return sketches.select(
         "column_name",

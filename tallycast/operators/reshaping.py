@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.columns import known, named
 
-MAX_COLUMNS = 4096
+MAX_COLUMNS = 2048
 """The most columns that may be made from data values. More is an error, never a silent cut."""
 
 

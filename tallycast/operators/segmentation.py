@@ -12,8 +12,10 @@ from tallycast.functions.columns import map_values, record
 from tallycast.functions.numbers import percent, ratio
 from tallycast.operators.features import Scaling, numeric_features
 from tallycast.operators.series import in_time_order, whole_series
+from tallycast.operators.solving import sum_over_rows
 from tallycast.runtime import materialize, small_table
 from tallycast.solvers import kmeans
+from tallycast.solvers.sums import products
 
 DEMAND_FEATURES = ("total_sales", "avg_line_value", "growth_pct", "volatility")
 
@@ -61,9 +63,6 @@ class Points:
         scaling = Scaling.fit(rows, features)
         return cls(rows, keys, list(scaling.apply(features).values()), scaling.n_rows)
 
-    def axis_columns(self) -> list[Column]:
-        return [value.alias(f"axis_{index}") for index, value in enumerate(self.coordinates)]
-
     def squared_distance(self, centre: Iterable[float]) -> Column:
         gaps = [value - float(at) for value, at in zip(self.coordinates, centre)]
         return sum(gap * gap for gap in gaps)
@@ -87,8 +86,10 @@ def _starting_centres(
     The starts run in parallel tasks on a priority sample (Duffield, Lund and Thorup 2007) that
     favours far-out points (Bachem, Lucic and Krause 2018), as those decide where centres go.
     """
-    axes = [F.col(f"axis_{index}") for index in range(len(points.coordinates))]
-    distinct = points.rows.groupBy(*points.axis_columns()).agg(
+    located = {f"axis_{index}": value for index, value in enumerate(points.coordinates)}
+    axes = [F.col(name) for name in located]
+    same_place = points.rows.withColumns(located).groupBy(*axes)
+    distinct = same_place.agg(
         F.count("*").alias("copies"),
         F.xxhash64(F.lit(seed), F.min(F.xxhash64(*points.keys))).alias("draw"),
     )
@@ -115,14 +116,8 @@ def _starting_centres(
 
 def _lloyd_pass(points: Points, candidates: Sequence[np.ndarray]) -> list[Clustering]:
     """Assign all points under every candidate in one scan. Tasks return only sums per centre."""
-    cells = (
-        points.rows.select(*points.axis_columns())
-        .mapInArrow(partial(kmeans.partition_sums, candidates=candidates), "cell long, amount double")
-        .groupBy("cell")
-        .sum("amount")
-    )
-    amounts = [amount for _, amount in sorted(cells.collect())]
-    all_sums = np.reshape(amounts, (-1, 2 + len(points.coordinates)))
+    measure = partial(kmeans.candidate_sums, candidates=candidates)
+    all_sums = sum_over_rows(points.rows, points.coordinates, measure)
     outcomes = []
     for centres, sums in zip(candidates, np.split(all_sums, np.cumsum([*map(len, candidates)]))):
         sizes, means = sums[:, 0], kmeans.cluster_means(sums, centres)
@@ -141,7 +136,7 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """The best of several k-means starts for each cluster count.
 
-    A sample only proposes where to start. Every start is judged on all points, and each count's
+    A sample only proposes where to start. Every start is scored on all points, and each count's
     best is iterated on all points until its centres' squared movement is within `tolerance`.
     All starts and counts share each scan; separate MLlib fits would take thousands for an elbow.
     Counts above the number of distinct points are skipped, or lowered to it if none is left.
@@ -201,13 +196,11 @@ def cluster_summary(clustered: DataFrame, columns: Sequence[str]) -> DataFrame:
 def principal_components(points: Points, count: int = 2) -> dict[str, Column]:
     """Coordinates `pc1`, `pc2`, ... on the axes of largest variance, and each `pc<n>_share` of it.
 
-    One aggregate gives the small covariance matrix. Each axis has its largest loading positive.
+    One pass gives the small covariance matrix. Each axis has its largest loading positive.
     """
-    size = len(points.coordinates)
-    pairs = np.tril_indices(size)
-    products = (points.coordinates[row] * points.coordinates[col] for row, col in zip(*pairs))
-    covariance = np.zeros((size, size))
-    covariance[pairs] = list(points.rows.agg(*(F.zeroifnull(F.avg(p)) for p in products)).first())
+    covariance = np.zeros((len(points.coordinates),) * 2)
+    if points.count:
+        covariance = sum_over_rows(points.rows, points.coordinates, products) / points.count
     variances, axes = np.linalg.eigh(covariance)
     coordinates, shares = {}, {}
     for number in range(1, count + 1):

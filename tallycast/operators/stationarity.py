@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.columns import record, rows_of
-from tallycast.operators.per_series import solver_udf, spread_out
+from tallycast.operators.solving import solver_udf, spread_out
 from tallycast.solvers import unit_root
 
 # MacKinnon's (2010) critical values for one series with a constant, at 1%, 5% and 10%:

@@ -1,4 +1,4 @@
-"""Predicting house prices, and judging people's estimates of them."""
+"""Predicting house prices, and checking people's estimates of them."""
 
 from dataclasses import dataclass
 
@@ -10,7 +10,7 @@ from tallycast.operators.aggregates import with_keys
 from tallycast.operators.cleaning import deduplicate
 from tallycast.operators.features import Features
 from tallycast.operators.metrics import regression_metrics
-from tallycast.operators.models import FittedModel, TrainingSet
+from tallycast.operators.models import FittedModel
 from tallycast.operators.splits import Split, train_test_split
 from tallycast.plans.houses.listings import ID, PRICE, EncodedListings, read_listings
 from tallycast.sources.tables import read_table
@@ -18,7 +18,7 @@ from tallycast.sources.tables import read_table
 
 @dataclass(frozen=True)
 class PriceExperiment:
-    """Encoded listings split 80/20, so that all models train and are judged on the same rows."""
+    """Encoded listings split 80/20, so that all models train and are scored on the same rows."""
 
     rows: DataFrame
     features: Features
@@ -31,14 +31,13 @@ class PriceExperiment:
         return cls(rows, listings.features(), split)
 
     def training_rows(self) -> DataFrame:
-        return self.rows.where(~F.col("is_test") & F.col(PRICE).isNotNull())
+        return self.rows.where(~F.col("is_test"))
 
     def fit_linear(self) -> FittedModel:
         return models.fit_linear(self.training_rows(), self.features, PRICE)
 
     def fit_forest(self) -> FittedModel:
-        train = TrainingSet.build(self.training_rows(), ID, self.features, F.col(PRICE))
-        return models.fit_forest_regressor(train)
+        return models.fit_forest_regressor(self.training_rows(), self.features, PRICE, ID)
 
     def predictions(self, model: FittedModel) -> DataFrame:
         scored = model.score(self.rows, self.features, "predicted_price")

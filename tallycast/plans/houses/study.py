@@ -80,13 +80,13 @@ def run_study(raw: DataFrame, store: TableStore) -> DataFrame:
 
 def house_price_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the house-price study on the stored listings, comparing least squares with a forest."""
-    raw = read_table(spark, data_dir, "house_listings")
+    raw = read_table(spark, data_dir, "house_listings", as_stored=True)
     return run_study(raw, open_store(spark, output, "house-study"))
 
 
 def house_price_study_from_csv(
-    spark: SparkSession, path: str, output: str | None = None
+    spark: SparkSession, path: str, output: str | None = None, **csv_options: object
 ) -> DataFrame:
     """Run the house-price study on CSV files that share a header."""
-    raw = read_csv_as_table(spark, path, "house_listings")
+    raw = read_csv_as_table(spark, path, "house_listings", **csv_options)
     return run_study(raw, open_store(spark, output, "house-study"))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.functions.columns import columns_of_kind
 from tallycast.operators import profiling
 from tallycast.operators.aggregates import with_keys
 from tallycast.operators.distributions import approximate_quartiles
 from tallycast.operators.reshaping import stack_tagged
-from tallycast.functions.columns import columns_of_kind
 from tallycast.plans.retail.lines import DATE_COLUMNS, ID_COLUMNS
 from tallycast.sources import uploads
 from tallycast.sources.tables import IDENTITIES, read_table
@@ -16,7 +16,7 @@ from tallycast.sources.tables import IDENTITIES, read_table
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, column kinds and number of repeated rows of each analysis input."""
     shapes = {
-        name: profiling.shape(read_table(spark, data_dir, name), identity)
+        name: profiling.shape(read_table(spark, data_dir, name, as_stored=True), identity)
         for name, identity in IDENTITIES.items()
     }
     return stack_tagged("table_name", shapes)
@@ -25,7 +25,8 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind and missing values of every column of the analysis inputs, ranked worst first."""
     profiles = {
-        name: profiling.column_profile(read_table(spark, data_dir, name)) for name in IDENTITIES
+        name: profiling.column_profile(read_table(spark, data_dir, name, as_stored=True))
+        for name in IDENTITIES
     }
     return stack_tagged("table_name", profiles).drop("column_type")
 

@@ -19,11 +19,14 @@ from tallycast.plans.retail.history import monthly_by_segment
 from tallycast.plans.retail.lines import (
     DIMENSIONS,
     SUB_CATEGORY,
+    avg_order_value,
     n_weeks,
     order_lines,
     parse_dates,
+    parsed_lines,
     prepare_lines,
     sales_by,
+    sales_figures,
     total_sales,
     week_end,
 )
@@ -35,24 +38,43 @@ from tallycast.sources.tables import read_table
 CLUSTER_CHOICES = range(2, 7)
 
 
-def overview_page(lines: DataFrame) -> DataFrame:
+def overview_page(lines: DataFrame, with_repeats: DataFrame | None = None) -> DataFrame:
     """Headline figures at three grains: 'all', each observed 'year', and every 'month' between.
 
     Lines without an `order_id` column each count as an order; without `profit`, profit is null.
+    Orders are counted on `with_repeats` if it is given, which spares dropping the repeats twice.
     """
-    optional = {name: name for name in ("order_id", "profit") if name in lines.columns}
-    periods = lines.withColumns({unit: F.trunc("order_date", unit) for unit in ("year", "month")})
-    figures = periods.rollup("year", "month").agg(
-        map_values(F.grouping_id(), {0: "month", 1: "year", 3: "all"}).alias("grain"),
-        F.coalesce("month", "year", F.min("order_date")).alias("period"),
-        *aggregates.headline_figures("order_date", "sales_amount", **optional),
+    has_profit = "profit" in lines.columns
+    months = lines.groupBy(MONTH.label(F.col("order_date")).alias("period")).agg(
+        *sales_figures(), (total("profit") if has_profit else F.lit(0)).alias("total_profit")
     )
-    filled = fill_gaps(figures.drop("year", "month"), MONTH, ["grain"])
-    profit = F.col("total_profit") if "profit" in optional else F.lit(None)
-    return (
-        filled.where((F.col("grain") == "month") | (F.col("n_lines") > 0))
-        .withColumns({"total_sales": total_sales("total_sales"), "total_profit": profit.cast("double")})
-        .withColumnRenamed("period", "period_start")
+    months = fill_gaps(months, MONTH).withColumnRenamed("period", "month")
+    figures = (
+        months.select("*", F.inline(aggregates.enclosing_periods(F.col("month"))))
+        .groupBy("grain", "period")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_lines", "total_sales", "total_profit")),
+            *(F.min(name).alias(name) for name in ("month", "first_date")),
+            F.max("last_date").alias("last_date"),
+        )
+        .where((F.col("grain") == "month") | (F.col("n_lines") > 0))
+    )
+    n_orders, ordered = F.col("n_lines"), lines if with_repeats is None else with_repeats
+    if "order_id" in ordered.columns:
+        orders = aggregates.distinct_by_period(ordered, "order_date", "order_id")
+        figures = figures.join(orders, ["grain", "period"], "left")
+        n_orders = F.zeroifnull("n_distinct")
+    starts = {"all": F.col("first_date"), "year": F.trunc("month", "year"), "month": F.col("month")}
+    return figures.withColumn("n_orders", n_orders).select(
+        "grain",
+        map_values(F.col("grain"), starts).alias("period_start"),
+        "n_lines",
+        total_sales("total_sales"),
+        F.when(F.lit(has_profit), F.col("total_profit").cast("double")).alias("total_profit"),
+        "n_orders",
+        avg_order_value(),
+        "first_date",
+        "last_date",
     )
 
 
@@ -152,13 +174,15 @@ def refresh(raw: DataFrame, store: TableStore, identity: str | None = None) -> D
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild all of the dashboard's tables from the order lines. A rerun replaces them."""
-    raw = read_table(spark, data_dir, "retail_lines")
+    raw = read_table(spark, data_dir, "retail_lines", as_stored=True)
     return refresh(raw, open_store(spark, output, "dashboard"), identity="row_id")
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, profit, orders and date range overall, by year and by month."""
-    return overview_page(order_lines(spark, data_dir, "order_id", "sales_amount", "profit"))
+    raw = read_table(spark, data_dir, "retail_lines", as_stored=True)
+    needed = [name for name in ("row_id", "order_date", "sales_amount", "profit") if name in raw.columns]
+    return overview_page(prepare_lines(raw.select(needed), "row_id"), with_repeats=parse_dates(raw))
 
 
 def dashboard_breakdown(
@@ -176,7 +200,7 @@ def dashboard_breakdown(
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted categories and regions that the selectors offer. Repeats cannot change them."""
-    dated = aggregates.with_keys(parse_dates(read_table(spark, data_dir, "retail_lines")), ["order_date"])
+    dated = aggregates.with_keys(parsed_lines(spark, data_dir), ["order_date"])
     options = aggregates.distinct_values(dated, DIMENSIONS)
     return options.toDF("dimension", "option_value", "option_rank")
 

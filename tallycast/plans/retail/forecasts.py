@@ -100,14 +100,24 @@ def segment_outlook(spark: SparkSession, data_dir: str, output: str | None = Non
     return outlook
 
 
+def _by_month_end(series: DataFrame) -> DataFrame:
+    return series.withColumn("period", month_end()).withColumnRenamed("period", "month_end")
+
+
+def arima_intervals(packed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return _by_month_end(forecasting.arima_forecast(packed, keys, horizon=HORIZON))
+
+
+def arima_estimates(packed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return forecasting.arima_summary(packed, keys).withColumnRenamed("n_periods", "n_months")
+
+
 def store_seasonal_arima_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """A seasonal ARIMA backtest and three-month forecast with 95% intervals for every store."""
     histories = monthly_histories(spark, data_dir, STORE, ARIMA_BACKTEST_MONTHS, output)
-    return forecasting.arima_forecast(histories, STORE, horizon=HORIZON).select(
-        *STORE, "phase", "step", month_end(), "actual", "forecast", "lower_bound", "upper_bound"
-    )
+    return arima_intervals(histories, STORE)
 
 
 def store_seasonal_arima_summary(
@@ -115,12 +125,11 @@ def store_seasonal_arima_summary(
 ) -> DataFrame:
     """Coefficients and fit statistics of each store's seasonal ARIMA model, given three years."""
     histories = monthly_histories(spark, data_dir, STORE, SeasonalArima().min_periods, output)
-    return forecasting.arima_summary(histories, STORE).withColumnRenamed("n_periods", "n_months")
+    return arima_estimates(histories, STORE)
 
 
 def trend_and_season(packed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    components = forecasting.trend_season_forecast(packed, keys, horizon=HORIZON)
-    return components.withColumn("period", month_end()).withColumnRenamed("period", "month_end")
+    return _by_month_end(forecasting.trend_season_forecast(packed, keys, horizon=HORIZON))
 
 
 def store_trend_season_forecast(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.dates import MONTH, Grain, days_between, parse_date
+from tallycast.functions.numbers import ratio, total
 from tallycast.operators.aggregates import with_keys
 from tallycast.operators.cleaning import deduplicate
 from tallycast.operators.profiling import validate_dates
@@ -82,6 +83,26 @@ def monthly_histories(
     return packed.where(~is_short)
 
 
+def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lines with parsed dates, which may be null, for results that repeats cannot change."""
+    return parse_dates(read_table(spark, data_dir, "retail_lines"))
+
+
+def sales_figures() -> list[Column]:
+    """Aggregates over prepared lines: their date range, number and exact total."""
+    return [
+        F.min("order_date").alias("first_date"),
+        F.max("order_date").alias("last_date"),
+        F.count("*").alias("n_lines"),
+        total("sales_amount").alias("total_sales"),
+    ]
+
+
+def avg_order_value() -> Column:
+    """`total_sales` over `n_orders`, or 0 without orders."""
+    return ratio(F.col("total_sales"), F.col("n_orders"), otherwise=0).alias("avg_order_value")
+
+
 def shipping_days() -> Column:
     return days_between(F.col("order_date"), F.col("ship_date")).alias("shipping_days")
 

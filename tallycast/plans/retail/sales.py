@@ -8,9 +8,16 @@ from tallycast.functions.numbers import currency_text, grouped_text, rounded_quo
 from tallycast.operators import aggregates
 from tallycast.operators.ordering import ranked, top_rows
 from tallycast.operators.reshaping import widen
-from tallycast.plans.retail.lines import STORE, order_lines, parse_dates, shipping_days, total_sales
+from tallycast.plans.retail.lines import (
+    STORE,
+    avg_order_value,
+    order_lines,
+    parsed_lines,
+    sales_figures,
+    shipping_days,
+    total_sales,
+)
 from tallycast.sources.store import open_store
-from tallycast.sources.tables import read_table
 
 
 def sales_calendar_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +100,10 @@ def seasonality_matrix(spark: SparkSession, data_dir: str, output: str | None =
 def store_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's date range and headline figures, with the text that its dashboard cards show."""
     lines = order_lines(spark, data_dir, "order_id", "sales_amount", keys=STORE)
-    figures = aggregates.headline_figures("order_date", "sales_amount", "order_id")
     sales, orders = F.col("total_sales"), F.col("n_orders")
     return (
         lines.groupBy(*STORE)
-        .agg(*figures)
+        .agg(*sales_figures(), F.count_distinct("order_id").alias("n_orders"))
         .select(
             *STORE,
             "first_date",
@@ -105,7 +111,7 @@ def store_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
             "n_lines",
             total_sales("total_sales"),
             "n_orders",
-            "avg_order_value",
+            avg_order_value(),
             currency_text(sales).alias("sales_text"),
             grouped_text(orders).alias("orders_text"),
             currency_text(F.zeroifnull(rounded_quotient(sales, orders))).alias("avg_order_text"),
@@ -118,8 +124,7 @@ def approx_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Repeats cannot change a distinct count, so the lines themselves are never shuffled.
     """
-    lines = parse_dates(read_table(spark, data_dir, "retail_lines"))
     counts = aggregates.approximate_distinct_by_period(
-        lines, ["sales_region"], "order_date", "order_id"
+        parsed_lines(spark, data_dir), "order_date", "order_id", ["sales_region"]
     )
     return counts.withColumnRenamed("approx_distinct", "approx_orders")

@@ -58,6 +58,8 @@ def _publish_monthly(update: Update, lines: DataFrame) -> None:
         monthly_sales=_period_totals(monthly, month_end()),
         decomposition=history.decomposed_sales(monthly),
         stationarity=stationarity_tests(packed),
+        arima_summary=forecasts.arima_estimates(packed),
+        arima_forecast=forecasts.arima_intervals(packed),
         trend_and_season=forecasts.trend_and_season(packed),
         model_comparison=forecasts.compare_models(packed),
     )
@@ -123,13 +125,13 @@ def run_study(raw: DataFrame, store: TableStore, identity: str | None = None) ->
 
 def demand_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the retail demand study on the stored order lines, and return its headline findings."""
-    raw = read_table(spark, data_dir, "retail_lines")
+    raw = read_table(spark, data_dir, "retail_lines", as_stored=True)
     return run_study(raw, open_store(spark, output, "demand-study"), identity="row_id")
 
 
 def demand_study_from_csv(
-    spark: SparkSession, path: str, output: str | None = None, encoding: str = LATIN_1
+    spark: SparkSession, path: str, output: str | None = None, **csv_options: object
 ) -> DataFrame:
-    """Run the retail demand study on CSV exports that share a header."""
-    raw = read_csv_as_table(spark, path, "retail_lines", encoding)
+    """Run the retail demand study on CSV exports that share a header, by default in Latin-1."""
+    raw = read_csv_as_table(spark, path, "retail_lines", **{"encoding": LATIN_1} | csv_options)
     return run_study(raw, open_store(spark, output, "demand-study"))

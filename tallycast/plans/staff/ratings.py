@@ -1,4 +1,4 @@
-"""Judging outside raters' risk scores against who really left. A score above 0.5 predicts 'Yes'."""
+"""Outside raters' risk scores against who really left. A score above 0.5 predicts 'Yes'."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,11 @@ RATER = ("rater",)
 
 
 def rated_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating by a known rater beside its employee's known outcome."""
+    """Every rating by a known rater beside its employee's known outcome.
+
+    Both sides grow with the data, so neither is forced into a broadcast. Each enters the join
+    straight from its shuffle, which lets adaptive execution split a much-rated employee's rows.
+    """
     ratings = with_keys(read_table(spark, data_dir, "risk_ratings"), [*RATER, "risk_score"])
     return ratings.join(labelled(read_staff(spark, data_dir)).select(ID, "label"), ID)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallycast.functions.columns import columns_of_kind, map_values
 from tallycast.operators import models
 from tallycast.operators.features import Encoding, Features, Scaling, feature_rows
-from tallycast.operators.models import FittedModel, TrainingSet
+from tallycast.operators.models import FittedModel
 from tallycast.operators.splits import Split, train_test_split
 from tallycast.runtime import run_together
 from tallycast.sources.tables import read_table
@@ -45,7 +45,6 @@ class AttritionExperiment:
     rows: DataFrame
     features: Features
     split: Split
-    train: TrainingSet
 
     @classmethod
     def prepare(cls, staff: DataFrame) -> "AttritionExperiment":
@@ -55,9 +54,21 @@ class AttritionExperiment:
             lambda: stratified_split(staff),
         )
         rows = labelled(staff).withColumn("is_test", split.is_test)
-        training, unscaled = rows.where(~F.col("is_test")), encoding.features()
-        features = Scaling.fit(training, unscaled).apply(unscaled)
-        return cls(rows, features, split, TrainingSet.build(training, ID, features, F.col("label")))
+        features = encoding.features()
+        scaling = Scaling.fit(rows.where(~F.col("is_test")), features)
+        return cls(rows, scaling.apply(features), split)
+
+    def training_rows(self) -> DataFrame:
+        return self.rows.where(~F.col("is_test"))
+
+    def fit_logistic(self) -> FittedModel:
+        return models.fit_logistic(self.training_rows(), self.features, "label")
+
+    def fit_forest(self) -> FittedModel:
+        return models.fit_forest_classifier(self.training_rows(), self.features, "label", ID)
+
+    def fit_boosting(self) -> FittedModel:
+        return models.fit_boosted_classifier(self.training_rows(), self.features, "label", ID)
 
     def scores(self, model: FittedModel) -> DataFrame:
         predicted = (F.col("probability") > 0.5).cast("int").alias("predicted")

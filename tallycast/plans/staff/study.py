@@ -3,21 +3,21 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallycast.operators import metrics, models, profiling
+from tallycast.operators import metrics, profiling
 from tallycast.operators.reshaping import stack_tagged
 from tallycast.plans.staff import exploration
 from tallycast.plans.staff.classifiers import coefficient_ranking
-from tallycast.plans.staff.records import ID, AttritionExperiment, read_staff
+from tallycast.plans.staff.records import ID, AttritionExperiment
 from tallycast.runtime import materialize, run_together
 from tallycast.sources.csv import read_csv_as_table
 from tallycast.sources.store import TableStore, Update, open_store
+from tallycast.sources.tables import read_table
 
 CLASSIFIERS = {
-    "logistic": models.fit_logistic,
-    "forest": models.fit_forest_classifier,
-    "boosting": models.fit_boosted_classifier,
+    "logistic": AttritionExperiment.fit_logistic,
+    "forest": AttritionExperiment.fit_forest,
+    "boosting": AttritionExperiment.fit_boosting,
 }
 MODEL = ("model",)
 
@@ -37,7 +37,7 @@ def _publish_exploration(update: Update, staff: DataFrame) -> None:
 
 def _publish_models(update: Update, staff: DataFrame) -> None:
     experiment = AttritionExperiment.prepare(staff)
-    fits = (partial(fit, experiment.train) for fit in CLASSIFIERS.values())
+    fits = (partial(fit, experiment) for fit in CLASSIFIERS.values())
     fitted = dict(zip(CLASSIFIERS, run_together(update.spark, *fits)))
     scores = {name: experiment.scores(model).where("is_test") for name, model in fitted.items()}
     held_out = update.replace("held_out_scores", stack_tagged("model", scores).drop("is_test"))
@@ -76,12 +76,13 @@ def run_study(staff: DataFrame, store: TableStore) -> DataFrame:
 
 def attrition_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the attrition study on the stored records, comparing logistic, forest and boosting."""
-    return run_study(read_staff(spark, data_dir), open_store(spark, output, "attrition-study"))
+    staff = read_table(spark, data_dir, "employee_records", as_stored=True)
+    return run_study(staff, open_store(spark, output, "attrition-study"))
 
 
 def attrition_study_from_csv(
-    spark: SparkSession, path: str, output: str | None = None
+    spark: SparkSession, path: str, output: str | None = None, **csv_options: object
 ) -> DataFrame:
     """Run the attrition study on CSV files that share a header. Repeated records count once."""
-    staff = materialize(read_csv_as_table(spark, path, "employee_records").distinct())
-    return run_study(staff, open_store(spark, output, "attrition-study"))
+    staff = read_csv_as_table(spark, path, "employee_records", **csv_options).distinct()
+    return run_study(materialize(staff), open_store(spark, output, "attrition-study"))

@@ -17,42 +17,42 @@ MAX_ITERATIONS = 100
 STARTS = ((0.9, -0.7, 0.0, -0.5), (-0.8, 0.7, 0.0, -0.5))
 
 
-def autocovariances(coefficients: np.ndarray, cycle: int, count: int) -> np.ndarray:
-    """The process's autocovariances at lags 0 to count - 1, for errors of variance 1."""
-    ar, ma, sar, sma = np.split(coefficients, 4, axis=-1)
-    lags = np.arange(cycle)
-    # Each cycle of lags is the one before it times sar, plus the decaying non-seasonal term.
-    scale = (1 - ar**2) * (1 - sar * ar**cycle)
-    cycles = [(ar**lags + sar * ar ** (cycle - lags)) / (scale * (1 - sar**2))]
-    decay = ar**lags / scale
-    for _ in range(count // cycle + 2):
-        decay = decay * ar**cycle
-        cycles.append(sar * cycles[-1] + decay)
-    gamma = np.concatenate(cycles, axis=-1)
+def autocovariances(ar, ma, sar, sma, cycle: int) -> np.ndarray:
+    """The process's autocovariances at lags 0 to cycle + 1, for errors of variance 1."""
+    powers = np.cumprod([np.ones_like(ar)] + [ar] * cycle, axis=0)
+    scale = (1 - ar**2) * (1 - sar**2) * (1 - sar * powers[-1])
+    gamma = list((powers + sar * powers[::-1]) / scale)
+    for _ in range(cycle + 2):
+        gamma.append(ar * gamma[-1] + sar * (gamma[-cycle] - ar * gamma[-cycle - 1]))
+    gamma = np.array(gamma)
     for weight, distance in ((ma, 1), (sma, cycle)):
-        lags = np.arange(gamma.shape[-1] - distance)
-        neighbours = gamma[..., abs(lags - distance)] + gamma[..., distance:]
-        gamma = (1 + weight**2) * gamma[..., :-distance] + weight * neighbours
-    return np.ascontiguousarray(gamma[..., :count])
+        lags = np.arange(len(gamma) - distance)
+        neighbours = gamma[abs(lags - distance)] + gamma[distance:]
+        gamma = (1 + weight**2) * gamma[:-distance] + weight * neighbours
+    return gamma
 
 
-def predict_each_step(coefficients, changes, cycle):
+def predict_each_step(coefficients: np.ndarray, changes: np.ndarray, cycle: int):
     """The best prediction of every value from those before it, and its relative variance.
 
-    This is the Durbin-Levinson recursion. Trailing NaNs take their prediction, so they are forecast.
+    This is a Kalman filter in the fast form of Morf, Sidhu and Kailath (1974): each error corrects
+    the next cycle + 1 predictions. Trailing NaNs have no error, so their predictions are forecasts.
     """
-    gamma = autocovariances(coefficients, cycle, changes.shape[-1])
-    values = np.broadcast_to(changes, gamma.shape).copy()
-    predicted, weights, variance = np.zeros_like(gamma), np.zeros_like(gamma), gamma.copy()
-    for t in range(1, gamma.shape[-1]):
-        earlier = weights[..., : t - 1]
-        explained = (earlier * gamma[..., t - 1 : 0 : -1]).sum(axis=-1)
-        weights[..., t - 1] = partial = (gamma[..., t] - explained) / variance[..., t - 1]
-        earlier -= partial[..., None] * earlier[..., ::-1]
-        variance[..., t] = variance[..., t - 1] * (1 - partial**2)
-        predicted[..., t] = (weights[..., :t] * values[..., t - 1 :: -1]).sum(axis=-1)
-        np.copyto(values[..., t], predicted[..., t], where=np.isnan(changes[..., t]))
-    return predicted, variance
+    ar, ma, sar, sma = np.moveaxis(coefficients, -1, 0).copy()
+    gamma, reach, count = autocovariances(ar, ma, sar, sma, cycle), cycle + 1, changes.shape[-1]
+    paths = np.zeros((2, count + reach, *ar.shape))
+    predicted, correction = paths
+    gain = correction[:reach] = gamma[1:]
+    variances = [gamma[0]]
+    for t, change in enumerate(np.moveaxis(changes, -1, 0)):
+        paths[:, t + reach] = ar * paths[:, t + cycle] + sar * (paths[:, t + 1] - ar * paths[:, t])
+        ahead, variance = slice(t + 1, t + 1 + reach), variances[-1]
+        predicted[ahead] += gain * (np.where(np.isnan(change), 0, change - predicted[t]) / variance)
+        partial = correction[t] / variance
+        gain, previous_gain = gain - partial * correction[ahead], gain
+        correction[ahead] -= partial * previous_gain
+        variances.append(variance * (1 - partial**2))
+    return np.stack(predicted[:count], axis=-1), np.stack(variances[:count], axis=-1)
 
 
 def _errors(coefficients, changes, cycle):

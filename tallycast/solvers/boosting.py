@@ -1,7 +1,7 @@
 """Gradient-boosted regression trees on lag and calendar features, one model per series.
 
 Squared loss with exact greedy splits and leaves shrunk by an L2 penalty of 1 (Friedman 2001; Chen
-and Guestrin 2016). The series are the last axis of every array, so their trees grow side by side.
+and Guestrin 2016). The trees of a whole block of series grow side by side, one level at a time.
 """
 
 from typing import NamedTuple
@@ -15,7 +15,7 @@ LAGS = 3
 
 
 class Ensemble(NamedTuple):
-    """Complete binary trees. Nodes count from 1 at the root; node i has children 2i and 2i + 1."""
+    """Arrays by (tree, series, node). The root is node 1, and node i has children 2i and 2i + 1."""
 
     base: np.ndarray
     feature: np.ndarray
@@ -26,73 +26,92 @@ class Ensemble(NamedTuple):
 def feature_rows(lags: np.ndarray, month: np.ndarray, with_season: bool) -> np.ndarray:
     """Stack the lags (most recent first), their mean, month, quarter and optionally the season."""
     calendar = [month, (month + 2) // 3] + ([month % 12 // 3] if with_season else [])
-    return np.stack([*lags, sum(lags) / LAGS, *calendar], axis=-2)
+    return np.stack([*lags, sum(lags) / LAGS, *calendar])
 
 
-def _best_splits(node, residual, can_cut, cuts, nodes):
-    """For each of a level's nodes, the feature and threshold that lower the loss most.
+def _best_cuts(residuals: np.ndarray, can_cut: np.ndarray, sizes: np.ndarray):
+    """Which nodes gain from a split, and for those the feature and the last row to go left.
 
-    The inputs are (row, feature, series), each feature in its own sorted order.
+    Each row of the inputs lists node after node, `sizes` long, in the order of one feature. The
+    best cut is where the running sum of residuals strays furthest from its proportional share.
     """
-    left = np.empty((len(node), 2, len(nodes), *node.shape[1:]), np.float32)
-    left_sum, left_count = left[:, 0], left[:, 1]
-    left_count[:] = node[:, None] == nodes[:, None, None]
-    np.multiply(left_count, residual[:, None], out=left_sum)
-    for above, row in zip(left, left[1:]):
-        row += above
-    right_sum, right_count = left_sum[-1] - left_sum, (left_count[-1] + 1) - left_count
-    gain = (left_sum**2 / (left_count + 1) + right_sum**2 / right_count) * can_cut[:, None]
-    each_node, each_series = np.ogrid[: len(nodes), : node.shape[2]]
-    feature = gain.max(axis=0).argmax(axis=1)
-    row = gain[:, each_node, feature, each_series].argmax(axis=0)
-    size = left_count[row, each_node, feature, each_series]
-    divides = (size > 0) & (size < left_count[-1, :, 0])
-    return feature, np.where(divides, cuts[row, feature, each_series], np.inf)
+    running, places = residuals.cumsum(axis=1, dtype=np.int32), np.arange(residuals.shape[1])
+    starts = sizes.cumsum() - sizes
+    before = running[0, starts] - residuals[0, starts]
+    totals = running[0, starts + sizes - 1] - before
+    share = (places - (starts - 2).repeat(sizes)) / (sizes + 2.0).repeat(sizes)
+    running -= before.repeat(sizes) + (totals.repeat(sizes) * share).astype(np.int32)
+    stray = np.abs(running, out=running)
+    stray[:, :-1] *= can_cut
+    gain = stray.max(axis=0) ** 2.0 / (share * (1 - share))
+    best = np.maximum.reduceat(gain, starts)
+    cut = np.maximum.reduceat(places * (gain == best.repeat(sizes)), starts)
+    splits = cut < starts + sizes - 1
+    return splits, stray[:, cut[splits]].argmax(axis=0), cut[splits]
+
+
+class _TreeGrower:
+    """Grows one tree per series on fixed features x (feature, series, row).
+
+    A sort key packs a cell's node, the rank of its value and its index into one integer, so that
+    a plain sort lists every node's cells in feature order. Unused cells stay in a node 0.
+    """
+
+    def __init__(self, x: np.ndarray, used: np.ndarray, depth: int):
+        x = np.where(used, x, 0)
+        self.x, self.depth = x.reshape(len(x), -1), depth
+        self.cell = np.arange(used.size).reshape(used.shape)
+        self.first_slot = np.arange(len(used))[:, None] * 2**depth
+        self.rank_shift = used.size.bit_length()
+        self.node_shift = self.rank_shift + used.shape[1].bit_length()
+        key_type = np.int32 if self.node_shift + depth < 31 else np.int64
+        ranks = np.array([[np.sort(row).searchsorted(row) for row in column] for column in x])
+        self.sort_keys = (ranks << self.rank_shift | self.cell).astype(key_type)
+        self.root = used.astype(key_type)
+
+    def grow(self, residuals: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+        """Fill in `feature` and `threshold`, a slot per series and node. Returns each cell's leaf."""
+        x, node = self.x, self.root
+        for _ in range(self.depth):
+            keys = np.sort(self.sort_keys | node << self.node_shift).reshape(x.shape)
+            cells, values = keys & (2**self.rank_shift - 1), keys >> self.rank_shift
+            slot = self.first_slot + node
+            sizes = np.bincount(slot.ravel())
+            slots, can_cut = np.flatnonzero(sizes), values[:, 1:] != values[:, :-1]
+            splits, best, cut = _best_cuts(residuals.take(cells), can_cut, sizes[slots])
+            feature[slots[splits]] = best
+            threshold[slots[splits]] = x[best, cells[best, [cut, cut + 1]]].sum(axis=0) / 2
+            tested = x.take(feature.take(slot) * x.shape[1] + self.cell)
+            node = 2 * node + (tested > threshold.take(slot))
+        return self.first_slot + node - 2**self.depth
 
 
 def fit(x: np.ndarray, y: np.ndarray, trees: int, depth: int, rate: float) -> Ensemble:
-    """Fit x (row, feature, series) to y (row, series). Rows whose y is NaN are ignored."""
-    used, series = ~np.isnan(y), np.arange(y.shape[1])
-    x = np.where(used[:, None], x, np.inf)
-    order = np.argsort(x, axis=0, kind="stable")
-    ordered = np.take_along_axis(x, order, axis=0)
-    following = np.concatenate([ordered[1:], np.full_like(ordered[:1], np.inf)])
-    can_cut, cuts = (ordered < following).astype(np.float32), (ordered + following) / 2
-    order = order * len(series) + series
-    first_feature = np.arange(len(x))[:, None] * x[0].size + series
-
-    base = np.nancumsum(y, axis=0)[-1] / used.sum(axis=0)
-    residual = np.where(used, y - base, 0.0)
-    unit = np.maximum(np.abs(residual).max(axis=0), np.finfo(float).tiny)
-    shape = (trees, 2**depth, len(series))
-    model = Ensemble(base, np.zeros(shape, int), np.zeros(shape), np.zeros(shape))
-    for feature, threshold, leaf in zip(model.feature, model.threshold, model.leaf):
-        ordered_residual = (residual / unit).astype(np.float32).take(order)
-        node = used.astype(np.int16)
-        for level in range(depth):
-            nodes = np.arange(2**level, 2 ** (level + 1), dtype=np.int16)
-            splits = _best_splits(node.take(order), ordered_residual, can_cut, cuts, nodes)
-            feature[nodes], threshold[nodes] = splits
-            slot = node * np.intp(len(series)) + series
-            tested = x.take(first_feature + feature.take(slot) * len(series))
-            node = 2 * node + (used & (tested > threshold.take(slot)))
-        slot = (node % 2**depth) * np.intp(len(series)) + series
-        sums = np.bincount(slot.ravel(), residual.ravel(), leaf.size)
-        counts = np.bincount(slot.ravel(), used.ravel(), leaf.size)
-        leaf[:] = (rate * sums / (counts + 1)).reshape(leaf.shape)
-        residual -= leaf.take(slot) * used
+    """Fit x (feature, series, row) to y (series, row), ignoring rows whose y is NaN."""
+    used = ~np.isnan(y)
+    grower, count = _TreeGrower(x, used, depth), used.sum(axis=1, keepdims=True)
+    base = np.nancumsum(y, axis=1)[:, -1:] / count
+    residual, shape = np.where(used, y - base, 0.0), (trees, len(y), 2**depth)
+    model = Ensemble(base[:, 0], np.zeros(shape, int), np.full(shape, np.inf), np.zeros(shape))
+    for feature, threshold, leaf in zip(*(part.reshape(trees, -1) for part in model[1:])):
+        # Splits are compared in whole numbers, so that equally good ones tie exactly.
+        unit = np.maximum(np.abs(residual).max(axis=1, keepdims=True) * count / 2**29, 1e-300)
+        slot = grower.grow((residual / unit).astype(np.int32), feature, threshold)[used]
+        sums = np.bincount(slot, residual[used], len(leaf))
+        leaf[:] = rate * sums / (np.bincount(slot, minlength=len(leaf)) + 1)
+        residual[used] -= leaf.take(slot)
     return model
 
 
 def predict(model: Ensemble, x: np.ndarray) -> np.ndarray:
     """Predict one row, x (feature, series), for every series."""
-    trees, leaves, count = model.leaf.shape
+    trees, count, leaves = model.leaf.shape
     tree, series = np.ogrid[:trees, :count]
     node = np.ones((trees, count), int)
     for _ in range(leaves.bit_length() - 1):
-        tested = x[model.feature[tree, node, series], series]
-        node = 2 * node + (tested > model.threshold[tree, node, series])
-    return model.base + model.leaf[tree, node - leaves, series].cumsum(axis=0)[-1]
+        tested = x[model.feature[tree, series, node], series]
+        node = 2 * node + (tested > model.threshold[tree, series, node])
+    return model.base + model.leaf[tree, series, node - leaves].cumsum(axis=0)[-1]
 
 
 def forecast_batch(
@@ -110,20 +129,19 @@ def forecast_batch(
 
     A prediction's lags are true values where the history has them, and else earlier predictions.
     """
-    forecasts = np.empty((len(histories), horizon))
-    for positions, lengths, matrix in stacked(histories.to_numpy(), cells=3072):
-        values = np.pad(matrix.T, ((0, horizon), (0, 0)), constant_values=np.nan)
-        index, series = np.arange(len(values))[:, None], np.arange(len(positions))
-        month = (first_months.to_numpy()[positions] - 1 + index) % 12 + 1
-        back, origin = np.arange(1, LAGS + 1)[:, None], lengths - held_out
-        rows = np.arange(LAGS, origin.max())
-        targets = np.where(index < origin, values, np.nan)[rows]
-        design = feature_rows(values[rows - back], month[rows], with_season)
+    forecasts, back = np.empty((len(histories), horizon)), range(1, LAGS + 1)
+    for positions, lengths, matrix in stacked(histories.to_numpy(), cells=6144):
+        values = np.pad(matrix, ((0, 0), (0, horizon)), constant_values=np.nan)
+        index, series = np.arange(values.shape[1]), np.arange(len(positions))
+        month = (first_months.to_numpy()[positions, None] - 1 + index) % 12 + 1
+        origin, rows = lengths - held_out, np.arange(LAGS, matrix.shape[1])
+        targets = np.where(index < origin[:, None], values, np.nan)[:, rows]
+        design = feature_rows([values[:, rows - lag] for lag in back], month[:, rows], with_season)
         model = fit(design, targets, trees, depth, rate)
         for step in range(horizon):
             at = origin + step
-            row = feature_rows(values[at - back, series], month[at, series], with_season)
-            forecasts[positions, step] = predict(model, row)
+            lags = [values[series, at - lag] for lag in back]
+            forecasts[positions, step] = predict(model, feature_rows(lags, month[series, at], with_season))
             if step >= held_out:
-                values[at, series] = forecasts[positions, step]
+                values[series, at] = forecasts[positions, step]
     return pd.Series(list(forecasts))

@@ -1,10 +1,9 @@
 """The in-task steps of k-means: proposing starting centres, and summing points per centre."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 
 MAX_ITERATIONS = 300
 
@@ -63,15 +62,6 @@ def propose_centres(sample: pd.DataFrame, *, cluster_counts: Sequence[int]) -> p
     return pd.DataFrame({"centres": proposals})
 
 
-def partition_sums(
-    batches: Iterator[pa.RecordBatch], *, candidates: Sequence[np.ndarray]
-) -> Iterator[pa.RecordBatch]:
-    """`cluster_sums` of one partition for every candidate set of centres."""
-    totals = None
-    for batch in batches:
-        points = np.array([column.to_numpy() for column in batch.columns]).T
-        weights = np.ones(len(points))
-        sums = np.vstack([cluster_sums(points, weights, centres) for centres in candidates])
-        totals = sums if totals is None else totals + sums
-    if totals is not None:
-        yield pa.record_batch({"cell": np.arange(totals.size), "amount": totals.ravel()})
+def candidate_sums(points: np.ndarray, *, candidates: Sequence[np.ndarray]) -> np.ndarray:
+    """`cluster_sums` for every candidate set of centres, one below the other."""
+    return np.vstack([cluster_sums(points, np.ones(len(points)), c) for c in candidates])

@@ -4,59 +4,53 @@ For files whose headers differ, or whose bad records must be accounted for, see
 """
 
 import re
-from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tallycast.functions.columns import named
+from tallycast.runtime import materialize
 from tallycast.sources.tables import SCHEMAS
 
 LATIN_1 = "ISO-8859-1"
-UTF_8 = "UTF-8"
 
 # Headers whose column name is not simply the header in snake case.
 RENAMED_HEADERS = {"Region": "sales_region", "Sales": "sales_amount"}
 
 
-def column_name(header: str, renamed: Mapping[str, str] = RENAMED_HEADERS) -> str:
+def column_name(header: str) -> str:
     """'Order Date', 'Sub-Category' and 'JobRole' as order_date, sub_category and job_role."""
     words = re.findall(r"[^\W_]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", header))
-    return renamed.get(header, "_".join(words).lower())
+    return RENAMED_HEADERS.get(header, "_".join(words).lower())
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, encoding: str = UTF_8
+    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: object
 ) -> DataFrame:
     """Read files with a header line. Quoted fields may hold commas, line breaks and doubled quotes.
 
     Without a schema, an extra pass infers the types. A file with another header is an error.
+    `options` are those of Spark's reader, such as `encoding`. Where no field holds a line break,
+    `multiLine=False` lets many tasks share a large file.
     """
-    return spark.read.csv(
-        str(path),
-        schema=schema,
-        inferSchema=schema is None,
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        escape='"',
-        encoding=encoding,
-    )
-
-
-def read_csv_as_table(
-    spark: SparkSession, path: str, table: str, encoding: str = UTF_8
-) -> DataFrame:
-    """Read CSV files under the column names and types of one of the input tables.
+    defaults = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"'}
+    return spark.read.csv(str(path), schema, inferSchema=schema is None, **defaults | options)
+
+
+def read_csv_as_table(spark: SparkSession, path: str, table: str, **options: object) -> DataFrame:
+    """Parse CSV files, once, into the column names and types of one of the input tables.
 
-    A value that does not fit its type becomes null. Further columns keep their inferred types.
+    Text in a numeric column becomes null, but a whole-number column that holds fractions keeps
+    them. Columns that the table does not have keep their inferred types.
     """
     declared = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[table])}
-    files = read_csv(spark, path, encoding=encoding)
-    names = {field: column_name(field.name) for field in files.schema}
-    return files.select(
-        *(
-            named(field.name).try_cast(declared.get(name, field.dataType)).alias(name)
-            for field, name in names.items()
-        )
-    )
+    inferred = read_csv(spark, path, **options).schema
+
+    def typed(field: StructField) -> Column:
+        name = column_name(field.name)
+        wanted = declared.get(name, field.dataType)
+        has_fractions = (wanted, field.dataType) == (LongType(), DoubleType())
+        return named(field.name).try_cast(field.dataType if has_fractions else wanted).alias(name)
+
+    as_text = StructType([StructField(name, StringType()) for name in inferred.names])
+    return materialize(read_csv(spark, path, as_text, **options).select(*map(typed, inferred)))

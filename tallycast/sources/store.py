@@ -69,17 +69,15 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Folders that earlier or unfinished updates wrote and that no table needs any more."""
-        needed = {
-            "/".join(folder.split("/")[:2])
-            for table in self._state["tables"].values()
-            for folder in table["folders"]
-        }
-        return [
-            f"{self.root}/{name}/{write}"
-            for name in self.table_names
-            for write in self._files.names_in(f"{self.root}/{name}")
-            if f"{name}/{write}" not in needed
-        ]
+        needed = {folder for table in self._state["tables"].values() for folder in table["folders"]}
+        partly_needed = {folder.rpartition("/")[0] for folder in needed} | set(self.table_names)
+        found = (
+            f"{parent}/{name}"
+            for parent in sorted(partly_needed)
+            for name in self._files.names_in(f"{self.root}/{parent}")
+        )
+        kept = needed | partly_needed
+        return [f"{self.root}/{folder}" for folder in found if folder not in kept]
 
 
 class Update(TableStore):
@@ -90,9 +88,13 @@ class Update(TableStore):
         self._state = copy.deepcopy(store._state)
         self.changed: set[str] = set()
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's whole content, and return them as read back."""
-        self._set(name, rows, self._write(name, rows))
+    def replace(self, name: str, rows: DataFrame, by_month_of: str | None = None) -> DataFrame:
+        """Make `rows` the table's whole content, and return them as read back.
+
+        With `by_month_of`, the table is kept in a folder per month of that date column. Replacing
+        a table by its own rows compacts the many folders that appending leaves.
+        """
+        self._set(name, rows, self._write(name, rows, by_month_of))
         return self.read(name)
 
     def replace_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -101,7 +103,7 @@ class Update(TableStore):
         return dict(zip(tables, run_together(self.spark, *writes)))
 
     def append(self, name: str, rows: DataFrame, by_month_of: str | None = None) -> None:
-        """Add rows. With `by_month_of`, the table is kept in a folder per month of that date."""
+        """Add rows without touching the stored ones."""
         self._set(name, rows, self._folders(name) + self._write(name, rows, by_month_of))
 
     def merge(

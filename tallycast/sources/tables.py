@@ -45,9 +45,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, without a schema-inference job."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, as_stored: bool = False) -> DataFrame:
+    """Read `<data_dir>/<name>.parquet`, a file or a folder.
+
+    Jobs that adapt to whichever columns are there ask for the table `as_stored`. The others get the
+    declared schema, which saves a job.
+    """
+    reader = spark.read if as_stored else spark.read.schema(SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 def stream_table(

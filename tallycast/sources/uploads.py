@@ -2,7 +2,7 @@
 
 Spark's CSV reader matches columns by position, cannot tell a missing field from an empty one and
 takes no bytes from a table. So each upload is a row with `file_bytes`, which built-in pattern
-functions cut into records and fields. Nothing is shuffled and no Python runs per row.
+functions cut into records and fields, all within the JVM.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.dates import parse_date
+from tallycast.runtime import task_count
 from tallycast.sources.csv import LATIN_1, column_name
 
 # RFC 4180, read leniently: a quote is special only where a field starts, and a lone CR is data.
 _QUOTED = r'"((?:[^"]++|"")*+)"?+'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_CHUNK = 500
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _NUMBER = r"\A[+-]?(?=\.?[0-9])[0-9]*+(\.[0-9]*+)?([eE][+-]?[0-9]++)?\z"
@@ -80,16 +82,27 @@ def split_records(uploads: DataFrame, text: Column, keep: Sequence[str]) -> Data
     """A row per record: `keep`, `record_number`, `record`, its still quoted `fields` and `header`.
 
     Blank lines are skipped. Every upload, even an empty one, has a record 0: its header line.
+    Only finding the records has to be done file by file. They are then dealt out in chunks, so that
+    the costlier work on a huge file's fields is shared by all tasks.
     """
     files = uploads.select(*keep, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
-    files = files.withColumn("header", F.transform(_fields(F.get("records", 0)), _unquoted))
-    records = files.select(*keep, "header", F.posexplode_outer("records").alias("number", "record"))
-    return records.select(
+    starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(_CHUNK))
+    files = files.select(
         *keep,
-        F.zeroifnull("number").alias("record_number"),
-        "record",
-        _fields(F.col("record")).alias("fields"),
-        "header",
+        F.transform(_fields(F.get("records", 0)), _unquoted).alias("header"),
+        F.transform(starts, lambda start: F.slice("records", start, _CHUNK)).alias("chunks"),
+    )
+    return (
+        files.select(*keep, "header", F.posexplode_outer("chunks").alias("chunk", "records"))
+        .repartition(task_count(uploads.sparkSession))
+        .select(*keep, "header", "chunk", F.posexplode_outer("records").alias("place", "record"))
+        .select(
+            *keep,
+            (F.col("chunk") * _CHUNK + F.zeroifnull("place")).alias("record_number"),
+            "record",
+            _fields(F.col("record")).alias("fields"),
+            "header",
+        )
     )
 
 
@@ -137,9 +150,12 @@ def accepted_lines(records: DataFrame) -> DataFrame:
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """From `retail_records`: where each rejected record stood, its text and the `reason`."""
+    """From `retail_records`: where each rejected record stood, its text and the `reason`.
+
+    They are few and scattered, so they are gathered lest every task write a tiny file.
+    """
     rejected = records.where(F.col("record").isNotNull())
-    return rejected.drop(*RETAIL_COLUMNS).withColumnRenamed("outcome", "reason")
+    return rejected.drop(*RETAIL_COLUMNS).withColumnRenamed("outcome", "reason").hint("rebalance")
 
 
 def infer_columns(uploads: DataFrame, text: Column, keys: Sequence[str]) -> DataFrame:

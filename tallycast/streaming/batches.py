@@ -1,8 +1,9 @@
 """Applying a stream's micro-batches to a table store exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,25 +34,41 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def apply_once(root: str, batch: DataFrame, batch_id: int, apply_batch: ApplyBatch) -> None:
-    """Commit a batch's changes together with its number, so that a replay can be recognized."""
-    store = TableStore(batch.sparkSession, root)
-    if batch_id <= store.notes.get("last_batch", -1):
-        # The tables have this batch, but the stream's state only advances if it is read.
-        batch.write.format("noop").mode("append").save()
-        return
-    with store.update() as update:
-        apply_batch(update, batch)
-        update.notes["last_batch"] = batch_id
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first row in the whole life of the stream.
+
+    On a stream, `dropDuplicates` shuffles every row before it drops any, so a much-repeated key
+    would swamp one task. Repeats within an Arrow batch are therefore dropped where they are read.
+    """
+
+    def without_nearby_repeats(batches):
+        for batch in batches:
+            compared = batch.select(list(keys)).to_pandas(types_mapper=pd.ArrowDtype)
+            yield batch.filter(~compared.duplicated().to_numpy())
+
+    return stream.mapInArrow(without_nearby_repeats, stream.schema).dropDuplicates(list(keys))
 
 
 def start(
-    stream: DataFrame, root: str, apply_batch: ApplyBatch, every: str | None = None
+    stream: DataFrame, store: TableStore, apply_batch: ApplyBatch, every: str | None = None
 ) -> StreamingQuery:
-    """Feed the store at `root`: at intervals such as '5 minutes', or until caught up."""
+    """Feed a store: at intervals such as '5 minutes', or else until it has caught up.
+
+    A batch's changes are committed together with its number, which is how a replay is recognized.
+    """
+
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= store.notes.get("last_batch", -1):
+            # The tables have this batch, but the stream's state only advances if it is read.
+            batch.write.format("noop").mode("append").save()
+            return
+        with store.update() as update:
+            apply_batch(update, batch)
+            update.notes["last_batch"] = batch_id
+
     writer = (
-        stream.writeStream.option("checkpointLocation", f"{root}/_stream")
-        .foreachBatch(lambda batch, batch_id: apply_once(root, batch, batch_id, apply_batch))
+        stream.writeStream.option("checkpointLocation", f"{store.root}/_stream")
+        .foreachBatch(apply_once)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     with _state_settings(stream.sparkSession):
@@ -61,13 +78,11 @@ def start(
 def maintain(
     stream: DataFrame, store: TableStore, apply_batch: ApplyBatch, every: str | None = None
 ) -> TableStore:
-    """Run `start` to its end and return the updated store. With no data, its tables are empty."""
-    spark = stream.sparkSession
-    start(stream, store.root, apply_batch, every).awaitTermination()
-    store = TableStore(spark, store.root)
+    """Run `start` to its end and return the store. If no data has come, its tables are empty."""
+    start(stream, store, apply_batch, every).awaitTermination()
     if "last_batch" not in store.notes:
         with store.update() as update:
-            apply_batch(update, spark.createDataFrame([], stream.schema))
+            apply_batch(update, store.spark.createDataFrame([], stream.schema))
     return store
 
 

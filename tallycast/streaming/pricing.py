@@ -6,7 +6,7 @@ from tallycast.operators.models import Scorer, fit_linear
 from tallycast.plans.houses.listings import ID, PRICE, EncodedListings, read_listings
 from tallycast.sources.store import Update, open_store
 from tallycast.sources.tables import stream_table
-from tallycast.streaming.batches import maintain
+from tallycast.streaming.batches import first_arrivals, maintain
 
 
 def fit_price_model(listings: EncodedListings) -> Scorer:
@@ -33,5 +33,5 @@ def stream_house_pricing(
         model = fit_price_model(EncodedListings.fit(read_listings(spark, data_dir)))
         with store.update() as update:
             update.notes["model"] = model.to_json()
-    listings = stream_table(spark, data_dir, "house_listings").dropDuplicates([ID])
+    listings = first_arrivals(stream_table(spark, data_dir, "house_listings"), [ID])
     return maintain(listings, store, _price, every).read("priced_listings")

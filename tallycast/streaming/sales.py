@@ -19,7 +19,7 @@ from tallycast.operators.series import resample
 from tallycast.plans.retail.lines import PRODUCT, parse_dates, total_sales, week_end
 from tallycast.sources.store import Update, open_store
 from tallycast.sources.tables import stream_table
-from tallycast.streaming.batches import cached, maintain
+from tallycast.streaming.batches import cached, first_arrivals, maintain
 
 REGION = ("sales_region",)
 
@@ -61,7 +61,7 @@ def stream_weekly_sales(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep `weekly_sales` per product current. A late line goes to the week of its order."""
-    lines = _arriving_lines(spark, data_dir, PRODUCT).dropDuplicates(["row_id"])
+    lines = first_arrivals(_arriving_lines(spark, data_dir, PRODUCT), ["row_id"])
     store = maintain(lines, open_store(spark, output, "weekly-sales"), _upsert_product_weeks, every)
     return store.read("weekly_sales").withColumn("total_sales", total_sales("total_sales"))
 
@@ -78,7 +78,7 @@ def stream_weekly_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep `alerts`, each region's unusual weeks, current. Late lines revise or withdraw them."""
-    lines = _arriving_lines(spark, data_dir, REGION).dropDuplicates(["row_id"])
+    lines = first_arrivals(_arriving_lines(spark, data_dir, REGION), ["row_id"])
     store = maintain(lines, open_store(spark, output, "weekly-alerts"), _revise_alerts, every)
     return store.read("alerts")
 
@@ -103,7 +103,7 @@ def stream_region_kpis(
 ) -> DataFrame:
     """Keep `region_kpis` current. An order counts once, even if its lines come in several batches."""
     lines = _arriving_lines(spark, data_dir, REGION, "profit", "order_id")
-    new_lines = lines.dropDuplicates(["row_id"]).select(
+    new_lines = first_arrivals(lines.drop("order_id"), ["row_id"]).select(
         *REGION,
         F.lit(1).alias("n_lines"),
         F.col("sales_amount").alias("total_sales"),
@@ -111,7 +111,7 @@ def stream_region_kpis(
         F.col("order_date").alias("last_date"),
     )
     orders = with_keys(lines, ["order_id"]).select(*REGION, "order_id")
-    new_orders = orders.dropDuplicates().select(*REGION, F.lit(1).alias("n_orders"))
+    new_orders = first_arrivals(orders, orders.columns).select(*REGION, F.lit(1).alias("n_orders"))
     news = stack([new_lines, new_orders])
     store = maintain(news, open_store(spark, output, "region-kpis"), _update_figures, every)
     amounts = {name: F.col(name).cast("double") for name in ("total_sales", "total_profit")}

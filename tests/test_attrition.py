@@ -115,3 +115,10 @@ def test_no_model_is_fitted_without_both_classes(spark, scant_dir):
     assert study.attrition_study(spark, scant_dir).collect() == []
     for job in (classifiers.attrition_forest_scores, classifiers.attrition_boosted_scores):
         assert frame(job(spark, scant_dir)).probability.isna().all()
+
+
+def test_trees_that_saw_only_stayers_expect_everyone_to_stay(spark, tmp_path):
+    staff = datasets.numbered([{"attrition": "No", "age": 30}] * 9, "employee_number")
+    data_dir = datasets.write_tables(tmp_path, employee_records=staff)
+    for job in (classifiers.attrition_forest_scores, classifiers.attrition_boosted_scores):
+        assert frame(job(spark, data_dir)).probability.tolist() == [0] * 9

@@ -58,7 +58,7 @@ def test_boosting_matches_a_plain_recursive_version(depth):
     pick = np.random.default_rng(depth)
     features = np.column_stack([pick.normal(size=(30, 3)), pick.integers(1, 5, 30)])
     target = features[:, 0] * features[:, 3] + pick.normal(size=30)
-    model = boosting.fit(features[..., None], target[:, None], trees=15, depth=depth, rate=0.3)
+    model = boosting.fit(features.T[:, None], target[None], trees=15, depth=depth, rate=0.3)
     fitted = [boosting.predict(model, row[:, None])[0] for row in features]
     np.testing.assert_allclose(fitted, brute_force.boosted_fit(features, target, 15, depth, 0.3))
 
@@ -68,9 +68,10 @@ def test_boosting_trains_on_the_lag_table_and_feeds_predictions_back(spark):
     found = predictions(spark, model, a=values)["a"]
     continued = monthly_series(spark, {"a": [*values, *found]})
     table = frame(lag_features(continued, KEY, season_labels=SEASON_CODES), "period")
-    features = table.drop(columns=["key", "period", "value"]).to_numpy()[..., None]
-    trees = boosting.fit(features[:-3], values[3:, None], model.trees, model.depth, model.rate)
-    assert found == pytest.approx([boosting.predict(trees, row)[0] for row in features[-3:]])
+    features = table.drop(columns=["key", "period", "value"]).to_numpy()
+    past, future = features[:-3].T[:, None], features[-3:, :, None]
+    trees = boosting.fit(past, values[None, 3:], model.trees, model.depth, model.rate)
+    assert found == pytest.approx([boosting.predict(trees, row)[0] for row in future])
 
 
 def test_backtests_do_not_see_the_months_they_predict(spark):

@@ -9,14 +9,7 @@ from tallycast.plans.retail.lines import load_strictly, order_lines
 from tallycast.sources.store import TableStore
 from tallycast.sources.tables import read_table
 from tests.datasets import RETAIL_HEADER, YEARLY_PATTERN, month
-from tests.helpers import (
-    assert_matches_sql,
-    assert_same_rows,
-    frame,
-    sales_histories,
-    sql_frame,
-    tuples,
-)
+from tests.helpers import assert_same_rows, frame, sales_histories, sql_frame, tuples
 
 
 def span(data_dir: str, period: str) -> int:
@@ -29,9 +22,12 @@ def test_a_strict_load_names_the_first_invalid_date(spark, awkward_dir, bare_dir
         load_strictly(read_table(spark, awkward_dir, "retail_lines"))
 
 
-def test_overview_without_order_ids_or_profit(spark, awkward_dir):
-    page = frame(dashboard.overview_page(order_lines(spark, awkward_dir, "sales_amount")))
-    assert page.n_orders.equals(page.n_lines) and page.total_profit.isna().all()
+def test_overview_without_order_ids_or_profit(spark, awkward_dir, tmp_path):
+    narrow = read_table(spark, awkward_dir, "retail_lines").drop("order_id", "profit")
+    narrow.write.parquet(str(tmp_path / "retail_lines.parquet"))
+    page = frame(dashboard.dashboard_overview(spark, tmp_path))
+    assert page.n_lines.any() and page.n_orders.equals(page.n_lines)
+    assert page.total_profit.isna().all()
 
 
 def test_overview_fills_empty_months_but_not_empty_years(spark, awkward_dir):
