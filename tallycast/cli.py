@@ -51,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("output", help="the folder to keep the result tables in")
         command.set_defaults(job=job)
         if job in STREAMS:
-            command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+            command.add_argument("--every", help="keep running at an interval such as '5 minutes'")
     show = commands.add_parser("show", help="List the tables in an output folder, or print one.")
     show.add_argument("output")
     show.add_argument("table", nargs="?")

@@ -91,7 +91,7 @@ class TrendSeason:
     def fit(self, start: Column, history: Column, horizon: int) -> Column:
         """A struct of `trend`, `yearly` and `spread` arrays over the history and the horizon."""
         months = F.sequence(F.lit(0), F.size(history) + horizon - 1)
-        days = F.transform(months, lambda month: F.unix_date(F.last_day(F.add_months(start, month))))
+        days = F.transform(months, lambda n: F.unix_date(F.last_day(F.add_months(start, n))))
         returns = "trend array<double>, yearly array<double>, spread array<double>"
         return solver_udf(trend.components_batch, returns, **asdict(self))(history, days)
 
@@ -141,7 +141,10 @@ def _long_enough(packed: DataFrame, keys: Sequence[str], min_periods: int) -> Da
 def _phases(packed: DataFrame, holdout: int) -> DataFrame:
     """Each series twice: as `seen` by a 'backtest', without its end, and whole for the 'future'."""
     shortened = F.slice("history", 1, F.col("n_periods") - holdout)
-    phases = [record(phase="backtest", seen=shortened), record(phase="future", seen=F.col("history"))]
+    phases = [
+        record(phase="backtest", seen=shortened),
+        record(phase="future", seen=F.col("history")),
+    ]
     return packed.select("*", rows_of(phases))
 
 
@@ -332,8 +335,10 @@ def growth(period: str, value: str) -> Column:
     return F.max_by(value, period) - F.min_by(value, period)
 
 
-def forecast_growth(forecasts: DataFrame, keys: Sequence[str], period: str, value: str) -> DataFrame:
-    """Per series: its `first_period`, `last_period` and `growth`, the last value minus the first."""
+def forecast_growth(
+    forecasts: DataFrame, keys: Sequence[str], period: str, value: str
+) -> DataFrame:
+    """Each series' `first_period`, `last_period` and `growth` between the two."""
     return forecasts.groupBy(*keys).agg(
         F.min(period).alias("first_period"),
         F.max(period).alias("last_period"),

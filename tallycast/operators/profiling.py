@@ -89,7 +89,8 @@ def approximate_text_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame
         )
 
     # Tasks' sketches are merged in groups first, so that no single task has to merge them all.
-    groups = df.groupBy(F.spark_partition_id() % 256).agg(F.array(*map(sketch, columns)).alias("all"))
+    groups = df.groupBy(F.spark_partition_id() % 256)
+    groups = groups.agg(F.array(*map(sketch, columns)).alias("all"))
     sketches = groups.select(F.inline("all")).groupBy("column_name")
     sketches = sketches.agg(
         F.sum("n_values").alias("n_values"),

@@ -157,7 +157,9 @@ def fit_kmeans(
     return best
 
 
-def cluster_columns(points: Points, fits: dict[int, Clustering], clusters: int) -> dict[str, Column]:
+def cluster_columns(
+    points: Points, fits: dict[int, Clustering], clusters: int
+) -> dict[str, Column]:
     """`cluster`, numbered from 0 by rising mean of the first coordinate, and `squared_distance`
     to the cluster's mean, under the fit with `clusters` clusters or as many as there could be."""
     if not fits:

@@ -29,18 +29,19 @@ def stationarity_tests(
     history, steps = F.col("history"), F.col("n_periods") - 1
     changes = F.zip_with(F.slice(history, 2, steps), F.slice(history, 1, steps), lambda b, a: b - a)
     forms = rows_of(
-        [record(series_form="level", values=history), record(series_form="difference", values=changes)]
+        record(series_form=form, values=values)
+        for form, values in {"level": history, "difference": changes}.items()
     )
     returns = "n_lags int, n_obs int, statistic double, p_value double"
     test = solver_udf(unit_root.dickey_fuller_batch, returns, lags=lags)
     critical = [
-        sum(weight / F.col("test.n_obs") ** power for power, weight in enumerate(weights)).alias(name)
+        sum(w / F.col("test.n_obs") ** power for power, w in enumerate(weights)).alias(name)
         for name, weights in CRITICAL_VALUES.items()
     ]
     return (
         spread_out(packed, keys)
         .select(*keys, forms)
-        .select(*keys, "series_form", F.size("values").alias("n_values"), test("values").alias("test"))
+        .withColumns({"n_values": F.size("values"), "test": test("values")})
         .select(
             *keys,
             "series_form",

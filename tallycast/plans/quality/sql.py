@@ -36,7 +36,8 @@ _COLUMNS = """
 TABLE_SHAPES = for_each(
     ANALYSIS_INPUTS,
     f"""
-    SELECT '$name' AS table_name, (SELECT count(*) FROM $name) AS n_rows, count(*)::INT AS n_columns,
+    SELECT '$name' AS table_name, (SELECT count(*) FROM $name) AS n_rows,
+        count(*)::INT AS n_columns,
         count(*) FILTER (column_kind = 'numeric')::INT AS n_numeric,
         count(*) FILTER (column_kind = 'text')::INT AS n_text,
         (SELECT count(*) FROM (FROM $name EXCEPT ALL SELECT DISTINCT * FROM $name)) AS n_duplicates
@@ -61,7 +62,8 @@ _TEXT_STATISTICS = """
     SELECT '$name' AS column_name, coalesce(sum(copies), 0)::BIGINT AS n_values,
         count(*) AS n_distinct, first($name ORDER BY copies DESC, $name) AS top_value,
         max(copies) AS top_count
-    FROM (SELECT $name, count(*) AS copies FROM retail_lines WHERE $name IS NOT NULL GROUP BY ALL)"""
+    FROM (SELECT $name, count(*) AS copies FROM retail_lines GROUP BY ALL)
+    WHERE $name IS NOT NULL"""
 
 _AMOUNT_STATISTICS = f"SELECT '$name' AS column_name, {NUMBER_STATISTICS} FROM retail_lines"
 

@@ -181,7 +181,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = N
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, profit, orders and date range overall, by year and by month."""
     raw = read_table(spark, data_dir, "retail_lines", as_stored=True)
-    needed = [name for name in ("row_id", "order_date", "sales_amount", "profit") if name in raw.columns]
+    needed = ["row_id", "order_date", "sales_amount", *{"profit"}.intersection(raw.columns)]
     return overview_page(prepare_lines(raw.select(needed), "row_id"), with_repeats=parse_dates(raw))
 
 

@@ -7,12 +7,13 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.dates import MONTH
 from tallycast.operators import forecasting
 from tallycast.operators.forecasting import BoostedTrees, SeasonalArima, TrendSeason
+from tallycast.operators.ordering import is_first
 from tallycast.operators.reshaping import widen
 from tallycast.operators.series import SEGMENT_KEYS, pack
 from tallycast.plans.retail.history import monthly_by_segment
@@ -79,9 +80,9 @@ def outlook_tables(
     forecasts = materialize(
         forecasting.forecast(pack(monthly, SEGMENT_KEYS), OUTLOOK_MODEL, SEGMENT_KEYS, HORIZON)
     )
-    strongest_first = Window.orderBy(F.desc("growth"), F.array_position(F.lit(names), F.col("segment")))
+    as_listed = F.array_position(F.lit(names), F.col("segment"))
     growth = forecasting.forecast_growth(forecasts, SEGMENT_KEYS, "step", "forecast")
-    growth = growth.withColumn("is_strongest", F.row_number().over(strongest_first) == 1)
+    growth = growth.withColumn("is_strongest", is_first((), [F.desc("growth"), as_listed]))
     outlook = forecasts.join(growth, list(SEGMENT_KEYS)).select(
         "segment", "step", month_end(), "forecast", "growth", "is_strongest"
     )

@@ -40,9 +40,10 @@ def product_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_recent_sales(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
-    """Each product's last months beside the same months a year earlier, to read a forecast against."""
+    """Each product's last months beside the same months a year earlier, to put by its forecast."""
     monthly = series.as_double(sales_series(spark, data_dir, MONTH, PRODUCT))
-    recent = series.tail(monthly.withColumn("year_before", series.lag(PRODUCT, 12)), months, PRODUCT)
+    compared = monthly.withColumn("year_before", series.lag(PRODUCT, 12))
+    recent = series.tail(compared, months, PRODUCT)
     return recent.select(*PRODUCT, month_start(), total_sales(), "year_before")
 
 
@@ -75,7 +76,7 @@ def product_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_seasonal_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags, season code and hold-out flag per store and month.
 
-    The rolling mean includes the month itself, so this table describes but must not train forecasts.
+    The rolling mean includes the month itself, so this table must not be used to train forecasts.
     """
     monthly = sales_series(spark, data_dir, MONTH, STORE)
     monthly = monthly.withColumn("is_test", series.is_held_out(STORE))

@@ -53,7 +53,8 @@ def order_lines(
 
     Dropping repeats is the one shuffle of the full table, so it carries only what the job needs.
     """
-    raw = read_table(spark, data_dir, "retail_lines").select("row_id", "order_date", *keys, *columns)
+    raw = read_table(spark, data_dir, "retail_lines")
+    raw = raw.select("row_id", "order_date", *keys, *columns)
     return prepare_lines(with_keys(raw, keys), identity="row_id")
 
 
@@ -84,7 +85,7 @@ def monthly_histories(
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored lines with parsed dates, which may be null, for results that repeats cannot change."""
+    """All stored lines with their dates parsed, for results that repeats cannot change."""
     return parse_dates(read_table(spark, data_dir, "retail_lines"))
 
 

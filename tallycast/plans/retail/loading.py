@@ -25,4 +25,5 @@ def load_exports(spark: SparkSession, folder: str, output: str | None = None) ->
         }
     )
     with open_store(spark, output, "retail-load").update() as update:
-        return update.replace_all(lines=lines, quarantine=uploads.rejected_records(records))["lines"]
+        update.replace_all(lines=lines, quarantine=uploads.rejected_records(records))
+    return update.read("lines")

@@ -21,10 +21,11 @@ from tallycast.sources.store import open_store
 
 
 def sales_calendar_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct dated line with the calendar fields and season of its order, and shipping days."""
+    """Each distinct dated line with its order's calendar fields and season, and shipping days."""
     lines = order_lines(spark, data_dir, "ship_date", "sales_amount")
     enriched = lines.withColumns(calendar_fields(F.col("order_date"))).select("*", shipping_days())
-    return enriched.withColumnsRenamed({part: f"order_{part}" for part in ("year", "quarter", "month")})
+    names = {"year": "order_year", "quarter": "order_quarter", "month": "order_month"}
+    return enriched.withColumnsRenamed(names)
 
 
 def rank_categories(lines: DataFrame) -> DataFrame:

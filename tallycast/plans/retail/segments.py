@@ -61,7 +61,8 @@ def product_principal_components(spark: SparkSession, data_dir: str) -> DataFram
 
 def publish_cluster_profiles(update: Update, lines: DataFrame) -> DataFrame:
     """Cluster all sub-categories. Writes `elbow_curve`, `clusters` and `cluster_summary`."""
-    points = demand_points(sales_by(lines, MONTH, SUB_CATEGORY, fill=False), SUB_CATEGORY, missing=0)
+    monthly = sales_by(lines, MONTH, SUB_CATEGORY, fill=False)
+    points = demand_points(monthly, SUB_CATEGORY, missing=0)
     fits = segmentation.fit_kmeans(points, ELBOW_COUNTS)
     located = points.rows.withColumns(
         segmentation.cluster_columns(points, fits, PROFILE_CLUSTERS)
@@ -74,7 +75,8 @@ def publish_cluster_profiles(update: Update, lines: DataFrame) -> DataFrame:
         cluster_summary=segmentation.cluster_summary(located, DEMAND_FEATURES),
     )
     summary = written["cluster_summary"]
-    return written["clusters"].join(summary, "cluster").select(*member_columns, *summary.columns[1:])
+    profiles = written["clusters"].join(summary, "cluster")
+    return profiles.select(*member_columns, *summary.drop("cluster").columns)
 
 
 def demand_cluster_profiles(

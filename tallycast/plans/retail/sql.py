@@ -9,7 +9,8 @@ def real_date(text: str) -> str:
 
 LINES = f"""
 lines AS (
-    SELECT * REPLACE ({real_date("order_date")} AS order_date, {real_date("ship_date")} AS ship_date),
+    SELECT * REPLACE ({real_date("order_date")} AS order_date,
+            {real_date("ship_date")} AS ship_date),
         coalesce(sales_amount, 0) AS amount
     FROM (SELECT DISTINCT * FROM retail_lines)
     WHERE {real_date("order_date")} IS NOT NULL
@@ -29,7 +30,8 @@ observed AS (
     FROM {source} WHERE {has_keys} GROUP BY ALL
 ),
 calendar AS (
-    SELECT {keys}, unnest(generate_series(min(period), max(period), INTERVAL {step}))::DATE AS period
+    SELECT {keys},
+        unnest(generate_series(min(period), max(period), INTERVAL {step}))::DATE AS period
     FROM observed GROUP BY {keys}
 ),
 series AS (
@@ -68,7 +70,8 @@ SELECT row_id, order_date, ship_date, sales_amount, year(order_date)::INT AS ord
     quarter(order_date)::INT AS order_quarter, month(order_date)::INT AS order_month,
     monthname(order_date) AS month_name, week(order_date)::INT AS iso_week,
     dayname(order_date) AS day_name,
-    CASE WHEN month(order_date) IN (12, 1, 2) THEN 'Winter' WHEN month(order_date) <= 5 THEN 'Spring'
+    CASE WHEN month(order_date) IN (12, 1, 2) THEN 'Winter'
+        WHEN month(order_date) <= 5 THEN 'Spring'
         WHEN month(order_date) <= 8 THEN 'Summer' ELSE 'Autumn' END AS season,
     (ship_date - order_date)::INT AS shipping_days
 FROM lines
@@ -247,7 +250,8 @@ years AS (
     SELECT product_id, count(*)::INT AS n_years, arg_min(total, order_year) AS first_total,
         arg_max(total, order_year) AS last_total
     FROM (
-        SELECT product_id, year(period) AS order_year, sum(total) AS total FROM observed GROUP BY ALL
+        SELECT product_id, year(period) AS order_year, sum(total) AS total
+        FROM observed GROUP BY ALL
     ) GROUP BY ALL
 ),
 months AS (

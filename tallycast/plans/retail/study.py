@@ -28,7 +28,8 @@ from tallycast.sources.tables import read_table
 
 
 def _publish_profile(update: Update, raw: DataFrame, identity: str | None) -> None:
-    numbered = raw if "row_id" in raw.columns else raw.withColumn("row_id", F.lit(None).cast("long"))
+    no_id = F.lit(None).cast("bigint")
+    numbered = raw if "row_id" in raw.columns else raw.withColumn("row_id", no_id)
     run_together(
         raw.sparkSession,
         lambda: update.replace("column_summary", profiling.describe_all(raw, ID_COLUMNS)),
@@ -42,7 +43,8 @@ def _publish_profile(update: Update, raw: DataFrame, identity: str | None) -> No
 
 
 def _period_totals(series: DataFrame, label: Column) -> DataFrame:
-    return series.select(label, F.col("value").alias("total_sales"), F.col("n_rows").alias("n_lines"))
+    totals = series.select(label, "value", "n_rows")
+    return totals.withColumnsRenamed({"value": "total_sales", "n_rows": "n_lines"})
 
 
 def _publish_weekly(update: Update, lines: DataFrame) -> None:

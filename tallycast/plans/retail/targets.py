@@ -60,8 +60,8 @@ def plan_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_table_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current plans with a row per store and month and a column per main category."""
-    revisions = filter_in(read_table(spark, data_dir, "demand_plans"), {"category": CATEGORY_COLUMNS})
-    plans = current_plans(revisions)
+    revisions = read_table(spark, data_dir, "demand_plans")
+    plans = current_plans(filter_in(revisions, {"category": CATEGORY_COLUMNS}))
     return widen(plans, ["store_id", "plan_month"], "category", "planned_amount", CATEGORY_COLUMNS)
 
 

@@ -48,8 +48,12 @@ def attrition_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
 def attrition_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head counts by department and by job role against the attrition label, zeros included."""
     staff = read_staff(spark, data_dir)
-    steps = (partial(aggregates.crosstab, staff, name, "attrition") for name in HEAD_COUNT_DIMENSIONS)
-    tables = [t.toDF("group_value", "attrition", "n_employees") for t in run_together(spark, *steps)]
+
+    def head_counts(dimension: str) -> DataFrame:
+        cells = aggregates.crosstab(staff, dimension, "attrition")
+        return cells.toDF("group_value", "attrition", "n_employees")
+
+    tables = run_together(spark, *(partial(head_counts, name) for name in HEAD_COUNT_DIMENSIONS))
     return stack_tagged("dimension", dict(zip(HEAD_COUNT_DIMENSIONS, tables)))
 
 

@@ -47,6 +47,7 @@ def _publish_models(update: Update, staff: DataFrame) -> None:
         sizes = experiment.split.size_columns()
         update.replace("model_comparison", summary.select(*MODEL, *sizes, *summary.columns[1:]))
 
+    coefficients = coefficient_ranking(update.spark, fitted["logistic"])
     cells = metrics.confusion_counts(held_out, "label", "probability", MODEL)
     run_together(
         update.spark,
@@ -55,7 +56,7 @@ def _publish_models(update: Update, staff: DataFrame) -> None:
             class_reports=metrics.classification_report(cells, MODEL),
             confusion_matrices=metrics.confusion_matrix(cells, MODEL),
             roc_curves=metrics.roc_curve(held_out, "label", "probability", MODEL),
-            top_coefficients=coefficient_ranking(update.spark, fitted["logistic"]).where("is_top_ten"),
+            top_coefficients=coefficients.where("is_top_ten"),
         ),
     )
 

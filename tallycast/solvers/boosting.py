@@ -70,7 +70,7 @@ class _TreeGrower:
         self.root = used.astype(key_type)
 
     def grow(self, residuals: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
-        """Fill in `feature` and `threshold`, a slot per series and node. Returns each cell's leaf."""
+        """Fill `feature` and `threshold`, a slot per series and node. Returns each cell's leaf."""
         x, node = self.x, self.root
         for _ in range(self.depth):
             keys = np.sort(self.sort_keys | node << self.node_shift).reshape(x.shape)
@@ -141,7 +141,8 @@ def forecast_batch(
         for step in range(horizon):
             at = origin + step
             lags = [values[series, at - lag] for lag in back]
-            forecasts[positions, step] = predict(model, feature_rows(lags, month[series, at], with_season))
+            row = feature_rows(lags, month[series, at], with_season)
+            forecasts[positions, step] = predict(model, row)
             if step >= held_out:
                 values[series, at] = forecasts[positions, step]
     return pd.Series(list(forecasts))

@@ -50,7 +50,8 @@ def fit_components(
     ahead, covariance = design[count:], np.linalg.inv(precision)
     spare = max(count - (covariance * gram).sum(), 1.0)
     estimation = noise * count / spare * (1 + (ahead @ covariance * ahead).sum(axis=1))
-    bending = 2 * np.abs(weights[bent]).sum() ** 2 / max(len(knots), 1) * (time[count:] - 1) ** 3 / 3
+    bend_variance = 2 * np.abs(weights[bent]).sum() ** 2 / max(len(knots), 1)
+    bending = bend_variance * (time[count:] - 1) ** 3 / 3
     spread = np.sqrt(np.concatenate([np.full(count, noise), estimation + bending]))
     yearly = design[:, seasonal] @ weights[seasonal]
     trend = design[:, : bent.stop] @ weights[: bent.stop]

@@ -53,4 +53,5 @@ def stream_upload_ingest(
     `quarantine`. The three tables advance together.
     """
     files = stream_table(spark, data_dir, "csv_uploads").where(F.col("dataset") == "retail")
-    return maintain(files, open_store(spark, output, "upload-ingest"), _ingest, every).read("ledger")
+    store = maintain(files, open_store(spark, output, "upload-ingest"), _ingest, every)
+    return store.read("ledger")

@@ -69,7 +69,8 @@ def monthly_sales_incremental_merge(
 
     A late line restates the month of its order. Months that a load does not touch keep their files.
     """
-    raw, store = read_table(spark, data_dir, "retail_lines"), open_store(spark, output, "monthly-sales")
+    raw = read_table(spark, data_dir, "retail_lines")
+    store = open_store(spark, output, "monthly-sales")
     for start, end in even_spans(raw, F.unix_micros("recorded_at"), loads):
         merge_sales_load(store, raw, start, end)
     return store.read("monthly_sales").withColumn("total_sales", total_sales("total_sales"))

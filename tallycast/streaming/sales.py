@@ -101,7 +101,7 @@ def _update_figures(update: Update, news: DataFrame) -> None:
 def stream_region_kpis(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep `region_kpis` current. An order counts once, even if its lines come in several batches."""
+    """Keep `region_kpis` current. An order counts once, even if its lines span several batches."""
     lines = _arriving_lines(spark, data_dir, REGION, "profit", "order_id")
     new_lines = first_arrivals(lines.drop("order_id"), ["row_id"]).select(
         *REGION,

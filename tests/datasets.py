@@ -175,7 +175,7 @@ def awkward_listings() -> list[dict]:
         price = 1000 * round((area * 40 + 50_000 * (road == "yes") + pick.gauss(0, 9000)) / 1000)
         listings.append(
             {
-                "price": [10_000, 610_000][index] if index < 2 else pick.choice([price] * 20 + [None]),
+                "price": {0: 10_000, 1: 610_000}.get(index) or pick.choice([price] * 20 + [None]),
                 "area": pick.choice([area] * 20 + [None]),
                 "bedrooms": pick.choice([1, 2, 3, None]),
                 "bathrooms": pick.choice([1, 2]),
@@ -208,13 +208,13 @@ def awkward_appraisals() -> list[dict]:
 
 def awkward_staff() -> list[dict]:
     """800 records, so that odd counts give percentages that end in half a hundredth."""
-    pick, staff = random.Random(5), []
+    pick, staff, misspelt = random.Random(5), [], ["YES", "No ", "", None]
     for _ in range(798):
         overtime, income = pick.choice(["Yes", "No"]), round(pick.lognormvariate(8, 0.6))
         leaves = pick.random() < 0.05 + 0.3 * (overtime == "Yes") + 0.3 * (income < 2000)
         staff.append(
             {
-                "attrition": pick.choice(["Yes" if leaves else "No"] * 20 + ["YES", "No ", "", None]),
+                "attrition": pick.choice(["Yes" if leaves else "No"] * 20 + misspelt),
                 "age": pick.choice([pick.randrange(18, 66)] * 9 + [None]),
                 "department": pick.choice(["Sales", "SALES", "R.&D.", "", None]),
                 "employee_count": pick.choice([1, None]),
@@ -229,7 +229,8 @@ def awkward_staff() -> list[dict]:
                 "years_at_company": pick.randrange(30),
             }
         )
-    staff += [{"attrition": "unknown", "job_role": "Ghost"}, {"attrition": "No", "job_role": "Chef"}]
+    staff.append({"attrition": "unknown", "job_role": "Ghost"})
+    staff.append({"attrition": "No", "job_role": "Chef"})
     return numbered(staff, "employee_number")
 
 

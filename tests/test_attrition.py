@@ -55,7 +55,7 @@ def test_logistic_coefficients_are_optimal(spark, full_dir):
     assert ranking.is_top_ten.tolist() == [rank < 10 for rank in range(len(ranking))]
 
 
-def test_risk_scores_cover_unlabelled_staff_and_come_from_the_saved_model(spark, full_dir, tmp_path):
+def test_the_saved_model_scores_unlabelled_staff_too(spark, full_dir, tmp_path):
     exact = ExactLogistic(full_dir)
     scores = frame(classifiers.attrition_risk_scoring(spark, full_dir, tmp_path), "employee_number")
     np.testing.assert_allclose(scores.probability, exact.probability, atol=1e-3)

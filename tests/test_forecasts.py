@@ -38,12 +38,12 @@ def store_histories(data_dir: str, min_months: int) -> dict[int, np.ndarray]:
 @pytest.mark.parametrize("model", MODELS)
 def test_models_continue_constant_and_repeating_series(spark, model):
     found = predictions(
-        spark, model, zero=[0] * 40, constant=[7.5] * 41, repeating=YEARLY_PATTERN * 4, short=[1] * 3
+        spark, model, zero=[0] * 40, constant=[7.5] * 41, yearly=YEARLY_PATTERN * 4, short=[1] * 3
     )
-    assert found.keys() == {"zero", "constant", "repeating"}
+    assert found.keys() == {"zero", "constant", "yearly"}
     assert found["zero"] == [0, 0, 0]
     assert found["constant"] == pytest.approx([7.5] * 3)
-    assert found["repeating"][0] == pytest.approx(YEARLY_PATTERN[0], abs=20)
+    assert found["yearly"][0] == pytest.approx(YEARLY_PATTERN[0], abs=20)
 
 
 @pytest.mark.parametrize("model", MODELS)
@@ -82,7 +82,8 @@ def test_backtests_do_not_see_the_months_they_predict(spark):
     assert one_step.predicted[0] == one_step.predicted[1]
     assert one_step.predicted[2] == one_step.predicted[3]
     compared = frame(forecasting.compare_forecasters(both, KEY), "key", "model")
-    backtests, futures = (compared.filter(like=phase).to_numpy() for phase in ("backtest", "forecast"))
+    backtests = compared.filter(like="backtest").to_numpy()
+    futures = compared.filter(like="forecast").to_numpy()
     assert (backtests[:3] == backtests[3:]).all() and (futures[:3] != futures[3:]).all()
 
 
@@ -107,7 +108,8 @@ def test_arima_likelihood_and_forecast_match_dense_gaussian_algebra(spark):
         assert brute_force.arma_log_likelihood(changes, nearby) < fit.log_likelihood + 1e-3
     covariance = brute_force.arma_covariance(*best, 39)
     ahead = covariance[36:, :36] @ np.linalg.solve(covariance[:36, :36], changes)
-    assert predictions(spark, SeasonalArima(), a=values)["a"] == pytest.approx(values[36:39] + ahead)
+    found = predictions(spark, SeasonalArima(), a=values)
+    assert found["a"] == pytest.approx(values[36:39] + ahead)
 
 
 def test_arima_without_coefficients_repeats_differences(spark):
@@ -115,7 +117,8 @@ def test_arima_without_coefficients_repeats_differences(spark):
     naive = predictions(spark, SeasonalArima((0, 0, 0), (0, 1, 0, 12)), horizon=14, a=values)
     assert naive["a"] == pytest.approx(np.resize(values[-12:], 14))
     walk = SeasonalArima((0, 1, 0), (0, 0, 0, 12))
-    future = forecasting.arima_forecast(packed(spark, a=values), KEY, walk).where("phase = 'future'")
+    intervals = forecasting.arima_forecast(packed(spark, a=values), KEY, walk)
+    future = intervals.where("phase = 'future'")
     margins = 1.959964 * np.sqrt(np.mean(np.diff(values) ** 2) * np.arange(1, 4))
     np.testing.assert_allclose(frame(future, "step").upper_bound, values[-1] + margins, rtol=1e-6)
     with pytest.raises(ValueError, match="0 or 1"):
@@ -125,7 +128,8 @@ def test_arima_without_coefficients_repeats_differences(spark):
 def test_trend_model_finds_a_bend_and_the_season(spark):
     time = np.arange(123)
     trend = 1000 + 8.0 * time - 12.0 * np.maximum(time - 60, 0)
-    table = forecasting.trend_season_forecast(packed(spark, a=(trend + noisy_years(123))[:120]), KEY)
+    values = trend + noisy_years(123)
+    table = forecasting.trend_season_forecast(packed(spark, a=values[:120]), KEY)
     parts = frame(table, "period")
     np.testing.assert_allclose(parts.trend, trend + np.mean(YEARLY_PATTERN), atol=20)
     np.testing.assert_allclose(parts.yearly[:12], YEARLY_PATTERN - np.mean(YEARLY_PATTERN), atol=12)
@@ -193,7 +197,8 @@ def test_every_product_is_forecast_or_listed_as_short(spark, full_dir, tmp_path)
 
 def assert_consistent_comparison(rows: pd.DataFrame, values: np.ndarray) -> None:
     assert rows.model.tolist() == ["boosted", "sarima", "trend_season"]
-    assert set(rows.n_months) == {len(values)} and np.isfinite(rows.filter(like="forecast")).all(None)
+    assert set(rows.n_months) == {len(values)}
+    assert np.isfinite(rows.filter(like="forecast")).all(None)
     errors = (rows.filter(like="backtest") - values[-3:]).abs()
     np.testing.assert_allclose(rows.mae, errors.mean(axis=1))
     np.testing.assert_allclose(rows.rmse, (errors**2).mean(axis=1) ** 0.5)

@@ -99,7 +99,8 @@ def test_study_reads_csv_files_without_ids(spark, tmp_path):
 
 
 def test_listings_without_values_get_no_prices(spark, scant_dir):
-    for job in (pricing.house_linear_predictions, pricing.house_forest_predictions, stream_house_pricing):
+    batch_jobs = (pricing.house_linear_predictions, pricing.house_forest_predictions)
+    for job in (*batch_jobs, stream_house_pricing):
         assert frame(job(spark, scant_dir)).predicted_price.isna().all()
     assert pricing.house_price_factors(spark, scant_dir).collect() == []
     assert frame(study.house_price_study(spark, scant_dir)).rmse.isna().all()

@@ -33,7 +33,7 @@ def run_and_stop(job, *arguments, after_commit: bool, commits_before: int = 0) -
             raise RuntimeError("stopped for the test")
         allowed.pop()
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for"):
         patch.setattr(Files, "create_json", stopping)
         job(*arguments)
 
@@ -99,7 +99,7 @@ def test_later_listings_are_priced_once_by_the_saved_model(spark, tmp_path):
     ],
     ids=["sales", "plans"],
 )
-def test_loads_resume_even_with_other_cuts(spark, awkward_dir, tmp_path, job, expected, after_commit):
+def test_loads_resume_with_other_cuts(spark, awkward_dir, tmp_path, job, expected, after_commit):
     run_and_stop(job, spark, awkward_dir, tmp_path, after_commit=after_commit, commits_before=1)
     assert_matches_sql(job(spark, awkward_dir, tmp_path, loads=4), expected, awkward_dir)
     assert_matches_sql(job(spark, awkward_dir, tmp_path, loads=4), expected, awkward_dir)
@@ -120,6 +120,7 @@ def test_a_load_rewrites_only_the_months_that_it_touches(spark, tmp_path):
 def test_plan_loads_may_come_in_any_order(spark, awkward_dir, tmp_path):
     revisions, store = read_table(spark, awkward_dir, "demand_plans"), TableStore(spark, tmp_path)
     for start, end in reversed(list(loads.even_spans(revisions, F.col("plan_id"), 3))):
-        loads.upsert_plan_revisions(store, revisions.where(F.col("plan_id").between(start, end - 1)))
+        load = revisions.where(F.col("plan_id").between(start, end - 1))
+        loads.upsert_plan_revisions(store, load)
     current = not_withdrawn(store.read("latest_revisions"))
     assert_matches_sql(current, sql.PLAN_REVISIONS_UPSERT, awkward_dir)

@@ -43,7 +43,8 @@ def test_ranks_continue_across_tasks(scattering, skewed):
 
 
 def test_quartiles_are_exact(scattering, skewed):
-    found = frame(distributions.describe(scattering.createDataFrame(skewed), "value", ["key"]), "key")
+    summary = distributions.describe(scattering.createDataFrame(skewed), "value", ["key"])
+    found = frame(summary, "key")
     expected = skewed.groupby("key", dropna=False)["value"].describe()
     np.testing.assert_allclose(found.drop(columns="key"), expected)
 

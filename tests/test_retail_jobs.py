@@ -18,7 +18,7 @@ def span(data_dir: str, period: str) -> int:
 
 def test_a_strict_load_names_the_first_invalid_date(spark, awkward_dir, bare_dir):
     assert load_strictly(read_table(spark, bare_dir, "retail_lines")).count() == 1
-    with pytest.raises(ValueError, match=r"order_date has \d+ invalid values, first ' ' in row \d+"):
+    with pytest.raises(ValueError, match=r"order_date has \d+ invalid values, first ' ' in row \d"):
         load_strictly(read_table(spark, awkward_dir, "retail_lines"))
 
 
@@ -49,7 +49,8 @@ def test_breakdown_selections(spark, awkward_dir):
 
 def test_refresh_publishes_every_page(spark, any_dir):
     overview = sql_frame(sql.DASHBOARD_OVERVIEW, any_dir)
-    segment_months = sql_frame(sql.SEGMENT_MONTHLY_SERIES, any_dir).value_counts(["dimension", "segment"])
+    segments = sql_frame(sql.SEGMENT_MONTHLY_SERIES, any_dir)
+    segment_months = segments.value_counts(["dimension", "segment"])
     features = sql.PRODUCT_DEMAND_FEATURES.replace("product_id", "sub_category")
     assert dict(tuples(dashboard.dashboard_refresh(spark, any_dir))) == {
         "lines": overview[overview.grain == "all"].n_lines.sum(),
@@ -78,19 +79,24 @@ def test_study_findings_agree_with_sql_and_with_the_separate_jobs(spark, full_di
     overall = sql_frame(sql.DASHBOARD_OVERVIEW, full_dir, "grain").iloc[0]
     regions = sql_frame(sql.REGION_GROWTH_CONSISTENCY, full_dir, "consistency_rank")
     seasonality = sql_frame(sql.SEASONALITY_MATRIX, full_dir)
+    categories = sql_frame(sql.CATEGORY_REVENUE_RANKING, full_dir, "revenue_rank")
+    shipping = sql_frame(sql.SHIPPING_DAYS_BY_REGION, full_dir, "scope")
+    comparison = forecasts.forecaster_comparison(spark, full_dir)
+    outlook = forecasts.segment_outlook(spark, full_dir)
+    weeks = dashboard.dashboard_anomaly_report(spark, full_dir)
     assert found.asDict() == {
         "n_lines": overall.n_lines,
         "total_sales": pytest.approx(overall.total_sales),
         "n_weeks": span(full_dir, sql.WEEK_OF_ORDER),
         "n_months": span(full_dir, sql.MONTH_OF_ORDER),
-        "top_category": sql_frame(sql.CATEGORY_REVENUE_RANKING, full_dir, "revenue_rank").category[0],
+        "top_category": categories.category[0],
         "steadiest_region": regions.sales_region[0],
-        "mean_shipping_days": sql_frame(sql.SHIPPING_DAYS_BY_REGION, full_dir, "scope").mean_days[0],
+        "mean_shipping_days": shipping.mean_days[0],
         "peak_month": seasonality.groupby("order_month").total_sales.sum().idxmax(),
         "is_stationary": frame(store.read("stationarity"), "series_form").p_value[1] < 0.05,
-        "best_model": forecasts.forecaster_comparison(spark, full_dir).where("is_best").first().model,
-        "strongest_segment": forecasts.segment_outlook(spark, full_dir).where("is_strongest").first()[0],
-        "n_anomalous_weeks": dashboard.dashboard_anomaly_report(spark, full_dir).first().n_anomalies,
+        "best_model": comparison.where("is_best").first().model,
+        "strongest_segment": outlook.where("is_strongest").first().segment,
+        "n_anomalous_weeks": weeks.first().n_anomalies,
     }
     wide = seasonality.pivot(index="order_month", columns="order_year", values="total_sales")
     written = frame(store.read("seasonality"), "order_month").set_index("order_month")
@@ -109,7 +115,8 @@ def test_findings_without_enough_data_are_null(spark, scant_dir):
 def test_the_command_line_runs_the_study_on_csv_files(spark, tmp_path, capsys):
     # A made-up Latin-1 export: four equal years, one repeated record and one without a date.
     records = [
-        f'{n},SO-{n},{month(n, 13):%d/%m/%Y},{month(n, 17):%d/%m/%Y},Côte,Furniture,Desks,"A, B",{sales},1'
+        f"{n},SO-{n},{month(n, 13):%d/%m/%Y},{month(n, 17):%d/%m/%Y},"
+        f'Côte,Furniture,Desks,"A, B",{sales},1'
         for n, sales in enumerate(YEARLY_PATTERN * 4)
     ]
     records += [records[0], "99,SO-99,pending,,Côte,Furniture,Desks,A,tbd,"]

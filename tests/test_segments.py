@@ -65,7 +65,8 @@ def test_centres_settle_on_all_points_whatever_their_layout(spark):
 def test_there_are_never_more_clusters_than_distinct_points(spark):
     points = as_points(spark, np.array([[0.1, 7], [0.1, 7], [0.1, 7], [-2, 7]]))
     assert frame(segmentation.cluster(points, 4), "key").cluster.tolist() == [1, 1, 1, 0]
-    curve = frame(segmentation.elbow_curve(points, segmentation.fit_kmeans(points, range(1, 11))), "k")
+    fits = segmentation.fit_kmeans(points, range(1, 11))
+    curve = frame(segmentation.elbow_curve(points, fits), "k")
     np.testing.assert_allclose(curve, [[1, 4, 4], [2, 4, 0]], atol=1e-12)
 
 
@@ -87,7 +88,8 @@ def test_product_elbow(spark, full_dir):
     assert curve.k.tolist() == list(range(1, 11)) and set(curve.n_products) == {len(points)}
     assert curve.inertia[0] == pytest.approx(4 * len(points))
     assert curve.inertia.is_monotonic_decreasing
-    assert (curve.inertia / [brute_force.kmeans_inertia(points, k) for k in curve.k]).between(0.8, 1.1).all()
+    independent = [brute_force.kmeans_inertia(points, k) for k in curve.k]
+    assert (curve.inertia / independent).between(0.8, 1.1).all()
 
 
 def test_product_components_match_a_singular_value_decomposition(spark, full_dir):
@@ -126,7 +128,8 @@ def test_segments_page_rejects_other_cluster_counts(spark, empty_dir):
 
 
 def test_segment_table_is_sorted_and_formatted(spark, sample_dir):
-    members = frame(dashboard.dashboard_demand_segments(spark, sample_dir), "cluster", "sub_category")
+    page = dashboard.dashboard_demand_segments(spark, sample_dir)
+    members = frame(page, "cluster", "sub_category")
     assert dashboard.dashboard_segment_table(spark, sample_dir).collect() == [
         (
             row.cluster,

@@ -18,7 +18,8 @@ def test_order_counts(spark, any_dir):
     exact = f"""WITH {LINES}
         SELECT sales_region, period, min(order_date), max(order_date), count(DISTINCT order_id)
         FROM (
-            SELECT *, unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'), 'all']) period
+            SELECT *,
+                unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'), 'all']) AS period
             FROM lines WHERE sales_region IS NOT NULL AND order_id IS NOT NULL
         ) GROUP BY ALL"""
     expected = {row[:4]: row[4] for row in tuples(run_sql(exact, any_dir))}
@@ -28,7 +29,8 @@ def test_order_counts(spark, any_dir):
 
 def test_sales_quartiles(spark, any_dir):
     exact = """SELECT sub_category, list(sales_amount::DOUBLE ORDER BY sales_amount)
-        FROM retail_lines WHERE sub_category IS NOT NULL AND sales_amount IS NOT NULL GROUP BY ALL"""
+        FROM retail_lines WHERE sub_category IS NOT NULL AND sales_amount IS NOT NULL
+        GROUP BY ALL"""
     amounts = dict(tuples(run_sql(exact, any_dir)))
     found = tuples(profiles.approx_sales_quartiles(spark, any_dir))
     assert len(found) == len(amounts)

@@ -27,7 +27,8 @@ def stored_uploads(data_dir: str, dataset: str | None = None) -> list[dict]:
     files = run_sql("SELECT * FROM csv_uploads", data_dir).to_pylist()
     for file in files:
         encoding = "latin-1" if file["dataset"] == "retail" else "utf-8"
-        file["header"], *file["records"] = brute_force.csv_rows(file["file_bytes"], encoding) or [[]]
+        rows = brute_force.csv_rows(file["file_bytes"], encoding)
+        file["header"], *file["records"] = rows or [[]]
     return [file for file in files if dataset in (None, file["dataset"])]
 
 
@@ -117,7 +118,7 @@ def test_upload_shapes(spark, any_dir):
     expected = []
     for dataset in {file["dataset"] for file in stored_uploads(any_dir)}:
         files = stored_uploads(any_dir, dataset)
-        misfits = [len(record) != len(file["header"]) for file in files for record in file["records"]]
+        misfits = [len(row) != len(file["header"]) for file in files for row in file["records"]]
         widest = max(len(file["header"]) for file in files)
         expected.append((dataset, len(files), len(misfits), sum(misfits), widest))
     assert_same_rows(tuples(profiles.upload_shapes(spark, any_dir)), expected)
