@@ -1,6 +1,6 @@
 """Applying a stream's micro-batches to a table store exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pandas as pd
@@ -22,16 +22,18 @@ STATE_SETTINGS = {
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for as long as a query takes to start."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,7 +64,10 @@ def start(
             # The tables have this batch, but the stream's state only advances if it is read.
             batch.write.format("noop").mode("append").save()
             return
-        with store.update() as update:
+        # A stateful stream switches adaptive execution off. The batch's own plan is fixed by now,
+        # and without it the writes that follow would leave a file per task and month.
+        adaptive = _configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        with adaptive, store.update() as update:
             apply_batch(update, batch)
             update.notes["last_batch"] = batch_id
 
@@ -71,7 +76,8 @@ def start(
         .foreachBatch(apply_once)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _state_settings(stream.sparkSession):
+    settings = {key: store.spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
+    with _configured(stream.sparkSession, settings):
         return writer.start()
 
 

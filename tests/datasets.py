@@ -33,7 +33,9 @@ def add_file(folder: Path, table: str, rows: list[dict]) -> None:
     schema = pa.schema(zip(words[::2], map(ARROW_TYPES.get, words[1::2])))
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), target / f"{uuid.uuid4().hex}.parquet")
+    # Hidden until it is whole, in case a stream is watching the folder.
+    pq.write_table(pa.Table.from_pylist(rows, schema), target / ".arriving")
+    (target / ".arriving").rename(target / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

@@ -1,5 +1,7 @@
 """Streams and loads end up with the batch result, however data is cut and wherever they stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -50,6 +52,25 @@ def test_line_streams_survive_stops_and_late_copies(spark, tmp_path, job):
     assert_matches_sql(job(spark, data_dir, output), LINE_STREAMS[job], data_dir)
 
 
+def test_a_running_stream_takes_files_as_they_come(spark, tmp_path):
+    lines = datasets.awkward_lines()
+    data_dir, output = write_tables(tmp_path / "in", retail_lines=lines[:600]), tmp_path / "out"
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(sales.stream_region_kpis, spark, data_dir, output, "1 second")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for arrivals in (lines[400:1200], lines[1000:]):
+                query.processAllAvailable()
+                add_file(data_dir, "retail_lines", arrivals)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert TableStore(spark, output).notes["last_batch"] == 2
+    assert_matches_sql(running.result(), sql.STREAM_REGION_KPIS, data_dir)
+
+
 def test_a_late_line_withdraws_an_alert(spark, tmp_path):
     weeks = [date(2021, 1, 3) + timedelta(weeks=week) for week in range(8)]
     lines = numbered([*(line(day, 10) for day in weeks), line(weeks[7], 90), line(weeks[3], 90)])
@@ -115,6 +136,9 @@ def test_a_load_rewrites_only_the_months_that_it_touches(spark, tmp_path):
     assert frame(after, "month_start").total_sales.tolist() == [1, 7]
     kept = set(before) & set(after.inputFiles())
     assert [Path(file).parent.name for file in kept] == ["stored_month=2020-01"]
+    unused = TableStore(spark, output).unused_folders()
+    assert {file for file in before if any(f in file for f in unused)} == set(before) - kept
+    assert not any(folder in file for folder in unused for file in after.inputFiles())
 
 
 def test_plan_loads_may_come_in_any_order(spark, awkward_dir, tmp_path):

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from tallycast.sources import uploads
 from tallycast.sources.store import TableStore
 from tallycast.sources.tables import stream_table
 from tallycast.streaming import batches
+from tallycast.streaming.sales import stream_weekly_sales
 from tests import datasets
 from tests.datasets import line, month, numbered, write_tables
 from tests.helpers import frame
@@ -127,6 +129,11 @@ def test_a_stream_drops_most_copies_before_they_reach_its_state(spark, tmp_path)
     assert all(spark.conf.get(key, None) is None for key in batches.STATE_SETTINGS)
 
 
+def test_a_stream_writes_a_small_month_as_one_file(spark, awkward_dir):
+    folders = [Path(file).parent for file in stream_weekly_sales(spark, awkward_dir).inputFiles()]
+    assert len(folders) == len(set(folders)) > 40
+
+
 def test_a_mistyped_year_only_makes_a_series_long(spark, tmp_path):
     lines = [line(month(n), 100 + n % 7) for n in range(48)] + [line(date(2202, 1, 1))]
     data_dir = write_tables(tmp_path, retail_lines=numbered(lines))
