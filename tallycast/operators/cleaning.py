@@ -21,7 +21,12 @@ def deduplicate(df: DataFrame, identity: str | None = None) -> DataFrame:
     if identity is None:
         return df.distinct()
     # Text stays in the key: carried as a value, it would turn the hash aggregate into a sort.
-    return df.dropDuplicates([identity, *columns_of_kind(df, "text", exclude=[identity])])
+    # The rest travels as `max`, which shuffles less than the `first` of `dropDuplicates`.
+    key = [identity, *columns_of_kind(df, "text", exclude=[identity])]
+    carried = [F.max(named(name)).alias(name) for name in df.columns if name not in key]
+    if not carried:
+        return df.distinct()
+    return df.groupBy(*map(named, key)).agg(*carried).select(*map(named, df.columns))
 
 
 def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

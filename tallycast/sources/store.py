@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -139,7 +139,7 @@ class Update(TableStore):
             rows.write.parquet(path)
             return [folder]
         # Rebalancing gathers a month's rows into few files, but splits a month that is large.
-        rows = rows.withColumn(_MONTH, F.date_format(by_month_of, "yyyy-MM"))
+        rows = rows.withColumn(_MONTH, _month_label(by_month_of))
         rows.hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(path)
         return [f"{folder}/{month}" for month in self._files.names_in(path)]
 
@@ -151,8 +151,11 @@ def open_store(spark: SparkSession, output: str | None, purpose: str) -> TableSt
 
 def months_in(rows: DataFrame, date: str) -> set[str]:
     """The months, as '2023-01', in which `rows` have a date. The calendar bounds their number."""
-    months = rows.select(F.trunc(date, "month").alias(date)).distinct()
-    return {row[0] for row in months.select(F.date_format(date, "yyyy-MM")).collect()}
+    return {row[0] for row in rows.select(_month_label(date)).distinct().collect()}
+
+
+def _month_label(date: str) -> Column:
+    return F.date_format(F.trunc(date, "month"), "yyyy-MM")
 
 
 def _month_of(folder: str) -> str:

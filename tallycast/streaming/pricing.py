@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators.models import Scorer, fit_linear
 from tallycast.plans.houses.listings import ID, PRICE, EncodedListings, read_listings
-from tallycast.sources.store import Update, open_store
+from tallycast.sources.store import TableStore, Update, open_store
 from tallycast.sources.tables import stream_table
 from tallycast.streaming.batches import first_arrivals, maintain
 
@@ -34,4 +34,5 @@ def stream_house_pricing(
         with store.update() as update:
             update.notes["model"] = model.to_json()
     listings = first_arrivals(stream_table(spark, data_dir, "house_listings"), [ID])
-    return maintain(listings, store, _price, every).read("priced_listings")
+    reloaded = TableStore(spark, store.root)
+    return maintain(listings, reloaded, _price, every).read("priced_listings")

@@ -74,6 +74,14 @@ def test_boosting_trains_on_the_lag_table_and_feeds_predictions_back(spark):
     assert found == pytest.approx([boosting.predict(trees, row)[0] for row in future])
 
 
+@pytest.mark.parametrize("model", [BoostedTrees(), forecasts.OUTLOOK_MODEL])
+def test_boosting_continues_any_three_identical_years(spark, model):
+    patterns = np.random.default_rng(5).lognormal(size=(150, 12))
+    found = predictions(spark, model, **{str(n): np.tile(p, 3) for n, p in enumerate(patterns)})
+    for number, pattern in enumerate(patterns):
+        assert found[str(number)][0] == pytest.approx(pattern[0], abs=0.15 * np.ptp(pattern))
+
+
 def test_backtests_do_not_see_the_months_they_predict(spark):
     values = noisy_years(48)
     changed = np.concatenate([values[:-2], [9000, -9000]])
@@ -265,6 +273,18 @@ def test_explorer_shows_history_backtest_and_forecast(spark, any_dir):
             np.testing.assert_allclose(rows.mae, (rows.actual - rows.predicted).abs().mean())
 
 
+def test_explorer_predictions_stay_in_range_and_beat_the_mean(spark, sample_dir):
+    page = frame(dashboard.dashboard_forecast_explorer(spark, sample_dir), "month_start")
+    error, baseline = 0, 0
+    for _, rows in page[page.status == "ok"].groupby(["dimension", "segment"]):
+        values = rows.actual.dropna().to_numpy()
+        slack = np.ptp(values) / 2
+        assert rows.predicted.dropna().between(values.min() - slack, values.max() + slack).all()
+        error += rows.mae.iloc[0]
+        baseline += np.abs(values[-3:] - values[:-3].mean()).mean()
+    assert error < baseline
+
+
 def test_explorer_takes_one_segment_and_a_shorter_horizon(spark, awkward_dir):
     everything = frame(dashboard.dashboard_forecast_explorer(spark, awkward_dir), "month_start")
     west = everything.query("dimension == 'sales_region' and segment == 'West'")
