@@ -40,6 +40,7 @@ STREAMS = (
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand per job, described by the job's docstring, and `show` to read results back."""
     parser = argparse.ArgumentParser(prog="tallycast")
     parser.add_argument("--master", help="Spark master, if the launcher does not set one")
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to print")
@@ -59,6 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one subcommand and print the first rows of its result."""
     options = build_parser().parse_args(arguments)
     spark = get_session(options.master)
     if "job" in options:

@@ -127,7 +127,8 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
         schema = "bin int, lower_edge double, upper_edge double, n_rows bigint"
         return small_table(df.sparkSession, [], schema)
     if low == high:
-        low, high = low - 0.5, high + 0.5
+        low = low - 0.5
+        high = high + 0.5
     # Multiplying before dividing keeps a whole number that lies on an edge exactly on it.
     number = F.least(F.floor((value - low) * bins / (high - low)) + 1, F.lit(bins))
     hits = df.where(value.isNotNull()).select(number.alias("bin"), F.lit(1).alias("n_rows"))

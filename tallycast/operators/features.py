@@ -31,6 +31,7 @@ def numeric_features(columns: Sequence[str]) -> Features:
 
 
 def as_array(features: Features) -> Column:
+    """The features as one array of doubles, in their order."""
     return F.array(*features.values()).cast("array<double>")
 
 
@@ -112,7 +113,8 @@ class Scaling:
             F.when(is_constant, F.min(value)).otherwise(F.avg(value)).alias("mean"),
             F.when(~is_constant, F.stddev_pop(value)).otherwise(0.0).alias("deviation"),
         )
-        names, rows = list(features), moments.collect()
+        names = list(features)
+        rows = moments.collect()
         return cls(
             n_rows=rows[0]["n_rows"] if rows else 0,
             means=dict.fromkeys(names) | {names[row["index"]]: row["mean"] for row in rows},

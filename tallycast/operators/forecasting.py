@@ -248,7 +248,8 @@ def arima_summary(
     A series that its differences alone explain has variance 0 and no likelihood.
     """
     observations = F.col("n_periods") - sum(model.differencing)
-    parameters, deviance = sum(model.terms) + 1, -2 * F.col("fit.log_likelihood")
+    parameters = sum(model.terms) + 1
+    deviance = -2 * F.col("fit.log_likelihood")
     return (
         _long_enough(packed, keys, model.min_periods)
         .withColumn("fit", model.fit(F.col("history"), horizon=1))

@@ -68,7 +68,8 @@ def with_series_errors(
     series: DataFrame, actual: str, predicted: str, keys: Sequence[str]
 ) -> DataFrame:
     """Repeat each series' `mae` and `rmse` on all its rows."""
-    error, same_series = _error(actual, predicted), Window.partitionBy(*keys)
+    error = _error(actual, predicted)
+    same_series = Window.partitionBy(*keys)
     return series.withColumns(
         {
             "mae": F.avg(F.abs(error)).over(same_series),
@@ -136,8 +137,10 @@ def classification_report(
 ) -> DataFrame:
     """From `confusion_counts`: precision, recall, F1 and support of each class, their 'macro' and
     'weighted' means, and the accuracy. An undefined measure is 0."""
-    ones, zeros = _class_measures("tp", "fp", "fn"), _class_measures("tn", "fn", "fp")
-    n_ones, n_zeros = F.col("tp") + F.col("fn"), F.col("tn") + F.col("fp")
+    ones = _class_measures("tp", "fp", "fn")
+    zeros = _class_measures("tn", "fn", "fp")
+    n_ones = F.col("tp") + F.col("fn")
+    n_zeros = F.col("tn") + F.col("fp")
     n_all = n_ones + n_zeros
     macro = {name: (ones[name] + zeros[name]) / 2 for name in ones}
     weighted = {name: ratio(ones[name] * n_ones + zeros[name] * n_zeros, n_all) for name in ones}

@@ -120,7 +120,8 @@ def _lloyd_pass(points: Points, candidates: Sequence[np.ndarray]) -> list[Cluste
     all_sums = sum_over_rows(points.rows, points.coordinates, measure)
     outcomes = []
     for centres, sums in zip(candidates, np.split(all_sums, np.cumsum([*map(len, candidates)]))):
-        sizes, means = sums[:, 0], kmeans.cluster_means(sums, centres)
+        sizes = sums[:, 0]
+        means = kmeans.cluster_means(sums, centres)
         inertia = sums[:, 1].sum() - sizes @ ((means - centres) ** 2).sum(axis=1)
         outcomes.append(Clustering(centres, means, sizes, max(float(inertia), 0.0)))
     return outcomes
@@ -204,7 +205,8 @@ def principal_components(points: Points, count: int = 2) -> dict[str, Column]:
     if points.count:
         covariance = sum_over_rows(points.rows, points.coordinates, products) / points.count
     variances, axes = np.linalg.eigh(covariance)
-    coordinates, shares = {}, {}
+    coordinates = {}
+    shares = {}
     for number in range(1, count + 1):
         axis = axes[:, -number] * np.sign(max(axes[:, -number], key=abs))
         coordinates[f"pc{number}"] = sum(x * float(w) for x, w in zip(points.coordinates, axis))

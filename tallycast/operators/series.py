@@ -21,6 +21,7 @@ SEGMENT_KEYS = ("dimension", "segment")
 
 
 def in_time_order(keys: Sequence[str]) -> WindowSpec:
+    """A series' rows from first period to last."""
     return Window.partitionBy(*keys).orderBy("period")
 
 
@@ -194,7 +195,8 @@ def decompose(series: DataFrame, keys: Sequence[str] = (), cycle: int = 12) -> D
     The seasonal part is the mean distance from the trend at each position in the cycle, centred
     on zero. Series with fewer than two cycles are left out. All steps share one partitioning.
     """
-    half, value = cycle // 2, F.col("value")
+    half = cycle // 2
+    value = F.col("value")
     ends = lag(keys, half) + lag(keys, -half)
     # An even cycle has no middle: its window takes one more period and halves both ends.
     excess = ends * (0.5 if cycle % 2 == 0 else 0.0)

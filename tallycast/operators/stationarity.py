@@ -26,7 +26,8 @@ def stationarity_tests(
     The number of lagged changes is chosen by AIC unless `lags` gives it. A series is stationary if
     its p-value is below `alpha`. Results are null where the regression is singular or perfect.
     """
-    history, steps = F.col("history"), F.col("n_periods") - 1
+    history = F.col("history")
+    steps = F.col("n_periods") - 1
     changes = F.zip_with(F.slice(history, 2, steps), F.slice(history, 1, steps), lambda b, a: b - a)
     forms = rows_of(
         record(series_form=form, values=values)

@@ -55,6 +55,7 @@ class EncodedListings:
 
 
 def price_bins(filled: DataFrame, bins: int = 30) -> DataFrame:
+    """The histogram of already filled prices."""
     return histogram(filled, PRICE, bins).withColumnRenamed("n_rows", "n_listings")
 
 

@@ -45,6 +45,7 @@ class PriceExperiment:
 
 
 def top_features(spark: SparkSession, forest: FittedModel, count: int = 10) -> DataFrame:
+    """A forest's most important features, with their share of the error that splits remove."""
     ranking = models.ranked_features(spark, forest).withColumnRenamed("weight", "importance")
     return ranking.where(F.col("importance_rank") <= count)
 

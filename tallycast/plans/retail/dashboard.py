@@ -32,7 +32,7 @@ from tallycast.plans.retail.lines import (
 )
 from tallycast.plans.retail.segments import demand_points
 from tallycast.runtime import materialize, run_together
-from tallycast.sources.store import TableStore, open_store
+from tallycast.sources.store import TableStore, Update, open_store
 from tallycast.sources.tables import read_table
 
 CLUSTER_CHOICES = range(2, 7)
@@ -59,7 +59,8 @@ def overview_page(lines: DataFrame, with_repeats: DataFrame | None = None) -> Da
         )
         .where((F.col("grain") == "month") | (F.col("n_lines") > 0))
     )
-    n_orders, ordered = F.col("n_lines"), lines if with_repeats is None else with_repeats
+    n_orders = F.col("n_lines")
+    ordered = lines if with_repeats is None else with_repeats
     if "order_id" in ordered.columns:
         orders = aggregates.distinct_by_period(ordered, "order_date", "order_id")
         figures = figures.join(orders, ["grain", "period"], "left")
@@ -138,32 +139,34 @@ def segments_page(lines: DataFrame, clusters: int = 4) -> DataFrame:
     return located.select(*points.rows.columns, "cluster", "pc1", "pc2")
 
 
+def _publish_overview(update: Update, lines: DataFrame) -> None:
+    overview = materialize(overview_page(lines))
+    grain = F.col("grain")
+    # Aggregated, so that the cards show zeros when there are no lines.
+    cards = (total(name).alias(name) for name in ("total_sales", "n_orders", "avg_order_value"))
+    update.replace_all(
+        kpis=overview.where(grain == "all").agg(*cards),
+        yearly=overview.where(grain == "year").drop("grain"),
+        monthly=overview.where(grain == "month").drop("grain"),
+    )
+
+
+def _publish_forecasts(update: Update, lines: DataFrame) -> None:
+    future = forecast_page(lines).where(F.col("kind") == "Forecast")
+    update.replace("forecasts", future.drop("kind", "status", "actual"))
+
+
 def refresh(raw: DataFrame, store: TableStore, identity: str | None = None) -> DataFrame:
     """Publish the prepared lines and every page's tables at once, and count their stored rows.
 
     Viewers see the earlier tables until all new ones are written; see `sources.store`.
     """
-
-    def publish_overview() -> None:
-        overview, grain = materialize(overview_page(lines)), F.col("grain")
-        # Aggregated, so that the cards show zeros when there are no lines.
-        cards = (total(name).alias(name) for name in ("total_sales", "n_orders", "avg_order_value"))
-        update.replace_all(
-            kpis=overview.where(grain == "all").agg(*cards),
-            yearly=overview.where(grain == "year").drop("grain"),
-            monthly=overview.where(grain == "month").drop("grain"),
-        )
-
-    def publish_forecasts() -> None:
-        future = forecast_page(lines).where(F.col("kind") == "Forecast")
-        update.replace("forecasts", future.drop("kind", "status", "actual"))
-
     with store.update() as update:
         lines = update.replace("lines", prepare_lines(raw, identity))
         run_together(
             raw.sparkSession,
-            publish_overview,
-            publish_forecasts,
+            lambda: _publish_overview(update, lines),
+            lambda: _publish_forecasts(update, lines),
             lambda: update.replace("breakdown", breakdown(lines)),
             lambda: update.replace("weeks", anomaly_page(lines)),
             lambda: update.replace("segments", segments_page(lines)),
@@ -181,8 +184,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = N
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, profit, orders and date range overall, by year and by month."""
     raw = read_table(spark, data_dir, "retail_lines", as_stored=True)
-    needed = ["row_id", "order_date", "sales_amount", *{"profit"}.intersection(raw.columns)]
-    return overview_page(prepare_lines(raw.select(needed), "row_id"), with_repeats=parse_dates(raw))
+    amounts = [name for name in ("sales_amount", "profit") if name in raw.columns]
+    lines = prepare_lines(raw.select("row_id", "order_date", *amounts), identity="row_id")
+    return overview_page(lines, with_repeats=parse_dates(raw))
 
 
 def dashboard_breakdown(

@@ -46,6 +46,7 @@ OUTLOOK_MODEL = BoostedTrees(trees=100, depth=6, with_season=True)
 
 
 def compare_models(packed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The three standard forecasters side by side, on monthly series of 39 months or more."""
     comparison = forecasting.compare_forecasters(packed, keys, horizon=HORIZON)
     return comparison.withColumnRenamed("n_periods", "n_months")
 
@@ -106,10 +107,12 @@ def _by_month_end(series: DataFrame) -> DataFrame:
 
 
 def arima_intervals(packed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Backtest and future months with 95% intervals, labelled by month end."""
     return _by_month_end(forecasting.arima_forecast(packed, keys, horizon=HORIZON))
 
 
 def arima_estimates(packed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each series' seasonal ARIMA coefficients and fit statistics."""
     return forecasting.arima_summary(packed, keys).withColumnRenamed("n_periods", "n_months")
 
 
@@ -130,6 +133,7 @@ def store_seasonal_arima_summary(
 
 
 def trend_and_season(packed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Fitted and future months with their components and 80% intervals, labelled by month end."""
     return _by_month_end(forecasting.trend_season_forecast(packed, keys, horizon=HORIZON))
 
 

@@ -48,6 +48,7 @@ def product_recent_sales(spark: SparkSession, data_dir: str, months: int = 3) ->
 
 
 def monthly_by_segment(lines: DataFrame, dimensions: tuple[str, ...] = DIMENSIONS) -> DataFrame:
+    """Monthly sales per segment. A line counts once in each dimension where it has a value."""
     return series.segment_series(lines, dimensions, "order_date", "sales_amount")
 
 
@@ -86,6 +87,7 @@ def store_seasonal_lag_features(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def decomposed_sales(monthly: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Monthly sales beside their trend, yearly season and residual, labelled by month end."""
     parts = series.decompose(monthly, keys)
     return parts.select(*keys, month_end(), total_sales(), "trend", "seasonal", "residual")
 

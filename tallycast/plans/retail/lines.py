@@ -31,7 +31,10 @@ def parse_dates(raw: DataFrame) -> DataFrame:
 
 
 def prepare_lines(raw: DataFrame, identity: str | None = None) -> DataFrame:
-    """Parse the dates, then drop repeats and lines without a real order date."""
+    """Parse the dates, then drop repeats and lines without a real order date.
+
+    Pass `identity` only if rows that agree in that column are known to be copies.
+    """
     return with_keys(deduplicate(parse_dates(raw), identity), ["order_date"])
 
 
@@ -105,6 +108,7 @@ def avg_order_value() -> Column:
 
 
 def shipping_days() -> Column:
+    """Days from order to shipment: negative if it shipped earlier, null without a ship date."""
     return days_between(F.col("order_date"), F.col("ship_date")).alias("shipping_days")
 
 

@@ -29,6 +29,7 @@ def sales_calendar_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_categories(lines: DataFrame) -> DataFrame:
+    """Categories ranked by their exact total. Ties take the smallest name."""
     totals = aggregates.total_by(lines, ["category"], "sales_amount")
     ranking = ranked(totals, [F.desc("total"), F.col("category")], name="revenue_rank")
     return ranking.select("category", total_sales("total"), "revenue_rank")
@@ -50,6 +51,7 @@ def top_products(spark: SparkSession, data_dir: str, count: int = 10) -> DataFra
 
 
 def yearly_by_region(lines: DataFrame) -> DataFrame:
+    """Each region's observed years. A region with only one has no deviation and ranks last."""
     yearly = aggregates.growth_consistency(lines, ["sales_region"], "order_date", "sales_amount")
     return yearly.select(
         "sales_region",
@@ -66,6 +68,7 @@ def region_growth_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shipping_times(lines: DataFrame) -> DataFrame:
+    """Mean shipping days of the lines that have a ship date, each line weighing the same."""
     shipped = lines.where(F.col("ship_date").isNotNull()).select("sales_region", shipping_days())
     return aggregates.mean_by(shipped, "sales_region", "shipping_days").select(
         F.when(F.col("is_overall"), "overall").otherwise("region").alias("scope"),

@@ -59,7 +59,8 @@ unusual AS (
 
 def half_even(numerator: str, denominator: str) -> str:
     """SQL for the quotient of two integers, rounded to a whole number with halves to even."""
-    size, by = f"abs({numerator})::HUGEINT", f"({denominator})::HUGEINT"
+    size = f"abs({numerator})::HUGEINT"
+    by = f"({denominator})::HUGEINT"
     is_tie_above_even = f"(2 * {size}) % (4 * {by}) = {by}"
     return f"sign({numerator}) * ((2 * {size} + {by}) // (2 * {by}) - ({is_tie_above_even})::INT)"
 

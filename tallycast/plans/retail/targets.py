@@ -36,6 +36,7 @@ def not_withdrawn(winners: DataFrame) -> DataFrame:
 
 
 def current_plans(revisions: DataFrame) -> DataFrame:
+    """The plans in force: the latest revisions, unless they withdraw the plan."""
     return not_withdrawn(latest_revisions(revisions))
 
 

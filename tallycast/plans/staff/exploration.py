@@ -16,6 +16,7 @@ COMPARED_MEASURES = ("monthly_income", "years_at_company")
 
 
 def numeric_summary(staff: DataFrame) -> DataFrame:
+    """The distribution of every numeric column but the id."""
     return distributions.describe_columns(staff, columns_of_kind(staff, "numeric", exclude=[ID]))
 
 
@@ -25,6 +26,7 @@ def employee_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_counts(staff: DataFrame, columns: list[str]) -> DataFrame:
+    """Head counts per value of each column, with percentages to two decimals."""
     counts = aggregates.value_counts(staff, columns)
     return counts.withColumnsRenamed({"value": "column_value", "n_rows": "n_employees"})
 
@@ -36,6 +38,7 @@ def employee_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attrition_rates(staff: DataFrame) -> DataFrame:
+    """Leavers, stayers and the attrition rate per group, among staff whose outcome is known."""
     rates = aggregates.rates_by(labelled(staff), RATE_DIMENSIONS, label() == 1)
     return rates.toDF("dimension", "group_value", "n_left", "n_stayed", "rate_pct", "rate_rank")
 
@@ -58,6 +61,7 @@ def attrition_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measures_by_label(staff: DataFrame) -> DataFrame:
+    """The distribution of income and of tenure per attrition value."""
     known = aggregates.with_keys(staff, ["attrition"])
     summary = distributions.describe_columns(known, COMPARED_MEASURES, ["attrition"])
     return summary.withColumnRenamed("column_name", "measure")
@@ -69,6 +73,7 @@ def attrition_income_tenure_summary(spark: SparkSession, data_dir: str) -> DataF
 
 
 def income_boxes(staff: DataFrame) -> DataFrame:
+    """Box-plot figures of income per attrition value."""
     known = aggregates.with_keys(staff, ["attrition"])
     return distributions.box_stats(known, "monthly_income", ["attrition"])
 

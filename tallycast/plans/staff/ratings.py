@@ -44,6 +44,7 @@ def risk_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_rater_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raters side by side: precision, recall and F1 for leavers, and the exact ROC area."""
     summary = metrics.binary_metrics(rated_outcomes(spark, data_dir), "label", "risk_score", RATER)
-    leavers, stayers = F.col("tp") + F.col("fn"), F.col("fp") + F.col("tn")
+    leavers = F.col("tp") + F.col("fn")
+    stayers = F.col("fp") + F.col("tn")
     counts = [(leavers + stayers).alias("n_pairs"), leavers.alias("n_positive")]
     return summary.select(*RATER, *counts, "precision", "recall", "f1", "roc_auc")

@@ -21,6 +21,7 @@ NOT_FEATURES = ("attrition", ID, "over18", "standard_hours", "employee_count")
 
 
 def read_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored staff records, one per employee."""
     return read_table(spark, data_dir, "employee_records")
 
 
@@ -35,6 +36,7 @@ def labelled(staff: DataFrame) -> DataFrame:
 
 
 def stratified_split(staff: DataFrame) -> Split:
+    """The 80/20 split of the labelled staff that all attrition jobs share."""
     return train_test_split(labelled(staff), ID, stratify="attrition")
 
 
@@ -108,7 +110,8 @@ def attrition_train_fitted_scaling(spark: SparkSession, data_dir: str) -> DataFr
         lambda: Encoding.fit(staff, exclude=[*NOT_FEATURES, *columns_of_kind(staff, "text")]),
         lambda: stratified_split(staff),
     )
-    rows, numbers = labelled(staff).withColumn("is_test", split.is_test), encoding.numbers()
+    rows = labelled(staff).withColumn("is_test", split.is_test)
+    numbers = encoding.numbers()
     scaled = Scaling.fit(rows.where(~F.col("is_test")), numbers).apply(numbers)
     return rows.withColumns(scaled).select(ID, "attrition", "is_test", *scaled)
 

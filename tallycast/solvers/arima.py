@@ -39,14 +39,17 @@ def predict_each_step(coefficients: np.ndarray, changes: np.ndarray, cycle: int)
     the next cycle + 1 predictions. Trailing NaNs have no error, so their predictions are forecasts.
     """
     ar, ma, sar, sma = np.moveaxis(coefficients, -1, 0).copy()
-    gamma, reach, count = autocovariances(ar, ma, sar, sma, cycle), cycle + 1, changes.shape[-1]
+    gamma = autocovariances(ar, ma, sar, sma, cycle)
+    reach = cycle + 1
+    count = changes.shape[-1]
     paths = np.zeros((2, count + reach, *ar.shape))
     predicted, correction = paths
     gain = correction[:reach] = gamma[1:]
     variances = [gamma[0]]
     for t, change in enumerate(np.moveaxis(changes, -1, 0)):
         paths[:, t + reach] = ar * paths[:, t + cycle] + sar * (paths[:, t + 1] - ar * paths[:, t])
-        ahead, variance = slice(t + 1, t + 1 + reach), variances[-1]
+        ahead = slice(t + 1, t + 1 + reach)
+        variance = variances[-1]
         predicted[ahead] += gain * (np.where(np.isnan(change), 0, change - predicted[t]) / variance)
         partial = correction[t] / variance
         gain, previous_gain = gain - partial * correction[ahead], gain
@@ -72,7 +75,8 @@ def fit(changes: np.ndarray, free: np.ndarray, cycle: int) -> np.ndarray:
         errors *= factor[..., None]
         return errors[:, 0], (errors[:, 1:] - errors[:, :1]) / 1e-6
 
-    count, changes = len(changes), changes.repeat(len(STARTS), axis=0)
+    count = len(changes)
+    changes = changes.repeat(len(STARTS), axis=0)
     size = np.sqrt(np.nansum(changes**2, axis=1, keepdims=True))
     changes = changes / np.where(size > 0, size, 1)
     best = np.where(free & (size > 0), np.tile(STARTS, (count, 1)), 0.0)
@@ -90,9 +94,11 @@ def fit(changes: np.ndarray, free: np.ndarray, cycle: int) -> np.ndarray:
         trial = np.clip(best[live] - step, -BOUND, BOUND)
         trial_errors, trial_slopes = linearize(trial, changes[live])
         gain = (errors[live] ** 2).sum(axis=1) - (trial_errors**2).sum(axis=1)
-        better, moved = gain > 0, live[gain > 0]
+        better = gain > 0
+        moved = live[better]
         best[moved] = trial[better]
-        errors[moved], slopes[moved] = trial_errors[better], trial_slopes[better]
+        errors[moved] = trial_errors[better]
+        slopes[moved] = trial_slopes[better]
         damping[live] = np.maximum(damping[live] * np.where(better, 0.4, 5), 1e-6)
         live = live[np.abs(gain) > 1e-7]
     highest = (errors**2).sum(axis=1).reshape(count, -1).argmin(axis=1)
@@ -131,7 +137,8 @@ def forecast_batch(
         levels = [np.pad(matrix, ((0, 0), (0, horizon)), constant_values=np.nan)]
         for distance in differencing:
             levels.append(levels[-1] - np.roll(levels[-1], distance, axis=1))
-        changes, count = levels[-1][:, sum(differencing) :], lengths - sum(differencing)
+        changes = levels[-1][:, sum(differencing) :]
+        count = lengths - sum(differencing)
         coefficients = fit(changes[:, :-horizon], np.array(free), cycle)
         errors, factor = _errors(coefficients, changes, cycle)
         variance = (errors**2).sum(axis=1) / count
@@ -139,7 +146,8 @@ def forecast_batch(
 
         predicted, relative = predict_each_step(coefficients, changes, cycle)
         np.copyto(changes, predicted, where=np.isnan(changes))
-        series, ahead = np.arange(len(positions)), lengths + np.arange(horizon)[:, None]
+        series = np.arange(len(positions))
+        ahead = lengths + np.arange(horizon)[:, None]
         for level, change, distance in reversed(list(zip(levels, levels[1:], differencing))):
             for at in ahead:
                 level[series, at] = level[series, at - distance] + change[series, at]

@@ -35,7 +35,8 @@ def _best_cuts(residuals: np.ndarray, can_cut: np.ndarray, sizes: np.ndarray):
     Each row of the inputs lists node after node, `sizes` long, in the order of one feature. The
     best cut is where the running sum of residuals strays furthest from its proportional share.
     """
-    running, places = residuals.cumsum(axis=1, dtype=np.int32), np.arange(residuals.shape[1])
+    running = residuals.cumsum(axis=1, dtype=np.int32)
+    places = np.arange(residuals.shape[1])
     starts = sizes.cumsum() - sizes
     before = running[0, starts] - residuals[0, starts]
     totals = running[0, starts + sizes - 1] - before
@@ -59,7 +60,8 @@ class _TreeGrower:
 
     def __init__(self, x: np.ndarray, used: np.ndarray, depth: int):
         x = np.where(used, x, 0)
-        self.x, self.depth = x.reshape(len(x), -1), depth
+        self.x = x.reshape(len(x), -1)
+        self.depth = depth
         self.cell = np.arange(used.size).reshape(used.shape)
         self.first_slot = np.arange(len(used))[:, None] * 2**depth
         self.rank_shift = used.size.bit_length()
@@ -71,13 +73,16 @@ class _TreeGrower:
 
     def grow(self, residuals: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
         """Fill `feature` and `threshold`, a slot per series and node. Returns each cell's leaf."""
-        x, node = self.x, self.root
+        x = self.x
+        node = self.root
         for _ in range(self.depth):
             keys = np.sort(self.sort_keys | node << self.node_shift).reshape(x.shape)
-            cells, values = keys & (2**self.rank_shift - 1), keys >> self.rank_shift
+            cells = keys & (2**self.rank_shift - 1)
+            values = keys >> self.rank_shift
             slot = self.first_slot + node
             sizes = np.bincount(slot.ravel())
-            slots, can_cut = np.flatnonzero(sizes), values[:, 1:] != values[:, :-1]
+            slots = np.flatnonzero(sizes)
+            can_cut = values[:, 1:] != values[:, :-1]
             splits, best, cut = _best_cuts(residuals.take(cells), can_cut, sizes[slots])
             feature[slots[splits]] = best
             threshold[slots[splits]] = x[best, cells[best, [cut, cut + 1]]].sum(axis=0) / 2
@@ -89,9 +94,11 @@ class _TreeGrower:
 def fit(x: np.ndarray, y: np.ndarray, trees: int, depth: int, rate: float) -> Ensemble:
     """Fit x (feature, series, row) to y (series, row), ignoring rows whose y is NaN."""
     used = ~np.isnan(y)
-    grower, count = _TreeGrower(x, used, depth), used.sum(axis=1, keepdims=True)
+    grower = _TreeGrower(x, used, depth)
+    count = used.sum(axis=1, keepdims=True)
     base = np.nancumsum(y, axis=1)[:, -1:] / count
-    residual, shape = np.where(used, y - base, 0.0), (trees, len(y), 2**depth)
+    residual = np.where(used, y - base, 0.0)
+    shape = (trees, len(y), 2**depth)
     model = Ensemble(base[:, 0], np.zeros(shape, int), np.full(shape, np.inf), np.zeros(shape))
     for feature, threshold, leaf in zip(*(part.reshape(trees, -1) for part in model[1:])):
         # Splits are compared in whole numbers, so that equally good ones tie exactly.
@@ -129,12 +136,15 @@ def forecast_batch(
 
     A prediction's lags are true values where the history has them, and else earlier predictions.
     """
-    forecasts, back = np.empty((len(histories), horizon)), range(1, LAGS + 1)
+    forecasts = np.empty((len(histories), horizon))
+    back = range(1, LAGS + 1)
     for positions, lengths, matrix in stacked(histories.to_numpy(), cells=6144):
         values = np.pad(matrix, ((0, 0), (0, horizon)), constant_values=np.nan)
-        index, series = np.arange(values.shape[1]), np.arange(len(positions))
+        index = np.arange(values.shape[1])
+        series = np.arange(len(positions))
         month = (first_months.to_numpy()[positions, None] - 1 + index) % 12 + 1
-        origin, rows = lengths - held_out, np.arange(LAGS, matrix.shape[1])
+        origin = lengths - held_out
+        rows = np.arange(LAGS, matrix.shape[1])
         targets = np.where(index < origin[:, None], values, np.nan)[:, rows]
         design = feature_rows([values[:, rows - lag] for lag in back], month[:, rows], with_season)
         model = fit(design, targets, trees, depth, rate)

@@ -18,20 +18,24 @@ def isolation_scores(values: np.ndarray, trees: int, sample_size: int, seed: int
     level at a time as index ranges: `first` to `end` in the trees' samples, `low` to `high` in the
     values. A constant series scores 0.5.
     """
-    ordered, count = np.sort(values), len(values)
+    ordered = np.sort(values)
+    count = len(values)
     if ordered[0] == ordered[-1]:
         return np.full(count, 0.5)
-    random, size = np.random.default_rng(seed), min(sample_size, count)
+    random = np.random.default_rng(seed)
+    size = min(sample_size, count)
     if size == count:
         drawn = np.tile(np.arange(count), trees)
     else:
         drawn = np.sort([random.choice(count, size, replace=False) for _ in range(trees)]).ravel()
-    sample, tree_offset = ordered[drawn], np.repeat(np.arange(trees) * count, size)
+    sample = ordered[drawn]
+    tree_offset = np.repeat(np.arange(trees) * count, size)
     places = tree_offset + drawn
 
     first = np.arange(trees) * size
     nodes = np.stack([first, first + size, np.zeros(trees, int), np.full(trees, count)])
-    depth_changes, max_depth = np.zeros(count + 1), int(np.ceil(np.log2(size)))
+    depth_changes = np.zeros(count + 1)
+    max_depth = int(np.ceil(np.log2(size)))
     remaining_depth = expected_depth(np.arange(1, size + 1))
     for depth in range(max_depth + 1):
         is_leaf = (sample[nodes[0]] == sample[nodes[1] - 1]) | (depth == max_depth)
@@ -39,7 +43,8 @@ def isolation_scores(values: np.ndarray, trees: int, sample_size: int, seed: int
         path = depth + remaining_depth[end - first - 1]
         depth_changes += np.bincount(low, path, count + 1) - np.bincount(high, path, count + 1)
         first, end, low, high = nodes.compress(~is_leaf, axis=1)
-        least, most = sample[first], sample[end - 1]
+        least = sample[first]
+        most = sample[end - 1]
         cut = np.minimum(random.uniform(least, most), np.nextafter(most, least))
         border = np.searchsorted(ordered, cut, side="right")
         middle = tree_offset[first] + border

@@ -43,7 +43,8 @@ def _spread_out_centres(points, weights, clusters, random):
 def _settle(points, weights, centres):
     """Lloyd's iteration until no centre moves."""
     for _ in range(MAX_ITERATIONS):
-        sums, previous = cluster_sums(points, weights, centres), centres
+        sums = cluster_sums(points, weights, centres)
+        previous = centres
         centres = cluster_means(sums, centres)
         if np.array_equal(centres, previous):
             break
@@ -53,7 +54,8 @@ def _settle(points, weights, centres):
 def propose_centres(sample: pd.DataFrame, *, cluster_counts: Sequence[int]) -> pd.DataFrame:
     """One start per cluster count: centres that have settled on a weighted sample of points."""
     sample = sample.sort_values("draw")
-    points, weights = sample.filter(like="axis_").to_numpy(), sample["weight"].to_numpy()
+    points = sample.filter(like="axis_").to_numpy()
+    weights = sample["weight"].to_numpy()
     proposals = []
     for clusters in cluster_counts:
         random = np.random.default_rng([sample["start"].iloc[0], clusters])

@@ -25,7 +25,9 @@ def products(block: np.ndarray) -> np.ndarray:
 def log_loss_derivatives(block: np.ndarray, *, coefficients: np.ndarray) -> np.ndarray:
     """For rows of (weight, label, inputs...): the weighted log loss in the first cell, its gradient
     in the rest of the first row, and its Hessian below that."""
-    weight, label, inputs = block[:, 0], block[:, 1], block[:, 2:]
+    weight = block[:, 0]
+    label = block[:, 1]
+    inputs = block[:, 2:]
     margin = inputs @ coefficients
     softened = np.logaddexp(0, margin)
     chance = np.exp(margin - softened)

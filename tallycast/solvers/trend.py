@@ -21,7 +21,8 @@ def fit_components(
     This is the posterior mode on values scaled to at most 1. Changes of slope have a Laplace prior,
     which leaves most of them at zero; it is reached by repeatedly reweighted ridge regression.
     """
-    count, unit = len(history), np.abs(history).max() or 1.0
+    count = len(history)
+    unit = np.abs(history).max() or 1.0
     values = history / unit
     time = (days - days[0]) / (days[count - 1] - days[0])
     reach = int(count * bend_range)
@@ -30,24 +31,30 @@ def fit_components(
     angles = 2 * np.pi * np.outer(np.arange(len(days)) % 12 / 12, np.arange(1, harmonics + 1))
     hinges = np.maximum(time[:, None] - knots, 0)
     design = np.column_stack([np.ones_like(time), time, hinges, np.sin(angles), np.cos(angles)])
-    bent, seasonal = slice(2, 2 + len(knots)), slice(2 + len(knots), None)
+    bent = slice(2, 2 + len(knots))
+    seasonal = slice(2 + len(knots), None)
     seen = design[:count]
-    gram, moment = seen.T @ seen, seen.T @ values
+    gram = seen.T @ seen
+    moment = seen.T @ values
 
     prior_variance = np.full(design.shape[1], LINE_SCALE**2)
-    prior_variance[bent], prior_variance[seasonal] = bend_scale**2, season_scale**2
-    noise, fitted = max(values.var(), 1e-10), np.zeros(count)
+    prior_variance[bent] = bend_scale**2
+    prior_variance[seasonal] = season_scale**2
+    noise = max(values.var(), 1e-10)
+    fitted = np.zeros(count)
     for _ in range(MAX_ITERATIONS):
         precision = gram + np.diag(noise / prior_variance)
         weights = np.linalg.solve(precision, moment)
-        previous, fitted = fitted, seen @ weights
+        previous = fitted
+        fitted = seen @ weights
         noise = max(np.mean((values - fitted) ** 2), 1e-10)
         prior_variance[bent] = bend_scale * np.maximum(np.abs(weights[bent]), 1e-8)
         if np.abs(fitted - previous).max() < 1e-5:
             break
 
     # Beyond the history, the estimates' own error and bends yet to come widen the spread.
-    ahead, covariance = design[count:], np.linalg.inv(precision)
+    ahead = design[count:]
+    covariance = np.linalg.inv(precision)
     spare = max(count - (covariance * gram).sum(), 1.0)
     estimation = noise * count / spare * (1 + (ahead @ covariance * ahead).sum(axis=1))
     bend_variance = 2 * np.abs(weights[bent]).sum() ** 2 / max(len(knots), 1)

@@ -7,7 +7,9 @@ import pandas as pd
 
 # MacKinnon's (1994) p-value approximation for one series with a constant: the statistic's range,
 # the point where the two polynomials meet, and their coefficients from the lowest power up.
-LOWEST, BRANCH, HIGHEST = -18.83, -1.61, 2.74
+LOWEST = -18.83
+BRANCH = -1.61
+HIGHEST = 2.74
 SMALL_P = (2.1659, 1.4412, 0.038269)
 LARGE_P = (1.7339, 0.93202, -0.12745, -0.010368)
 
@@ -15,6 +17,7 @@ UNDEFINED = (None, None, None, None)
 
 
 def p_value(statistic: float) -> float:
+    """The chance of a statistic this low if the series has a unit root."""
     if not LOWEST <= statistic <= HIGHEST:
         return float(statistic > HIGHEST)
     polynomial = SMALL_P if statistic <= BRANCH else LARGE_P

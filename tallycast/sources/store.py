@@ -68,7 +68,10 @@ class TableStore:
         self._state = state
 
     def unused_folders(self) -> list[str]:
-        """Folders that earlier or unfinished updates wrote and that no table needs any more."""
+        """Folders that earlier or unfinished updates wrote and that no table needs any more.
+
+        Ask while no job is writing: the folders of a running update look unused too.
+        """
         needed = {folder for table in self._state["tables"].values() for folder in table["folders"]}
         partly_needed = {folder.rpartition("/")[0] for folder in needed} | set(self.table_names)
         found = (
@@ -84,7 +87,9 @@ class Update(TableStore):
     """A store's tables as they will be once the pending changes are committed."""
 
     def __init__(self, store: TableStore):
-        self.spark, self.root, self._files = store.spark, store.root, store._files
+        self.spark = store.spark
+        self.root = store.root
+        self._files = store._files
         self._state = copy.deepcopy(store._state)
         self.changed: set[str] = set()
 

@@ -24,7 +24,8 @@ def even_spans(df: DataFrame, position: Column, count: int) -> Iterator[tuple[in
 
 
 def _recorded_in(start: int, end: int) -> Column:
-    first, last = F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end - 1))
+    first = F.timestamp_micros(F.lit(start))
+    last = F.timestamp_micros(F.lit(end - 1))
     return F.col("recorded_at").between(first, last)
 
 
