@@ -66,8 +66,7 @@ def house_cleaning(spark: SparkSession, data_dir: str, output: str | None = None
     """
     listings = read_listings(spark, data_dir)
     filled = cleaning.fill_missing(listings, cleaning.fill_values(listings, exclude=[ID]))
-    with open_store(spark, output, "house-cleaning").update() as update:
-        update.replace("nulls_after_filling", column_profile(filled))
+    open_store(spark, output, "house-cleaning").publish(nulls_after_filling=column_profile(filled))
     return filled
 
 

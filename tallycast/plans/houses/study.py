@@ -88,5 +88,7 @@ def house_price_study_from_csv(
     spark: SparkSession, path: str, output: str | None = None, **csv_options: object
 ) -> DataFrame:
     """Run the house-price study on CSV files that share a header."""
-    raw = read_csv_as_table(spark, path, "house_listings", **csv_options)
-    return run_study(raw, open_store(spark, output, "house-study"))
+    files = read_csv_as_table(spark, path, "house_listings", **csv_options)
+    store = open_store(spark, output, "house-study")
+    store.publish(malformed_records=files.malformed)
+    return run_study(files.rows, store)

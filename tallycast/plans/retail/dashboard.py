@@ -229,8 +229,8 @@ def dashboard_anomaly_report(
 ) -> DataFrame:
     """Weekly total sales with the most isolated 5% flagged. Writes those as `flagged_weeks`."""
     weeks = materialize(anomaly_page(order_lines(spark, data_dir, "sales_amount")))
-    with open_store(spark, output, "anomaly-report").update() as update:
-        update.replace("flagged_weeks", weeks.where("is_anomaly").select("week_end", "total_sales"))
+    flagged = weeks.where("is_anomaly").select("week_end", "total_sales")
+    open_store(spark, output, "anomaly-report").publish(flagged_weeks=flagged)
     return weeks
 
 

@@ -97,8 +97,7 @@ def segment_outlook(spark: SparkSession, data_dir: str, output: str | None = Non
     Writes `segment_forecast_table`, with a row per month and a column per segment.
     """
     outlook, wide = outlook_tables(order_lines(spark, data_dir, "sales_amount", *DIMENSIONS))
-    with open_store(spark, output, "segment-outlook").update() as update:
-        update.replace("segment_forecast_table", wide)
+    open_store(spark, output, "segment-outlook").publish(segment_forecast_table=wide)
     return outlook
 
 

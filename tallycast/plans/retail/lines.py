@@ -82,8 +82,7 @@ def monthly_histories(
     packed = materialize(pack(sales_series(spark, data_dir, MONTH, keys), keys))
     is_short = F.col("n_periods") < min_months
     skipped = packed.where(is_short).select(*keys, n_months(), F.lit(min_months).alias("n_needed"))
-    with open_store(spark, output, "short-series").update() as update:
-        update.replace("skipped_series", skipped)
+    open_store(spark, output, "short-series").publish(skipped_series=skipped)
     return packed.where(~is_short)
 
 

@@ -24,6 +24,6 @@ def load_exports(spark: SparkSession, folder: str, output: str | None = None) ->
             "order_quarter": F.quarter("order_date"),
         }
     )
-    with open_store(spark, output, "retail-load").update() as update:
-        update.replace_all(lines=lines, quarantine=uploads.rejected_records(records))
-    return update.read("lines")
+    store = open_store(spark, output, "retail-load")
+    store.publish(lines=lines, quarantine=uploads.rejected_records(records))
+    return store.read("lines")

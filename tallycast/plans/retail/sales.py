@@ -96,8 +96,7 @@ def seasonality_tables(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def seasonality_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sales by month and year, to show which months peak every year. Writes `seasonality`, wide."""
     cells, wide = seasonality_tables(order_lines(spark, data_dir, "sales_amount"))
-    with open_store(spark, output, "seasonality").update() as update:
-        update.replace("seasonality", wide)
+    open_store(spark, output, "seasonality").publish(seasonality=wide)
     return cells
 
 

@@ -22,9 +22,9 @@ from tallycast.plans.retail.lines import (
 from tallycast.plans.retail.segments import publish_cluster_profiles
 from tallycast.plans.retail.unusual_weeks import publish_weekly_flags
 from tallycast.runtime import materialize, run_together
-from tallycast.sources.csv import LATIN_1, read_csv_as_table
 from tallycast.sources.store import TableStore, Update, open_store
 from tallycast.sources.tables import read_table
+from tallycast.sources.uploads import read_raw_retail
 
 
 def _publish_profile(update: Update, raw: DataFrame, identity: str | None) -> None:
@@ -132,8 +132,10 @@ def demand_study(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def demand_study_from_csv(
-    spark: SparkSession, path: str, output: str | None = None, **csv_options: object
+    spark: SparkSession, path: str, output: str | None = None, is_latin_1: bool = True
 ) -> DataFrame:
-    """Run the retail demand study on CSV exports that share a header, by default in Latin-1."""
-    raw = read_csv_as_table(spark, path, "retail_lines", **{"encoding": LATIN_1} | csv_options)
-    return run_study(raw, open_store(spark, output, "demand-study"))
+    """Run the retail demand study on CSV exports, whose headers may differ."""
+    files = read_raw_retail(spark, path, is_latin_1)
+    store = open_store(spark, output, "demand-study")
+    store.publish(malformed_records=files.malformed)
+    return run_study(files.rows, store)

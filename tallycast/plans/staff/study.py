@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallycast.operators import metrics, profiling
 from tallycast.operators.reshaping import stack_tagged
@@ -84,6 +85,12 @@ def attrition_study(spark: SparkSession, data_dir: str, output: str | None = Non
 def attrition_study_from_csv(
     spark: SparkSession, path: str, output: str | None = None, **csv_options: object
 ) -> DataFrame:
-    """Run the attrition study on CSV files that share a header. Repeated records count once."""
-    staff = read_csv_as_table(spark, path, "employee_records", **csv_options).distinct()
-    return run_study(materialize(staff), open_store(spark, output, "attrition-study"))
+    """Run the attrition study on CSV files that share a header.
+
+    Repeated records count once, and those without an employee number are set aside.
+    """
+    files = read_csv_as_table(spark, path, "employee_records", **csv_options)
+    has_id = F.col(ID).isNotNull()
+    store = open_store(spark, output, "attrition-study")
+    store.publish(malformed_records=files.malformed, unidentified_records=files.rows.where(~has_id))
+    return run_study(materialize(files.rows.where(has_id).distinct()), store)

@@ -1,11 +1,13 @@
 """Reading CSV files that all have the same header, with Spark's own reader.
 
-For files whose headers differ, or whose bad records must be accounted for, see `uploads`.
+For files whose headers differ, or that are stored in a table, see `uploads`.
 """
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tallycast.functions.columns import named
@@ -18,6 +20,13 @@ LATIN_1 = "ISO-8859-1"
 RENAMED_HEADERS = {"Region": "sales_region", "Sales": "sales_amount"}
 
 
+class ParsedFiles(NamedTuple):
+    """Typed rows, and the `file_name` and text of each `record` with too few or too many fields."""
+
+    rows: DataFrame
+    malformed: DataFrame
+
+
 def column_name(header: str) -> str:
     """'Order Date', 'Sub-Category' and 'JobRole' as order_date, sub_category and job_role."""
     words = re.findall(r"[^\W_]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", header))
@@ -37,7 +46,7 @@ def read_csv(
     return spark.read.csv(str(path), schema, inferSchema=schema is None, **defaults | options)
 
 
-def read_csv_as_table(spark: SparkSession, path: str, table: str, **options: object) -> DataFrame:
+def read_csv_as_table(spark: SparkSession, path: str, table: str, **options: object) -> ParsedFiles:
     """Parse CSV files, once, into the column names and types of one of the input tables.
 
     Text in a numeric column becomes null, but a whole-number column that holds fractions keeps
@@ -52,5 +61,12 @@ def read_csv_as_table(spark: SparkSession, path: str, table: str, **options: obj
         has_fractions = (wanted, field.dataType) == (LongType(), DoubleType())
         return named(field.name).try_cast(field.dataType if has_fractions else wanted).alias(name)
 
-    as_text = StructType([StructField(name, StringType()) for name in inferred.names])
-    return materialize(read_csv(spark, path, as_text, **options).select(*map(typed, inferred)))
+    # Read as text, a record is corrupt to Spark only if its field count is wrong.
+    as_text = StructType([StructField(name, StringType()) for name in [*inferred.names, "_record"]])
+    records = read_csv(spark, path, as_text, columnNameOfCorruptRecord="_record", **options)
+    records = materialize(records.withColumn("_file", F.col("_metadata.file_name")))
+    is_whole = F.col("_record").isNull()
+    return ParsedFiles(
+        rows=records.where(is_whole).select(*map(typed, inferred)),
+        malformed=records.where(~is_whole).select("_file", "_record").toDF("file_name", "record"),
+    )

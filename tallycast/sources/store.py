@@ -67,6 +67,11 @@ class TableStore:
         self._files.create_json(f"{self.root}/_commits/{state['version']:012d}.json", state)
         self._state = state
 
+    def publish(self, **tables: DataFrame) -> None:
+        """Replace some tables in an update of their own."""
+        with self.update() as update:
+            update.replace_all(**tables)
+
     def unused_folders(self) -> list[str]:
         """Folders that earlier or unfinished updates wrote and that no table needs any more.
 

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.dates import parse_date
-from tallycast.runtime import task_count
-from tallycast.sources.csv import LATIN_1, column_name
+from tallycast.operators.reshaping import column_headings
+from tallycast.runtime import materialize, task_count
+from tallycast.sources.csv import LATIN_1, ParsedFiles, column_name
 
 # RFC 4180, read leniently: a quote is special only where a field starts, and a lone CR is data.
 _QUOTED = r'"((?:[^"]++|"")*+)"?+'
@@ -29,6 +30,10 @@ def _whole_number(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
+def _number(text: Column) -> Column:
+    return F.when(text.rlike(_NUMBER), text.cast("double"))
+
+
 def _amount(text: Column) -> Column:
     return F.when(text.rlike(_AMOUNT), text.try_cast("decimal(14,4)"))
 
@@ -37,7 +42,14 @@ def _text(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-_READERS = {"bigint": _whole_number, "decimal(14,4)": _amount, "date": parse_date, "string": _text}
+_READERS = {
+    "bigint": _whole_number,
+    "double": _number,
+    "decimal(14,4)": _amount,
+    "date": parse_date,
+    "string": _text,
+}
+_INFERRED_TYPES = {"empty": "string", "integer": "bigint", "decimal": "double", "text": "string"}
 
 # The headers of a retail export and their declared types. Files may lack some of them.
 RETAIL_SCHEMA = {
@@ -174,10 +186,31 @@ def infer_columns(uploads: DataFrame, text: Column, keys: Sequence[str]) -> Data
     )
     value = F.col("value")
     breadth = F.when(value.isNull(), 0).when(value.rlike(_INTEGER), 1).when(value.rlike(_NUMBER), 2)
-    types = F.lit(["empty", "integer", "decimal", "text"])
+    types = F.lit(list(_INFERRED_TYPES))
     return cells.groupBy(*keys, "column_name").agg(
         F.count_if(is_header).alias("n_files"),
         F.count_if(~is_header).alias("n_records"),
         F.count(value).alias("n_values"),
         types[F.max(breadth.otherwise(3))].alias("inferred_type"),
     )
+
+
+def read_raw_retail(spark: SparkSession, folder: str, is_latin_1: bool = True) -> ParsedFiles:
+    """Retail exports as raw lines: every column that any file has, and the dates still as text."""
+    files = read_upload_folder(spark, folder)
+    text = decoded(F.lit(is_latin_1))
+    found = column_headings(infer_columns(files, text, []).select("column_name", "inferred_type"))
+    inferred = {header: _INFERRED_TYPES[kind] for header, kind in found}
+    schema = {
+        header: "string" if kind == "date" else kind
+        for header, kind in RETAIL_SCHEMA.items()
+        if header in inferred
+    }
+    schema |= {header: kind for header, kind in inferred.items() if header not in schema}
+    records = typed_records(files, text, schema, keep=["file_name"]).where("record_number > 0")
+    is_malformed = F.col("is_malformed")
+    records = materialize(records.withColumn("record", F.when(is_malformed, F.col("record"))))
+    return ParsedFiles(
+        rows=records.where(~is_malformed).select(*map(column_name, schema)),
+        malformed=records.where(is_malformed).select("file_name", "record"),
+    )

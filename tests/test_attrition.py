@@ -103,7 +103,8 @@ def test_study_compares_three_models_and_writes_their_reports(spark, awkward_dir
 def test_study_reads_csv_files_with_camel_case_headers(spark, tmp_path):
     staff = pd.DataFrame(datasets.awkward_staff()[:200]).convert_dtypes()
     staff.columns = [name.title().replace("_", "") for name in staff.columns]
-    pd.concat([staff, staff[:5]]).to_csv(tmp_path / "staff.csv", index=False)
+    unidentified = staff[:9].drop(columns="EmployeeNumber")
+    pd.concat([staff, staff[:5], unidentified]).to_csv(tmp_path / "staff.csv", index=False)
     comparison = frame(study.attrition_study_from_csv(spark, tmp_path / "staff.csv"))
     labelled = staff.Attrition.isin(["Yes", "No"]).sum()
     assert (comparison.n_train + comparison.n_test).tolist() == [labelled] * 3

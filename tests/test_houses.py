@@ -89,13 +89,17 @@ def test_study_scores_both_models_on_the_same_listings(spark, awkward_dir, tmp_p
 
 
 def test_study_reads_csv_files_without_ids(spark, tmp_path):
-    # Made-up listings, with a repeated record, an unreadable number and an unknown column.
+    # Made-up listings, with an unknown column, a repeat, an unreadable number and broken records.
     records = [f"{1000 * n + 500 * (n % 2)},{n},{['no', 'yes'][n % 2]},{n % 3}" for n in range(40)]
-    records += [records[0], "7000,tbd,,1"]
+    records += [records[0], "7000,tbd,,1", "1,2", "1,2,no,3,4"]
     (tmp_path / "houses.csv").write_text("\r\n".join(["price,area,mainroad,Roof Age", *records]))
-    scores = frame(study.house_price_study_from_csv(spark, tmp_path / "houses.csv"))
+    output = tmp_path / "out"
+    scores = frame(study.house_price_study_from_csv(spark, tmp_path / "houses.csv", output))
     assert scores[["n_train", "n_test", "n_features"]].values.tolist() == [[32, 9, 3]] * 2
     assert scores.r2.min() > 0.7
+    malformed = frame(TableStore(spark, output).read("malformed_records"))
+    assert sorted(malformed.record.str.strip()) == records[-2:]
+    assert set(malformed.file_name) == {"houses.csv"}
 
 
 def test_listings_without_values_get_no_prices(spark, scant_dir):

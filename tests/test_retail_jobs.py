@@ -120,10 +120,14 @@ def test_the_command_line_runs_the_study_on_csv_files(spark, tmp_path, capsys):
         for n, sales in enumerate(YEARLY_PATTERN * 4)
     ]
     records += [records[0], "99,SO-99,pending,,Côte,Furniture,Desks,A,tbd,"]
-    export, output = tmp_path / "export.csv", str(tmp_path / "out")
-    export.write_bytes("\n".join([RETAIL_HEADER, *records]).encode("latin-1"))
-    cli.main(["demand_study_from_csv", str(export), output])
-    found = study.headline_findings(TableStore(spark, output)).first()
+    (tmp_path / "full.csv").write_bytes("\n".join([RETAIL_HEADER, *records]).encode("latin-1"))
+    (tmp_path / "other.csv").write_text("Sales,Order Date,Weight (kg)\n5,soon,1.5\nbroken\n")
+    output = str(tmp_path / "out")
+    cli.main(["demand_study_from_csv", str(tmp_path), output])
+    store = TableStore(spark, output)
+    assert tuples(store.read("malformed_records")) == [("other.csv", "broken")]
+    assert store.read("undated_lines").where("weight_kg = 1.5").count() == 1
+    found = study.headline_findings(store).first()
     assert found[:8] == (48, 4 * sum(YEARLY_PATTERN), 205, 48, "Furniture", "Côte", 4, 12)
     assert found.best_model == "sarima" and "Côte" in capsys.readouterr().out
     cli.main(["show", output])
