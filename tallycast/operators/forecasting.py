@@ -127,10 +127,11 @@ class BoostedTrees:
         return run(F.month(start), history)
 
 
+STANDARD_BOOSTING = BoostedTrees(trees=100, with_season=True)
 STANDARD_FORECASTERS: Mapping[str, Forecaster] = {
     "sarima": SeasonalArima(),
     "trend_season": TrendSeason(),
-    "boosted": BoostedTrees(trees=100, with_season=True),
+    "boosted": STANDARD_BOOSTING,
 }
 
 

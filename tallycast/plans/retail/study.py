@@ -7,8 +7,9 @@ from tallycast.functions.dates import MONTH, WEEK, parse_date
 from tallycast.functions.numbers import total
 from tallycast.operators import profiling
 from tallycast.operators.aggregates import total_by
+from tallycast.operators.forecasting import STANDARD_BOOSTING, one_step_backtest
 from tallycast.operators.ordering import arg_max
-from tallycast.operators.series import pack
+from tallycast.operators.series import difference, pack
 from tallycast.operators.stationarity import stationarity_tests
 from tallycast.plans.retail import forecasts, history, sales
 from tallycast.plans.retail.lines import (
@@ -36,6 +37,7 @@ def _publish_profile(update: Update, raw: DataFrame, identity: str | None) -> No
         lambda: update.replace_all(
             date_validation=profiling.validate_dates(numbered, DATE_COLUMNS, "row_id"),
             undated_lines=raw.where(parse_date(F.col("order_date")).isNull()),
+            first_rows=numbered.orderBy("row_id").limit(10),
             shape=profiling.shape(raw, identity),
             missing_values=profiling.column_profile(raw),
         ),
@@ -43,7 +45,7 @@ def _publish_profile(update: Update, raw: DataFrame, identity: str | None) -> No
 
 
 def _period_totals(series: DataFrame, label: Column) -> DataFrame:
-    totals = series.select(label, "value", "n_rows")
+    totals = series.select(label, "value", difference(keys=()).alias("sales_change"), "n_rows")
     return totals.withColumnsRenamed({"value": "total_sales", "n_rows": "n_lines"})
 
 
@@ -63,6 +65,7 @@ def _publish_monthly(update: Update, lines: DataFrame) -> None:
         arima_summary=forecasts.arima_estimates(packed),
         arima_forecast=forecasts.arima_intervals(packed),
         trend_and_season=forecasts.trend_and_season(packed),
+        boosted_backtest=one_step_backtest(packed, STANDARD_BOOSTING),
         model_comparison=forecasts.compare_models(packed),
     )
 

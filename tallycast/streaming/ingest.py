@@ -36,11 +36,12 @@ def _add_new_lines(update: Update, records: DataFrame) -> None:
 
 def _ingest(update: Update, files: DataFrame) -> None:
     with cached(uploads.retail_records(files, keep=UPLOAD)) as records:
+        # The ledger goes first and fills the cache, so that the files are parsed only once.
+        update.append("ledger", upload_ledger(records))
         run_together(
             update.spark,
             lambda: _add_new_lines(update, records),
             lambda: update.append("quarantine", uploads.rejected_records(records)),
-            lambda: update.append("ledger", upload_ledger(records)),
         )
 
 

@@ -42,6 +42,7 @@ def merge_sales_load(store: TableStore, raw: DataFrame, start: int, end: int) ->
 
     Copies of a line share its booking time and hence its load. Finished spans are committed with
     the table and left out of later loads, so loads may repeat, overlap or come in any order.
+    For the same reason, `raw` must already hold every line of the span.
     """
     finished = [tuple(span) for span in store.notes.get("finished_loads", [])]
     if (start, end) in finished:
