@@ -89,19 +89,14 @@ class TrendSeason:
         return 24
 
     def fit(self, start: Column, history: Column, horizon: int) -> Column:
-        """A struct of `trend`, `yearly` and `spread` arrays over the history and the horizon."""
+        """A struct of `trend`, `yearly`, `spread` and `predicted` over history and horizon."""
         months = F.sequence(F.lit(0), F.size(history) + horizon - 1)
         days = F.transform(months, lambda n: F.unix_date(F.last_day(F.add_months(start, n))))
-        returns = "trend array<double>, yearly array<double>, spread array<double>"
+        returns = ", ".join(f"{name} array<double>" for name in (*trend.COMPONENTS, "predicted"))
         return solver_udf(trend.components_batch, returns, **asdict(self))(history, days)
 
     def predict(self, start: Column, history: Column, horizon: int) -> Column:
-        def last_sums(fit: Column) -> Column:
-            sums = F.zip_with(fit["trend"], fit["yearly"], lambda level, season: level + season)
-            return F.slice(sums, -horizon, horizon)
-
-        # Bound through a one-element array, so that reading two fields does not fit twice.
-        return F.transform(F.array(self.fit(start, history, horizon)), last_sums)[0]
+        return F.slice(self.fit(start, history, horizon)["predicted"], -horizon, horizon)
 
 
 @dataclass(frozen=True)
@@ -275,8 +270,7 @@ def trend_season_forecast(
 ) -> DataFrame:
     """`trend`, `yearly`, their sum and its interval for every past period and the next ones."""
     index = F.col("index")
-    yearly = F.get("fit.yearly", index)
-    predicted = F.col("trend") + yearly
+    predicted = F.get("fit.predicted", index)
     return (
         _long_enough(packed, keys, model.min_periods)
         .withColumn("fit", model.fit(F.col("start"), F.col("history"), horizon))
@@ -286,7 +280,7 @@ def trend_season_forecast(
             F.add_months("start", index).alias("period"),
             F.get("history", index).alias("actual"),
             "trend",
-            yearly.alias("yearly"),
+            F.get("fit.yearly", index).alias("yearly"),
             predicted.alias("predicted"),
             *_bounds(predicted, F.get("fit.spread", index), coverage),
         )

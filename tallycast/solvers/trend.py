@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 
+COMPONENTS = ("trend", "yearly", "spread")
 LINE_SCALE = 5.0
 MAX_ITERATIONS = 100
 
@@ -66,6 +67,7 @@ def fit_components(
 
 
 def components_batch(histories: pd.Series, days: pd.Series, **settings: float) -> pd.DataFrame:
-    """`fit_components` for every series of a batch."""
+    """`fit_components` for every series of a batch, and trend plus season as `predicted`."""
     fits = [fit_components(history, at, **settings) for history, at in zip(histories, days)]
-    return pd.DataFrame(fits, columns=["trend", "yearly", "spread"])
+    parts = pd.DataFrame(fits, columns=COMPONENTS)
+    return parts.assign(predicted=parts["trend"] + parts["yearly"])

@@ -24,19 +24,14 @@ from tallycast.sources.files import Files
 _MONTH = "stored_month"
 
 
-class TableStore:
-    """The committed tables under `root`."""
+class _Tables:
+    """Reads the tables that a commit, made or pending, lists."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, state: dict):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
-        commits = self._files.names_in(f"{self.root}/_commits")
-        self._state = (
-            self._files.read_json(f"{self.root}/_commits/{commits[-1]}")
-            if commits
-            else {"version": 0, "tables": {}, "notes": {}}
-        )
+        self._state = state
 
     @property
     def table_names(self) -> list[str]:
@@ -58,6 +53,15 @@ class TableStore:
         ]
         return self.spark.read.schema(schema).parquet(*paths)
 
+
+class TableStore(_Tables):
+    """The tables under `root`, as they were last committed when the store was opened or updated."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, {"version": 0, "tables": {}, "notes": {}})
+        if commits := self._files.names_in(f"{self.root}/_commits"):
+            self._state = self._files.read_json(f"{self.root}/_commits/{commits[-1]}")
+
     @contextmanager
     def update(self) -> Iterator["Update"]:
         """Collect changes, and commit them together if the block ends without an error."""
@@ -88,14 +92,11 @@ class TableStore:
         return [f"{self.root}/{folder}" for folder in found if folder not in kept]
 
 
-class Update(TableStore):
+class Update(_Tables):
     """A store's tables as they will be once the pending changes are committed."""
 
     def __init__(self, store: TableStore):
-        self.spark = store.spark
-        self.root = store.root
-        self._files = store._files
-        self._state = copy.deepcopy(store._state)
+        super().__init__(store.spark, store.root, copy.deepcopy(store._state))
         self.changed: set[str] = set()
 
     def replace(self, name: str, rows: DataFrame, by_month_of: str | None = None) -> DataFrame:

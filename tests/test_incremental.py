@@ -55,18 +55,24 @@ def test_line_streams_survive_stops_and_late_copies(spark, tmp_path, job):
 def test_a_running_stream_takes_files_as_they_come(spark, tmp_path):
     lines = datasets.awkward_lines()
     data_dir, output = write_tables(tmp_path / "in", retail_lines=lines[:600]), tmp_path / "out"
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 300
+        while TableStore(spark, output).notes.get("last_batch") != number:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(sales.stream_region_kpis, spark, data_dir, output, "1 second")
-        while not spark.streams.active and not running.done():
-            time.sleep(0.1)
-        (query,) = spark.streams.active
         try:
-            for arrivals in (lines[400:1200], lines[1000:]):
-                query.processAllAvailable()
+            wait_for_batch(0)
+            for number, arrivals in enumerate((lines[400:1200], lines[1000:]), start=1):
                 add_file(data_dir, "retail_lines", arrivals)
-            query.processAllAvailable()
+                wait_for_batch(number)
+            spark.streams.active[0].processAllAvailable()
         finally:
-            query.stop()
+            for query in spark.streams.active:
+                query.stop()
     assert TableStore(spark, output).notes["last_batch"] == 2
     assert_matches_sql(running.result(), sql.STREAM_REGION_KPIS, data_dir)
 
