@@ -20,18 +20,21 @@ from tallycast.runtime import small_table
 STRICTEST_FIRST = ("restricted", "copyleft", "permissive")
 LARGEST_BROADCAST_CATALOG = 100_000
 
-# Spellings that count as the same, written as they are once spaces and punctuation have gone.
+# Spellings that count as the same, as they read once punctuation has become a space.
 EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
     "authoris": "authoriz",
-    "copyrightowner": "copyrightholder",
+    "copyright owner": "copyright holder",
     "favour": "favor",
     "https": "http",
     "judgement": "judgment",
     "licence": "license",
+    "non commercial": "noncommercial",
     "organis": "organiz",
+    "per cent": "percent",
     "programme": "program",
     "recognis": "recogniz",
+    "sub license": "sublicense",
     "utilis": "utiliz",
     "whilst": "while",
     "wilful": "willful",
@@ -44,17 +47,21 @@ _COPYRIGHT_LINE = (
 )
 _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)] "
 IGNORED = rf"\n[ \t#*/;%>-]*+(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
+# Whatever parts two words of a line, unless it is a single space already.
+SEPARATOR = r"(?:[^a-z \n\p{L}\p{N}]| [^a-z\n\p{L}\p{N}])[^a-z\n\p{L}\p{N}]*+"
 
 
 def _bare_lines(text: Column) -> Column:
-    """The text's letters and digits in lower case, with its line breaks."""
-    kept = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), IGNORED, "\n")
-    unspaced = F.replace(F.replace(kept, F.lit(" & "), F.lit("and")), F.lit(" "))
-    return F.regexp_replace(unspaced, r"[^a-z\p{L}\p{N}\n]+", "")
+    """The text's runs of letters and digits in lower case, parted by single spaces or line ends."""
+    bare = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), IGNORED, "\n")
+    bare = F.regexp_replace(F.replace(bare, F.lit("&"), F.lit(" and ")), SEPARATOR, " ")
+    for padded in (" \n", "\n "):
+        bare = F.replace(bare, F.lit(padded), F.lit("\n"))
+    return F.btrim(bare, F.lit(" \n"))
 
 
 def _digest(bare: Column) -> Column:
-    canonical = F.replace(bare, F.lit("\n"))
+    canonical = F.array_join(F.array_remove(F.split(bare, "\n"), ""), " ")
     for spelling, equivalent in EQUIVALENT_SPELLINGS.items():
         canonical = F.replace(canonical, F.lit(spelling), F.lit(equivalent))
     return F.sha2(canonical, 256)
@@ -102,7 +109,7 @@ def scan_licenses(
     key = F.struct(named(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash")).alias("key")
     passages = F.concat(F.array("bare"), F.split("bare", "\n\n+"), F.split("bare", "\n"))
     found = (
-        docs.select(key, F.btrim(_bare_lines(text), F.lit("\n")).alias("bare"))
+        docs.select(key, _bare_lines(text).alias("bare"))
         .select("key", F.posexplode(F.array_distinct(passages)).alias("place", "passage"))
         .select("key", "place", _digest(F.col("passage")).alias("digest"))
         .join(known, "digest")
