@@ -19,6 +19,12 @@ from tallycast.llm.grammar import Tag
 TOKEN = re.compile(r"""[^\W\d_]+(?:['’](?:t|ll|re|m)\b)?|[.!?;\n"“”„«»]""")
 STEM_LENGTHS = range(3, 10)
 
+# How many toxic texts a new cue must explain. Far less is asked of a whole word that leans towards
+# toxic texts so strongly that chance would do it with a probability below exp(-CLEAR_SURPRISE).
+NEEDED_GAIN = 2.0
+NEEDED_GAIN_IF_CLEAR = 0.1
+CLEAR_SURPRISE = 7.0
+
 # Common words of each kind in English, German, French and Spanish. Words with a harmless meaning in
 # another of these languages, such as "die" and "con", are left out.
 SEED_WORDS = {
@@ -31,7 +37,9 @@ SEED_WORDS = {
     Tag.MILD_INSULT: """
         clown creep disgusting dumb filthy fool freak garbage jerk pathetic pig stupid trash ugly
         useless vermin worthless
-        blöd dumm erbärmlich widerlich débile minable stupide asqueroso estúpida estúpido tonto""",
+        blöd dumm erbärmlich widerlich
+        débile minable stupide
+        asqueroso estúpida estúpido tonto""",
     Tag.VIOLENCE: """
         beat burn choke destroy hang hurt kill murder punch shoot slap stab strangle torture
         erschieße erwürge töte töten frapper tuer golpear matar""",
@@ -103,7 +111,7 @@ def _occurrences(toxic_texts: DataFrame, cues: Mapping[str, int]) -> pd.DataFram
     return found.assign(text=pd.factorize(found["text"])[0])
 
 
-def _cover(cues: pd.DataFrame, found: pd.DataFrame, min_gain: float) -> list[str]:
+def _cover(cues: pd.DataFrame, found: pd.DataFrame) -> list[str]:
     """Greedily pick the cues that explain toxic texts which are not explained yet.
 
     Every insult in a text halves what is left to explain. This passes over the harmless words that
@@ -122,26 +130,28 @@ def _cover(cues: pd.DataFrame, found: pd.DataFrame, min_gain: float) -> list[str
 
     for seed in np.flatnonzero(cues["is_seed"]):
         take(seed)
+    is_clear = ~is_stem & (cues["surprise"].to_numpy() >= CLEAR_SURPRISE)
     picked = []
-    while available.any():
-        gain = np.bincount(cue, unexplained[text] * (1 - remains), len(cues))
-        gain = np.where(available, gain - cues["clean"].to_numpy() / 2, -np.inf).round(9)
-        if gain.max() < min_gain:
-            break
-        take(gain.argmax())
-        picked.append(cues["cue"][gain.argmax()])
-    return picked
+    while True:
+        gain = np.bincount(cue, unexplained[text] * (1 - remains), len(cues)).round(9)
+        net_gain = gain - cues["clean"].to_numpy() / 2
+        worthy = (net_gain >= NEEDED_GAIN) | (is_clear & (gain >= NEEDED_GAIN_IF_CLEAR))
+        if not np.any(worthy & available):
+            return picked
+        best = np.where(worthy & available, net_gain, -np.inf).argmax()
+        take(best)
+        picked.append(cues["cue"][best])
 
 
 def learn_lexicon(
-    examples: DataFrame, min_lift: float = 10, min_gain: float = 2, max_candidates: int = 5_000
+    examples: DataFrame, min_lift: float = 10, max_candidates: int = 5_000
 ) -> dict[str, Tag]:
     """The seed words, corrected and extended by a bounded table of distinct `text` and `toxic`.
 
     A cue's lift is how many times likelier a toxic text is to hold it than a clean one. Seed
     insults count in full from `min_lift` on, and are dropped if clean texts use them as freely. Of
-    the `max_candidates` commonest other cues with that lift, those are added that each explain at
-    least `min_gain` more toxic texts.
+    the `max_candidates` commonest other cues with that lift, those are added that explain toxic
+    texts which the rest do not.
     """
     lexicon = seed_lexicon()
     sizes = dict(examples.groupBy("toxic").count().collect())
@@ -150,11 +160,17 @@ def learn_lexicon(
     insults = [word for word, tag in lexicon.items() if tag & (Tag.INSULT | Tag.MILD_INSULT)]
     lift = (F.col("toxic") / sizes[True]) / ((F.col("clean") + 0.5) / sizes[False])
     is_candidate = ~F.col("cue").isin(*lexicon) & (F.col("toxic") >= 3) & (lift >= min_lift)
+    # Minus the log of Chernoff's bound on the chance of so uneven a split between the classes.
+    rate = (F.col("toxic") + F.col("clean")) / sum(sizes.values())
+    surprise = sum(
+        F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / (rate * size))).otherwise(0)
+        for name, size in (("toxic", sizes[True]), ("clean", sizes[False]))
+    )
     cues = (
         map_slices(examples, _document_frequencies, "cue string, toxic long, clean long")
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .withColumns({"lift": lift, "is_seed": F.col("cue").isin(insults)})
+        .withColumns({"lift": lift, "surprise": surprise, "is_seed": F.col("cue").isin(insults)})
         .where(F.col("is_seed") | is_candidate)
         # Among cues that do equally well, the narrowest comes first.
         .orderBy(
@@ -170,4 +186,4 @@ def learn_lexicon(
     cues = cues[~refuted].reset_index(drop=True)
     confirmed = cues["cue"][cues["is_seed"] & (cues["lift"] >= min_lift)]
     found = _occurrences(examples.where("toxic"), dict(zip(cues["cue"], cues.index)))
-    return lexicon | dict.fromkeys([*confirmed, *_cover(cues, found, min_gain)], Tag.INSULT)
+    return lexicon | dict.fromkeys([*confirmed, *_cover(cues, found)], Tag.INSULT)

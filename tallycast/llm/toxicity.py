@@ -1,8 +1,8 @@
 """Toxicity scores from the clauses that a weighted grammar of abuse matches.
 
-A text's log odds of being toxic are a bias plus the weights of its matched clauses. Labels add
-insults to the lexicon and move the weights; patterns that they never show keep their prior weights.
-Scoring reads whole texts and shuffles nothing.
+A text's log odds of being toxic are a bias plus the weights of its matched clauses, less an
+allowance for its length. Labels add insults to the lexicon and move the weights; patterns that they
+never show keep their prior weights. Scoring reads whole texts and shuffles nothing.
 """
 
 import re
@@ -24,7 +24,8 @@ from tallycast.operators.ordering import top_rows
 from tallycast.runtime import task_count
 
 THRESHOLD = 0.7
-PRIOR = {"bias": -4.5, **PRIOR_WEIGHTS}
+LENGTH_UNIT = 10_000
+PRIOR = {"bias": -4.5, "length": 0.0, **PRIOR_WEIGHTS}
 PRIOR_STRENGTH = 0.5
 
 VERDICT = pa.struct({"score": pa.float64(), "n_clauses": pa.int32(), "worst_clause": pa.string()})
@@ -57,11 +58,16 @@ class ClauseMatcher:
 
     def weight_uses(self, texts: pa.Array) -> pa.Array:
         """Per text, how often each weight of `PRIOR` counts."""
-        uses = (
-            Counter(["bias", *(name for _, path in clauses for name in path)])
-            for clauses in self.matches(texts)
-        )
-        return pa.array([[used[name] for name in PRIOR] for used in uses], pa.list_(pa.int64()))
+        rows = []
+        for clauses, length in zip(self.matches(texts), _lengths(texts)):
+            used = Counter(name for _, path in clauses for name in path)
+            used.update(bias=1, length=length)
+            rows.append([used[name] for name in PRIOR])
+        return pa.array(rows, pa.list_(pa.float64()))
+
+
+def _lengths(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).to_numpy() / LENGTH_UNIT
 
 
 def _logistic(log_odds):
@@ -70,16 +76,17 @@ def _logistic(log_odds):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A clause matcher, and the weights of its arcs with the bias."""
+    """A clause matcher, and a weight for each name in `PRIOR`."""
 
     matcher: ClauseMatcher
     weights: Mapping[str, float]
 
     def judge(self, texts: pa.Array) -> pa.Array:
         verdicts = []
-        for clauses in self.matcher.matches(texts):
+        baselines = self.weights["bias"] + self.weights["length"] * _lengths(texts)
+        for clauses, baseline in zip(self.matcher.matches(texts), baselines):
             weighed = [(sum(map(self.weights.get, path)), words) for words, path in clauses]
-            log_odds = self.weights["bias"] + sum(weight for weight, _ in weighed)
+            log_odds = baseline + sum(weight for weight, _ in weighed)
             _, worst = max(weighed, default=(0, None))
             verdicts.append((_logistic(log_odds), len(weighed), worst))
         return pa.array(verdicts, VERDICT)
@@ -143,12 +150,13 @@ def fit_toxicity(
         .agg(F.max("toxic").alias("toxic"))
     )
     matcher = ClauseMatcher(learn_lexicon(examples))
-    weight_uses = text_function(matcher.weight_uses, "array<long>")
+    weight_uses = text_function(matcher.weight_uses, "array<double>")
     rows = sorted(examples.select(weight_uses("text"), "toxic").collect())
     if len({toxic for _, toxic in rows}) < 2:
         return prior_model()
-    weights = _fit_weights(*map(np.array, zip(*rows)))
-    return ToxicityModel(matcher, dict(zip(PRIOR, weights.tolist())))
+    weights = dict(zip(PRIOR, _fit_weights(*map(np.array, zip(*rows))).tolist()))
+    # Length may excuse a stray match, but must never condemn a text by itself.
+    return ToxicityModel(matcher, weights | {"length": min(weights["length"], 0.0)})
 
 
 def _verdict(model: ToxicityModel, text_col: str) -> Column:
@@ -161,7 +169,7 @@ def score_toxicity(
 ) -> DataFrame:
     """One row per input row: doc_id, score (0 to 1), n_clauses (matched) and worst_clause.
 
-    A text without a matched clause, an empty one included, scores by the bias alone.
+    An empty text scores by the bias alone, and no text without a matched clause scores higher.
     """
     judged = docs.select(named(id_col).alias("doc_id"), _verdict(model, text_col).alias("verdict"))
     return judged.select("doc_id", "verdict.*")
