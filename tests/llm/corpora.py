@@ -92,7 +92,7 @@ def write(folder: Path, rows: Iterable[tuple]) -> Corpus:
 
 
 def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
-    """The texts under the ids 0, 1, 2 and so on, beside many columns that must not get in the way."""
+    """The texts under the ids 0, 1, 2 and so on, beside columns with clashing names."""
     docs = small_table(spark, enumerate(texts), "doc_id long, text string")
     return docs.select("*", *(F.create_map(F.lit(1), "doc_id").alias(n) for n in CLASHING_NAMES))
 

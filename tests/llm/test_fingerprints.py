@@ -52,7 +52,8 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
 
 
 def test_a_group_has_the_fingerprint_of_its_texts_joined(spark):
-    docs = small_table(spark, [(1, "a\nb"), (1, "c"), (1, "c"), (None, "d")], "lane int, text string")
+    rows = [(1, "a\nb"), (1, "c"), (1, "c"), (None, "d")]
+    docs = small_table(spark, rows, "lane int, text string")
     single = docs.withColumn("fingerprint", fingerprint(F.col("text")))
     joined = docs.groupBy("lane").agg(F.concat_ws("\n", F.collect_list("text")).alias("text"))
     expected = joined.select("lane", fingerprint(F.col("text")))

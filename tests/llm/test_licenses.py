@@ -56,7 +56,7 @@ def test_form_does_not_matter_but_wording_does(spark):
             "copyleft",
             False,
         ),
-        "filler\n" * 50_000 + "licensed under cc-by-nc 4.0": (["CC-BY-NC-4.0"], "restricted", False),
+        "pad\n" * 50_000 + "licensed under cc-by-nc 4.0": (["CC-BY-NC-4.0"], "restricted", False),
         mit.replace("and/or sell", "but not sell"): none,
         "Not released under the MIT License.": none,
         "Copyright 2031 Nobody": none,

@@ -27,7 +27,8 @@ def test_each_source_comes_within_half_a_document_of_its_capped_target(spark, co
         sizes[row["source"]] += len(words_of(row["text"]))
         largest[row["source"]] = max(largest[row["source"]], len(words_of(row["text"])))
     targets, taken = exact_targets(sizes), Counter()
-    plan = mixing.plan_mix(jobs.read_documents(spark, corpus.folder), jobs.source_schedule).collect()
+    docs = jobs.read_documents(spark, corpus.folder)
+    plan = mixing.plan_mix(docs, jobs.source_schedule).collect()
     assert len(plan) == len(corpus.rows)
     for row, size, source_size, target, positions, words in plan:
         assert (size, source_size) == (len(words_of(row.text)), sizes[row.source])
