@@ -5,11 +5,13 @@ partitions' totals shift these numbers to offsets in one global stream, which th
 into fixed windows. No token is shuffled, and only the last sequence needs padding.
 """
 
+import os
 from array import array
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -25,8 +27,7 @@ from tallycast.runtime import small_table
 
 ID_BYTES = 4
 ENCODED_AT_ONCE = 8 << 20
-REMEMBERED_WORDS = 1_500_000
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 48 << 20
 
 
 class Encoder:
@@ -56,16 +57,25 @@ class Encoder:
             parts.append(pa.array([array("I", each.ids).tobytes() for each in found], pa.binary()))
         return pa.concat_arrays(parts)
 
+    def _recalled_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The memory is looked up in them, as they are far fewer."""
+        place = pc.index_in(self.words, value_set=words)
+        recalled = place.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), recalled)
+        new_ids = self._ids(words.take(new))
+        found = pa.concat_arrays([self.word_ids.filter(place.is_valid()), new_ids])
+        if self.words.nbytes + self.word_ids.nbytes < REMEMBERED_BYTES:
+            self.words = pa.concat_arrays([self.words, words.take(new)])
+            self.word_ids = pa.concat_arrays([self.word_ids, new_ids])
+        return found.take(np.argsort(np.concatenate([recalled, new])))
+
     def __call__(self, texts: pa.Array) -> pa.Array:
         if not self.word_by_word:
             return self._ids(texts)
-        split, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self.words)
-        coded = pa.concat_arrays([self.words, split.flatten()]).dictionary_encode()
-        words = coded.dictionary
-        word_ids = pa.concat_arrays([self.word_ids, self._ids(words[known:])])
-        if len(words) <= REMEMBERED_WORDS and words.nbytes + word_ids.nbytes <= REMEMBERED_BYTES:
-            self.words, self.word_ids = words, word_ids
-        by_text = pa.ListArray.from_arrays(split.offsets, word_ids.take(coded.indices[known:]))
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = split.flatten().dictionary_encode()
+        word_ids = self._recalled_ids(coded.dictionary).take(coded.indices)
+        by_text = pa.ListArray.from_arrays(split.offsets, word_ids)
         return pc.binary_join(by_text, b"")
 
 
@@ -75,6 +85,8 @@ def _tokenize(
     """Replace each text by its ids, their number and the number of ids before it in the task."""
     # A worker keeps its copy of a broadcast value from task to task, and the encoder with it.
     if "encoder" not in shared.value:
+        # A task has one core, where the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         shared.value["encoder"] = Encoder(shared.value["definition"])
     encode, end, so_far = shared.value["encoder"], end_id.to_bytes(ID_BYTES, "little"), 0
     for batch in batches:
