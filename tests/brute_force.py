@@ -97,7 +97,7 @@ def dickey_fuller(values: np.ndarray) -> tuple[int, int, float] | None:
         return None
     lags = int(np.argmin([len(x) * math.log(rss) + 2 * x.shape[1] for x, _, rss in fits]))
     design, solution, residual = regress(lags, lags)
-    variance = residual / (len(design) - lags - 2) * np.linalg.inv(design.T @ design)[1, 1]
+    variance = residual / (len(design) - lags - 2) * (np.linalg.pinv(design)[1] ** 2).sum()
     return lags, len(design), solution[1] / math.sqrt(variance)
 
 
