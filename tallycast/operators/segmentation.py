@@ -1,5 +1,7 @@
 """Describing, clustering and mapping items by their demand."""
 
+import itertools
+import warnings
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +21,9 @@ from tallycast.solvers.sums import products
 
 DEMAND_FEATURES = ("total_sales", "avg_line_value", "growth_pct", "volatility")
 
+SEEDING_ROUNDS = 2
+SEEDS_PER_CLUSTER = 128
+
 
 def demand_features(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Volume, mean line value, growth and volatility per key, from an unfilled monthly series.
@@ -75,43 +80,18 @@ class Clustering:
     centres: np.ndarray
     means: np.ndarray
     sizes: np.ndarray
-    inertia: float
+    centre_cost: float
 
+    @property
+    def movement(self) -> float:
+        """The summed squared distance from the centres to their clusters' means."""
+        return ((self.means - self.centres) ** 2).sum()
 
-def _starting_centres(
-    points: Points, cluster_counts: Iterable[int], starts: int, seed: int, sample_size: int
-) -> list[np.ndarray]:
-    """Centres proposed by each start, for each count that the distinct points allow.
-
-    The starts run in parallel tasks on a priority sample (Duffield, Lund and Thorup 2007) that
-    favours far-out points (Bachem, Lucic and Krause 2018), as those decide where centres go.
-    """
-    located = {f"axis_{index}": value for index, value in enumerate(points.coordinates)}
-    axes = [F.col(name) for name in located]
-    same_place = points.rows.withColumns(located).groupBy(*axes)
-    distinct = same_place.agg(
-        F.count("*").alias("copies"),
-        F.xxhash64(F.lit(seed), F.min(F.xxhash64(*points.keys))).alias("draw"),
-    )
-    importance = F.col("copies") * (len(axes) + sum(axis * axis for axis in axes))
-    priority = importance * 2.0**53 / (F.shiftrightunsigned("draw", 11) + 1)
-    sample = distinct.withColumn("priority", priority).orderBy(F.desc("priority"), "draw")
-    sample = materialize(sample.limit(sample_size))
-    found, lowest = sample.agg(F.count("*"), F.min("priority")).first()
-    threshold = lowest if found == sample_size else 0.0
-    counts = [count for count in cluster_counts if count <= found] or [found]
-    proposals = (
-        sample.withColumn("weight", F.col("copies") * F.greatest(F.lit(1), threshold / importance))
-        .withColumn("start", F.explode(F.sequence(F.lit(seed), F.lit(seed + starts - 1))))
-        .repartition(starts, "start")
-        .groupBy("start")
-        .applyInPandas(
-            lambda rows: kmeans.propose_centres(rows, cluster_counts=counts),
-            "centres array<array<double>>",
-        )
-    )
-    found_centres = {tuple(map(tuple, row["centres"])) for row in proposals.collect()}
-    return [np.array(centres) for centres in sorted(found_centres)]
+    @property
+    def inertia(self) -> float:
+        """The points' summed squared distance to the means; `centre_cost` is to the centres."""
+        saved = self.sizes @ ((self.means - self.centres) ** 2).sum(axis=1)
+        return max(float(self.centre_cost - saved), 0.0)
 
 
 def _lloyd_pass(points: Points, candidates: Sequence[np.ndarray]) -> list[Clustering]:
@@ -120,41 +100,76 @@ def _lloyd_pass(points: Points, candidates: Sequence[np.ndarray]) -> list[Cluste
     all_sums = sum_over_rows(points.rows, points.coordinates, measure)
     outcomes = []
     for centres, sums in zip(candidates, np.split(all_sums, np.cumsum([*map(len, candidates)]))):
-        sizes = sums[:, 0]
         means = kmeans.cluster_means(sums, centres)
-        inertia = sums[:, 1].sum() - sizes @ ((means - centres) ** 2).sum(axis=1)
-        outcomes.append(Clustering(centres, means, sizes, max(float(inertia), 0.0)))
+        outcomes.append(Clustering(centres, means, sums[:, 0], float(sums[:, 1].sum())))
     return outcomes
 
 
+def _draw_seeds(points: Points, clusters: int, seed: int) -> Clustering:
+    """Scalable k-means++ (Bahmani et al. 2012): seeds from all points, with their cluster sizes.
+
+    In each round every point is drawn with a chance in proportion to its squared distance from the
+    seeds so far. Rounds go on until there are enough seeds, or every point coincides with one.
+    """
+    axes = [value.alias(f"axis_{index}") for index, value in enumerate(points.coordinates)]
+    first = points.rows.agg(F.min_by(F.array(*points.coordinates), _chance(points, seed, 0)))
+    seeds = np.array(first.first())
+    (drawn,) = _lloyd_pass(points, [seeds])
+    for done in itertools.count():
+        cost = drawn.centre_cost
+        if cost == 0 or (done >= SEEDING_ROUNDS and len(seeds) >= clusters):
+            return drawn
+        hurdle = _chance(points, seed, done + 1) * cost / (SEEDS_PER_CLUSTER * clusters)
+        rows = points.rows.select(hurdle.alias("hurdle"), *axes)
+        far = rows.mapInArrow(partial(kmeans.far_points, seeds=seeds), rows.schema)
+        seeds = np.unique(np.vstack([seeds, *far.drop("hurdle").collect()]), axis=0)
+        (drawn,) = _lloyd_pass(points, [seeds])
+
+
+def _chance(points: Points, *seeds: int) -> Column:
+    """A number from 0 to 1 per point that depends on its key, not on where it is stored."""
+    return F.xxhash64(*map(F.lit, seeds), *points.keys) / 2.0**64 + 0.5
+
+
 def fit_kmeans(
     points: Points,
     cluster_counts: Iterable[int],
     starts: int = 10,
     seed: int = 42,
-    tolerance: float = 1e-5,
-    sample_size: int = 8192,
+    tolerance: float = 1e-4,
+    max_passes: int = kmeans.MAX_ITERATIONS,
 ) -> dict[int, Clustering]:
     """The best of several k-means starts for each cluster count.
 
-    A sample only proposes where to start. Every start is scored on all points, and each count's
-    best is iterated on all points until its centres' squared movement is within `tolerance`.
+    Every start is iterated on all points until its centres' squared movement is within `tolerance`,
+    and only then are they compared. Starts that still move after `max_passes` cause a warning.
     All starts and counts share each scan; separate MLlib fits would take thousands for an elbow.
     Counts above the number of distinct points are skipped, or lowered to it if none is left.
     """
     if points.count == 0:
         return {}
-    proposed = _starting_centres(points, cluster_counts, starts, seed, sample_size)
-    best: dict[int, Clustering] = {}
-    for outcome in _lloyd_pass(points, proposed):
-        rival = best.setdefault(len(outcome.centres), outcome)
-        if outcome.inertia < rival.inertia * (1 - 1e-9):
-            best[len(outcome.centres)] = outcome
-    for _ in range(kmeans.MAX_ITERATIONS):
-        moving = [c.means for c in best.values() if ((c.means - c.centres) ** 2).sum() > tolerance]
+    cluster_counts = list(cluster_counts)
+    seeds = _draw_seeds(points, max(cluster_counts), seed)
+    possible = [k for k in cluster_counts if k <= len(seeds.centres)] or [len(seeds.centres)]
+    proposals = {
+        kmeans.propose_centres(seeds.centres, seeds.sizes, clusters, start)
+        for clusters in possible
+        for start in range(seed, seed + starts)
+    }
+    runs = _lloyd_pass(points, [np.array(centres) for centres in sorted(proposals)])
+    for passes in itertools.count(1):
+        moving = [index for index, run in enumerate(runs) if run.movement > tolerance]
         if not moving:
             break
-        best.update((len(outcome.centres), outcome) for outcome in _lloyd_pass(points, moving))
+        if passes == max_passes:
+            warnings.warn(f"{len(moving)} k-means starts did not converge", stacklevel=2)
+            break
+        for index, run in zip(moving, _lloyd_pass(points, [runs[i].means for i in moving])):
+            runs[index] = run
+    best: dict[int, Clustering] = {}
+    for run in runs:
+        if run.inertia < best.setdefault(len(run.centres), run).inertia * (1 - 1e-9):
+            best[len(run.centres)] = run
     return best
 
 

@@ -1,11 +1,12 @@
-"""The in-task steps of k-means: proposing starting centres, and summing points per centre."""
+"""The numerical steps of k-means: summing points per centre, and proposing starting centres."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 MAX_ITERATIONS = 300
+DISTANCES_AT_ONCE = 1 << 20
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -13,19 +14,40 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return sum((along[:, None] - centre) ** 2 for along, centre in zip(points.T, centres.T))
 
 
+def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, and its squared distance to it."""
+    found = []
+    for part in np.array_split(points, len(points) * len(centres) // DISTANCES_AT_ONCE + 1):
+        distances = squared_distances(part, centres)
+        nearest = distances.argmin(axis=1)
+        found.append((nearest, distances[np.arange(len(part)), nearest]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def cluster_sums(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre, over the points nearest to it: weight, squared distance and coordinate sums."""
-    distances = squared_distances(points, centres)
-    nearest = distances.argmin(axis=1)
-    amounts = [1.0, distances[np.arange(len(points)), nearest], *points.T]
+    nearest, distances = nearest_centres(points, centres)
+    amounts = [1.0, distances, *points.T]
     return np.column_stack([np.bincount(nearest, weights * a, len(centres)) for a in amounts])
 
 
+def candidate_sums(points: np.ndarray, *, candidates: Sequence[np.ndarray]) -> np.ndarray:
+    """`cluster_sums` for every candidate set of centres, one below the other."""
+    return np.vstack([cluster_sums(points, np.ones(len(points)), c) for c in candidates])
+
+
 def cluster_means(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The mean of each centre's points. A centre without points stays where it is."""
     return np.divide(sums[:, 2:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)
 
 
+def far_points(batches: Iterator[pa.RecordBatch], *, seeds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows of (hurdle, coordinates...) whose squared distance to all seeds tops the hurdle."""
+    for batch in batches:
+        hurdles, *axes = (column.to_numpy() for column in batch.columns)
+        yield batch.filter(nearest_centres(np.array(axes).T, seeds)[1] > hurdles)
+
+
 def _spread_out_centres(points, weights, clusters, random):
     """Greedy k-means++ (Arthur and Vassilvitskii 2007): far points are likelier to be picked."""
     chosen = [random.choice(len(points), p=weights / weights.sum())]
@@ -40,30 +62,12 @@ def _spread_out_centres(points, weights, clusters, random):
     return points[chosen]
 
 
-def _settle(points, weights, centres):
-    """Lloyd's iteration until no centre moves."""
+def propose_centres(seeds: np.ndarray, weights: np.ndarray, clusters: int, start: int) -> tuple:
+    """Where one start begins: the sorted centres of a k-means run on the weighted seeds."""
+    random = np.random.default_rng([start, clusters])
+    centres = _spread_out_centres(seeds, weights, clusters, random)
     for _ in range(MAX_ITERATIONS):
-        sums = cluster_sums(points, weights, centres)
-        previous = centres
-        centres = cluster_means(sums, centres)
+        previous, centres = centres, cluster_means(cluster_sums(seeds, weights, centres), centres)
         if np.array_equal(centres, previous):
             break
-    return centres
-
-
-def propose_centres(sample: pd.DataFrame, *, cluster_counts: Sequence[int]) -> pd.DataFrame:
-    """One start per cluster count: centres that have settled on a weighted sample of points."""
-    sample = sample.sort_values("draw")
-    points = sample.filter(like="axis_").to_numpy()
-    weights = sample["weight"].to_numpy()
-    proposals = []
-    for clusters in cluster_counts:
-        random = np.random.default_rng([sample["start"].iloc[0], clusters])
-        centres = _spread_out_centres(points, weights, clusters, random)
-        proposals.append(sorted(_settle(points, weights, centres).tolist()))
-    return pd.DataFrame({"centres": proposals})
-
-
-def candidate_sums(points: np.ndarray, *, candidates: Sequence[np.ndarray]) -> np.ndarray:
-    """`cluster_sums` for every candidate set of centres, one below the other."""
-    return np.vstack([cluster_sums(points, np.ones(len(points)), c) for c in candidates])
+    return tuple(sorted(map(tuple, centres.tolist())))

@@ -7,6 +7,7 @@ from tallycast.operators.segmentation import Points
 from tallycast.plans.retail import dashboard, forecasts, segments, sql
 from tallycast.sources.store import TableStore
 from tests import brute_force
+from tests.datasets import add_file, line, month, numbered, write_tables
 from tests.helpers import frame, sales_histories, sql_frame
 
 FEATURES = list(segmentation.DEMAND_FEATURES)
@@ -41,27 +42,55 @@ def principal_components(features: pd.DataFrame) -> tuple[np.ndarray, np.ndarray
     return (points @ axes.T * signs)[:, :2], (sizes**2 / (sizes**2).sum())[:2]
 
 
-def test_rare_far_groups_are_found_from_a_small_sample(spark):
+def test_rare_far_groups_are_found(spark):
     pick = np.random.default_rng(0)
     group = np.repeat([0, 1, 2, 3], [6000, 6000, 5, 1])
     centres = np.array([[0, 0], [20, 20], [3000, -300], [9000, 500]])
     points = as_points(spark, centres[group] + pick.normal(size=(len(group), 2)))
-    fits = segmentation.fit_kmeans(points, [4], sample_size=100)
+    fits = segmentation.fit_kmeans(points, [4])
     clustered = points.rows.withColumns(segmentation.cluster_columns(points, fits, 4))
     assert frame(clustered, "key").cluster.tolist() == group.tolist()
 
 
 def test_centres_settle_on_all_points_whatever_their_layout(spark):
     cloud = np.random.default_rng(1).lognormal(size=(3000, 2))
-    fits = [
-        segmentation.fit_kmeans(as_points(spark, cloud, partitions), [3], sample_size=200)[3]
-        for partitions in (1, 5)
-    ]
+    fits = [segmentation.fit_kmeans(as_points(spark, cloud, parts), [3])[3] for parts in (1, 5)]
     np.testing.assert_allclose(fits[0].means, fits[1].means)
     assert fits[0].sizes.sum() == 3000
     assert fits[0].inertia < 1.01 * brute_force.kmeans_inertia(brute_force.standardized(cloud), 3)
 
 
+def test_twenty_thousand_products_cluster_alike_in_two_file_layouts(spark, tmp_path):
+    amounts = np.random.default_rng(2).lognormal(4, 0.7, size=(20_000, 3)).round(2).tolist()
+    lines = numbered(
+        [
+            line(month(9 * step), amount, product_id=product)
+            for product, own in enumerate(amounts)
+            for step, amount in enumerate(own)
+        ]
+    )
+    whole = write_tables(tmp_path / "whole", retail_lines=lines)
+    dealt = write_tables(tmp_path / "dealt")
+    for part in range(5):
+        add_file(dealt, "retail_lines", lines[part::5][::-1])
+    table, again = (
+        frame(segments.product_demand_clusters(spark, each), "product_id")
+        for each in (whole, dealt)
+    )
+    pd.testing.assert_frame_equal(table, again)
+    points = brute_force.standardized(table[FEATURES].to_numpy())
+    means = pd.DataFrame(points).groupby(table.cluster).mean().to_numpy()
+    nearest = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+    assert len(table) == 20_000 and (nearest == table.cluster).mean() > 0.99
+    assert table.squared_distance.sum() < 1.01 * brute_force.kmeans_inertia(points, 4)
+
+
+def test_starts_that_do_not_converge_are_reported(spark):
+    points = as_points(spark, np.random.default_rng(3).normal(size=(5000, 2)))
+    with pytest.warns(UserWarning, match="did not converge"):
+        segmentation.fit_kmeans(points, [3], tolerance=0, max_passes=2)
+
+
 def test_there_are_never_more_clusters_than_distinct_points(spark):
     points = as_points(spark, np.array([[0.1, 7], [0.1, 7], [0.1, 7], [-2, 7]]))
     assert frame(segmentation.cluster(points, 4), "key").cluster.tolist() == [1, 1, 1, 0]
