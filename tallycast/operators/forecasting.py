@@ -58,6 +58,7 @@ class SeasonalArima:
         """A struct of the estimates, the `forecast` array and the `spread` of its errors."""
         estimates = (*arima.COEFFICIENTS, "error_variance", "log_likelihood")
         returns = "".join(f"{name} double, " for name in estimates)
+        returns += "at_bound boolean, converged boolean, "
         return solver_udf(
             arima.forecast_batch,
             returns + "forecast array<double>, spread array<double>",
@@ -241,7 +242,9 @@ def arima_summary(
 ) -> DataFrame:
     """Each series' coefficients, error variance, log-likelihood, AIC and BIC.
 
-    A series that its differences alone explain has variance 0 and no likelihood.
+    A series that its differences alone explain has variance 0 and no likelihood. Coefficients are
+    kept within 0.99 of zero; `at_bound` says that one sits on this limit and so is no free
+    estimate, as is common with few years. `converged` is false if the search ran out of steps.
     """
     observations = F.col("n_periods") - sum(model.differencing)
     parameters = sum(model.terms) + 1

@@ -12,6 +12,8 @@ from tallycast.solvers.batching import stacked
 COEFFICIENTS = ("ar", "ma", "seasonal_ar", "seasonal_ma")
 BOUND = 0.99
 MAX_ITERATIONS = 100
+# Relative to a series' largest change. Errors count by their squares, which rounding then hides.
+NEGLIGIBLE = 1e-7
 
 # The likelihood often has one peak for persistent and one for alternating errors; both are climbed.
 STARTS = ((0.9, -0.7, 0.0, -0.5), (-0.8, 0.7, 0.0, -0.5))
@@ -37,25 +39,38 @@ def predict_each_step(coefficients: np.ndarray, changes: np.ndarray, cycle: int)
 
     This is a Kalman filter in the fast form of Morf, Sidhu and Kailath (1974): each error corrects
     the next cycle + 1 predictions. Trailing NaNs have no error, so their predictions are forecasts.
+    Once gain and predictions have come to rest in a run of zeros, the rest of the run is skipped.
     """
     ar, ma, sar, sma = np.moveaxis(coefficients, -1, 0).copy()
     gamma = autocovariances(ar, ma, sar, sma, cycle)
     reach = cycle + 1
     count = changes.shape[-1]
+    changes = np.moveaxis(changes, -1, 0)
     paths = np.zeros((2, count + reach, *ar.shape))
     predicted, correction = paths
     gain = correction[:reach] = gamma[1:]
-    variances = [gamma[0]]
-    for t, change in enumerate(np.moveaxis(changes, -1, 0)):
+    variances = np.empty((count + 1, *ar.shape))
+    variances[0] = gamma[0]
+    busy = np.append(np.flatnonzero(changes.reshape(count, -1).any(axis=1)), count)
+    next_busy = busy[np.searchsorted(busy, np.arange(count + 1))]
+    size = np.abs(np.nan_to_num(changes)).max(axis=0)
+    t = 0
+    while t < count:
         paths[:, t + reach] = ar * paths[:, t + cycle] + sar * (paths[:, t + 1] - ar * paths[:, t])
         ahead = slice(t + 1, t + 1 + reach)
-        variance = variances[-1]
+        change, variance = changes[t], variances[t]
         predicted[ahead] += gain * (np.where(np.isnan(change), 0, change - predicted[t]) / variance)
         partial = correction[t] / variance
         gain, previous_gain = gain - partial * correction[ahead], gain
         correction[ahead] -= partial * previous_gain
-        variances.append(variance * (1 - partial**2))
-    return np.stack(predicted[:count], axis=-1), np.stack(variances[:count], axis=-1)
+        t += 1
+        variances[t] = variance * (1 - partial**2)
+        if t % 128 == 0 and next_busy[t] > t:
+            at_rest = np.abs(predicted[ahead]) <= NEGLIGIBLE * size
+            if at_rest.all() and np.abs(correction[ahead]).max() <= NEGLIGIBLE:
+                variances[t : next_busy[t] + 1] = variances[t]
+                t = next_busy[t]
+    return np.moveaxis(predicted[:count], 0, -1).copy(), np.moveaxis(variances[:-1], 0, -1).copy()
 
 
 def _errors(coefficients, changes, cycle):
@@ -66,8 +81,11 @@ def _errors(coefficients, changes, cycle):
     return np.where(seen, changes - predicted, 0) / np.sqrt(variance), np.exp(mean_log / 2)
 
 
-def fit(changes: np.ndarray, free: np.ndarray, cycle: int) -> np.ndarray:
-    """Maximize each row's likelihood over the `free` coefficients by damped Gauss-Newton steps."""
+def fit(changes: np.ndarray, free: np.ndarray, cycle: int) -> tuple[np.ndarray, np.ndarray]:
+    """Maximize each row's likelihood over the `free` coefficients by damped Gauss-Newton steps.
+
+    Returns the coefficients, and whether they had stopped improving when the steps ended.
+    """
     nudges = np.vstack([np.zeros(4), 1e-6 * np.eye(4)])
 
     def linearize(coefficients, rows):
@@ -102,7 +120,8 @@ def fit(changes: np.ndarray, free: np.ndarray, cycle: int) -> np.ndarray:
         damping[live] = np.maximum(damping[live] * np.where(better, 0.4, 5), 1e-6)
         live = live[np.abs(gain) > 1e-7]
     highest = (errors**2).sum(axis=1).reshape(count, -1).argmin(axis=1)
-    return best.reshape(count, -1, 4)[np.arange(count), highest]
+    chosen = np.arange(count) * len(STARTS) + highest
+    return best[chosen], ~np.isin(chosen, live)
 
 
 def _spread_factors(coefficients, differencing, cycle, horizon):
@@ -139,7 +158,7 @@ def forecast_batch(
             levels.append(levels[-1] - np.roll(levels[-1], distance, axis=1))
         changes = levels[-1][:, sum(differencing) :]
         count = lengths - sum(differencing)
-        coefficients = fit(changes[:, :-horizon], np.array(free), cycle)
+        coefficients, converged = fit(changes[:, :-horizon], np.array(free), cycle)
         errors, factor = _errors(coefficients, changes, cycle)
         variance = (errors**2).sum(axis=1) / count
         log_variance = np.log(np.where(variance > 0, variance * factor**2, np.nan))
@@ -157,6 +176,8 @@ def forecast_batch(
             pd.DataFrame(coefficients, positions, COEFFICIENTS).assign(
                 error_variance=variance,
                 log_likelihood=-count / 2 * (np.log(2 * np.pi) + log_variance + 1),
+                at_bound=(np.abs(coefficients) >= BOUND).any(axis=1),
+                converged=converged,
                 forecast=list(levels[0][series, ahead].T),
                 spread=list(spread),
             )

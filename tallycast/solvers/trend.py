@@ -1,5 +1,7 @@
 """A piecewise-linear trend plus a yearly Fourier season (Taylor and Letham 2018)."""
 
+import warnings
+
 import numpy as np
 import pandas as pd
 
@@ -52,6 +54,8 @@ def fit_components(
         prior_variance[bent] = bend_scale * np.maximum(np.abs(weights[bent]), 1e-8)
         if np.abs(fitted - previous).max() < 1e-5:
             break
+    else:
+        warnings.warn(f"A trend still moved after {MAX_ITERATIONS} iterations", stacklevel=1)
 
     # Beyond the history, the estimates' own error and bends yet to come widen the spread.
     ahead = design[count:]

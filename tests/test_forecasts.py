@@ -7,7 +7,7 @@ from tallycast.operators import forecasting
 from tallycast.operators.forecasting import BoostedTrees, SeasonalArima, TrendSeason
 from tallycast.operators.series import lag_features, pack
 from tallycast.plans.retail import dashboard, forecasts, sql
-from tallycast.solvers import boosting
+from tallycast.solvers import arima, boosting
 from tallycast.sources.store import TableStore
 from tests import brute_force
 from tests.datasets import YEARLY_PATTERN, line, month, numbered, write_tables
@@ -120,6 +120,33 @@ def test_arima_likelihood_and_forecast_match_dense_gaussian_algebra(spark):
     assert found["a"] == pytest.approx(values[36:39] + ahead)
 
 
+def test_store_summaries_state_their_likelihood_and_flag_limits(spark, sample_dir):
+    summary = frame(forecasts.store_seasonal_arima_summary(spark, sample_dir), "store_id")
+    histories = sales_histories(sample_dir, "store_id", sql.MONTH_OF_ORDER)
+    assert set(summary.store_id) == {store for store, own in histories.items() if len(own) >= 36}
+    coefficients = summary[list(arima.COEFFICIENTS)]
+    assert summary.at_bound.equals((coefficients.abs() >= 0.99).any(axis=1))
+    assert summary.converged.mean() > 0.9
+    for row, own in zip(summary[:8].itertuples(), coefficients.to_numpy()):
+        changes = histories[row.store_id][12:] - histories[row.store_id][:-12]
+        assert row.log_likelihood == pytest.approx(brute_force.arma_log_likelihood(changes, own))
+
+
+def test_skipping_quiet_stretches_does_not_change_the_filter(monkeypatch):
+    changes = np.zeros((1, 4000))
+    changes[0, :40], changes[0, 2500], changes[0, -1] = np.sin(np.arange(40)), 3, -2
+    coefficients = np.array([[0.8, -0.3, 0.4, -0.6]])
+    skipping = arima.predict_each_step(coefficients, changes, 12)
+    monkeypatch.setattr(arima, "NEGLIGIBLE", -1)
+    stepping = arima.predict_each_step(coefficients, changes, 12)
+    np.testing.assert_allclose(skipping, stepping, atol=1e-6)
+
+
+def test_a_search_that_runs_out_of_steps_says_so(monkeypatch):
+    monkeypatch.setattr(arima, "MAX_ITERATIONS", 1)
+    assert not arima.fit(np.sin(np.arange(36.0) ** 2)[None], np.ones(4, bool), 12)[1].any()
+
+
 def test_arima_without_coefficients_repeats_differences(spark):
     values = noisy_years(40)
     naive = predictions(spark, SeasonalArima((0, 0, 0), (0, 1, 0, 12)), horizon=14, a=values)
