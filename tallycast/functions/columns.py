@@ -13,6 +13,19 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Usable column names: Spark ignores case, so after `a_YES` comes `a_yes (2)`."""
+    used, chosen = {name.lower() for name in taken}, []
+    for name in names:
+        variant, number = name, 1
+        while variant.lower() in used:
+            number += 1
+            variant = f"{name} ({number})"
+        used.add(variant.lower())
+        chosen.append(variant)
+    return chosen
+
+
 def kind_of(data_type: T.DataType) -> str:
     """'numeric', 'text' or 'other'."""
     if isinstance(data_type, T.NumericType):

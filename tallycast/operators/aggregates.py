@@ -15,7 +15,7 @@ from tallycast.functions.columns import known, named, record
 from tallycast.functions.numbers import percent, ratio, total
 from tallycast.operators.ordering import ranked
 from tallycast.operators.reshaping import column_headings, complete_grid, melt
-from tallycast.runtime import materialize
+from tallycast.runtime import broadcast_if_small, materialize
 
 
 def with_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -83,12 +83,14 @@ def value_counts(df: DataFrame, columns: Sequence[str], digits: int | None = 2)
     )
 
 
-def crosstab(df: DataFrame, row: str, label: str) -> DataFrame:
-    """`n_rows` for every combination of a `row` value and a `label`, 0 where it never occurs."""
-    cells = with_keys(df, [row, label]).groupBy(row, label).agg(F.count("*").alias("n_rows"))
-    cells = materialize(cells)
-    labels = [value for (value,) in column_headings(cells.select(label))]
-    return complete_grid(cells, row, label, "n_rows", labels).fillna(0, ["n_rows"])
+def crosstab(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """Per column, `n_rows` for each `value` with each label beside it, 0 if they never meet."""
+    values = with_keys(melt(df, columns, "string", keep=[label]), ["value", label])
+    cell = ["column_name", "value", label]
+    counts = materialize(values.groupBy(*cell).agg(F.count("*").alias("n_rows")))
+    labels = broadcast_if_small(counts.select("column_name", label).distinct())
+    grid = counts.select("column_name", "value").distinct().join(labels, "column_name")
+    return grid.join(counts, cell, "left").fillna(0, ["n_rows"])
 
 
 def rates_by(df: DataFrame, columns: Sequence[str], outcome: Column) -> DataFrame:
@@ -125,7 +127,7 @@ def seasonality(df: DataFrame, date: str, value: str) -> tuple[DataFrame, list[i
     """
     dated = df.withColumns({"month": F.month(date), "year": F.year(date)})
     cells = materialize(total_by(dated, ["month", "year"], value))
-    years = [year for (year,) in column_headings(cells.select("year"))]
+    years = [year for (year,) in column_headings(cells.select("year"), max_columns=9999)]
     return complete_grid(cells, "month", "year", "total", years), years
 
 

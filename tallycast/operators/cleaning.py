@@ -29,6 +29,18 @@ def deduplicate(df: DataFrame, identity: str | None = None) -> DataFrame:
     return df.groupBy(*map(named, key)).agg(*carried).select(*map(named, df.columns))
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of all values of a row: an id that only copies share."""
+    return F.sha2(F.to_json(F.struct(*map(named, df.columns))), 256)
+
+
+def with_unique_id(df: DataFrame, name: str) -> DataFrame:
+    """Give every row an id of its own, equal rows too. It does not depend on the order of rows."""
+    counted = df.groupBy(F.struct("*").alias("row"), row_digest(df).alias("digest")).count()
+    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    return copies.select(F.concat_ws("-", "digest", "copy").alias(name), "row.*")
+
+
 def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The mean of each column's known values, from one pass."""
     if not columns:

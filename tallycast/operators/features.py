@@ -12,14 +12,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.functions.columns import columns_of_kind, named
-from tallycast.operators.cleaning import column_means, commonest_values, filled_number, filled_text
-from tallycast.operators.reshaping import column_headings, melt
+from tallycast.functions.columns import columns_of_kind, distinct_names, named
+from tallycast.operators.cleaning import column_means, filled_number, filled_text
+from tallycast.operators.reshaping import MAX_COLUMNS, column_headings, melt
 from tallycast.operators.solving import sum_over_rows
-from tallycast.runtime import run_together, small_table
+from tallycast.runtime import broadcast_if_small, materialize, run_together, small_table
 from tallycast.solvers.sums import products
 
 Features = Mapping[str, Column]
@@ -48,6 +49,36 @@ def feature_rows(df: DataFrame, keep: Sequence[str], **versions: Features) -> Da
     return wide.select(*keep, F.inline(F.arrays_zip("feature", *versions)))
 
 
+def feature_table(df: DataFrame, keep: Sequence[str], features: Features) -> DataFrame:
+    """The wide form: `keep` and a column per feature. Names equal but for case are numbered."""
+    names = distinct_names(features, taken=keep)
+    return df.select(*keep, *(value.alias(name) for name, value in zip(names, features.values())))
+
+
+def _level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cell = ("column_name", "level")
+    return melt(df, columns, "string", names=cell).groupBy(*cell).count()
+
+
+def indicator_rows(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One-hot encoding in long form. The levels stay in a table, so there may be any number.
+
+    There is a row per input row and level but each column's smallest: `keep`, the `feature` name,
+    its 0/1 `indicator`, and `n_ones`, the number of rows that have this level.
+    """
+    counts = materialize(_level_counts(df, columns))
+    smallest = counts.groupBy("column_name").agg(F.min("level").alias("smallest"))
+    # One row per listed column, however large the table.
+    levels = counts.join(F.broadcast(smallest), "column_name").where("level > smallest")
+    values = melt(df, columns, "string", keep)
+    return values.join(broadcast_if_small(levels), "column_name").select(
+        *keep,
+        F.concat_ws("_", "column_name", "level").alias("feature"),
+        F.col("value").eqNullSafe(F.col("level")).cast("int").alias("indicator"),
+        F.col("count").alias("n_ones"),
+    )
+
+
 @dataclass(frozen=True)
 class Encoding:
     """Mean-filled numbers, and a 0/1 indicator `column_value` per text level but the smallest."""
@@ -57,20 +88,30 @@ class Encoding:
     text_fills: dict[str, str | None]
 
     @classmethod
-    def fit(cls, df: DataFrame, exclude: Sequence[str] = (), fill_text: bool = False) -> "Encoding":
+    def fit(
+        cls,
+        df: DataFrame,
+        exclude: Sequence[str] = (),
+        fill_text: bool = False,
+        max_levels: int = MAX_COLUMNS,
+    ) -> "Encoding":
         """Learn from all numeric and text columns but `exclude`.
 
         With `fill_text`, null text counts as the column's commonest value; else it gives zeros.
+        Each level becomes an expression of its own, so more than `max_levels` is an error.
         """
         numeric, text = (columns_of_kind(df, kind, exclude) for kind in ("numeric", "text"))
-        means, found, text_fills = run_together(
+        means, found = run_together(
             df.sparkSession,
             lambda: column_means(df, numeric),
-            lambda: column_headings(melt(df, text, "string")) if text else [],
-            lambda: commonest_values(df, text if fill_text else []),
+            lambda: column_headings(_level_counts(df, text), max_levels) if text else [],
         )
-        levels = {name: [level for column, level in found if column == name] for name in text}
-        return cls(means, levels, text_fills)
+        counts = {name: {} for name in text}
+        for column, level, count in found:
+            counts[column][level] = count
+        commonest = {name: max(own, key=own.get, default=None) for name, own in counts.items()}
+        levels = {name: list(own) for name, own in counts.items()}
+        return cls(means, levels, commonest if fill_text else {})
 
     def numbers(self) -> Features:
         """The filled numeric columns. One that had no value at all stays null."""
@@ -104,23 +145,24 @@ class Scaling:
 
     @classmethod
     def fit(cls, df: DataFrame, features: Features) -> "Scaling":
-        values = df.select(F.posexplode(as_array(features)).alias("index", "value"))
-        value = F.col("value")
-        # A computed mean can miss a constant by a rounding error, which scaling would blow up.
-        is_constant = F.min(value) == F.max(value)
-        moments = values.groupBy("index").agg(
-            F.count("*").alias("n_rows"),
-            F.when(is_constant, F.min(value)).otherwise(F.avg(value)).alias("mean"),
-            F.when(~is_constant, F.stddev_pop(value)).otherwise(0.0).alias("deviation"),
-        )
-        names = list(features)
-        rows = moments.collect()
-        return cls(
-            n_rows=rows[0]["n_rows"] if rows else 0,
-            means=dict.fromkeys(names) | {names[row["index"]]: row["mean"] for row in rows},
-            deviations=dict.fromkeys(names, 0.0)
-            | {names[row["index"]]: row["deviation"] for row in rows},
-        )
+        """One pass and one aggregate. A feature with nulls has no mean."""
+        # The constant keeps the vector from being empty; the group makes no rows give no summary.
+        values = [F.coalesce(value, F.lit(np.nan)) for value in features.values()] or [F.lit(0.0)]
+        metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
+        summary = metrics.summary(array_to_vector(F.array(*values)))
+        found = df.groupBy(F.lit(True)).agg(summary).collect()
+        means, deviations = dict.fromkeys(features), dict.fromkeys(features, 0.0)
+        if not found:
+            return cls(0, means, deviations)
+        n_rows, *moments = found[0][1]
+        for name, mean, variance, lowest, highest in zip(features, *moments):
+            # A computed mean can miss a constant by a rounding error, which scaling would blow up.
+            if lowest == highest:
+                means[name] = float(lowest)
+            elif not np.isnan(mean):
+                means[name] = float(mean)
+                deviations[name] = float(np.sqrt(variance * (n_rows - 1) / n_rows))
+        return cls(n_rows, means, deviations)
 
     def apply(self, features: Features) -> Features:
         """Centre and divide. A deviation of 0 counts as 1, so a constant feature becomes 0."""

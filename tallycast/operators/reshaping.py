@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallycast.functions.columns import known, named
 
 MAX_COLUMNS = 2048
-"""The most columns that may be made from data values. More is an error, never a silent cut."""
+"""By default, the most columns to make from data values. More is an error, never a silent cut."""
 
 
 def melt(
@@ -35,12 +35,12 @@ def stack_tagged(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return stack(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
 
 
-def column_headings(df: DataFrame) -> list[tuple]:
+def column_headings(df: DataFrame, max_columns: int = MAX_COLUMNS) -> list[tuple]:
     """The sorted distinct rows of `df` without nulls, each of which is to become a column."""
     complete = [named(name).isNotNull() for name in df.columns]
-    found = reduce(DataFrame.where, complete, df).distinct().limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"Over {MAX_COLUMNS} distinct values, such as {found[0]}, to make columns")
+    found = reduce(DataFrame.where, complete, df).distinct().limit(max_columns + 1).collect()
+    if len(found) > max_columns:
+        raise ValueError(f"Over {max_columns} distinct values, such as {found[0]}, to make columns")
     return sorted(map(tuple, found))
 
 

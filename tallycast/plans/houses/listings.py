@@ -3,12 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallycast.functions.columns import columns_of_kind
 from tallycast.operators import cleaning
 from tallycast.operators.distributions import histogram
-from tallycast.operators.features import Encoding, Features, correlation_matrix, feature_rows
+from tallycast.operators.features import Encoding, Features, correlation_matrix, indicator_rows
 from tallycast.operators.profiling import column_profile
 from tallycast.operators.splits import train_test_split
 from tallycast.runtime import materialize
@@ -73,10 +72,8 @@ def house_cleaning(spark: SparkSession, data_dir: str, output: str | None = None
 def house_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 0/1 indicator per listing and text level, without each column's first level."""
     listings = read_table(spark, data_dir, "house_listings")
-    text = listings.select(ID, *columns_of_kind(listings, "text"))
-    indicators = Encoding.fit(text, exclude=[ID]).indicators()
-    rows = feature_rows(cleaning.deduplicate(text, ID), [ID], indicator=indicators)
-    return rows.withColumn("indicator", F.col("indicator").cast("int"))
+    text = columns_of_kind(listings, "text")
+    return indicator_rows(distinct_listings(listings.select(ID, *text)), text, [ID]).drop("n_ones")
 
 
 def house_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallycast.operators.aggregates import with_keys
 from tallycast.operators.cleaning import deduplicate
 from tallycast.operators.features import Features
 from tallycast.operators.metrics import regression_metrics
-from tallycast.operators.models import FittedModel
+from tallycast.operators.models import FOREST_DEPTH, FittedModel
 from tallycast.operators.splits import Split, train_test_split
 from tallycast.plans.houses.listings import ID, PRICE, EncodedListings, read_listings
 from tallycast.sources.tables import read_table
@@ -36,8 +36,9 @@ class PriceExperiment:
     def fit_linear(self) -> FittedModel:
         return models.fit_linear(self.training_rows(), self.features, PRICE)
 
-    def fit_forest(self) -> FittedModel:
-        return models.fit_forest_regressor(self.training_rows(), self.features, PRICE, ID)
+    def fit_forest(self, max_depth: int = FOREST_DEPTH) -> FittedModel:
+        rows = self.training_rows()
+        return models.fit_forest_regressor(rows, self.features, PRICE, ID, maxDepth=max_depth)
 
     def predictions(self, model: FittedModel) -> DataFrame:
         scored = model.score(self.rows, self.features, "predicted_price")
@@ -60,15 +61,22 @@ def house_linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.predictions(experiment.fit_linear())
 
 
-def house_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing's price as predicted by a 100-tree forest on the training listings."""
+def house_forest_predictions(
+    spark: SparkSession, data_dir: str, max_depth: int = FOREST_DEPTH
+) -> DataFrame:
+    """Every listing's price as predicted by a 100-tree forest on the training listings.
+
+    Its trees are up to `max_depth` deep, which may be 30 at most.
+    """
     experiment = _experiment(spark, data_dir)
-    return experiment.predictions(experiment.fit_forest())
+    return experiment.predictions(experiment.fit_forest(max_depth))
 
 
-def house_price_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten features whose splits remove the most squared error in the price forest."""
-    return top_features(spark, _experiment(spark, data_dir).fit_forest())
+def house_price_factors(
+    spark: SparkSession, data_dir: str, max_depth: int = FOREST_DEPTH
+) -> DataFrame:
+    """The ten features that remove the most squared error in a price forest `max_depth` deep."""
+    return top_features(spark, _experiment(spark, data_dir).fit_forest(max_depth))
 
 
 def appraisal_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

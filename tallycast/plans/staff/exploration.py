@@ -1,14 +1,11 @@
 """Who the staff are and where they leave. Text compares exactly, so spellings stay apart."""
 
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.functions.columns import columns_of_kind
 from tallycast.operators import aggregates, distributions
-from tallycast.operators.reshaping import stack_tagged
 from tallycast.plans.staff.records import ID, label, labelled, read_staff
-from tallycast.runtime import run_together
 
 RATE_DIMENSIONS = ("department", "job_role", "work_life_balance")
 HEAD_COUNT_DIMENSIONS = ("department", "job_role")
@@ -50,14 +47,8 @@ def attrition_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attrition_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head counts by department and by job role against the attrition label, zeros included."""
-    staff = read_staff(spark, data_dir)
-
-    def head_counts(dimension: str) -> DataFrame:
-        cells = aggregates.crosstab(staff, dimension, "attrition")
-        return cells.toDF("group_value", "attrition", "n_employees")
-
-    tables = run_together(spark, *(partial(head_counts, name) for name in HEAD_COUNT_DIMENSIONS))
-    return stack_tagged("dimension", dict(zip(HEAD_COUNT_DIMENSIONS, tables)))
+    cells = aggregates.crosstab(read_staff(spark, data_dir), HEAD_COUNT_DIMENSIONS, "attrition")
+    return cells.toDF("dimension", "group_value", "attrition", "n_employees")
 
 
 def measures_by_label(staff: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.columns import columns_of_kind, map_values
 from tallycast.operators import models
-from tallycast.operators.features import Encoding, Features, Scaling, feature_rows
-from tallycast.operators.models import FittedModel
+from tallycast.operators.features import Encoding, Features, Scaling, feature_rows, indicator_rows
+from tallycast.operators.models import FOREST_DEPTH, FittedModel
+from tallycast.operators.reshaping import MAX_COLUMNS
 from tallycast.operators.splits import Split, train_test_split
 from tallycast.runtime import run_together
 from tallycast.sources.tables import read_table
@@ -45,20 +46,21 @@ class AttritionExperiment:
     """Labelled staff split 80/20 by class, with features standardized on the training rows."""
 
     rows: DataFrame
+    unscaled: Features
     features: Features
     split: Split
 
     @classmethod
-    def prepare(cls, staff: DataFrame) -> "AttritionExperiment":
+    def prepare(cls, staff: DataFrame, max_levels: int = MAX_COLUMNS) -> "AttritionExperiment":
         encoding, split = run_together(
             staff.sparkSession,
-            lambda: Encoding.fit(staff, exclude=NOT_FEATURES),
+            lambda: Encoding.fit(staff, exclude=NOT_FEATURES, max_levels=max_levels),
             lambda: stratified_split(staff),
         )
         rows = labelled(staff).withColumn("is_test", split.is_test)
         features = encoding.features()
         scaling = Scaling.fit(rows.where(~F.col("is_test")), features)
-        return cls(rows, scaling.apply(features), split)
+        return cls(rows, features, scaling.apply(features), split)
 
     def training_rows(self) -> DataFrame:
         return self.rows.where(~F.col("is_test"))
@@ -66,8 +68,9 @@ class AttritionExperiment:
     def fit_logistic(self) -> FittedModel:
         return models.fit_logistic(self.training_rows(), self.features, "label")
 
-    def fit_forest(self) -> FittedModel:
-        return models.fit_forest_classifier(self.training_rows(), self.features, "label", ID)
+    def fit_forest(self, max_depth: int = FOREST_DEPTH) -> FittedModel:
+        rows = self.training_rows()
+        return models.fit_forest_classifier(rows, self.features, "label", ID, maxDepth=max_depth)
 
     def fit_boosting(self) -> FittedModel:
         return models.fit_boosted_classifier(self.training_rows(), self.features, "label", ID)
@@ -81,11 +84,19 @@ class AttritionExperiment:
 def attrition_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee's filled and encoded features, raw and standardized, a row per feature."""
     staff = read_staff(spark, data_dir)
-    features = Encoding.fit(staff, exclude=NOT_FEATURES).features()
-    scaled = Scaling.fit(staff, features).apply(features)
-    rows = feature_rows(
-        staff.withColumn("label", label()), [ID, "label"], raw_value=features, scaled_value=scaled
+    text = columns_of_kind(staff, "text", exclude=NOT_FEATURES)
+    numbers = Encoding.fit(staff, exclude=[*NOT_FEATURES, *text]).features()
+    scaling = Scaling.fit(staff, numbers)
+    staff, keep = staff.withColumn("label", label()), [ID, "label"]
+    indicator, share = F.col("indicator").cast("double"), F.col("n_ones") / scaling.n_rows
+    indicators = indicator_rows(staff, text, keep).select(
+        *keep,
+        "feature",
+        indicator.alias("raw_value"),
+        ((indicator - share) / F.sqrt(share * (1 - share))).alias("scaled_value"),
     )
+    rows = feature_rows(staff, keep, raw_value=numbers, scaled_value=scaling.apply(numbers))
+    rows = rows.unionByName(indicators)
     return rows.select(ID, "feature", "raw_value", "scaled_value", "label")
 
 

@@ -1,5 +1,6 @@
 """Session set-up and the few services that jobs need from the cluster."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -9,6 +10,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -51,8 +53,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for a job that was given no output folder."""
-    return f"{shared_folder(spark).rstrip('/')}/tallycast/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, for a job that was given none. It is logged."""
+    folder = f"{shared_folder(spark).rstrip('/')}/tallycast/{purpose}-{uuid.uuid4().hex}"
+    logging.getLogger("tallycast").warning("No folder was given for %s; using %s", purpose, folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -61,6 +65,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame, max_bytes: int = 32 << 20) -> DataFrame:
+    """`df`, checkpointed, and marked for broadcast only if its rows are measured to be small."""
+    df = materialize(df)
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(df) if (size or 0) <= max_bytes else df
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few known rows, such as coefficients. Reading it starts no task."""
     fields = StructType.fromDDL(schema)

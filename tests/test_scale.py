@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether jobs hold up on large, skewed tables."""
 
 import re
+import time
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.plans.houses import pricing
+from tallycast.operators.features import Encoding
+from tallycast.plans.houses import listings, pricing
 from tallycast.plans.quality import profiles
 from tallycast.plans.retail import dashboard, forecasts, history, sales, segments, unusual_weeks
 from tallycast.plans.staff import exploration, ratings, records
@@ -143,7 +145,34 @@ def test_a_mistyped_year_only_makes_a_series_long(spark, tmp_path):
     assert unusual_weeks.store_anomaly_agreement(spark, data_dir).first().n_weeks == 9497
 
 
-def test_too_many_levels_are_an_error_rather_than_a_silent_cut(spark, tmp_path):
-    staff = numbered([{"job_role": str(n)} for n in range(3000)], "employee_number")
+def test_a_line_in_the_year_9999_is_fitted_with_its_whole_history(spark, tmp_path):
+    lines = [line(month(n), 100 + n * n % 17) for n in range(48)] + [line(date(9999, 12, 31))]
+    data_dir = write_tables(tmp_path, retail_lines=numbered(lines))
+    started = time.monotonic()
+    (fit,) = forecasts.store_seasonal_arima_summary(spark, data_dir).collect()
+    assert fit.n_months == 95_760 and fit.converged and time.monotonic() - started < 60
+
+
+def test_long_forms_take_any_number_of_levels(spark, tmp_path):
+    staff = [{"job_role": "ab"[n % 2], "attrition": str(n)} for n in range(3000)]
+    staff = numbered([{**row, "overtime": row["attrition"]} for row in staff], "employee_number")
+    houses = numbered([{"basement": str(n)} for n in range(3000)], "listing_id")
+    data_dir = write_tables(tmp_path, employee_records=staff, house_listings=houses)
+    cells = exploration.attrition_crosstab(spark, data_dir)
+    assert cells.agg(F.count("*"), F.sum("n_employees")).first() == (6000, 3000)
+    indicators = listings.house_one_hot(spark, data_dir)
+    assert indicators.agg(F.count("*"), F.sum("indicator")).first() == (3000 * 2999, 2999)
+    matrix = records.attrition_feature_matrix(spark, data_dir)
+    moments = matrix.agg(F.count("*"), F.avg("scaled_value"), F.var_pop("scaled_value")).first()
+    assert tuple(moments) == pytest.approx((3000 * (2999 + 1), 0, 1), abs=1e-6)
+
+
+def test_too_many_columns_are_an_error_unless_the_limit_is_raised(spark):
+    levels = spark.range(3000).select(F.col("id").cast("string"))
     with pytest.raises(ValueError, match="distinct values"):
-        records.attrition_feature_matrix(spark, write_tables(tmp_path, employee_records=staff))
+        Encoding.fit(levels)
+    assert len(Encoding.fit(levels, max_levels=3000).levels["id"]) == 3000
+
+
+def test_approximate_quartiles_scan_at_full_width(spark, sample_dir):
+    assert "Coalesce " not in executed_plan(profiles.approx_sales_quartiles(spark, sample_dir))
