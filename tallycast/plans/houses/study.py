@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.functions.columns import named
 from tallycast.operators import profiling
+from tallycast.operators.cleaning import row_digest
+from tallycast.operators.features import feature_table
 from tallycast.operators.metrics import regression_metrics
-from tallycast.operators.models import FittedModel
+from tallycast.operators.models import FOREST_DEPTH, FittedModel
 from tallycast.plans.houses.listings import (
     ID,
     PRICE,
@@ -23,8 +24,10 @@ from tallycast.sources.tables import read_table
 
 def _publish_exploration(update: Update, raw: DataFrame, listings: EncodedListings) -> None:
     filled = listings.filled()
+    first_listings = listings.rows.orderBy(ID).limit(10)
     written = update.replace_all(
         first_rows=raw.orderBy(ID).limit(10),
+        encoded_rows=feature_table(first_listings, [ID], listings.encoding.features()),
         shape=profiling.shape(raw, ID),
         missing_values=profiling.column_profile(raw),
         nulls_after_filling=profiling.column_profile(filled),
@@ -36,7 +39,7 @@ def _publish_exploration(update: Update, raw: DataFrame, listings: EncodedListin
         raise ValueError(f"{unfilled.column_name} ({unfilled.column_type}) could not be filled")
 
 
-def _publish_models(update: Update, listings: EncodedListings) -> None:
+def _publish_models(update: Update, listings: EncodedListings, max_depth: int) -> None:
     experiment = PriceExperiment.prepare(listings)
 
     def evaluate(name: str, model: FittedModel) -> DataFrame:
@@ -52,7 +55,9 @@ def _publish_models(update: Update, listings: EncodedListings) -> None:
         )
 
     linear_scores, forest = run_together(
-        update.spark, lambda: evaluate("linear", experiment.fit_linear()), experiment.fit_forest
+        update.spark,
+        lambda: evaluate("linear", experiment.fit_linear()),
+        lambda: experiment.fit_forest(max_depth),
     )
     update.replace_all(
         model_comparison=linear_scores.union(evaluate("forest", forest)),
@@ -60,35 +65,49 @@ def _publish_models(update: Update, listings: EncodedListings) -> None:
     )
 
 
-def run_study(raw: DataFrame, store: TableStore) -> DataFrame:
+def identified(raw: DataFrame) -> DataFrame:
+    """Listings with an id that only copies share: their own, if any, and a digest of the row."""
+    given = [F.col(ID).cast("string")] if ID in raw.columns else []
+    return raw.withColumn(ID, F.concat_ws("-", *given, row_digest(raw)))
+
+
+def run_study(raw: DataFrame, store: TableStore, max_depth: int = FOREST_DEPTH) -> DataFrame:
     """Publish the study's tables, and return each model's held-out MAE, RMSE and R-squared.
 
-    Every numeric and text column but the id and the price is a feature. Listings that come without
-    an id are identified by a digest of their values.
+    Only copies may share a `listing_id`; `identified` makes it so. Every other numeric and text
+    column but the price is a feature. The forest is up to `max_depth` deep (30 at most).
     """
-    if ID not in raw.columns:
-        raw = raw.withColumn(ID, F.sha2(F.to_json(F.struct(*map(named, raw.columns))), 256))
     listings = EncodedListings.fit(distinct_listings(raw))
     with store.update() as update:
         run_together(
             raw.sparkSession,
-            lambda: _publish_models(update, listings),
+            lambda: _publish_models(update, listings, max_depth),
             lambda: _publish_exploration(update, raw, listings),
         )
     return store.read("model_comparison")
 
 
-def house_price_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def house_price_study(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_depth: int = FOREST_DEPTH
+) -> DataFrame:
     """Run the house-price study on the stored listings, comparing least squares with a forest."""
     raw = read_table(spark, data_dir, "house_listings", as_stored=True)
-    return run_study(raw, open_store(spark, output, "house-study"))
+    raw = raw if ID in raw.columns else identified(raw)
+    return run_study(raw, open_store(spark, output, "house-study"), max_depth)
 
 
 def house_price_study_from_csv(
-    spark: SparkSession, path: str, output: str | None = None, **csv_options: object
+    spark: SparkSession,
+    path: str,
+    output: str | None = None,
+    max_depth: int = FOREST_DEPTH,
+    **csv_options: object,
 ) -> DataFrame:
-    """Run the house-price study on CSV files that share a header."""
+    """Run the house-price study on CSV files that share a header.
+
+    Records are copies only if they agree in every field, so ids may be absent, blank or shared.
+    """
     files = read_csv_as_table(spark, path, "house_listings", **csv_options)
     store = open_store(spark, output, "house-study")
     store.publish(malformed_records=files.malformed)
-    return run_study(files.rows, store)
+    return run_study(identified(files.rows), store, max_depth)

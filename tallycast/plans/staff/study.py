@@ -6,20 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.operators import metrics, profiling
+from tallycast.operators.cleaning import with_unique_id
+from tallycast.operators.features import feature_table
+from tallycast.operators.models import FOREST_DEPTH
 from tallycast.operators.reshaping import stack_tagged
 from tallycast.plans.staff import exploration
 from tallycast.plans.staff.classifiers import coefficient_ranking
 from tallycast.plans.staff.records import ID, AttritionExperiment
-from tallycast.runtime import materialize, run_together
+from tallycast.runtime import materialize, run_together, small_table
 from tallycast.sources.csv import read_csv_as_table
 from tallycast.sources.store import TableStore, Update, open_store
 from tallycast.sources.tables import read_table
 
-CLASSIFIERS = {
-    "logistic": AttritionExperiment.fit_logistic,
-    "forest": AttritionExperiment.fit_forest,
-    "boosting": AttritionExperiment.fit_boosting,
-}
 MODEL = ("model",)
 
 
@@ -36,10 +34,26 @@ def _publish_exploration(update: Update, staff: DataFrame) -> None:
     )
 
 
-def _publish_models(update: Update, staff: DataFrame) -> None:
+def publish_encoding(update: Update, experiment: AttritionExperiment) -> None:
+    """Write the labelled rows' `encoded_shape` and their first `encoded_rows` and `scaled_rows`."""
+    first_rows, keep = experiment.rows.orderBy(ID).limit(5), [ID, "label"]
+    shape = sum(experiment.split.class_sizes.values()), len(experiment.features)
+    update.replace_all(
+        encoded_shape=small_table(update.spark, [shape], "n_rows bigint, n_features int"),
+        encoded_rows=feature_table(first_rows, keep, experiment.unscaled),
+        scaled_rows=feature_table(first_rows, keep, experiment.features),
+    )
+
+
+def _publish_models(update: Update, staff: DataFrame, max_depth: int) -> None:
     experiment = AttritionExperiment.prepare(staff)
-    fits = (partial(fit, experiment) for fit in CLASSIFIERS.values())
-    fitted = dict(zip(CLASSIFIERS, run_together(update.spark, *fits)))
+    fits = {
+        "logistic": experiment.fit_logistic,
+        "forest": partial(experiment.fit_forest, max_depth),
+        "boosting": experiment.fit_boosting,
+    }
+    preview = partial(publish_encoding, update, experiment)
+    fitted = dict(zip(fits, run_together(update.spark, *fits.values(), preview)))
     scores = {name: experiment.scores(model).where("is_test") for name, model in fitted.items()}
     held_out = update.replace("held_out_scores", stack_tagged("model", scores).drop("is_test"))
 
@@ -62,35 +76,48 @@ def _publish_models(update: Update, staff: DataFrame) -> None:
     )
 
 
-def run_study(staff: DataFrame, store: TableStore) -> DataFrame:
+def run_study(staff: DataFrame, store: TableStore, max_depth: int = FOREST_DEPTH) -> DataFrame:
     """Publish the study's tables, and return each model's held-out counts, ratios and ROC area.
 
-    `employee_number` must be unique. Further numeric and text columns become features too.
+    `employee_number` must be unique; without that column every row is an employee, equal ones too.
+    Further numeric and text columns become features. The forest is up to `max_depth` deep, which
+    may be 30 at most.
     """
+    if ID not in staff.columns:
+        staff = materialize(with_unique_id(staff, ID))
     with store.update() as update:
         run_together(
             staff.sparkSession,
-            lambda: _publish_models(update, staff),
+            lambda: _publish_models(update, staff, max_depth),
             lambda: _publish_exploration(update, staff),
         )
     return store.read("model_comparison")
 
 
-def attrition_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def attrition_study(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_depth: int = FOREST_DEPTH
+) -> DataFrame:
     """Run the attrition study on the stored records, comparing logistic, forest and boosting."""
     staff = read_table(spark, data_dir, "employee_records", as_stored=True)
-    return run_study(staff, open_store(spark, output, "attrition-study"))
+    return run_study(staff, open_store(spark, output, "attrition-study"), max_depth)
 
 
 def attrition_study_from_csv(
-    spark: SparkSession, path: str, output: str | None = None, **csv_options: object
+    spark: SparkSession,
+    path: str,
+    output: str | None = None,
+    max_depth: int = FOREST_DEPTH,
+    **csv_options: object,
 ) -> DataFrame:
     """Run the attrition study on CSV files that share a header.
 
-    Repeated records count once, and those without an employee number are set aside.
+    If they have employee numbers, repeated records count once and those without one are set aside.
     """
-    files = read_csv_as_table(spark, path, "employee_records", **csv_options)
-    has_id = F.col(ID).isNotNull()
+    staff, malformed = read_csv_as_table(spark, path, "employee_records", **csv_options)
+    unidentified = staff.limit(0)
+    if ID in staff.columns:
+        unidentified = staff.where(F.col(ID).isNull())
+        staff = materialize(staff.where(F.col(ID).isNotNull()).distinct())
     store = open_store(spark, output, "attrition-study")
-    store.publish(malformed_records=files.malformed, unidentified_records=files.rows.where(~has_id))
-    return run_study(materialize(files.rows.where(has_id).distinct()), store)
+    store.publish(malformed_records=malformed, unidentified_records=unidentified)
+    return run_study(staff, store, max_depth)

@@ -110,6 +110,15 @@ def test_study_reads_csv_files_with_camel_case_headers(spark, tmp_path):
     assert (comparison.n_train + comparison.n_test).tolist() == [labelled] * 3
 
 
+def test_study_without_an_id_column_keeps_equal_employees(spark, tmp_path):
+    staff = pd.DataFrame(datasets.awkward_staff()[:60] * 2).convert_dtypes()
+    staff.drop(columns="employee_number").to_csv(tmp_path / "staff.csv", index=False)
+    comparison = study.attrition_study_from_csv(spark, tmp_path / "staff.csv", tmp_path / "out")
+    labelled = staff.attrition.isin(["Yes", "No"]).sum()
+    assert frame(comparison).eval("n_train + n_test").tolist() == [labelled] * 3
+    assert TableStore(spark, tmp_path / "out").read("encoded_shape").first().n_rows == labelled
+
+
 def test_no_model_is_fitted_without_both_classes(spark, scant_dir):
     assert classifiers.attrition_logistic_factors(spark, scant_dir).collect() == []
     assert classifiers.attrition_risk_scoring(spark, scant_dir).collect() == []

@@ -6,7 +6,7 @@ from tallycast.plans.houses import listings, pricing, sql, study
 from tallycast.sources.store import TableStore
 from tallycast.streaming.pricing import stream_house_pricing
 from tests import brute_force
-from tests.helpers import assert_matches_sql, frame, sql_frame
+from tests.helpers import assert_matches_sql, frame, sql_frame, tuples
 
 
 def encoded_listings(data_dir: str) -> tuple[pd.DataFrame, np.ndarray]:
@@ -102,6 +102,22 @@ def test_study_reads_csv_files_without_ids(spark, tmp_path):
     assert set(malformed.file_name) == {"houses.csv"}
 
 
+def test_csv_listings_with_blank_or_shared_ids_stay_apart(spark, tmp_path):
+    # Made-up listings: three without an id, two that share one, and one true copy.
+    records = [",900,2", ",100,80", ",500,5", "7,300,9", "7,200,1", "7,200,1"]
+    (tmp_path / "houses.csv").write_text("\n".join(["listing_id,price,area", *records]))
+    study.house_price_study_from_csv(spark, tmp_path / "houses.csv", tmp_path / "out", max_depth=2)
+    store = TableStore(spark, tmp_path / "out")
+    houses = tuples(store.read("encoded_rows").select("price", "area"))
+    assert sorted(houses) == [(100, 80), (200, 1), (300, 9), (500, 5), (900, 2)]
+    assert store.read("shape").first().n_duplicates == 1
+
+
+def test_the_depth_of_the_forest_is_an_argument(spark, awkward_dir):
+    stumps = frame(pricing.house_forest_predictions(spark, awkward_dir, max_depth=0))
+    assert stumps.predicted_price.nunique() == 1
+
+
 def test_listings_without_values_get_no_prices(spark, scant_dir):
     batch_jobs = (pricing.house_linear_predictions, pricing.house_forest_predictions)
     for job in (*batch_jobs, stream_house_pricing):
