@@ -8,7 +8,9 @@ retention job what can go. One job at a time may write to a store.
 """
 
 import copy
+import itertools
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -22,6 +24,7 @@ from tallycast.runtime import fresh_folder, run_together
 from tallycast.sources.files import Files
 
 _MONTH = "stored_month"
+FOLDERS_PER_FOLD = 8
 
 
 class _Tables:
@@ -44,14 +47,12 @@ class _Tables:
 
     def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
         """A table. If it is kept by month, `months` ('2023-01') limits which files are read."""
-        table = self._state["tables"][name]
-        schema = StructType.fromJson(table["schema"])
-        paths = [
-            f"{self.root}/{folder}"
-            for folder in table["folders"]
-            if months is None or _month_of(folder) in months
-        ]
-        return self.spark.read.schema(schema).parquet(*paths)
+        folders = self._state["tables"][name]["folders"]
+        return self._read(name, [f for f in folders if months is None or _month_of(f) in months])
+
+    def _read(self, name: str, folders: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._state["tables"][name]["schema"]))
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
 
 
 class TableStore(_Tables):
@@ -102,8 +103,7 @@ class Update(_Tables):
     def replace(self, name: str, rows: DataFrame, by_month_of: str | None = None) -> DataFrame:
         """Make `rows` the table's whole content, and return them as read back.
 
-        With `by_month_of`, the table is kept in a folder per month of that date column. Replacing
-        a table by its own rows compacts the many folders that appending leaves.
+        With `by_month_of`, the table is kept in a folder per month of that date column.
         """
         self._set(name, rows, self._write(name, rows, by_month_of))
         return self.read(name)
@@ -114,8 +114,33 @@ class Update(_Tables):
         return dict(zip(tables, run_together(self.spark, *writes)))
 
     def append(self, name: str, rows: DataFrame, by_month_of: str | None = None) -> None:
-        """Add rows without touching the stored ones."""
+        """Add rows in a new folder.
+
+        Eight folders of one generation are folded into one of the next, so after n appends a month
+        has about log n folders, and each row has been rewritten about log n times.
+        """
         self._set(name, rows, self._folders(name) + self._write(name, rows, by_month_of))
+        for generation in itertools.count():
+            peers = defaultdict(list)
+            for folder in self._folders(name):
+                if folder.startswith(f"{name}/{generation}-"):
+                    peers[by_month_of and _month_of(folder)].append(folder)
+            due = {f for group in peers.values() if len(group) >= FOLDERS_PER_FOLD for f in group}
+            if not due:
+                return
+            folded = self._write(name, self._read(name, due), by_month_of, generation + 1)
+            self._set(name, rows, [f for f in self._folders(name) if f not in due] + folded)
+
+    def replace_months(
+        self, name: str, rows: DataFrame, by_month_of: str, months: Collection[str]
+    ) -> None:
+        """Make `rows` the whole content of some months. The other months keep their files."""
+        untouched = [folder for folder in self._folders(name) if _month_of(folder) not in months]
+        self._set(name, rows, untouched + self._write(name, rows, by_month_of))
+
+    def clear(self, name: str) -> None:
+        """Leave a table without rows."""
+        self._set(name, self.read(name), [])
 
     def merge(
         self,
@@ -132,9 +157,10 @@ class Update(_Tables):
         months = months_in(changes, by_month_of) if by_month_of else None
         if name in self.table_names:
             changes = self.read(name, months).unionByName(changes)
-        untouched = [f for f in self._folders(name) if by_month_of and _month_of(f) not in months]
-        merged = combine(changes)
-        self._set(name, merged, untouched + self._write(name, merged, by_month_of))
+        if by_month_of:
+            self.replace_months(name, combine(changes), by_month_of, months)
+        else:
+            self.replace(name, combine(changes))
 
     def _folders(self, name: str) -> list[str]:
         return self._state["tables"].get(name, {}).get("folders", [])
@@ -143,8 +169,10 @@ class Update(_Tables):
         self._state["tables"][name] = {"schema": rows.schema.jsonValue(), "folders": folders}
         self.changed.add(name)
 
-    def _write(self, name: str, rows: DataFrame, by_month_of: str | None = None) -> list[str]:
-        folder = f"{name}/{uuid.uuid4().hex}"
+    def _write(
+        self, name: str, rows: DataFrame, by_month_of: str | None, generation: int = 0
+    ) -> list[str]:
+        folder = f"{name}/{generation}-{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
         if by_month_of is None:
             rows.write.parquet(path)

@@ -1,7 +1,9 @@
 """Tables that are kept up to date by successive batch loads."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,21 +14,36 @@ from tallycast.operators.aggregates import with_keys
 from tallycast.plans.retail.lines import STORE, prepare_lines, total_sales
 from tallycast.plans.retail.targets import latest_revisions, not_withdrawn
 from tallycast.runtime import materialize
-from tallycast.sources.store import TableStore, open_store
+from tallycast.sources.store import TableStore, months_in, open_store
 from tallycast.sources.tables import read_table
 from tallycast.streaming.sales import STORED_AMOUNT
 
+Span = tuple[int, int]
 
-def even_spans(df: DataFrame, position: Column, count: int) -> Iterator[tuple[int, int]]:
+
+def even_spans(df: DataFrame, position: Column, count: int) -> Iterator[Span]:
     """Cut the range of an integer column into `count` spans, each from a start to before an end."""
     lowest, highest = df.agg(F.zeroifnull(F.min(position)), F.zeroifnull(F.max(position))).first()
     return pairwise(lowest + (highest + 1 - lowest) * cut // count for cut in range(count + 1))
 
 
-def _recorded_in(start: int, end: int) -> Column:
-    first = F.timestamp_micros(F.lit(start))
-    last = F.timestamp_micros(F.lit(end - 1))
-    return F.col("recorded_at").between(first, last)
+def _recorded_in(spans: Iterable[Span]) -> Column:
+    def within(start: int, end: int) -> Column:
+        first, last = (F.timestamp_micros(F.lit(moment)) for moment in (start, end - 1))
+        return F.col("recorded_at").between(first, last)
+
+    return reduce(or_, (within(*span) for span in spans), F.lit(False))
+
+
+def _joined(spans: Iterable[Span]) -> list[Span]:
+    """The fewest spans that cover the same time, so that their list does not grow load by load."""
+    joined = []
+    for start, end in sorted(map(tuple, spans)):
+        if joined and start <= joined[-1][1]:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((start, end))
+    return joined
 
 
 def _add_months(months: DataFrame) -> DataFrame:
@@ -34,34 +51,57 @@ def _add_months(months: DataFrame) -> DataFrame:
         F.sum("n_lines").alias("n_lines"),
         total("total_sales").cast(STORED_AMOUNT).alias("total_sales"),
         F.max("last_recorded_at").alias("last_recorded_at"),
+        F.bit_xor("id_digest").alias("id_digest"),
     )
 
 
-def merge_sales_load(store: TableStore, raw: DataFrame, start: int, end: int) -> None:
-    """Add the lines recorded from `start` to before `end` (Unix microseconds) to `monthly_sales`.
-
-    Copies of a line share its booking time and hence its load. Finished spans are committed with
-    the table and left out of later loads, so loads may repeat, overlap or come in any order.
-    For the same reason, `raw` must already hold every line of the span.
-    """
-    finished = [tuple(span) for span in store.notes.get("finished_loads", [])]
-    if (start, end) in finished:
-        return
-    load = with_keys(raw, STORE).where(_recorded_in(start, end))
-    for earlier_start, earlier_end in finished:
-        if earlier_start < end and start < earlier_end:
-            load = load.where(~_recorded_in(earlier_start, earlier_end))
-    load = load.select("row_id", *STORE, "order_date", "sales_amount", "recorded_at")
-    months = prepare_lines(load, identity="row_id").select(
+def _monthly_sales(raw: DataFrame) -> DataFrame:
+    """Raw lines summed per store and month, with a digest of their ids that loads can add to."""
+    raw = raw.select("row_id", *STORE, "order_date", "sales_amount", "recorded_at")
+    months = prepare_lines(with_keys(raw, STORE), identity="row_id").select(
         *STORE,
         MONTH.label(F.col("order_date")).alias("month_start"),
         F.lit(1).alias("n_lines"),
         F.col("sales_amount").alias("total_sales"),
         F.col("recorded_at").alias("last_recorded_at"),
+        F.xxhash64("row_id").alias("id_digest"),
     )
+    return _add_months(months)
+
+
+def merge_sales_load(store: TableStore, raw: DataFrame, start: int, end: int) -> None:
+    """Add the lines recorded from `start` to before `end` (Unix microseconds) to `monthly_sales`.
+
+    Copies of a line share its booking time and hence its load. Finished spans are committed with
+    the table and left out of later loads, so loads may repeat, overlap or come in any order. Lines
+    that turn up inside a finished span are picked up by `restate_changed_months`.
+    """
+    finished = _joined(store.notes.get("finished_loads", []))
+    extended = _joined([*finished, (start, end)])
+    if extended == finished:
+        return
+    load = raw.where(_recorded_in([(start, end)]) & ~_recorded_in(finished))
     with store.update() as update:
-        update.merge("monthly_sales", materialize(_add_months(months)), _add_months, "month_start")
-        update.notes["finished_loads"] = [*finished, (start, end)]
+        update.merge("monthly_sales", materialize(_monthly_sales(load)), _add_months, "month_start")
+        update.notes["finished_loads"] = extended
+
+
+def restate_changed_months(store: TableStore, raw: DataFrame) -> None:
+    """Rebuild the months whose lines within the finished spans differ from those loaded.
+
+    This compares the number and the id digest of each month's lines, so it reads the ids and dates
+    of all finished spans. A late copy changes neither.
+    """
+    if not (finished := store.notes.get("finished_loads")):
+        return
+    current = _monthly_sales(raw.where(_recorded_in(finished)))
+    stored = store.read("monthly_sales").withColumn("n_lines", -F.col("n_lines"))
+    differences = current.unionByName(stored).groupBy("month_start")
+    differences = differences.agg(F.sum("n_lines").alias("n"), F.bit_xor("id_digest").alias("ids"))
+    if months := months_in(differences.where("n != 0 OR ids != 0"), "month_start"):
+        rebuilt = current.where(F.col("month_start").isin([f"{month}-01" for month in months]))
+        with store.update() as update:
+            update.replace_months("monthly_sales", rebuilt, "month_start", months)
 
 
 def monthly_sales_incremental_merge(
@@ -69,13 +109,16 @@ def monthly_sales_incremental_merge(
 ) -> DataFrame:
     """Bring `monthly_sales` per store up to date in `loads` steps, cut by booking time.
 
-    A late line restates the month of its order. Months that a load does not touch keep their files.
+    A late line restates the month of its order, even if it was booked before the last run. Months
+    that no new line touches keep their files.
     """
     raw = read_table(spark, data_dir, "retail_lines")
     store = open_store(spark, output, "monthly-sales")
+    restate_changed_months(store, raw)
     for start, end in even_spans(raw, F.unix_micros("recorded_at"), loads):
         merge_sales_load(store, raw, start, end)
-    return store.read("monthly_sales").withColumn("total_sales", total_sales("total_sales"))
+    months = store.read("monthly_sales").drop("id_digest")
+    return months.withColumn("total_sales", total_sales("total_sales"))
 
 
 def upsert_plan_revisions(store: TableStore, revisions: DataFrame) -> None:

@@ -1,8 +1,7 @@
 """Sales figures that stay current as order lines arrive, in any order and however late.
 
 There is no watermark, because no line may be dropped. The stream's state only remembers which lines
-it has seen. Each batch is summed on its own and added to the stored totals, so a batch costs what
-it changes rather than what has been stored.
+it has seen. Each batch is summed on its own and added to the stored totals.
 """
 
 from collections.abc import Sequence
@@ -17,11 +16,12 @@ from tallycast.operators.anomalies import zscore_anomalies
 from tallycast.operators.reshaping import stack
 from tallycast.operators.series import resample
 from tallycast.plans.retail.lines import PRODUCT, parse_dates, total_sales, week_end
-from tallycast.sources.store import Update, open_store
+from tallycast.sources.store import TableStore, Update, open_store
 from tallycast.sources.tables import stream_table
 from tallycast.streaming.batches import cached, first_arrivals, maintain
 
 REGION = ("sales_region",)
+BATCHES_PER_FOLD = 16
 
 STORED_AMOUNT = "decimal(28,4)"
 """Stored totals stay exact, so that the order and the cuts of the batches cannot show in them."""
@@ -53,17 +53,40 @@ def _weekly_changes(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _upsert_product_weeks(update: Update, lines: DataFrame) -> None:
-    with cached(_weekly_changes(lines, PRODUCT)) as changes:
+    """Write only the changed weeks. Now and then, and at first, fold them into their months."""
+    changes = _weekly_changes(lines, PRODUCT)
+    waiting = update.notes.get("batches_since_fold", BATCHES_PER_FOLD) + 1
+    if waiting < BATCHES_PER_FOLD:
+        update.append("weekly_changes", changes)
+        update.notes["batches_since_fold"] = waiting
+        return
+    if "weekly_changes" in update.table_names:
+        changes = changes.unionByName(update.read("weekly_changes"))
+        update.clear("weekly_changes")
+    with cached(changes):
         update.merge("weekly_sales", changes, lambda rows: _add_weeks(rows, PRODUCT), "week_end")
+    update.notes["batches_since_fold"] = 0
+
+
+def current_weekly_sales(store: TableStore) -> DataFrame:
+    """What `stream_weekly_sales` has stored: `weekly_sales` with `weekly_changes` added to it."""
+    weeks = store.read("weekly_sales")
+    if store.notes.get("batches_since_fold"):
+        weeks = _add_weeks(weeks.unionByName(store.read("weekly_changes")), PRODUCT)
+    return weeks.withColumn("total_sales", total_sales("total_sales"))
 
 
 def stream_weekly_sales(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep `weekly_sales` per product current. A late line goes to the week of its order."""
+    """Keep weekly sales per product current. A late line goes to the week of its order.
+
+    A batch adds a row to `weekly_changes` per product and week that it changes, and every sixteenth
+    folds these into `weekly_sales`. `current_weekly_sales` reads the two as one table.
+    """
     lines = first_arrivals(_arriving_lines(spark, data_dir, PRODUCT), ["row_id"])
     store = maintain(lines, open_store(spark, output, "weekly-sales"), _upsert_product_weeks, every)
-    return store.read("weekly_sales").withColumn("total_sales", total_sales("total_sales"))
+    return current_weekly_sales(store)
 
 
 def _revise_alerts(update: Update, lines: DataFrame) -> None:

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,6 +148,41 @@ def test_a_load_rewrites_only_the_months_that_it_touches(spark, tmp_path):
     assert not any(folder in file for folder in unused for file in after.inputFiles())
 
 
+def test_a_file_booked_inside_a_finished_load_restates_its_month(spark, tmp_path):
+    def booked(day: date, amount: int, after_days: int) -> dict:
+        return line(day, amount, recorded_at=datasets.EPOCH + timedelta(after_days))
+
+    january, february = date(2020, 1, 9), date(2020, 2, 9)
+    lines = numbered([booked(february, 2, 90), booked(january, 1, 0), booked(february, 50, 40)])
+    data_dir, output = write_tables(tmp_path / "in", retail_lines=lines[:2]), tmp_path / "out"
+    before = loads.monthly_sales_incremental_merge(spark, data_dir, output).inputFiles()
+    add_file(data_dir, "retail_lines", lines[1:])
+    after = loads.monthly_sales_incremental_merge(spark, data_dir, output)
+    assert_matches_sql(after, sql.MONTHLY_SALES_INCREMENTAL_MERGE, data_dir)
+    kept = set(before) & set(after.inputFiles())
+    assert [Path(file).parent.name for file in kept] == ["stored_month=2020-01"]
+    again = loads.monthly_sales_incremental_merge(spark, data_dir, output)
+    assert sorted(again.inputFiles()) == sorted(after.inputFiles())
+
+
+def test_weekly_batches_write_what_they_change_until_they_are_folded_in(spark, tmp_path):
+    def rows_written() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in output.glob("weekly*/**/*.parquet"))
+
+    lines = numbered([line(date(2020, 1, 9), product_id=n % 500) for n in range(520)])
+    data_dir, output = write_tables(tmp_path / "in", retail_lines=lines[:500]), tmp_path / "out"
+    sales.stream_weekly_sales(spark, data_dir, output)
+    costs = []
+    for late in lines[500:]:
+        add_file(data_dir, "retail_lines", [late])
+        before = rows_written()
+        weeks = sales.stream_weekly_sales(spark, data_dir, output)
+        costs.append(rows_written() - before)
+        assert len({Path(file).parent for file in weeks.inputFiles()}) <= 9
+    assert costs == [1] * 7 + [9] + [1] * 7 + [500] + [1] * 4
+    assert_matches_sql(weeks, sql.STREAM_WEEKLY_SALES, data_dir)
+
+
 def test_plan_loads_may_come_in_any_order(spark, awkward_dir, tmp_path):
     revisions, store = read_table(spark, awkward_dir, "demand_plans"), TableStore(spark, tmp_path)
     for start, end in reversed(list(loads.even_spans(revisions, F.col("plan_id"), 3))):

@@ -32,6 +32,21 @@ def test_replacing_deletes_nothing_and_lists_what_is_unused(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_appended_folders_are_folded_month_by_month(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallycast.sources.store.FOLDERS_PER_FOLD", 2)
+    store = TableStore(spark, tmp_path)
+    for number, month in enumerate([1, 1, 2, 1, 1, 1]):
+        rows = spark.sql(f"SELECT {number} AS n, make_date(2020, {month}, 5) AS day")
+        with store.update() as update:
+            update.append("days", rows, by_month_of="day")
+    assert sorted(row.n for row in store.read("days").collect()) == list(range(6))
+    assert [len(store.read("days", [m]).inputFiles()) for m in ("2020-01", "2020-02")] == [2, 1]
+
+
+def test_a_default_output_folder_is_logged(spark, caplog):
+    assert runtime.fresh_folder(spark, "report") in caplog.text
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     first, second = TableStore(spark, tmp_path), TableStore(spark, tmp_path)
     with first.update() as update:
