@@ -3,9 +3,11 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.functions.columns import named
+
 DAY_FIRST_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 MONTH_NAMES = (
@@ -35,6 +37,13 @@ def parse_date(text: Column, strict: bool = False) -> Column:
     return F.coalesce(date, F.when(text != "", complaint))
 
 
+def date_column(df: DataFrame, name: str) -> Column:
+    """A column as dates: dates and timestamps are cast, and anything else is read as d/M/yyyy."""
+    if df.schema[name].dataType.typeName() in ("date", "timestamp", "timestamp_ntz"):
+        return named(name).cast("date")
+    return parse_date(named(name).cast("string"))
+
+
 def _label_at(index: Column, labels: Sequence[str | int]) -> Column:
     return F.get(F.lit(list(labels)), index)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.columns import columns_of_kind, kind_of, known, named, record
-from tallycast.functions.dates import parse_date
+from tallycast.functions.dates import date_column
 from tallycast.functions.numbers import percent, total
 from tallycast.operators.distributions import describe_columns, placeholder_rows
 from tallycast.operators.ordering import arg_max
@@ -121,12 +121,12 @@ def describe_all(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
 
 
 def validate_dates(df: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
-    """Per day-first text column: how many values are valid, missing and invalid, their range,
-    and the invalid value with the smallest `row_id`. One pass."""
+    """Per column of dates or day-first text: how many values are valid, missing and invalid, their
+    range, and the invalid value with the smallest `row_id`. One pass."""
     parsed = df.select(
         named(row_id).alias("row_id"),
-        *(named(name).alias(f"text_{index}") for index, name in enumerate(columns)),
-        *(parse_date(named(name)).alias(f"date_{index}") for index, name in enumerate(columns)),
+        *(named(name).cast("string").alias(f"text_{index}") for index, name in enumerate(columns)),
+        *(date_column(df, name).alias(f"date_{index}") for index, name in enumerate(columns)),
     )
     reports = []
     for index, name in enumerate(columns):

@@ -57,16 +57,19 @@ def sales_date_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.validate_dates(lines, DATE_COLUMNS, "row_id")
 
 
+def _upload_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    text = uploads.decoded(F.col("dataset") == "retail")
+    return uploads.split_records(read_table(spark, data_dir, "csv_uploads"), text, ["dataset"])
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, fill counts and narrowest types of each uploaded dataset, from all records."""
-    text = uploads.decoded(F.col("dataset") == "retail")
-    return uploads.infer_columns(read_table(spark, data_dir, "csv_uploads"), text, ["dataset"])
+    return uploads.infer_columns(_upload_records(spark, data_dir), ["dataset"])
 
 
 def upload_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, records and columns of each uploaded dataset, also of those that no job loads."""
-    text = uploads.decoded(F.col("dataset") == "retail")
-    records = uploads.split_records(read_table(spark, data_dir, "csv_uploads"), text, ["dataset"])
+    records = _upload_records(spark, data_dir)
     return records.groupBy("dataset").agg(
         F.count_if(F.col("record_number") == 0).alias("n_files"),
         F.count_if(F.col("record_number") > 0).alias("n_records"),

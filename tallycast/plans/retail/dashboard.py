@@ -20,13 +20,13 @@ from tallycast.plans.retail.lines import (
     DIMENSIONS,
     SUB_CATEGORY,
     avg_order_value,
+    daily_totals,
     n_weeks,
     order_lines,
     parse_dates,
     parsed_lines,
     prepare_lines,
     sales_by,
-    sales_figures,
     total_sales,
     week_end,
 )
@@ -42,11 +42,16 @@ def overview_page(lines: DataFrame, with_repeats: DataFrame | None = None) -> Da
     """Headline figures at three grains: 'all', each observed 'year', and every 'month' between.
 
     Lines without an `order_id` column each count as an order; without `profit`, profit is null.
-    Orders are counted on `with_repeats` if it is given, which spares dropping the repeats twice.
+    Orders are counted on `with_repeats` if it is given, which spares dropping the repeats twice;
+    `lines` may then be their `daily_totals`.
     """
     has_profit = "profit" in lines.columns
     months = lines.groupBy(MONTH.label(F.col("order_date")).alias("period")).agg(
-        *sales_figures(), (total("profit") if has_profit else F.lit(0)).alias("total_profit")
+        F.min("order_date").alias("first_date"),
+        F.max("order_date").alias("last_date"),
+        (F.sum("n_lines") if "n_amounts" in lines.columns else F.count("*")).alias("n_lines"),
+        total("sales_amount").alias("total_sales"),
+        (total("profit") if has_profit else F.lit(0)).alias("total_profit"),
     )
     months = fill_gaps(months, MONTH).withColumnRenamed("period", "month")
     figures = (
@@ -139,11 +144,12 @@ def segments_page(lines: DataFrame, clusters: int = 4) -> DataFrame:
     return located.select(*points.rows.columns, "cluster", "pc1", "pc2")
 
 
-def _publish_overview(update: Update, lines: DataFrame) -> None:
-    overview = materialize(overview_page(lines))
+def _publish_overview(update: Update, days: DataFrame, lines: DataFrame) -> None:
+    overview = materialize(overview_page(days, with_repeats=lines))
     grain = F.col("grain")
     # Aggregated, so that the cards show zeros when there are no lines.
-    cards = (total(name).alias(name) for name in ("total_sales", "n_orders", "avg_order_value"))
+    figures = ("total_sales", "n_orders", "avg_order_value", "n_lines")
+    cards = (total(name).alias(name) for name in figures)
     update.replace_all(
         kpis=overview.where(grain == "all").agg(*cards),
         yearly=overview.where(grain == "year").drop("grain"),
@@ -156,21 +162,26 @@ def _publish_forecasts(update: Update, lines: DataFrame) -> None:
     update.replace("forecasts", future.drop("kind", "status", "actual"))
 
 
+def publish_pages(update: Update, lines: DataFrame) -> None:
+    """Write every page's tables. The lines are read twice: for daily totals and for orders."""
+    days = daily_totals(lines)
+    run_together(
+        update.spark,
+        lambda: _publish_overview(update, days, lines),
+        lambda: _publish_forecasts(update, days),
+        lambda: update.replace("breakdown", breakdown(days)),
+        lambda: update.replace("weeks", anomaly_page(days)),
+        lambda: update.replace("segments", segments_page(days)),
+    )
+
+
 def refresh(raw: DataFrame, store: TableStore, identity: str | None = None) -> DataFrame:
     """Publish the prepared lines and every page's tables at once, and count their stored rows.
 
     Viewers see the earlier tables until all new ones are written; see `sources.store`.
     """
     with store.update() as update:
-        lines = update.replace("lines", prepare_lines(raw, identity))
-        run_together(
-            raw.sparkSession,
-            lambda: _publish_overview(update, lines),
-            lambda: _publish_forecasts(update, lines),
-            lambda: update.replace("breakdown", breakdown(lines)),
-            lambda: update.replace("weeks", anomaly_page(lines)),
-            lambda: update.replace("segments", segments_page(lines)),
-        )
+        publish_pages(update, update.replace("lines", prepare_lines(raw, identity)))
     sizes = {name: store.read(name).agg(F.count("*").alias("n_rows")) for name in update.changed}
     return stack_tagged("table_name", sizes)
 

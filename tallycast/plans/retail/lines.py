@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.functions.dates import MONTH, Grain, days_between, parse_date
+from tallycast.functions.columns import known
+from tallycast.functions.dates import MONTH, Grain, calendar_fields, date_column, days_between
 from tallycast.functions.numbers import ratio, total
 from tallycast.operators.aggregates import with_keys
 from tallycast.operators.cleaning import deduplicate
 from tallycast.operators.profiling import validate_dates
-from tallycast.operators.series import pack, resample
+from tallycast.operators.series import pack, resample, roll_up
 from tallycast.runtime import materialize
 from tallycast.sources.store import open_store
 from tallycast.sources.tables import read_table
@@ -25,9 +26,9 @@ SUB_CATEGORY = ("sub_category",)
 
 
 def parse_dates(raw: DataFrame) -> DataFrame:
-    """Parse the date columns that `raw` has. Text that is no real day-first date becomes null."""
+    """Make dates of the date columns in `raw`. Text that is no real day-first date becomes null."""
     present = [name for name in DATE_COLUMNS if name in raw.columns]
-    return raw.withColumns({name: parse_date(F.col(name)) for name in present})
+    return raw.withColumns({name: date_column(raw, name) for name in present})
 
 
 def prepare_lines(raw: DataFrame, identity: str | None = None) -> DataFrame:
@@ -61,11 +62,37 @@ def order_lines(
     return prepare_lines(with_keys(raw, keys), identity="row_id")
 
 
+def with_calendar(lines: DataFrame) -> DataFrame:
+    """Add the order's year, quarter, month, month name, ISO week, day name and season."""
+    names = {"year": "order_year", "quarter": "order_quarter", "month": "order_month"}
+    fields = calendar_fields(F.col("order_date"))
+    return lines.withColumns({names.get(name, name): field for name, field in fields.items()})
+
+
+def daily_totals(lines: DataFrame) -> DataFrame:
+    """Prepared lines summed by day, region, category and sub-category, and checkpointed.
+
+    This small table can stand in for the lines wherever sales are only added up by these columns.
+    """
+    amount = known(lines, "sales_amount")
+    days = lines.groupBy("order_date", *DIMENSIONS, *SUB_CATEGORY).agg(
+        total(amount).alias("sales_amount"),
+        F.count("*").alias("n_lines"),
+        F.count(amount).alias("n_amounts"),
+        *([total("profit").alias("profit")] if "profit" in lines.columns else []),
+    )
+    return materialize(days)
+
+
 def sales_by(
     lines: DataFrame, grain: Grain, keys: Sequence[str] = (), fill: bool = True
 ) -> DataFrame:
-    """Sales per key and period of the order date."""
-    return resample(lines, "order_date", "sales_amount", grain, keys, fill)
+    """Sales per key and period of the order date, from prepared lines or their `daily_totals`."""
+    if "n_amounts" not in lines.columns:
+        return resample(lines, "order_date", "sales_amount", grain, keys, fill)
+    days = lines.select(*keys, "order_date", "sales_amount", "n_lines", "n_amounts")
+    series = with_keys(days, keys).toDF(*keys, "period", "value", "n_rows", "n_values")
+    return roll_up(series, grain, keys, fill)
 
 
 def sales_series(

@@ -1,29 +1,89 @@
-"""Loading a folder of retail exports into one table of order lines."""
+"""From retail exports to one table of order lines, and on to the dashboard's tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.operators.reshaping import stack_tagged
+from tallycast.plans.retail.dashboard import publish_pages
 from tallycast.runtime import materialize
 from tallycast.sources import uploads
-from tallycast.sources.store import open_store
+from tallycast.sources.csv import LATIN_1, column_name, read_records
+from tallycast.sources.store import TableStore, Update, open_store
 
+OPTIONAL_HEADERS = ("Order ID", "Profit")
 
-def load_exports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load the Latin-1 CSV files in a folder, and return each distinct dated line once.
 
-    Columns are matched by header, so files may lack some, such as Order ID or Profit. Writes the
-    `lines` table, and a `quarantine` table with every rejected record, its file and the reason.
-    Sending a file twice changes nothing in `lines`.
-    """
-    files = uploads.read_upload_folder(spark, folder)
-    records = materialize(uploads.retail_records(files, keep=["file_name"]))
-    lines = uploads.accepted_lines(records).withColumns(
+def _publish_lines(update: Update, records: DataFrame) -> DataFrame:
+    typed = uploads.retail_records(records, keep=["file_name"])
+    lines = uploads.accepted_lines(typed).withColumns(
         {
             "order_year": F.year("order_date"),
             "order_month": F.month("order_date"),
             "order_quarter": F.quarter("order_date"),
         }
     )
-    store = open_store(spark, output, "retail-load")
-    store.publish(lines=lines, quarantine=uploads.rejected_records(records))
-    return store.read("lines")
+    return update.replace_all(lines=lines, quarantine=uploads.rejected_records(typed))["lines"]
+
+
+def load_exports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the Latin-1 CSV files in a folder, and return each distinct dated line once.
+
+    Columns are matched by header, so files may lack some, such as Order ID or Profit. Writes the
+    `lines` table, and a `quarantine` table with every rejected record, its file and the reason.
+    Sending a file twice changes nothing in `lines`.
+    """
+    with open_store(spark, output, "retail-load").update() as update:
+        return _publish_lines(update, read_records(spark, folder, LATIN_1))
+
+
+def page_figures(store: TableStore) -> DataFrame:
+    """The rows of a published dashboard's tables, in one shape: table_name, segment and item."""
+
+    def rows(table: str, segment: Column, item: Column, *figures: str) -> tuple[str, DataFrame]:
+        stored = store.read(table)
+        stored = stored.where("n_lines > 0") if table == "kpis" else stored
+        labels = segment.alias("segment"), item.cast("string").alias("item")
+        return table, stored.select(*labels, *figures)
+
+    def day(name: str) -> Column:
+        return F.format_string("%04d-%02d-%02d", F.year(name), F.month(name), F.day(name))
+
+    everything, sales = F.lit("all"), "total_sales"
+    named_segment = F.concat_ws("=", "dimension", "segment")
+    tables = [
+        rows("kpis", everything, everything, sales, "n_orders"),
+        rows("yearly", everything, day("period_start"), sales),
+        rows("monthly", everything, day("period_start"), sales),
+        rows("breakdown", F.col("sales_region"), F.col("category"), sales),
+        rows("forecasts", named_segment, day("month_start"), "predicted"),
+        rows("weeks", everything, day("week_end"), sales, "is_anomaly"),
+        rows("segments", F.col("sub_category"), everything, sales, "cluster"),
+    ]
+    return stack_tagged("table_name", dict(tables))
+
+
+def _publish_dashboard(records: DataFrame, store: TableStore) -> DataFrame:
+    has = (F.bool_or(F.array_contains("header", header)) for header in OPTIONAL_HEADERS)
+    in_some_file = dict(zip(OPTIONAL_HEADERS, records.agg(*has).first()))
+    absent = [column_name(header) for header, found in in_some_file.items() if not found]
+    with store.update() as update:
+        publish_pages(update, _publish_lines(update, records).drop(*absent))
+    return page_figures(store)
+
+
+def dashboard_from_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load a folder of Latin-1 CSV files, publish all dashboard tables and return their figures.
+
+    The tables of `load_exports` and of all four pages appear together. If no file has order ids,
+    each line counts as an order.
+    """
+    records = read_records(spark, folder, LATIN_1)
+    return _publish_dashboard(records, open_store(spark, output, "dashboard"))
+
+
+def dashboard_from_uploads(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """`dashboard_from_csv` for the retail files that are stored in the uploads table."""
+    records = materialize(uploads.stored_records(spark, data_dir, "retail"))
+    return _publish_dashboard(records, open_store(spark, output, "dashboard"))

@@ -3,29 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.functions.dates import calendar_fields
-from tallycast.functions.numbers import currency_text, grouped_text, rounded_quotient
+from tallycast.functions.numbers import currency_text, grouped_text, rounded_quotient, total
 from tallycast.operators import aggregates
 from tallycast.operators.ordering import ranked, top_rows
-from tallycast.operators.reshaping import widen
+from tallycast.operators.reshaping import melt, widen
 from tallycast.plans.retail.lines import (
     STORE,
     avg_order_value,
     order_lines,
     parsed_lines,
+    prepare_lines,
     sales_figures,
     shipping_days,
     total_sales,
+    with_calendar,
 )
 from tallycast.sources.store import open_store
+from tallycast.sources.tables import read_table
+
+CALENDAR_FIELDS = ("order_year", "order_quarter", "month_name", "iso_week", "day_name", "season")
 
 
 def sales_calendar_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct dated line with its order's calendar fields and season, and shipping days."""
     lines = order_lines(spark, data_dir, "ship_date", "sales_amount")
-    enriched = lines.withColumns(calendar_fields(F.col("order_date"))).select("*", shipping_days())
-    names = {"year": "order_year", "quarter": "order_quarter", "month": "order_month"}
-    return enriched.withColumnsRenamed(names)
+    return with_calendar(lines).select("*", shipping_days())
+
+
+def sales_calendar_profile(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Lines and sales of each region and category by each calendar field, years falling together.
+
+    Writes `lines`: all prepared lines, with all their columns and the calendar fields.
+    """
+    raw = read_table(spark, data_dir, "retail_lines", as_stored=True)
+    store = open_store(spark, output, "calendar-profile")
+    store.publish(lines=with_calendar(prepare_lines(raw, identity="row_id")))
+    groups, sums = ["sales_region", "category"], ["n_lines", "total"]
+    days = store.read("lines").groupBy(*groups, "order_date")
+    days = days.agg(F.count("*").alias("n_lines"), total("sales_amount").alias("total"))
+    field = ("calendar_field", "field_value")
+    dated = with_calendar(aggregates.with_keys(days, groups))
+    return (
+        melt(dated, CALENDAR_FIELDS, "string", [*groups, *sums], field)
+        .groupBy(*groups, *field)
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .select(*groups, *field, "n_lines", total_sales("total"))
+    )
 
 
 def rank_categories(lines: DataFrame) -> DataFrame:

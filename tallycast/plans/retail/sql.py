@@ -78,6 +78,19 @@ SELECT row_id, order_date, ship_date, sales_amount, year(order_date)::INT AS ord
 FROM lines
 """
 
+SALES_CALENDAR_PROFILE = f"""WITH {LINES}, fields AS (
+    SELECT sales_region, category, sales_amount,
+        year(order_date)::VARCHAR AS order_year, quarter(order_date)::VARCHAR AS order_quarter,
+        monthname(order_date) AS month_name, weekofyear(order_date)::VARCHAR AS iso_week,
+        dayname(order_date) AS day_name,
+        ['Winter', 'Spring', 'Summer', 'Autumn'][month(order_date) % 12 // 3 + 1] AS season
+    FROM lines WHERE sales_region IS NOT NULL AND category IS NOT NULL)
+SELECT sales_region, category, calendar_field, field_value, count(*) AS n_lines,
+    coalesce(sum(sales_amount), 0)::DOUBLE AS total_sales
+FROM fields UNPIVOT (field_value FOR calendar_field
+    IN (order_year, order_quarter, month_name, iso_week, day_name, season))
+GROUP BY ALL"""
+
 CATEGORY_REVENUE_RANKING = f"""
 WITH {LINES}
 SELECT category, sum(amount)::DOUBLE AS total_sales,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.functions.dates import MONTH, WEEK, parse_date
+from tallycast.functions.dates import MONTH, WEEK, date_column
 from tallycast.functions.numbers import total
 from tallycast.operators import profiling
 from tallycast.operators.aggregates import total_by
@@ -15,17 +15,20 @@ from tallycast.plans.retail import forecasts, history, sales
 from tallycast.plans.retail.lines import (
     DATE_COLUMNS,
     ID_COLUMNS,
+    daily_totals,
     month_end,
     prepare_lines,
     sales_by,
     week_end,
+    with_calendar,
 )
 from tallycast.plans.retail.segments import publish_cluster_profiles
 from tallycast.plans.retail.unusual_weeks import publish_weekly_flags
 from tallycast.runtime import materialize, run_together
+from tallycast.sources.csv import LATIN_1, read_records
 from tallycast.sources.store import TableStore, Update, open_store
 from tallycast.sources.tables import read_table
-from tallycast.sources.uploads import read_raw_retail
+from tallycast.sources.uploads import raw_retail
 
 
 def _publish_profile(update: Update, raw: DataFrame, identity: str | None) -> None:
@@ -36,7 +39,7 @@ def _publish_profile(update: Update, raw: DataFrame, identity: str | None) -> No
         lambda: update.replace("column_summary", profiling.describe_all(raw, ID_COLUMNS)),
         lambda: update.replace_all(
             date_validation=profiling.validate_dates(numbered, DATE_COLUMNS, "row_id"),
-            undated_lines=raw.where(parse_date(F.col("order_date")).isNull()),
+            undated_lines=raw.where(date_column(raw, "order_date").isNull()),
             first_rows=numbered.orderBy("row_id").limit(10),
             shape=profiling.shape(raw, identity),
             missing_values=profiling.column_profile(raw),
@@ -76,17 +79,18 @@ def _publish_outlook(update: Update, lines: DataFrame) -> None:
 
 
 def _publish_analyses(update: Update, raw: DataFrame, identity: str | None) -> None:
-    lines = update.replace("lines", prepare_lines(raw, identity))
+    lines = update.replace("lines", with_calendar(prepare_lines(raw, identity)))
+    days = daily_totals(lines)
     run_together(
         raw.sparkSession,
-        lambda: publish_cluster_profiles(update, lines),
-        lambda: _publish_monthly(update, lines),
-        lambda: _publish_weekly(update, lines),
-        lambda: _publish_outlook(update, lines),
-        lambda: update.replace("category_sales", sales.rank_categories(lines)),
-        lambda: update.replace("region_years", sales.yearly_by_region(lines)),
+        lambda: publish_cluster_profiles(update, days),
+        lambda: _publish_monthly(update, days),
+        lambda: _publish_weekly(update, days),
+        lambda: _publish_outlook(update, days),
+        lambda: update.replace("category_sales", sales.rank_categories(days)),
+        lambda: update.replace("region_years", sales.yearly_by_region(days)),
+        lambda: update.replace("seasonality", sales.seasonality_tables(days)[1]),
         lambda: update.replace("shipping", sales.shipping_times(lines)),
-        lambda: update.replace("seasonality", sales.seasonality_tables(lines)[1]),
     )
 
 
@@ -135,10 +139,14 @@ def demand_study(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def demand_study_from_csv(
-    spark: SparkSession, path: str, output: str | None = None, is_latin_1: bool = True
+    spark: SparkSession, path: str, output: str | None = None, encoding: str = LATIN_1
 ) -> DataFrame:
-    """Run the retail demand study on CSV exports, whose headers may differ."""
-    files = read_raw_retail(spark, path, is_latin_1)
+    """Run the retail demand study on CSV exports, whose headers may differ.
+
+    Amounts are rounded to four places. Those that are no number count as missing, and are listed
+    in `unreadable_amounts`.
+    """
+    files = raw_retail(read_records(spark, path, encoding))
     store = open_store(spark, output, "demand-study")
-    store.publish(malformed_records=files.malformed)
+    store.publish(malformed_records=files.malformed, unreadable_amounts=files.unreadable_amounts)
     return run_study(files.rows, store)

@@ -1,20 +1,21 @@
-"""Reading CSV files that all have the same header, with Spark's own reader.
-
-For files whose headers differ, or that are stored in a table, see `uploads`.
-"""
+"""Reading CSV files with Spark's own reader, which streams them, so they may be of any size."""
 
+import csv
 import re
+from collections import defaultdict
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tallycast.functions.columns import named
+from tallycast.operators.reshaping import stack
 from tallycast.runtime import materialize
 from tallycast.sources.tables import SCHEMAS
 
 LATIN_1 = "ISO-8859-1"
+CSV_FILES = "*.[cC][sS][vV]{,.gz,.bz2}"
 
 # Headers whose column name is not simply the header in snake case.
 RENAMED_HEADERS = {"Region": "sales_region", "Sales": "sales_amount"}
@@ -70,3 +71,88 @@ def read_csv_as_table(spark: SparkSession, path: str, table: str, **options: obj
         rows=records.where(is_whole).select(*map(typed, inferred)),
         malformed=records.where(~is_whole).select("_file", "_record").toDF("file_name", "record"),
     )
+
+
+def _folder_reader(spark: SparkSession) -> DataFrameReader:
+    # Lines end at LF, so that a file may mix LF and CRLF and quoted line breaks stay as they are.
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=CSV_FILES, lineSep="\n")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Turn `position`, which runs without gaps within a file, into `record_number`, from 0."""
+    starts = rows.groupBy("file_path").agg(F.min("position").alias("first_position"))
+    # One row per file: no more than the listing that Spark holds in order to plan the scan.
+    return rows.join(F.broadcast(starts), "file_path").withColumn(
+        "record_number", F.col("position") - F.col("first_position")
+    )
+
+
+def _files_by_header(spark: SparkSession, folder: str, encoding: str) -> dict[tuple, list[str]]:
+    lines = (
+        _folder_reader(spark)
+        .text(folder)
+        .where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
+    )
+    firsts = _numbered(lines).where("record_number = 0")
+    files = defaultdict(list)
+    for path, line in firsts.select("file_path", F.col("value").cast("binary")).collect():
+        text = line.decode(encoding, "replace").partition("\r")[0]
+        files[tuple(next(csv.reader([text]))) or ("",)].append(path)
+    return files
+
+
+def _records_under(
+    spark: SparkSession, folder: str, encoding: str, header: tuple, paths: list[str]
+) -> DataFrame:
+    """The records of the files that have this header, less the CR that CRLF leaves on each."""
+    names = [f"field_{index}" for index in range(len(header))]
+    as_text = StructType([StructField(name, StringType()) for name in [*names, "record"]])
+    options = {"multiLine": True, "escape": '"', "columnNameOfCorruptRecord": "record"}
+    rows = _folder_reader(spark).csv(folder, as_text, encoding=encoding, **options)
+    *fields, last = (F.coalesce(name, F.lit("")) for name in names)
+    record = F.btrim("record", F.lit("\r\n"))
+    is_blank = record.eqNullSafe("") if fields else last == "\r"
+    fields.append(F.regexp_replace(last, r"\r\z", ""))
+    listed = ", ".join(f'"{path}"' for path in paths)
+    return (
+        rows.where(f"_metadata.file_path IN ({listed})")
+        .where(~is_blank)
+        .select(
+            "_metadata.file_path",
+            F.monotonically_increasing_id().alias("position"),
+            record.alias("record"),
+            F.when(F.col("record").isNull(), F.array(*fields)).otherwise(F.array()).alias("fields"),
+            F.lit(list(header)).alias("header"),
+        )
+    )
+
+
+def _quoted_if_needed(field: Column) -> Column:
+    quoted = F.format_string('"%s"', F.replace(field, F.lit('"'), F.lit('""')))
+    return F.when(field.rlike('[",\r\n]'), quoted).otherwise(field)
+
+
+def read_records(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
+    """Every record of the .csv, .csv.gz and .csv.bz2 files in and below a folder.
+
+    Files are grouped by their header line, since Spark's reader matches columns by position. The
+    columns are file_path, file_name, record_number (0 for the header), record (as text), fields
+    (none if there are too few or too many) and header. Blank lines are skipped, and a CR at the
+    end of a record's last field counts as part of the line end.
+    """
+    groups = _files_by_header(spark, str(folder), encoding) or {("",): [""]}
+    records = stack(
+        _records_under(spark, str(folder), encoding, header, paths)
+        for header, paths in groups.items()
+    )
+    name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
+    rewritten = F.array_join(F.transform("fields", _quoted_if_needed), ",")
+    return _numbered(materialize(records)).select(
+        "file_path",
+        F.url_decode(name).alias("file_name"),
+        "record_number",
+        F.coalesce("record", rewritten).alias("record"),
+        "fields",
+        "header",
+    )

@@ -1,19 +1,22 @@
-"""Reading uploaded CSV files, each under its own header, and accounting for every record.
+"""Typing the records of CSV files, each under its own header, and accounting for every one.
 
-Spark's CSV reader matches columns by position, cannot tell a missing field from an empty one and
-takes no bytes from a table. So each upload is a row with `file_bytes`, which built-in pattern
-functions cut into records and fields, all within the JVM.
+Records come from `csv.read_records` for files in a folder, and from `split_records` for uploads
+whose bytes are stored in a table, which Spark's CSV reader cannot take.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.functions.columns import distinct_names, named
 from tallycast.functions.dates import parse_date
-from tallycast.operators.reshaping import column_headings
+from tallycast.operators.ordering import running_totals
+from tallycast.operators.reshaping import column_headings, melt
 from tallycast.runtime import materialize, task_count
-from tallycast.sources.csv import LATIN_1, ParsedFiles, column_name
+from tallycast.sources.csv import LATIN_1, column_name
+from tallycast.sources.tables import read_table
 
 # RFC 4180, read leniently: a quote is special only where a field starts, and a lone CR is data.
 _QUOTED = r'"((?:[^"]++|"")*+)"?+'
@@ -38,6 +41,10 @@ def _amount(text: Column) -> Column:
     return F.when(text.rlike(_AMOUNT), text.try_cast("decimal(14,4)"))
 
 
+def _rounded_amount(text: Column) -> Column:
+    return _number(F.trim(text)).try_cast("decimal(14,4)")
+
+
 def _text(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
@@ -45,7 +52,9 @@ def _text(text: Column) -> Column:
 _READERS = {
     "bigint": _whole_number,
     "double": _number,
+    "decimal(38,0)": lambda text: text.try_cast("decimal(38,0)"),
     "decimal(14,4)": _amount,
+    "rounded": _rounded_amount,
     "date": parse_date,
     "string": _text,
 }
@@ -67,12 +76,12 @@ RETAIL_SCHEMA = {
 RETAIL_COLUMNS = [column_name(header) for header in RETAIL_SCHEMA]
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files in and below a folder, as rows of `file_name` and `file_bytes`."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.option("pathGlobFilter", "*.[cC][sS][vV]").load(str(folder))
-    name = F.substring_index("path", "/", -1)
-    return files.select(name.alias("file_name"), F.col("content").alias("file_bytes"))
+class RawRetail(NamedTuple):
+    """Raw lines, the records with a wrong field count, and the amounts that are no number."""
+
+    rows: DataFrame
+    malformed: DataFrame
+    unreadable_amounts: DataFrame
 
 
 def decoded(is_latin_1: Column) -> Column:
@@ -81,17 +90,18 @@ def decoded(is_latin_1: Column) -> Column:
     return F.when(is_latin_1, F.decode("file_bytes", LATIN_1)).otherwise(utf_8)
 
 
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-
-
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
+def _fields(record: Column) -> Column:
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.transform(fields, _unquoted)
+
+
 def split_records(uploads: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
-    """A row per record: `keep`, `record_number`, `record`, its still quoted `fields` and `header`.
+    """A row per record: `keep`, `record_number`, `record`, its `fields` and its file's `header`.
 
     Blank lines are skipped. Every upload, even an empty one, has a record 0: its header line.
     Only finding the records has to be done file by file. They are then dealt out in chunks, so that
@@ -101,7 +111,7 @@ def split_records(uploads: DataFrame, text: Column, keep: Sequence[str]) -> Data
     starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(_CHUNK))
     files = files.select(
         *keep,
-        F.transform(_fields(F.get("records", 0)), _unquoted).alias("header"),
+        _fields(F.get("records", 0)).alias("header"),
         F.transform(starts, lambda start: F.slice("records", start, _CHUNK)).alias("chunks"),
     )
     return (
@@ -118,29 +128,38 @@ def split_records(uploads: DataFrame, text: Column, keep: Sequence[str]) -> Data
     )
 
 
+def stored_records(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    """The records of one dataset's stored uploads. Retail files are Latin-1, the others UTF-8."""
+    files = read_table(spark, data_dir, "csv_uploads").where(F.col("dataset") == dataset)
+    return split_records(files, decoded(F.lit(dataset == "retail")), ["upload_id", "file_name"])
+
+
+def _field(header: str) -> Column:
+    return F.get("fields", F.array_position("header", header).cast("int") - 1)
+
+
+def _is_malformed() -> Column:
+    return F.size("fields") != F.size("header")
+
+
 def typed_records(
-    uploads: DataFrame, text: Column, schema: Mapping[str, str], keep: Sequence[str]
+    records: DataFrame,
+    schema: Mapping[str, str],
+    keep: Sequence[str],
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
-    """`split_records` with `is_malformed` and a column per entry of `schema` (header to type).
+    """`keep`, and a column per entry of `schema` (header to type), by default in snake case.
 
     Absent columns, empty fields and values that do not fit their type are null.
     """
-    described = [*keep, "record_number", "record"]
-    fields = {
-        header: F.get("fields", F.array_position("header", header).cast("int") - 1)
-        for header in schema
-    }
-    texts = split_records(uploads, text, keep).select(
-        *described,
-        (F.size("fields") != F.size("header")).alias("is_malformed"),
-        *(_unquoted(field).alias(column_name(header)) for header, field in fields.items()),
-    )
-    types = {column_name(header): kind for header, kind in schema.items()}
-    return texts.withColumns({name: _READERS[kind](F.col(name)) for name, kind in types.items()})
+    headers = dict(zip(names or map(column_name, schema), schema))
+    texts = records.select(*keep, *(_field(header).alias(name) for name, header in headers.items()))
+    typed = (_READERS[schema[header]](named(name)).alias(name) for name, header in headers.items())
+    return texts.select(*keep, *typed)
 
 
-def retail_records(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The typed records of Latin-1 retail exports, each with an `outcome`.
+def retail_records(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The typed records of retail exports, each with an `outcome`.
 
     That is 'header', 'malformed' (its field count differs from the header's), 'undated' (it has no
     real order date) or 'accepted'. Only rejected records keep their raw `record` text.
@@ -151,7 +170,9 @@ def retail_records(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
         .when(F.col("order_date").isNull(), "undated")
         .otherwise("accepted")
     )
-    records = typed_records(uploads, decoded(F.lit(True)), RETAIL_SCHEMA, keep)
+    described = [*keep, "record_number", "record", "is_malformed"]
+    records = records.withColumn("is_malformed", _is_malformed())
+    records = typed_records(records, RETAIL_SCHEMA, described)
     rejected_text = F.when(outcome.isin("malformed", "undated"), F.col("record"))
     return records.withColumns({"outcome": outcome, "record": rejected_text}).drop("is_malformed")
 
@@ -170,20 +191,17 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return rejected.drop(*RETAIL_COLUMNS).withColumnRenamed("outcome", "reason").hint("rebalance")
 
 
-def infer_columns(uploads: DataFrame, text: Column, keys: Sequence[str]) -> DataFrame:
-    """Per group of uploads and header field: counts of files, records and values, and a type.
+def infer_columns(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group of files and header field: counts of files, records and values, and a type.
 
     The type is the narrowest of 'empty', 'integer', 'decimal' and 'text' that holds every value.
     Records whose field count differs from their header's are ignored.
     """
     is_header = F.col("record_number") == 0
-    names = F.when(F.size("fields") == F.size("header"), F.array_distinct("header"))
+    names = F.when(~_is_malformed(), F.array_distinct("header"))
     field = F.element_at("fields", F.array_position("header", F.col("column_name")).cast("int"))
-    cells = (
-        split_records(uploads, text, keys)
-        .withColumn("column_name", F.explode(names))
-        .withColumn("value", F.when(~is_header, _text(_unquoted(field))))
-    )
+    cells = records.withColumn("column_name", F.explode(names))
+    cells = cells.withColumn("value", F.when(~is_header, _text(field)))
     value = F.col("value")
     breadth = F.when(value.isNull(), 0).when(value.rlike(_INTEGER), 1).when(value.rlike(_NUMBER), 2)
     types = F.lit(list(_INFERRED_TYPES))
@@ -195,22 +213,39 @@ def infer_columns(uploads: DataFrame, text: Column, keys: Sequence[str]) -> Data
     )
 
 
-def read_raw_retail(spark: SparkSession, folder: str, is_latin_1: bool = True) -> ParsedFiles:
+def _inferred_types(records: DataFrame) -> dict[str, str]:
+    return dict(column_headings(infer_columns(records).select("column_name", "inferred_type")))
+
+
+def inferred_table(records: DataFrame, file_key: str) -> DataFrame:
+    """The well-formed records, with a column per header that has values, as numbers or text.
+
+    First come `file_key` and a `record_number` that counts a file's well-formed records from 1.
+    """
+    whole = materialize(records.where(~_is_malformed()).drop("record"))
+    kinds = {"integer": "decimal(38,0)", "decimal": "double", "text": "string"}
+    schema = {name: kinds[kind] for name, kind in _inferred_types(whole).items() if kind in kinds}
+    place = [file_key, "record_number"]
+    names = distinct_names(schema, taken=[*place, "_count", "_count_total"])
+    typed = typed_records(whole.where("record_number > 0"), schema, place, names)
+    counted = running_totals(typed, [file_key], [F.col("record_number")], _count=F.lit(1))
+    return counted.select(file_key, F.col("_count").alias("record_number"), *map(named, names))
+
+
+def raw_retail(records: DataFrame) -> RawRetail:
     """Retail exports as raw lines: every column that any file has, and the dates still as text."""
-    files = read_upload_folder(spark, folder)
-    text = decoded(F.lit(is_latin_1))
-    found = column_headings(infer_columns(files, text, []).select("column_name", "inferred_type"))
-    inferred = {header: _INFERRED_TYPES[kind] for header, kind in found}
-    schema = {
-        header: "string" if kind == "date" else kind
-        for header, kind in RETAIL_SCHEMA.items()
-        if header in inferred
-    }
+    inferred = {header: _INFERRED_TYPES[kind] for header, kind in _inferred_types(records).items()}
+    lenient = {"date": "string", "decimal(14,4)": "rounded"}
+    schema = {h: lenient.get(kind, kind) for h, kind in RETAIL_SCHEMA.items() if h in inferred}
     schema |= {header: kind for header, kind in inferred.items() if header not in schema}
-    records = typed_records(files, text, schema, keep=["file_name"]).where("record_number > 0")
-    is_malformed = F.col("is_malformed")
-    records = materialize(records.withColumn("record", F.when(is_malformed, F.col("record"))))
-    return ParsedFiles(
-        rows=records.where(~is_malformed).select(*map(column_name, schema)),
-        malformed=records.where(is_malformed).select("file_name", "record"),
+    whole = records.where(~_is_malformed() & (F.col("record_number") > 0))
+
+    place = ["file_name", "record_number"]
+    amounts = typed_records(whole, {"Sales": "string", "Profit": "string"}, place)
+    amounts = melt(amounts, ["sales_amount", "profit"], "string", place, ("column_name", "text"))
+    text = F.col("text")
+    return RawRetail(
+        rows=materialize(typed_records(whole, schema, keep=[])),
+        malformed=records.where(_is_malformed()).select("file_name", "record"),
+        unreadable_amounts=amounts.where(text.isNotNull() & _rounded_amount(text).isNull()),
     )

@@ -29,13 +29,16 @@ def upload_ledger(records: DataFrame) -> DataFrame:
 def _add_new_lines(update: Update, records: DataFrame) -> None:
     lines = uploads.accepted_lines(records)
     if "lines" in update.table_names:
-        # A copy has the same order date, so only the batch's months need to be searched.
-        lines = lines.subtract(update.read("lines", months_in(records, "order_date")))
+        # A copy has the same order date. The calendar bounds the number of the batch's dates.
+        dates = F.broadcast(records.select("order_date").distinct())
+        stored = update.read("lines", months_in(records, "order_date"))
+        lines = lines.subtract(stored.join(dates, "order_date", "left_semi").select(*lines.columns))
     update.append("lines", lines, by_month_of="order_date")
 
 
 def _ingest(update: Update, files: DataFrame) -> None:
-    with cached(uploads.retail_records(files, keep=UPLOAD)) as records:
+    texts = uploads.split_records(files, uploads.decoded(is_latin_1=F.lit(True)), UPLOAD)
+    with cached(uploads.retail_records(texts, keep=UPLOAD)) as records:
         # The ledger goes first and fills the cache, so that the files are parsed only once.
         update.append("ledger", upload_ledger(records))
         run_together(

@@ -38,6 +38,7 @@ EXACT_JOBS = {
     ratings.risk_roc_curve: staff_sql.RISK_ROC_CURVE,
     ratings.risk_rater_comparison: staff_sql.RISK_RATER_COMPARISON,
     sales.sales_calendar_enrichment: retail_sql.SALES_CALENDAR_ENRICHMENT,
+    sales.sales_calendar_profile: retail_sql.SALES_CALENDAR_PROFILE,
     sales.category_revenue_ranking: retail_sql.CATEGORY_REVENUE_RANKING,
     sales.top_products: retail_sql.TOP_PRODUCTS,
     sales.region_growth_consistency: retail_sql.REGION_GROWTH_CONSISTENCY,

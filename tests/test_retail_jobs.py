@@ -134,3 +134,22 @@ def test_the_command_line_runs_the_study_on_csv_files(spark, tmp_path, capsys):
     assert "undated_lines" in capsys.readouterr().out.split()
     cli.main(["show", output, "undated_lines"])
     assert "pending" in capsys.readouterr().out
+
+
+def test_long_decimals_are_rounded_and_unreadable_amounts_listed(spark, tmp_path):
+    # A made-up export, as a program that prints floating-point numbers would write it.
+    amounts = ["731.9399999999999", "1e2", "tbd", "99999999999", ""]
+    records = [f"{n},A,1/2/2021,,West,Furniture,Desks,A,{text},0" for n, text in enumerate(amounts)]
+    (tmp_path / "a.csv").write_text("\n".join([RETAIL_HEADER, *records]))
+    found = study.demand_study_from_csv(spark, tmp_path / "a.csv", tmp_path / "out").first()
+    assert (found.n_lines, found.total_sales) == (5, 831.94)
+    unreadable = TableStore(spark, tmp_path / "out").read("unreadable_amounts")
+    expected = [("a.csv", n + 1, "sales_amount", amounts[n]) for n in (2, 3)]
+    assert sorted(tuples(unreadable)) == expected
+
+
+@pytest.mark.parametrize("kind", ["date", "timestamp", "timestamp_ntz"])
+def test_dates_that_are_already_typed_keep_their_lines(spark, awkward_dir, kind):
+    lines = order_lines(spark, awkward_dir, "ship_date")
+    typed = lines.withColumn("order_date", lines.order_date.cast(kind))
+    assert_same_rows(tuples(load_strictly(typed)), tuples(lines))

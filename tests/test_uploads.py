@@ -1,6 +1,7 @@
 """CSV reading, checked against Python's own `csv` module. All file contents here are made up."""
 
 import csv
+import gzip
 import io
 import re
 from collections import Counter, defaultdict
@@ -15,7 +16,7 @@ from tallycast.plans.quality import profiles
 from tallycast.plans.retail.loading import load_exports
 from tallycast.runtime import small_table
 from tallycast.sources import uploads
-from tallycast.sources.csv import LATIN_1, column_name, read_csv
+from tallycast.sources.csv import LATIN_1, column_name, read_csv, read_records
 from tallycast.sources.store import TableStore
 from tallycast.streaming.ingest import stream_upload_ingest
 from tests import brute_force
@@ -124,13 +125,22 @@ def test_upload_shapes(spark, any_dir):
     assert_same_rows(tuples(profiles.upload_shapes(spark, any_dir)), expected)
 
 
-def read_back(spark, rows: list, **dialect) -> list[tuple]:
+def read_back(spark, folder, rows: list, **dialect) -> list[tuple]:
+    """The rows as read from stored bytes, which must be what a file on disk gives too."""
     text = io.StringIO()
     csv.writer(text, **dialect).writerows([("a", "b"), *rows])
-    files = small_table(spark, [(text.getvalue().encode(),)], "file_bytes binary")
-    schema = {"a": "string", "b": "string"}
-    records = uploads.typed_records(files, uploads.decoded(F.lit(False)), schema, keep=[])
-    return tuples(records.orderBy("record_number").select("a", "b").fillna(""))[1:]
+    content = text.getvalue().encode()
+    (folder / "rows.csv").write_bytes(content)
+    files = small_table(spark, [(content,)], "file_bytes binary")
+    stored, on_disk = (
+        tuples(records.orderBy("record_number").selectExpr("fields[0]", "fields[1]"))[1:]
+        for records in (
+            uploads.split_records(files, uploads.decoded(F.lit(False)), keep=[]),
+            read_records(spark, folder),
+        )
+    )
+    assert on_disk == [(first, last.removesuffix("\r")) for first, last in stored]
+    return stored
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
@@ -138,13 +148,28 @@ def read_back(spark, rows: list, **dialect) -> list[tuple]:
     rows=st.lists(st.tuples(*[st.text('a,"\r\n \\$é\u2028', max_size=6)] * 2), min_size=25),
     quoting=st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
 )
-def test_any_written_fields_are_read_back(spark, rows, quoting):
-    assert read_back(spark, rows, quoting=quoting) == rows
+def test_any_written_fields_are_read_back(spark, tmp_path_factory, rows, quoting):
+    assert read_back(spark, tmp_path_factory.mktemp("rows"), rows, quoting=quoting) == rows
 
 
-def test_very_long_fields_are_read_whole(spark):
+def test_very_long_fields_are_read_whole(spark, tmp_path):
     rows = [('"quoted",\n' * 200_000, "x" * 2_000_000)]
-    assert read_back(spark, rows) == rows
+    assert read_back(spark, tmp_path, rows) == rows
+
+
+def test_folders_may_hold_compressed_nested_and_oddly_named_files(spark, tmp_path):
+    (tmp_path / "year=2021").mkdir()
+    (tmp_path / "year=2021" / "a.csv.gz").write_bytes(gzip.compress(b"n,m\n1,2\r\n3,4\n"))
+    (tmp_path / "b+ '[1]' 5%.CSV").write_bytes(b"\r\nm\r\n\r\n5\r\n")
+    (tmp_path / "c.csv").write_bytes("\ufeffn,m\n6,7".encode())
+    records = read_records(spark, tmp_path).where("record_number > 0")
+    found = uploads.typed_records(records, {"n": "bigint", "m": "bigint"}, ["file_name"])
+    assert tuples(found.orderBy("m")) == [
+        ("a.csv.gz", 1, 2),
+        ("a.csv.gz", 3, 4),
+        ("b+ '[1]' 5%.CSV", None, 5),
+        ("c.csv", 6, 7),
+    ]
 
 
 def test_plain_reader_handles_latin_1_and_doubled_quotes(spark, tmp_path):
