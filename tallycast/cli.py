@@ -4,11 +4,14 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from tallycast.plans.houses.preparation import house_preparation_from_csv, house_upload_preparation
 from tallycast.plans.houses.study import house_price_study, house_price_study_from_csv
 from tallycast.plans.retail.dashboard import dashboard_refresh
-from tallycast.plans.retail.loading import load_exports
+from tallycast.plans.retail.loading import dashboard_from_csv, dashboard_from_uploads, load_exports
+from tallycast.plans.retail.sales import sales_calendar_profile
 from tallycast.plans.retail.study import demand_study, demand_study_from_csv
 from tallycast.plans.staff.classifiers import attrition_risk_scoring
+from tallycast.plans.staff.scoring import staff_scoring_from_csv, staff_upload_scoring
 from tallycast.plans.staff.study import attrition_study, attrition_study_from_csv
 from tallycast.runtime import get_session
 from tallycast.sources.store import TableStore
@@ -20,13 +23,20 @@ from tallycast.streaming.sales import stream_region_kpis, stream_weekly_alerts,
 BATCH_JOBS = (
     house_price_study,
     house_price_study_from_csv,
+    house_upload_preparation,
+    house_preparation_from_csv,
     attrition_study,
     attrition_study_from_csv,
     attrition_risk_scoring,
+    staff_upload_scoring,
+    staff_scoring_from_csv,
     demand_study,
     demand_study_from_csv,
     dashboard_refresh,
+    dashboard_from_uploads,
+    dashboard_from_csv,
     load_exports,
+    sales_calendar_profile,
     monthly_sales_incremental_merge,
     plan_revisions_upsert,
 )
