@@ -7,19 +7,22 @@ never grows, and no round gathers a node's neighbours: it needs only their minim
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.llm.frames import settle
+from tallycast.llm.frames import join_summary, settle
+
+
+def _lowest_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node next to it, or at itself."""
-    lowest = edges.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("lowest"))
-    moved = edges.join(lowest, F.col("parent") == F.col("via"), "left")
+    moved = join_summary(edges, _lowest_parents(edges).toDF("parent", "lowest"), "parent", "left")
     return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    paired = edges.join(edges.groupBy("node").agg(F.min("parent").alias("lowest")), "node")
+    paired = join_summary(edges, _lowest_parents(edges), "node")
     mover = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     return paired.select(mover.alias("node"), F.col("lowest").alias("parent")).distinct()
 

@@ -62,6 +62,14 @@ def settle(df: DataFrame) -> DataFrame:
     return materialize(self_cleaning)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate of one row per key, such that a hot key is split among tasks.
+
+    Adaptive execution does not split a join that an aggregate feeds directly, hence the checkpoint.
+    """
+    return rows.join(settle(summary), key, how)
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:

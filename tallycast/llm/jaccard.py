@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallycast.functions.columns import named
 from tallycast.llm.arrays import offsets_of
 from tallycast.llm.components import connected_components
-from tallycast.llm.frames import seniority, settle, text_function, text_of, with_row
+from tallycast.llm.frames import join_summary, seniority, settle, text_function, text_of, with_row
 from tallycast.llm.shingles import Similarity, link_tile, shingle_sets
 from tallycast.operators.ordering import top_rows
 from tallycast.runtime import task_count
@@ -114,7 +114,7 @@ def _rare_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     n_own = F.col("n_shingles") - F.size("ordered")
     room = (similarity.prefix_length(F.col("n_shingles")) - n_own).cast("int")
     return (
-        postings.join(shared, "shingle")
+        join_summary(postings, shared, "shingle")
         .groupBy("node", "n_shingles")
         .agg(rarest_first.alias("ordered"))
         .where(room > 0)
@@ -131,14 +131,14 @@ def _blocks(prefixes: DataFrame) -> DataFrame:
     postings = prefixes.select("node", "n_shingles", F.explode("prefix").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     families = (
-        postings.join(shared, "shingle")
+        join_summary(postings, shared, "shingle")
         .groupBy("node", "n_shingles")
         .agg(F.max(F.struct("holders", "shingle"))["shingle"].alias("family"))
     )
     needed = F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)
     parts = families.groupBy("family").agg(F.ceil(needed).alias("parts"))
     block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts")).alias("block")
-    return prefixes.join(families.join(parts, "family").select("node", block), "node")
+    return prefixes.join(join_summary(families, parts, "family").select("node", block), "node")
 
 
 def _tiles(blocked: DataFrame, sets: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def _linked_rows(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
         .applyInArrow(link, "node long, root long, partners long")
     )
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    placed = (
+    placed = settle(
         sets.join(connected_components(found, "node", "root"), "node", "left")
         .join(partners, "node", "left")
         .select(
@@ -190,7 +190,7 @@ def _linked_rows(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
         )
     )
     leaders = placed.groupBy("component").agg(F.min("first").alias("leader"))
-    joined = members.join(placed.join(leaders, "component"), "digest", "left")
+    joined = members.join(join_summary(placed, leaders, "component"), "digest", "left")
     alone = loners.select(_rank(), "n_shingles")
     return joined.unionByName(alone, allowMissingColumns=True).select(
         "rank",
