@@ -12,17 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.plans.retail import sql as retail_sql
 from tallycast.runtime import small_table
-from tallycast.sources.tables import SCHEMAS
 from tests.datasets import month
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a query in DuckDB, with the input tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
