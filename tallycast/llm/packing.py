@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -82,43 +82,51 @@ class Encoder:
 def _tokenize(
     shared: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each text by its ids, their number and the number of ids before it in the task."""
+    """Replace each text by its ids, their number and the number of ids before it in the task.
+
+    A `run` is a stretch of the task's rows that come from one split of a file.
+    """
     # A worker keeps its copy of a broadcast value from task to task, and the encoder with it.
     if "encoder" not in shared.value:
         # A task has one core, where the library would start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         shared.value["encoder"] = Encoder(shared.value["definition"])
-    encode, end, so_far = shared.value["encoder"], end_id.to_bytes(ID_BYTES, "little"), 0
+    encode, end = shared.value["encoder"], end_id.to_bytes(ID_BYTES, "little")
+    so_far = last_run = last_split = 0
     for batch in batches:
         for rows in text_slices(batch["text"], ENCODED_AT_ONCE):
             ids = pc.binary_join_element_wise(encode(batch["text"][rows]), end, b"")
             counts = pc.binary_length(ids).cast(pa.int64()).to_numpy() // ID_BYTES
-            starts = so_far + offsets_of(counts)
-            so_far = starts[-1]
-            kept = batch[rows].drop_columns("text")
+            starts, splits = so_far + offsets_of(counts), batch["split_hash"][rows].to_numpy()
+            runs = last_run + np.cumsum(np.diff(splits, prepend=last_split) != 0)
+            so_far, last_run, last_split = starts[-1], runs[-1], splits[-1]
+            kept = batch[rows].select(["doc_id", "split", "task"])
             yield pa.record_batch(
-                [*kept.columns, ids, counts, starts[:-1]],
-                [*kept.column_names, "ids", "doc_tokens", "local_start"],
+                [*kept.columns, runs, ids, counts, starts[:-1]],
+                [*kept.column_names, "run", "ids", "doc_tokens", "local_start"],
             )
 
 
-def _file_split(docs: DataFrame) -> tuple[Column, Column]:
-    """The file and byte offset that a row's split starts at; constants if not read from files."""
+def _with_split(texts: DataFrame) -> DataFrame:
+    """Add a label of the file split that each row is being read from, which sorts in file order.
+
+    It is the same for all rows once they have been shuffled, or if they have several sources.
+    """
+    label = F.format_string("%s %020d", F.input_file_name(), F.input_file_block_start())
     try:
-        file = docs.metadataColumn("_metadata")
+        return texts.withColumn("split", label)
     except AnalysisException:
-        return F.lit(""), F.lit(0).cast("long")
-    return file["file_path"], file["file_block_start"]
+        return texts.withColumn("split", F.lit(""))
 
 
 def _shifts(tokens: DataFrame) -> DataFrame:
     """What turns local offsets into global ones. It has one row per input split."""
-    totals = tokens.groupBy("file", "split", "task").agg(F.min("local_start"), F.sum("doc_tokens"))
+    totals = tokens.groupBy("split", "task", "run").agg(F.min("local_start"), F.sum("doc_tokens"))
     rows, so_far = [], 0
-    for *split, local_start, count in sorted(totals.collect()):
-        rows.append((*split, so_far - local_start))
+    for _, task, run, local_start, count in sorted(totals.collect()):
+        rows.append((task, run, so_far - local_start))
         so_far += count
-    return small_table(tokens.sparkSession, rows, "file string, split long, task int, shift long")
+    return small_table(tokens.sparkSession, rows, "task int, run long, shift long")
 
 
 def pack(
@@ -131,7 +139,7 @@ def pack(
 ) -> DataFrame:
     """Tokenize with a `tokenizers` JSON file, end each document with `end_id`, and cut.
 
-    A table that is read from files is packed in the order of their names and rows, so a sorted
+    A table read straight from files is packed in the order of their names and rows, so a sorted
     curriculum keeps its order; any other table in the order of its partitions.
 
     Returns one boundary record per piece of a document: doc_id, start (its document's ids before
@@ -141,20 +149,18 @@ def pack(
     shared = docs.sparkSession.sparkContext.broadcast(
         {"definition": Path(tokenizer_path).read_text("utf-8")}
     )
-    file, split = _file_split(docs)
     texts = docs.select(
         named(id_col).cast("long").alias("doc_id"),
-        file.alias("file"),
-        split.alias("split"),
         F.spark_partition_id().alias("task"),
         F.make_valid_utf8(text_of(text_col)).alias("text"),
     )
+    texts = _with_split(texts).withColumn("split_hash", F.xxhash64("split"))
     # The checkpoint fixes the order of the rows, so both passes agree even if tasks are retried.
     tokens = settle(
         texts.mapInArrow(
             partial(_tokenize, shared, end_id),
-            """doc_id long, file string, split long, task int,
-            ids binary, doc_tokens long, local_start long""",
+            """doc_id long, split string, task int,
+            run long, ids binary, doc_tokens long, local_start long""",
         )
     )
     first = F.col("shift") + F.col("local_start")
@@ -164,7 +170,7 @@ def pack(
     begin, end = F.greatest(first, window), F.least(last + 1, window + sequence_length)
     start, length = begin - first, end - begin
     return (
-        tokens.join(F.broadcast(_shifts(tokens)), ["file", "split", "task"])
+        tokens.join(F.broadcast(_shifts(tokens)), ["task", "run"])
         .withColumn("window", F.explode(windows))
         .select(
             "doc_id",
