@@ -14,11 +14,13 @@ Similarity Join", 2013). The steps are:
 No link is lost and no list of pairs is ever shuffled. Shingles are compared as 64-bit hashes.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from tallycast.functions.columns import named
 from tallycast.llm.arrays import offsets_of
@@ -33,79 +35,93 @@ SCREEN_MARGIN = 1.5
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 250_000
 
+ROW_KEY = ["id_or_zero", "row_hash"]
+
+
+def _row_key(id_col: str, text_col: str) -> dict[str, Column]:
+    """Two values, never null, in which only rows with the same id and the same text agree."""
+    doc_id = named(id_col).cast("long")
+    return dict(zip(ROW_KEY, (F.zeroifnull(doc_id), F.xxhash64(doc_id, text_of(text_col)))))
+
 
-def _row_hash(id_col: str, text_col: str) -> Column:
-    """Tells apart rows that have the same id, or none, but different texts."""
-    return F.xxhash64(named(id_col).cast("long"), text_of(text_col))
+def _key_of(rank: str) -> list[Column]:
+    """The row key that a seniority stands for."""
+    parts = F.zeroifnull(f"{rank}.doc_id"), F.col(f"{rank}.tie")
+    return [part.alias(name) for part, name in zip(parts, ROW_KEY)]
 
 
-def _rank() -> Column:
-    return seniority(F.col("doc_id"), F.col("row_hash")).alias("rank")
+def _one_per_key(rows: DataFrame) -> DataFrame:
+    return top_rows(rows, [F.col("row_hash")], 1, ROW_KEY)
 
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values.view(np.int64))
 
 
-def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents whose whole prefix by rarity is shingles that no other document has.
-
-    Counting the shingles in one range of hash values is enough to prove this for most documents.
-    The rest, and all rows with a null or repeated id, just go on to the full join.
-    """
+def _outlines(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's seniority, the size and digest of its set, and its shingles in one hash range."""
     counted_share = SCREEN_MARGIN * (1 - similarity.threshold)
 
     def outline(part: pa.Array) -> pa.Array:
-        shingles, offsets = shingle_sets(pc.ascii_lower(part), similarity.width)
+        shingles, offsets = shingle_sets(part, similarity.width)
+        digests = [xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(offsets)]
         counted = shingles <= counted_share * 2.0**64
-        fields = pa.array(np.diff(offsets)), _lists(shingles[counted], offsets_of(counted)[offsets])
-        return pa.StructArray.from_arrays(fields, ["n_shingles", "counted"])
+        fields = {
+            "n_shingles": pa.array(np.diff(offsets)),
+            "digest": pa.array(digests, pa.binary()),
+            "counted": _lists(shingles[counted], offsets_of(counted)[offsets]),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    outlined = text_function(outline, "n_shingles long, counted array<long>")("text")
-    outlines = settle(
-        texts.select("doc_id", "row_hash", outlined.alias("outline")).select(
-            "doc_id", "row_hash", "outline.*"
-        )
-    )
+    outlined = text_function(outline, "n_shingles long, digest binary, counted array<long>")
+    rank = seniority(F.col("doc_id"), F.col("row_hash")).alias("rank")
+    return texts.select(rank, outlined("text").alias("outline")).select("rank", "outline.*")
+
+
+def _screened(outlines: DataFrame, similarity: Similarity) -> DataFrame:
+    """Mark as `is_loner` the rows whose whole prefix by rarity is shingles that no other row has.
+
+    Counting the shingles in one range of hash values is enough to prove this for most documents.
+    The rest, and all rows with a null or repeated id, just go on to the full join.
+    """
     own = (
-        outlines.select("doc_id", F.explode("counted").alias("shingle"))
+        outlines.select("rank.doc_id", F.explode("counted").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
         .where("holders = 1")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n_own"))
     )
-    details = (F.min(name).alias(name) for name in ("row_hash", "n_shingles"))
-    unique_ids = outlines.groupBy("doc_id").agg(F.count("*").alias("n"), *details).where("n = 1")
-    proven = F.col("n_own") >= similarity.prefix_length(F.col("n_shingles"))
-    return unique_ids.join(own, "doc_id").where(proven).select("doc_id", "row_hash", "n_shingles")
-
-
-def _members(texts: DataFrame, width: int) -> DataFrame:
-    """Each row's seniority, its set of shingles and the digest of that set."""
-    to_set = text_function(
-        lambda part: _lists(*shingle_sets(pc.ascii_lower(part), width)), "array<long>"
+    rows = outlines.select("rank.doc_id", "rank", "n_shingles", "digest")
+    tallies = (
+        own.select("doc_id", F.lit(True).alias("is_shingle"))
+        .union(rows.select("doc_id", F.lit(False)))
+        .groupBy("doc_id")
+        .agg(F.count_if("is_shingle").alias("n_own"), F.count("*").alias("n_all"))
+        .where("n_all = n_own + 1")
     )
-    digest = F.struct(*(F.xxhash64(F.lit(half), "shingles").alias(half) for half in "ab"))
-    return texts.select(_rank(), to_set("text").alias("shingles")).withColumns(
-        {"n_shingles": F.size("shingles").cast("long"), "digest": digest}
+    is_loner = F.zeroifnull("n_own") >= similarity.prefix_length(F.col("n_shingles"))
+    return join_summary(rows, tallies, "doc_id", "left").select(
+        "rank", "n_shingles", "digest", is_loner.alias("is_loner")
     )
 
 
 def _distinct_sets(members: DataFrame) -> DataFrame:
-    """One numbered node per non-empty set, with its number of copies and the first of them."""
+    """One numbered node per set that may have links, with its number of copies and the first."""
     return (
-        members.where("n_shingles > 0")
+        members.where("n_shingles > 0 AND NOT is_loner")
         .groupBy("digest", "n_shingles")
-        .agg(
-            F.first("shingles").alias("shingles"),
-            F.min("rank").alias("first"),
-            F.count("*").alias("copies"),
-        )
+        .agg(F.min("rank").alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
 
+def _with_shingles(nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Each node's whole set, from the text of its first copy."""
+    to_set = text_function(lambda part: _lists(*shingle_sets(part, width)), "array<long>")
+    described = ["node", "n_shingles", "copies"]
+    firsts = _one_per_key(texts).join(nodes.select(*_key_of("first"), *described), ROW_KEY)
+    return firsts.select(*described, to_set("text").alias("shingles"))
+
+
 def _rare_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set's prefix under the order by rarity, less the shingles that only it has."""
     postings = sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
@@ -159,14 +175,12 @@ def _tiles(blocked: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _linked_rows(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
     """Per input row its seniority, that of its component's first row, n_shingles and n_links."""
-    texts = docs.select(
-        named(id_col).cast("long").alias("doc_id"),
-        _row_hash(id_col, text_col).alias("row_hash"),
-        text_of(text_col).alias("text"),
-    )
-    loners = settle(_loners(texts, similarity))
-    members = settle(_members(texts.join(loners, "doc_id", "left_anti"), similarity.width))
-    sets = settle(_distinct_sets(members))
+    key = _row_key(id_col, text_col)
+    texts = docs.select(named(id_col).cast("long"), text_of(text_col), *key.values())
+    texts = texts.toDF("doc_id", "text", *key)
+    members = settle(_screened(settle(_outlines(texts, similarity)), similarity))
+    nodes = settle(_distinct_sets(members))
+    sets = settle(_with_shingles(nodes, texts, similarity.width))
     blocked = settle(_blocks(settle(_rare_prefixes(sets, similarity))))
 
     def link(tile: pa.Table) -> pa.Table:
@@ -180,7 +194,7 @@ def _linked_rows(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
     )
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     placed = settle(
-        sets.join(connected_components(found, "node", "root"), "node", "left")
+        nodes.join(connected_components(found, "node", "root"), "node", "left")
         .join(partners, "node", "left")
         .select(
             "digest",
@@ -190,9 +204,7 @@ def _linked_rows(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
         )
     )
     leaders = placed.groupBy("component").agg(F.min("first").alias("leader"))
-    joined = members.join(join_summary(placed, leaders, "component"), "digest", "left")
-    alone = loners.select(_rank(), "n_shingles")
-    return joined.unionByName(alone, allowMissingColumns=True).select(
+    return members.join(join_summary(placed, leaders, "component"), "digest", "left").select(
         "rank",
         F.coalesce("leader", "rank").alias("leader"),
         "n_shingles",
@@ -228,14 +240,6 @@ def drop_near_duplicates(
 
     Rows that agree in both id and text are reduced to one, even if they have no words.
     """
-    keys = ["id_or_zero", "row_hash"]
-    leaders = (
-        _linked_rows(docs, similarity, id_col, text_col)
-        .where("rank = leader")
-        .select(F.zeroifnull("rank.doc_id"), "rank.tie")
-        .toDF(*keys)
-    )
-    id_or_zero = F.zeroifnull(named(id_col).cast("long"))
-    rows = with_row(docs, id_or_zero=id_or_zero, row_hash=_row_hash(id_col, text_col))
-    single = top_rows(rows, [F.col("row_hash")], 1, keys)
-    return single.join(leaders, keys, "left_semi").select("row.*")
+    leaders = _linked_rows(docs, similarity, id_col, text_col).where("rank = leader")
+    rows = _one_per_key(with_row(docs, **_row_key(id_col, text_col)))
+    return rows.join(leaders.select(*_key_of("rank")), ROW_KEY, "left_semi").select("row.*")

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallycast.llm.arrays import (
     SpanHasher,
@@ -45,11 +46,11 @@ class Similarity:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles, as a ragged array of ascending 64-bit hashes.
+    """Each text's distinct shingles, with A to Z lowercased, as a ragged array of sorted hashes.
 
     A text with fewer than `width` words is one shingle, and a text without words has none.
     """
-    words = Words(texts)
+    words = Words(pc.ascii_lower(texts))
     counts = np.where(words.counts > 0, np.maximum(words.counts - width + 1, 1), 0)
     starts = ranges(words.offsets[:-1], counts)
     stops = starts + np.repeat(np.minimum(words.counts, width), counts)
