@@ -36,7 +36,8 @@ def row_digest(df: DataFrame) -> Column:
 
 def with_unique_id(df: DataFrame, name: str) -> DataFrame:
     """Give every row an id of its own, equal rows too. It does not depend on the order of rows."""
-    counted = df.groupBy(F.struct("*").alias("row"), row_digest(df).alias("digest")).count()
+    rows = df.select(F.struct("*").alias("row"), row_digest(df).alias("digest"))
+    counted = rows.groupBy("row", "digest").count()
     copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
     return copies.select(F.concat_ws("-", "digest", "copy").alias(name), "row.*")
 
