@@ -1,12 +1,13 @@
 """Applying a stream's micro-batches to a table store exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallycast.runtime import configured
 from tallycast.sources.store import TableStore, Update
 
 ApplyBatch = Callable[[Update, DataFrame], None]
@@ -21,21 +22,6 @@ STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's first row in the whole life of the stream.
 
@@ -66,7 +52,7 @@ def start(
             return
         # A stateful stream switches adaptive execution off. The batch's own plan is fixed by now,
         # and without it the writes that follow would leave a file per task and month.
-        adaptive = _configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        adaptive = configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
         with adaptive, store.update() as update:
             apply_batch(update, batch)
             update.notes["last_batch"] = batch_id
@@ -77,7 +63,7 @@ def start(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     settings = {key: store.spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
-    with _configured(stream.sparkSession, settings):
+    with configured(stream.sparkSession, settings):
         return writer.start()
 
 
