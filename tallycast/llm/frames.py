@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.columns import named
 from tallycast.llm.arrays import SLICE_BYTES, text_slices
-from tallycast.runtime import materialize
+from tallycast.runtime import configured, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 # The runs of white space that are not already a single space.
 IRREGULAR_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on slices anyway, and the JVM and the worker each hold a few batches at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 
 def text_of(name: str) -> Column:
@@ -51,15 +55,9 @@ def settle(df: DataFrame) -> DataFrame:
 
     A job of several such steps then needs disk for its largest shuffle, not for their sum.
     """
-    settings = df.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
-        # Spark reads the setting when a DataFrame is made, hence the new one.
-        self_cleaning = df.select("*")
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
-    return materialize(self_cleaning)
+    with configured(df.sparkSession, STEP_SETTINGS):
+        # Spark reads the cleanup setting when a DataFrame is made, hence the new one.
+        return materialize(df.select("*"))
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
