@@ -33,14 +33,14 @@ class Forecaster(Protocol):
 
 @dataclass(frozen=True)
 class SeasonalArima:
-    """ARIMA (p,d,q)(P,D,Q,s) without a constant. p, q, P and Q are 0 or 1."""
+    """ARIMA (p,d,q)(P,D,Q,s) without a constant."""
 
     order: tuple[int, int, int] = (1, 0, 1)
     seasonal_order: tuple[int, int, int, int] = (1, 1, 1, 12)
 
     def __post_init__(self):
-        if not set(self.terms) <= {0, 1}:
-            raise ValueError("Autoregressive and moving-average orders must be 0 or 1")
+        if min(*self.order, *self.seasonal_order) < 0 or self.seasonal_order[3] < 1:
+            raise ValueError("Orders must be 0 or more, and a season at least 1 period long")
 
     @property
     def terms(self) -> tuple[int, int, int, int]:
@@ -52,18 +52,21 @@ class SeasonalArima:
 
     @property
     def min_periods(self) -> int:
-        return sum(self.differencing) + 2 * self.seasonal_order[3]
+        p, q, seasonal_p, seasonal_q = self.terms
+        cycle = self.seasonal_order[3]
+        longest_lag = max(p + seasonal_p * cycle, q + seasonal_q * cycle)
+        return sum(self.differencing) + max(2 * cycle, longest_lag + 1)
 
     def fit(self, history: Column, horizon: int) -> Column:
         """A struct of the estimates, the `forecast` array and the `spread` of its errors."""
-        estimates = (*arima.COEFFICIENTS, "error_variance", "log_likelihood")
+        estimates = (*arima.coefficient_names(self.terms), "error_variance", "log_likelihood")
         returns = "".join(f"{name} double, " for name in estimates)
         returns += "at_bound boolean, converged boolean, "
         return solver_udf(
             arima.forecast_batch,
             returns + "forecast array<double>, spread array<double>",
             horizon=horizon,
-            free=tuple(map(bool, self.terms)),
+            terms=self.terms,
             differencing=self.differencing,
             cycle=self.seasonal_order[3],
         )(history)
@@ -242,9 +245,11 @@ def arima_summary(
 ) -> DataFrame:
     """Each series' coefficients, error variance, log-likelihood, AIC and BIC.
 
-    A series that its differences alone explain has variance 0 and no likelihood. Coefficients are
-    kept within 0.99 of zero; `at_bound` says that one sits on this limit and so is no free
-    estimate, as is common with few years. `converged` is false if the search ran out of steps.
+    Coefficients of higher orders are ar2, seasonal_ma2 and so on. A series that its differences
+    alone explain has variance 0 and no likelihood. Each polynomial's partial autocorrelations (at
+    order 1, its coefficient) are kept within 0.99 of zero; `at_bound` says that one sits on this
+    limit and so is no free estimate, as is common with few years. `converged` is false if the
+    search ran out of steps.
     """
     observations = F.col("n_periods") - sum(model.differencing)
     parameters = sum(model.terms) + 1

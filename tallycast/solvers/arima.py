@@ -1,15 +1,25 @@
 """Seasonal ARIMA by exact Gaussian likelihood (Box and Jenkins 1970; Brockwell and Davis 1991).
 
-After differencing, a series w follows (1 - ar B)(1 - sar B^s) w = (1 + ma B)(1 + sma B^s) e.
-Coefficients are kept in the order ar, ma, sar, sma on the last axis.
+After differencing, a series w follows (1 - ar(B))(1 - sar(B^s)) w = (1 + ma(B))(1 + sma(B^s)) e.
+Each of the four polynomials is given by its partial autocorrelations, which make it stable whenever
+they lie between -1 and 1 (Monahan 1984); at order 1 they are the coefficient itself. They are kept
+in the order ar, ma, sar, sma on the last axis. `terms` are the four orders, and a polynomial of
+order 0 has one place, which stays zero.
 """
 
+from collections import defaultdict
+from itertools import product
+
 import numpy as np
 import pandas as pd
 
 from tallycast.solvers.batching import stacked
 
-COEFFICIENTS = ("ar", "ma", "seasonal_ar", "seasonal_ma")
+Terms = tuple[int, int, int, int]
+Polynomial = dict[int, np.ndarray]
+
+FACTORS = ("ar", "ma", "seasonal_ar", "seasonal_ma")
+FIRST_ORDER = (1, 1, 1, 1)
 BOUND = 0.99
 MAX_ITERATIONS = 100
 # Relative to a series' largest change. Errors count by their squares, which rounding then hides.
@@ -19,44 +29,84 @@ NEGLIGIBLE = 1e-7
 STARTS = ((0.9, -0.7, 0.0, -0.5), (-0.8, 0.7, 0.0, -0.5))
 
 
-def autocovariances(ar, ma, sar, sma, cycle: int) -> np.ndarray:
-    """The process's autocovariances at lags 0 to cycle + 1, for errors of variance 1."""
-    powers = np.cumprod([np.ones_like(ar)] + [ar] * cycle, axis=0)
-    scale = (1 - ar**2) * (1 - sar**2) * (1 - sar * powers[-1])
-    gamma = list((powers + sar * powers[::-1]) / scale)
-    for _ in range(cycle + 2):
-        gamma.append(ar * gamma[-1] + sar * (gamma[-cycle] - ar * gamma[-cycle - 1]))
-    gamma = np.array(gamma)
-    for weight, distance in ((ma, 1), (sma, cycle)):
-        lags = np.arange(len(gamma) - distance)
-        neighbours = gamma[abs(lags - distance)] + gamma[distance:]
-        gamma = (1 + weight**2) * gamma[:-distance] + weight * neighbours
-    return gamma
+def _places(terms: Terms) -> list[tuple[int, int]]:
+    """The polynomial and the power that each place on the last axis stands for."""
+    return [(i, power) for i, order in enumerate(terms) for power in range(1, max(order, 1) + 1)]
+
+
+def coefficient_names(terms: Terms) -> list[str]:
+    """ar, ar2 and so on, then the same for ma, seasonal_ar and seasonal_ma."""
+    return [f"{FACTORS[i]}{power if power > 1 else ''}" for i, power in _places(terms)]
+
+
+def _coefficients(partials: np.ndarray, terms: Terms) -> list[list[np.ndarray]]:
+    """The coefficients of the four polynomials, by the Durbin-Levinson recursion."""
+    factors = [[] for _ in FACTORS]
+    for (i, _), partial in zip(_places(terms), np.moveaxis(partials, -1, 0).copy()):
+        turn = partial if FACTORS[i].endswith("ma") else -partial
+        factors[i] = [a + turn * b for a, b in zip(factors[i], factors[i][::-1])] + [partial]
+    return factors
+
 
+def _polynomials(partials: np.ndarray, cycle: int, terms: Terms) -> tuple[Polynomial, Polynomial]:
+    """The model multiplied out: the weight, by lag, of past values and of past errors."""
 
-def predict_each_step(coefficients: np.ndarray, changes: np.ndarray, cycle: int):
+    def multiply(plain, seasonal, sign):
+        weights = defaultdict(float, enumerate(plain, 1))
+        for cycles, outer in enumerate(seasonal, 1):
+            for lag, inner in enumerate([sign, *plain], cycles * cycle):
+                weights[lag] = weights[lag] + sign * inner * outer
+        return dict(weights)
+
+    ar, ma, sar, sma = _coefficients(partials, terms)
+    return multiply(ar, sar, -1), multiply(ma, sma, 1)
+
+
+def autocovariances(ar: Polynomial, ma: Polynomial, reach: int) -> np.ndarray:
+    """The process's autocovariances at lags 0 to `reach`, for errors of variance 1."""
+    weights = np.array([ar.get(lag, 0 * ar[1]) for lag in range(1, max(ar) + 1)])
+    predictors, gamma = [], [1.0]
+    while len(weights):
+        predictors.append(weights)
+        rest, unexplained = weights[:-1], 1 - weights[-1] ** 2
+        gamma[0] = gamma[0] / unexplained
+        weights = (rest + weights[-1] * rest[::-1]) / unexplained
+    for weights in reversed(predictors):
+        gamma.append((weights * gamma[::-1]).sum(axis=0))
+    while len(gamma) <= reach + max(ma):
+        gamma.append(sum(weight * gamma[-lag] for lag, weight in ar.items()))
+    overlaps = defaultdict(float)
+    for (i, first), (j, second) in product({0: 1.0, **ma}.items(), repeat=2):
+        overlaps[i - j] = overlaps[i - j] + first * second
+    gamma, lags = np.array(gamma), np.arange(reach + 1)
+    return sum(overlap * gamma[abs(lags + shift)] for shift, overlap in overlaps.items())
+
+
+def predict_each_step(
+    partials: np.ndarray, changes: np.ndarray, cycle: int, terms: Terms = FIRST_ORDER
+):
     """The best prediction of every value from those before it, and its relative variance.
 
     This is a Kalman filter in the fast form of Morf, Sidhu and Kailath (1974): each error corrects
-    the next cycle + 1 predictions. Trailing NaNs have no error, so their predictions are forecasts.
+    the predictions within reach. Trailing NaNs have no error, so their predictions are forecasts.
     Once gain and predictions have come to rest in a run of zeros, the rest of the run is skipped.
     """
-    ar, ma, sar, sma = np.moveaxis(coefficients, -1, 0).copy()
-    gamma = autocovariances(ar, ma, sar, sma, cycle)
-    reach = cycle + 1
+    ar, ma = _polynomials(partials, cycle, terms)
+    reach = max(*ar, *ma)
+    gamma = autocovariances(ar, ma, reach)
     count = changes.shape[-1]
     changes = np.moveaxis(changes, -1, 0)
-    paths = np.zeros((2, count + reach, *ar.shape))
+    paths = np.zeros((2, count + reach, *gamma.shape[1:]))
     predicted, correction = paths
     gain = correction[:reach] = gamma[1:]
-    variances = np.empty((count + 1, *ar.shape))
+    variances = np.empty((count + 1, *gamma.shape[1:]))
     variances[0] = gamma[0]
     busy = np.append(np.flatnonzero(changes.reshape(count, -1).any(axis=1)), count)
     next_busy = busy[np.searchsorted(busy, np.arange(count + 1))]
     size = np.abs(np.nan_to_num(changes)).max(axis=0)
     t = 0
     while t < count:
-        paths[:, t + reach] = ar * paths[:, t + cycle] + sar * (paths[:, t + 1] - ar * paths[:, t])
+        paths[:, t + reach] = sum(weight * paths[:, t + reach - lag] for lag, weight in ar.items())
         ahead = slice(t + 1, t + 1 + reach)
         change, variance = changes[t], variances[t]
         predicted[ahead] += gain * (np.where(np.isnan(change), 0, change - predicted[t]) / variance)
@@ -73,23 +123,27 @@ def predict_each_step(coefficients: np.ndarray, changes: np.ndarray, cycle: int)
     return np.moveaxis(predicted[:count], 0, -1).copy(), np.moveaxis(variances[:-1], 0, -1).copy()
 
 
-def _errors(coefficients, changes, cycle):
+def _errors(partials, changes, cycle, terms):
     """Standardized errors, and the factor that makes their least squares the maximum likelihood."""
-    predicted, variance = predict_each_step(coefficients, changes, cycle)
+    predicted, variance = predict_each_step(partials, changes, cycle, terms)
     seen = ~np.isnan(changes)
     mean_log = (np.log(variance) * seen).sum(axis=-1) / seen.sum(axis=-1)
     return np.where(seen, changes - predicted, 0) / np.sqrt(variance), np.exp(mean_log / 2)
 
 
-def fit(changes: np.ndarray, free: np.ndarray, cycle: int) -> tuple[np.ndarray, np.ndarray]:
-    """Maximize each row's likelihood over the `free` coefficients by damped Gauss-Newton steps.
+def fit(changes: np.ndarray, terms: Terms, cycle: int) -> tuple[np.ndarray, np.ndarray]:
+    """Maximize each row's likelihood by damped Gauss-Newton steps.
 
-    Returns the coefficients, and whether they had stopped improving when the steps ended.
+    Returns the partial autocorrelations, and whether they had stopped improving at the last step.
     """
-    nudges = np.vstack([np.zeros(4), 1e-6 * np.eye(4)])
-
-    def linearize(coefficients, rows):
-        errors, factor = _errors(coefficients[:, None] + nudges, rows[:, None], cycle)
+    factor_of, power = np.array(_places(terms)).T
+    free = power <= np.array(terms)[factor_of]
+    starts = np.array(STARTS)[:, factor_of] * (power == 1)
+    identity = np.eye(len(free))
+    nudges = np.vstack([np.zeros(len(free)), 1e-6 * identity])
+
+    def linearize(partials, rows):
+        errors, factor = _errors(partials[:, None] + nudges, rows[:, None], cycle, terms)
         errors *= factor[..., None]
         return errors[:, 0], (errors[:, 1:] - errors[:, :1]) / 1e-6
 
@@ -97,7 +151,7 @@ def fit(changes: np.ndarray, free: np.ndarray, cycle: int) -> tuple[np.ndarray,
     changes = changes.repeat(len(STARTS), axis=0)
     size = np.sqrt(np.nansum(changes**2, axis=1, keepdims=True))
     changes = changes / np.where(size > 0, size, 1)
-    best = np.where(free & (size > 0), np.tile(STARTS, (count, 1)), 0.0)
+    best = np.where(free & (size > 0), np.tile(starts, (count, 1)), 0.0)
     damping = np.full(len(changes), 0.1)
     errors, slopes = linearize(best, changes)
     live = np.flatnonzero(size > 0)
@@ -107,7 +161,7 @@ def fit(changes: np.ndarray, free: np.ndarray, cycle: int) -> tuple[np.ndarray,
         gradient = (slopes[live] * errors[live, None]).sum(axis=-1)
         movable = free & ~((np.abs(best[live]) >= BOUND) & (gradient * best[live] < 0))
         jacobian = slopes[live] * movable[..., None]
-        curvature = jacobian @ jacobian.swapaxes(1, 2) + damping[live, None, None] * np.eye(4)
+        curvature = jacobian @ jacobian.swapaxes(1, 2) + damping[live, None, None] * identity
         step = np.linalg.solve(curvature, (gradient * movable)[..., None])[..., 0]
         trial = np.clip(best[live] - step, -BOUND, BOUND)
         trial_errors, trial_slopes = linearize(trial, changes[live])
@@ -124,15 +178,12 @@ def fit(changes: np.ndarray, free: np.ndarray, cycle: int) -> tuple[np.ndarray,
     return best[chosen], ~np.isin(chosen, live)
 
 
-def _spread_factors(coefficients, differencing, cycle, horizon):
+def _spread_factors(ar: Polynomial, ma: Polynomial, differencing, horizon):
     """How the error's standard deviation grows with each step ahead."""
-    ar, ma, sar, sma = coefficients.T
-    response = np.zeros((horizon, len(coefficients)))
-    response[0] = 1
-    for carry, echo, distance in ((ar, ma, 1), (sar, sma, cycle)):
-        response[distance:] += echo * response[:-distance]
-        for step in range(distance, horizon):
-            response[step] += carry * response[step - distance]
+    response = np.ones((horizon, len(ar[1])))
+    for step in range(1, horizon):
+        carried = (weight * response[step - lag] for lag, weight in ar.items() if lag <= step)
+        response[step] = ma.get(step, 0) + sum(carried)
     for distance in differencing:
         for step in range(distance, horizon):
             response[step] += response[step - distance]
@@ -143,7 +194,7 @@ def forecast_batch(
     histories: pd.Series,
     *,
     horizon: int,
-    free: tuple[bool, bool, bool, bool],
+    terms: Terms,
     differencing: tuple[int, ...],
     cycle: int,
 ) -> pd.DataFrame:
@@ -158,12 +209,12 @@ def forecast_batch(
             levels.append(levels[-1] - np.roll(levels[-1], distance, axis=1))
         changes = levels[-1][:, sum(differencing) :]
         count = lengths - sum(differencing)
-        coefficients, converged = fit(changes[:, :-horizon], np.array(free), cycle)
-        errors, factor = _errors(coefficients, changes, cycle)
+        partials, converged = fit(changes[:, :-horizon], terms, cycle)
+        errors, factor = _errors(partials, changes, cycle, terms)
         variance = (errors**2).sum(axis=1) / count
         log_variance = np.log(np.where(variance > 0, variance * factor**2, np.nan))
 
-        predicted, relative = predict_each_step(coefficients, changes, cycle)
+        predicted, relative = predict_each_step(partials, changes, cycle, terms)
         np.copyto(changes, predicted, where=np.isnan(changes))
         series = np.arange(len(positions))
         ahead = lengths + np.arange(horizon)[:, None]
@@ -171,12 +222,14 @@ def forecast_batch(
             for at in ahead:
                 level[series, at] = level[series, at - distance] + change[series, at]
         first_spread = np.sqrt(variance * relative[series, count])[:, None]
-        spread = first_spread * _spread_factors(coefficients, differencing, cycle, horizon)
+        ar, ma = _polynomials(partials, cycle, terms)
+        spread = first_spread * _spread_factors(ar, ma, differencing, horizon)
+        coefficients = np.concatenate(_coefficients(partials, terms)).T
         results.append(
-            pd.DataFrame(coefficients, positions, COEFFICIENTS).assign(
+            pd.DataFrame(coefficients, positions, coefficient_names(terms)).assign(
                 error_variance=variance,
                 log_likelihood=-count / 2 * (np.log(2 * np.pi) + log_variance + 1),
-                at_bound=(np.abs(coefficients) >= BOUND).any(axis=1),
+                at_bound=(np.abs(partials) >= BOUND).any(axis=1),
                 converged=converged,
                 forecast=list(levels[0][series, ahead].T),
                 spread=list(spread),

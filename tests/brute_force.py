@@ -102,12 +102,19 @@ def dickey_fuller(values: np.ndarray) -> tuple[int, int, float] | None:
 
 
 def arma_covariance(ar: float, ma: float, sar: float, sma: float, size: int) -> np.ndarray:
-    """The covariance matrix of a (1,1)(1,1,12) process, from a long run of its impulse response."""
-    response = np.zeros(40_000)
-    shocks = {0: 1, 1: ma, 12: sma, 13: ma * sma}
-    for t in range(len(response) - 13):
-        carried = ar * response[t - 1] + sar * response[t - 12] - ar * sar * response[t - 13]
-        response[t] = shocks.get(t, 0) + carried
+    """The covariance matrix of a monthly process, from a long run of its impulse response.
+
+    Each polynomial is one coefficient or a list of them.
+    """
+
+    def multiplied(plain, seasonal, sign: int) -> np.ndarray:
+        yearly = np.kron(seasonal, np.arange(1, 13) == 12)
+        return np.convolve(np.append(1, sign * np.array(plain)), np.append(1, sign * yearly))
+
+    carried, shocks = -multiplied(ar, sar, -1)[:0:-1], multiplied(ma, sma, 1)
+    response = np.concatenate([np.zeros(len(carried)), shocks, np.zeros(40_000)])
+    for t in range(len(carried), len(response)):
+        response[t] += carried @ response[t - len(carried) : t]
     by_lag = np.array([response[: len(response) - lag] @ response[lag:] for lag in range(size)])
     return by_lag[np.abs(np.arange(size)[:, None] - np.arange(size))]
 

@@ -120,11 +120,37 @@ def test_arima_likelihood_and_forecast_match_dense_gaussian_algebra(spark):
     assert found["a"] == pytest.approx(values[36:39] + ahead)
 
 
+def test_arima_recovers_a_planted_oscillation(spark):
+    planted = ([1.3, -0.7], 0.4, 0, 0)
+    shocks = np.random.default_rng(5).normal(size=(40, 600))
+    series = shocks @ np.linalg.cholesky(brute_force.arma_covariance(*planted, 600)).T
+    histories = packed(spark, **{f"s{index:02}": values for index, values in enumerate(series)})
+    model = SeasonalArima((2, 0, 1), (0, 0, 0, 12))
+    fits = frame(forecasting.arima_summary(histories, KEY, model), *KEY)
+    np.testing.assert_allclose(fits[["ar", "ar2", "ma"]].mean(), [1.3, -0.7, 0.4], atol=0.025)
+    assert fits.log_likelihood[0] >= brute_force.arma_log_likelihood(series[0], planted)
+    assert fits.converged.all() and not fits.at_bound.any()
+    assert (fits[["seasonal_ar", "seasonal_ma"]] == 0).all(None)
+
+
+@pytest.mark.parametrize("p, q, seasonal_p, seasonal_q", [(2, 2, 1, 1), (0, 3, 2, 0), (3, 0, 0, 2)])
+def test_higher_orders_match_dense_gaussian_algebra(spark, p, q, seasonal_p, seasonal_q):
+    values = noisy_years(96) + np.random.default_rng(6).normal(0, 5, 96).cumsum()
+    model = SeasonalArima((p, 0, q), (seasonal_p, 1, seasonal_q, 12))
+    fit = frame(forecasting.arima_summary(packed(spark, a=values), KEY, model)).iloc[0]
+    factors = [fit.filter(regex=rf"^{name}\d*$").to_numpy(float) for name in arima.FACTORS]
+    changes = values[12:] - values[:-12]
+    assert fit.log_likelihood == pytest.approx(brute_force.arma_log_likelihood(changes, factors))
+    covariance = brute_force.arma_covariance(*factors, 87)
+    ahead = covariance[84:, :84] @ np.linalg.solve(covariance[:84, :84], changes)
+    assert predictions(spark, model, a=values)["a"] == pytest.approx(values[84:87] + ahead)
+
+
 def test_store_summaries_state_their_likelihood_and_flag_limits(spark, sample_dir):
     summary = frame(forecasts.store_seasonal_arima_summary(spark, sample_dir), "store_id")
     histories = sales_histories(sample_dir, "store_id", sql.MONTH_OF_ORDER)
     assert set(summary.store_id) == {store for store, own in histories.items() if len(own) >= 36}
-    coefficients = summary[list(arima.COEFFICIENTS)]
+    coefficients = summary[["ar", "ma", "seasonal_ar", "seasonal_ma"]]
     assert summary.at_bound.equals((coefficients.abs() >= 0.99).any(axis=1))
     assert summary.converged.mean() > 0.9
     for row, own in zip(summary[:8].itertuples(), coefficients.to_numpy()):
@@ -144,7 +170,7 @@ def test_skipping_quiet_stretches_does_not_change_the_filter(monkeypatch):
 
 def test_a_search_that_runs_out_of_steps_says_so(monkeypatch):
     monkeypatch.setattr(arima, "MAX_ITERATIONS", 1)
-    assert not arima.fit(np.sin(np.arange(36.0) ** 2)[None], np.ones(4, bool), 12)[1].any()
+    assert not arima.fit(np.sin(np.arange(36.0) ** 2)[None], (1, 1, 1, 1), 12)[1].any()
 
 
 def test_arima_without_coefficients_repeats_differences(spark):
@@ -156,8 +182,8 @@ def test_arima_without_coefficients_repeats_differences(spark):
     future = intervals.where("phase = 'future'")
     margins = 1.959964 * np.sqrt(np.mean(np.diff(values) ** 2) * np.arange(1, 4))
     np.testing.assert_allclose(frame(future, "step").upper_bound, values[-1] + margins, rtol=1e-6)
-    with pytest.raises(ValueError, match="0 or 1"):
-        SeasonalArima((2, 0, 0))
+    with pytest.raises(ValueError, match="0 or more"):
+        SeasonalArima((-1, 0, 0))
 
 
 def test_trend_model_finds_a_bend_and_the_season(spark):

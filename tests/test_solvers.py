@@ -43,7 +43,7 @@ def histories() -> pd.Series:
 
 
 def test_arima_is_finite_and_its_intervals_never_narrow(histories):
-    model = {"free": (True,) * 4, "differencing": (12,), "cycle": 12}
+    model = {"terms": (1, 1, 1, 1), "differencing": (12,), "cycle": 12}
     fits = arima.forecast_batch(histories, horizon=15, **model)
     assert np.isfinite(np.stack(fits.forecast)).all()
     assert (np.diff(np.stack(fits.spread)) >= 0).all()
