@@ -94,9 +94,9 @@ def _files_by_header(spark: SparkSession, folder: str, encoding: str) -> dict[tu
         .where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
     )
-    firsts = _numbered(lines).where("record_number = 0")
+    firsts = lines.groupBy("file_path").agg(F.min_by("value", "position").cast("binary"))
     files = defaultdict(list)
-    for path, line in firsts.select("file_path", F.col("value").cast("binary")).collect():
+    for path, line in firsts.collect():
         text = line.decode(encoding, "replace").partition("\r")[0]
         files[tuple(next(csv.reader([text]))) or ("",)].append(path)
     return files

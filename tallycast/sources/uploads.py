@@ -58,6 +58,7 @@ _READERS = {
     "date": parse_date,
     "string": _text,
 }
+_REJECTED = ("malformed", "undated")
 _INFERRED_TYPES = {"empty": "string", "integer": "bigint", "decimal": "double", "text": "string"}
 
 # The headers of a retail export and their declared types. Files may lack some of them.
@@ -173,7 +174,7 @@ def retail_records(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     described = [*keep, "record_number", "record", "is_malformed"]
     records = records.withColumn("is_malformed", _is_malformed())
     records = typed_records(records, RETAIL_SCHEMA, described)
-    rejected_text = F.when(outcome.isin("malformed", "undated"), F.col("record"))
+    rejected_text = F.when(outcome.isin(*_REJECTED), F.col("record"))
     return records.withColumns({"outcome": outcome, "record": rejected_text}).drop("is_malformed")
 
 
@@ -187,7 +188,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
     They are few and scattered, so they are gathered lest every task write a tiny file.
     """
-    rejected = records.where(F.col("record").isNotNull())
+    rejected = records.where(F.col("outcome").isin(*_REJECTED))
     return rejected.drop(*RETAIL_COLUMNS).withColumnRenamed("outcome", "reason").hint("rebalance")
 
 
