@@ -152,7 +152,7 @@ def fit_kmeans(
     seeds = _draw_seeds(points, max(cluster_counts), seed)
     possible = [k for k in cluster_counts if k <= len(seeds.centres)] or [len(seeds.centres)]
     proposals = {
-        kmeans.propose_centres(seeds.centres, seeds.sizes, clusters, start)
+        kmeans.propose_centres(seeds.means, seeds.sizes, clusters, start)
         for clusters in possible
         for start in range(seed, seed + starts)
     }

@@ -11,7 +11,8 @@ DISTANCES_AT_ONCE = 1 << 20
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """A row per point and a column per centre."""
-    return sum((along[:, None] - centre) ** 2 for along, centre in zip(points.T, centres.T))
+    # Built the other way round, so that NumPy's inner loops run along the many points.
+    return sum((along - centre[:, None]) ** 2 for along, centre in zip(points.T, centres.T)).T
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
