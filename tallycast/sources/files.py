@@ -2,9 +2,11 @@
 
 import json
 import uuid
+from itertools import accumulate
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Files:
@@ -20,6 +22,9 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._system.getFileStatus(self._path(path)).getLen()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if it does not exist."""
         if not self.exists(folder):
@@ -44,3 +49,9 @@ class Files:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(f"Another writer has already created {path}")
+
+
+def reads_more_than(df: DataFrame, n_bytes: int) -> bool:
+    """Whether the files behind `df` hold more than `n_bytes`. Finding out starts no task."""
+    sizes = (Files(df.sparkSession, path).size(path) for path in map(unquote, df.inputFiles()))
+    return any(so_far > n_bytes for so_far in accumulate(sizes))
