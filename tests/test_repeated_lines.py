@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallycast import runtime
 from tallycast.operators import cleaning
-from tallycast.plans.retail import sales, study
+from tallycast.plans.retail import dashboard, sales, study
 from tallycast.plans.retail.lines import prepare_lines
 from tallycast.sources.store import Update
 from tests.helpers import assert_same_rows, tuples
@@ -63,6 +63,7 @@ def test_no_task_grows_with_the_table_or_with_a_frequent_row(spark, tmp_path, n_
     [
         sales.sales_calendar_profile,
         study.demand_study,
+        dashboard.dashboard_refresh,
     ],
 )
 def test_published_lines_are_compared_after_the_shuffle(
