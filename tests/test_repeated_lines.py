@@ -74,3 +74,11 @@ def test_published_lines_are_compared_after_the_shuffle(
     assert_same_rows(tuples(job(spark, awkward_dir)), expected)
     assert_same_rows(tuples(published["lines"]), expected_lines)
     assert_scans_keep_no_rows(executed_plan(published["lines"]))
+
+
+def test_store_cards_compare_lines_after_the_shuffle(spark, awkward_dir, monkeypatch):
+    expected = tuples(sales.store_kpi_cards(spark, awkward_dir))
+    count_as_large(monkeypatch)
+    cards = sales.store_kpi_cards(spark, awkward_dir)
+    assert_scans_keep_no_rows(executed_plan(cards))
+    assert_same_rows(tuples(cards), expected)
