@@ -12,7 +12,7 @@ from tallycast.operators.segmentation import DEMAND_FEATURES, Points
 from tallycast.operators.series import fill_gaps, pack, roll_up, slice_periods
 from tallycast.plans.retail.forecasts import BOOSTING_MONTHS, HORIZON
 from tallycast.plans.retail.lines import PRODUCT, SUB_CATEGORY, order_lines, sales_by, sales_series
-from tallycast.runtime import materialize
+from tallycast.runtime import materialize, run_together, tasks_for
 from tallycast.sources.store import Update, open_store
 
 ELBOW_COUNTS = range(1, 11)
@@ -95,6 +95,8 @@ def product_demand_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = order_lines(spark, data_dir, "sales_amount", keys=PRODUCT)
     slices = materialize(slice_periods(lines, "order_date", "sales_amount", PRODUCT))
+    # The calendar bounds a product's slices. Once together, no roll-up or window moves them again.
+    slices = slices.repartition(tasks_for(spark, slices.count()), *PRODUCT)
     monthly = roll_up(slices, MONTH, PRODUCT, fill=False)
 
     sales = slices.groupBy(*PRODUCT).agg(
@@ -106,7 +108,13 @@ def product_demand_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*PRODUCT)
         .agg(F.count_if("z_flag").cast("int").alias("n_anomalous_weeks"))
     )
-    clusters = segmentation.cluster(demand_points(monthly, PRODUCT), PRODUCT_CLUSTERS)
+    points = demand_points(monthly, PRODUCT)
+    # The many short passes of k-means leave most cores free for scoring the weeks.
+    clusters, figures = run_together(
+        spark,
+        lambda: segmentation.cluster(points, PRODUCT_CLUSTERS),
+        lambda: materialize(sales.join(unusual, list(PRODUCT))),
+    )
     histories = pack(fill_gaps(monthly, MONTH, PRODUCT), PRODUCT)
     histories = histories.where(F.col("n_periods") >= BOOSTING_MONTHS)
     outlook = (
@@ -117,8 +125,5 @@ def product_demand_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
             forecasting.growth("step", "forecast").alias("forecast_growth"),
         )
     )
-    return (
-        sales.join(unusual, list(PRODUCT))
-        .join(clusters.select(*PRODUCT, "cluster"), list(PRODUCT), "left")
-        .join(outlook, list(PRODUCT), "left")
-    )
+    clustered = figures.join(clusters.select(*PRODUCT, "cluster"), list(PRODUCT), "left")
+    return clustered.join(outlook, list(PRODUCT), "left")

@@ -63,6 +63,11 @@ def test_series_jobs_prune_filter_and_shuffle_three_times(spark, sample_dir):
     assert shuffle_keys[::-1] == ["row_id", "store_id", "store_id"]
 
 
+def test_the_briefing_rolls_up_each_product_without_another_shuffle(spark, awkward_dir):
+    plan = executed_plan(segments.product_demand_briefing(spark, awkward_dir))
+    assert not re.search(r"Exchange hashpartitioning\(product_id#\w+, [^\d]", plan)
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir):
     plan = executed_plan(sales.top_products(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -79,3 +79,22 @@ def test_unit_root_regressions_are_undefined_exactly_where_plain_ones_are(histor
 def test_isolation_scores_lie_strictly_between_zero_and_one(histories):
     for scores in isolation.scores_batch(histories, trees=100, sample_size=256, seed=42):
         assert 0 < scores.min() and scores.max() < 1
+
+
+def test_boosting_repeats_no_search_and_still_finds_the_best_splits(monkeypatch):
+    pick, searched, best_cuts = np.random.default_rng(1), [], boosting._best_cuts
+
+    def recording(residuals, layout):
+        searched.append(layout)
+        return best_cuts(residuals, layout)
+
+    monkeypatch.setattr(boosting, "_best_cuts", recording)
+    month = np.arange(40)[None] % 12 + 1
+    x = boosting.feature_rows(pick.normal(size=(3, 1, 40)), month, with_season=True)
+    target = x[0] + 3 * x[5] - 2 * x[6] + pick.normal(size=40)
+    model = boosting.fit(x, target, trees=10, depth=3, rate=0.3)
+    fitted = [boosting.predict(model, x[:, :, row])[0] for row in range(40)]
+    np.testing.assert_allclose(fitted, brute_force.boosted_fit(x[:, 0].T, target[0], 10, 3, 0.3))
+    assert len({id(layout) for layout in searched}) == 1 + 10 * 2
+    # Every cut between quarters is one between months; that is not so for seasons.
+    assert {len(layout.cells) for layout in searched} == {len(x) - 1}
