@@ -5,27 +5,62 @@ are counted first and the counts are accumulated across tasks, so groups can be
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.columns import known
+from tallycast.operators.grouping import in_small_tasks, is_large
 from tallycast.operators.ordering import running_totals
-from tallycast.operators.reshaping import melt
-from tallycast.runtime import small_table
+from tallycast.operators.reshaping import melt, stack
+from tallycast.runtime import small_table, tasks_for
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# The most distinct values, of all columns together, that a scanning task counts by itself.
+VALUES_PER_SCAN = 500_000
 
-def _ordered_counts(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
-    """A row per group and distinct value: `copies`, and `rank`, the last rank they take up."""
-    counts = df.groupBy(*keys, known(df, column).alias("value")).agg(F.count("*").alias("copies"))
-    value = F.col("value").cast("double")
-    counts = counts.withColumns(
-        {"value": value, "copies": F.when(value.isNotNull(), F.col("copies")).otherwise(0)}
-    )
-    copies = F.col("copies")
-    return running_totals(counts, keys, [F.col("value")], rank=copies, mass=copies * value)
+
+def _varied_columns(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> dict[str, int]:
+    """The columns that do not fit into `VALUES_PER_SCAN`, with their estimated distinct values."""
+    if not is_large(df):
+        return {}
+    hashes = (F.xxhash64(*keys, known(df, name)) for name in columns)
+    estimates = sorted(zip(df.agg(*map(F.approx_count_distinct, hashes)).first(), columns))
+    so_far = accumulate(size for size, _ in estimates)
+    return {name: size for (size, name), held in zip(estimates, so_far) if held > VALUES_PER_SCAN}
+
+
+def value_copies(
+    df: DataFrame, columns: Sequence[str], value_type: str, keys: Sequence[str] = ()
+) -> tuple[DataFrame, int | None]:
+    """The exact `copies` per group, `column_name` and `value`; a missing value has 0.
+
+    Columns with few values share a scan. Each of the others is counted in small tasks; if there
+    are such, the number of tasks that the counts fill is returned with them.
+    """
+    cell = [*keys, "column_name", "value"]
+
+    def count(values: DataFrame) -> DataFrame:
+        return values.groupBy(*cell).agg(F.count("value").alias("copies"))
+
+    varied = _varied_columns(df, columns, keys)
+    parts = [in_small_tasks(melt(df, [name], value_type, keys), cell, count) for name in varied]
+    if others := [name for name in columns if name not in varied]:
+        values = melt(df, others, value_type, keys)
+        if not keys:
+            values = values.unionByName(placeholder_rows(df, others, value_type))
+        parts.append(count(values))
+    return stack(parts), tasks_for(df.sparkSession, sum(varied.values())) if varied else None
+
+
+def _ordered_counts(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """A row per group, column and value: `copies`, and `rank`, the last rank they take up."""
+    counts, tasks = value_copies(df, columns, "double", keys)
+    value, copies = F.col("value"), F.col("copies")
+    groups = [*keys, "column_name"]
+    return running_totals(counts, groups, [value], tasks, rank=copies, mass=copies * value)
 
 
 def _quantile(share: float) -> Column:
@@ -41,13 +76,18 @@ def describe(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
 
     Missing values are skipped; a group that has only those keeps its row, with a count of 0.
     """
+    return describe_columns(df, [column], keys).drop("column_name")
+
+
+def describe_columns(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """`describe` for several columns at once, with a row per group and `column_name`."""
     value, count = F.col("value"), F.col("rank_total")
     mean = F.try_divide("mass_total", count)
     squares = F.sum(F.col("copies") * (value - mean) ** 2)
     squares = F.when(F.min(value) == F.max(value), 0.0).otherwise(squares)
     return (
-        _ordered_counts(df, column, keys)
-        .groupBy(*keys)
+        _ordered_counts(df, columns, keys)
+        .groupBy(*keys, "column_name")
         .agg(
             F.zeroifnull(F.max(count)).alias("n_values"),
             F.max(mean).alias("mean_value"),
@@ -59,14 +99,6 @@ def describe(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def describe_columns(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """`describe` for several columns in one scan, with a row per group and `column_name`."""
-    values = melt(df, columns, "double", keep=keys)
-    if not keys:
-        values = values.unionByName(placeholder_rows(df, columns, "double"))
-    return describe(values, "value", [*keys, "column_name"])
-
-
 def placeholder_rows(df: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame:
     """A null value per column, so that a profile lists its columns even for an empty table."""
     schema = f"column_name string, value {value_type}"
@@ -95,7 +127,7 @@ def box_stats(
     The fences lie `whisker_reach` interquartile ranges outside the box. Whiskers end at the last
     values within the fences, but never inside the box. Rows with a null key are left out.
     """
-    counts = _ordered_counts(df.where(known(df, column).isNotNull()), column, keys)
+    counts = _ordered_counts(df.where(known(df, column).isNotNull()), [column], keys)
     boxes = counts.groupBy(*keys).agg(
         F.max("rank_total").alias("n_values"),
         *(_quantile(share).alias(name) for name, share in QUARTILES.items()),

@@ -9,17 +9,23 @@ from tallycast.runtime import materialize
 
 
 def running_totals(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], **amounts: Column
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    n_ranges: int | None = None,
+    **amounts: Column,
 ) -> DataFrame:
     """Add, per amount, its sum up to and including each row, and `<name>_total` for the group.
 
     Rows are cut into ranges of similar size, so a huge group spans many tasks. Each range is
     summed on its own and then shifted by the totals of the ranges before it. `order` must tell
-    a group's rows apart; count equal values first.
+    a group's rows apart; count equal values first. Without `n_ranges`, the session's shuffle
+    settings size the tasks.
     """
     stretch = F.struct(*keys, F.col("_range"))
+    width = [n_ranges] if n_ranges else []
     ranges = materialize(
-        df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+        df.repartitionByRange(*width, *keys, *order).withColumn("_range", F.spark_partition_id())
     )
     subtotals = ranges.groupBy(*keys, "_range").agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())
@@ -34,9 +40,11 @@ def running_totals(
     )
     so_far = Window.partitionBy("_stretch").orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = ranges.withColumn("_stretch", stretch)
+    if n_ranges:
+        stretches = stretches.repartition(n_ranges, "_stretch")
     return (
-        ranges.withColumn("_stretch", stretch)
-        .join(offsets, "_stretch")
+        stretches.join(offsets, "_stretch")
         .withColumns(
             {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
         )

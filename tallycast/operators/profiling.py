@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallycast.functions.columns import columns_of_kind, kind_of, known, named, record
 from tallycast.functions.dates import date_column
 from tallycast.functions.numbers import percent, total
-from tallycast.operators.distributions import describe_columns, placeholder_rows
+from tallycast.operators.distributions import describe_columns, placeholder_rows, value_copies
+from tallycast.operators.grouping import group_by_many
 from tallycast.operators.ordering import arg_max
-from tallycast.operators.reshaping import melt, stack
+from tallycast.operators.reshaping import stack
 
 
 def shape(df: DataFrame, identity: str | None = None) -> DataFrame:
@@ -19,7 +20,7 @@ def shape(df: DataFrame, identity: str | None = None) -> DataFrame:
     If only copies agree in the column `identity`, no other column has to be read.
     """
     compared = [identity] if identity else df.columns
-    groups = df.groupBy(*map(named, compared)).agg(F.count("*").alias("_copies"))
+    groups = group_by_many(df, compared, F.count("*").alias("_copies"))
     return groups.agg(
         total("_copies").alias("n_rows"),
         F.lit(len(df.columns)).alias("n_columns"),
@@ -59,8 +60,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def text_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: its count of values, of distinct values, and its commonest value. Exact."""
-    values = melt(df, columns, "string").unionByName(placeholder_rows(df, columns, "string"))
-    counts = values.groupBy("column_name", "value").agg(F.count("value").alias("copies"))
+    counts, _ = value_copies(df, columns, "string")
     copies = F.when(F.col("copies") > 0, F.col("copies"))
     return counts.groupBy("column_name").agg(
         F.sum("copies").alias("n_values"),
