@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.operators import ordering, profiling
+from tallycast.operators import aggregates, ordering, profiling
 from tallycast.plans.quality import profiles
 from tallycast.plans.quality import sql as quality_sql
+from tallycast.plans.retail import dashboard, sql
+from tallycast.plans.retail.lines import parsed_lines
 from tallycast.runtime import materialize
 from tallycast.sources.tables import SCHEMAS, read_table, table_path
 from tests.helpers import assert_matches_sql
@@ -58,3 +60,10 @@ def test_varied_columns_are_summarized_in_small_tasks(spark, large_dir, monkeypa
     assert_grouped_in_sized_tasks(ranges[0].groupBy("_range").sum("copies"), "value")
     assert re.search(r"hashpartitioning\(_stretch.*REPARTITION_BY_NUM", executed_plan(summary))
     assert_matches_sql(summary, quality_sql.RETAIL_COLUMN_SUMMARY, large_dir)
+
+
+def test_orders_per_period_are_counted_in_small_tasks(spark, large_dir):
+    orders = aggregates.distinct_by_period(parsed_lines(spark, large_dir), "order_date", "order_id")
+    assert_grouped_in_sized_tasks(orders, "order_id")
+    overview = dashboard.dashboard_overview(spark, large_dir)
+    assert_matches_sql(overview, sql.DASHBOARD_OVERVIEW, large_dir)
