@@ -126,12 +126,18 @@ def seasonality_matrix(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def store_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's date range and headline figures, with the text that its dashboard cards show."""
-    lines = order_lines(spark, data_dir, "order_id", "sales_amount", keys=STORE)
+    """Each store's date range and headline figures, with the text that its dashboard cards show.
+
+    Repeats cannot change a distinct count, so orders are counted without dropping them first.
+    """
+    lines = order_lines(spark, data_dir, "sales_amount", keys=STORE)
+    dated = aggregates.with_keys(parsed_lines(spark, data_dir), ["order_date"])
     sales, orders = F.col("total_sales"), F.col("n_orders")
     return (
         lines.groupBy(*STORE)
-        .agg(*sales_figures(), F.count_distinct("order_id").alias("n_orders"))
+        .agg(*sales_figures())
+        .join(aggregates.distinct_by(dated, STORE, "order_id"), list(STORE), "left")
+        .withColumn("n_orders", F.zeroifnull("n_distinct"))
         .select(
             *STORE,
             "first_date",

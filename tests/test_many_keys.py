@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallycast.operators import aggregates, ordering, profiling
 from tallycast.plans.quality import profiles
 from tallycast.plans.quality import sql as quality_sql
-from tallycast.plans.retail import dashboard, sql
+from tallycast.plans.retail import dashboard, sales, sql
 from tallycast.plans.retail.lines import parsed_lines
 from tallycast.runtime import materialize
 from tallycast.sources.tables import SCHEMAS, read_table, table_path
@@ -67,3 +67,9 @@ def test_orders_per_period_are_counted_in_small_tasks(spark, large_dir):
     assert_grouped_in_sized_tasks(orders, "order_id")
     overview = dashboard.dashboard_overview(spark, large_dir)
     assert_matches_sql(overview, sql.DASHBOARD_OVERVIEW, large_dir)
+
+
+def test_orders_per_store_are_counted_in_small_tasks(spark, large_dir):
+    cards = sales.store_kpi_cards(spark, large_dir)
+    assert_grouped_in_sized_tasks(cards, "order_id")
+    assert_matches_sql(cards, sql.STORE_KPI_CARDS, large_dir)
